@@ -39,7 +39,8 @@ def customer_clusters(fact: DataFrame, clusters: int = 5, seed: int = 7) -> Data
         .agg(*named(middle=middle, weight="count(*)"))
         .sortWithinPartitions("cell")
     )
-    k_means = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
+    k = min(clusters, cells.count())
+    k_means = KMeans(k=k, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
     model = k_means.fit(cells.select(array_to_vector("middle").alias("features"), "weight"))
 
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])

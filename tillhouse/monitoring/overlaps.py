@@ -44,18 +44,12 @@ def file_groups(fact: DataFrame) -> DataFrame:
     edges = memberships.join(first_holders, "group").select("member", "first_holder")
     roots = connected_components(edges.where("member != first_holder")).toDF("member", "root")
 
-    groups = files.toDF("group_file", "root").join(roots.groupBy("root").count(), "root")
+    placed = files.join(roots, "member", "left").withColumn("root", F.coalesce("root", "member"))
+    groups = placed.groupBy("root").agg(*named(group_file="min(source_file)", group_size="count(*)"))
     return (
-        files.join(roots.join(groups, "root"), "member", "left")
+        placed.join(groups, "root")
         .join(neighbour_counts(memberships), "member", "left")
-        .select(
-            "source_file",
-            *named(
-                group_file="coalesce(group_file, source_file)",
-                group_size="coalesce(count, 0) + 1",
-                linked_files="coalesce(neighbours, 0)",
-            ),
-        )
+        .selectExpr("source_file", "group_file", "group_size", "coalesce(neighbours, 0) AS linked_files")
     )
 
 
