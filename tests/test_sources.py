@@ -67,7 +67,7 @@ def test_every_line_that_is_not_blank_gives_one_row(site):
 def test_escaped_names_are_decoded(site):
     site.deliver("%5F09%3A30 %2541+.csv", "T1")
     drop = DropFolder(site.spark, site.drop.path, escaped_names=True)
-    assert drop.csv_names() == [drop.read().first().source_file] == ["_09:30 %41+.csv"]
+    assert drop.listing().names() == [drop.read().first().source_file] == ["_09:30 %41+.csv"]
 
 
 def test_clean_csv_round_trips_exactly(spark, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions import parsing
 from tillhouse.functions.sales import REGION, UNKNOWN_PRODUCT
 from tillhouse.functions.sql import named
-from tillhouse.operators.projection import compute_once
+from tillhouse.operators.projection import compute_once, select_wide
 from tillhouse.schemas import FACT_COLUMNS, MONEY_COLUMNS, RAW_COLUMNS
 
 # Why a row is dropped, in the order of the checks.
@@ -54,10 +54,11 @@ def deduplicate(raw: DataFrame) -> DataFrame:
     Rows are compared as they came, so those that only cleaning makes equal all stay.
     """
     ids = _id_columns(raw)
+    # Spark hashes one struct far faster than it does 25 separate text keys.
     return (
-        raw.groupBy("source_file", *RAW_COLUMNS)
+        raw.groupBy(*named(row=f"struct(source_file, {', '.join(RAW_COLUMNS)})"))
         .agg(*named(**{name: f"min({name})" for name in ids}, copies="count(*)"))
-        .selectExpr(*ids, "source_file", *RAW_COLUMNS, "copies")
+        .selectExpr(*ids, "row.*", "copies")
     )
 
 
@@ -81,7 +82,7 @@ def screen(rows: DataFrame) -> DataFrame:
 def typed(screened: DataFrame, *carried: str) -> DataFrame:
     """The `carried` columns, then those of the fact table up to `source_file`."""
     values = {name: CLEAN_VALUES.get(name, name) for name in FACT_COLUMNS if name != "loaded_at"}
-    return screened.select(*carried, *named(**values))
+    return select_wide(screened, *carried, **values)
 
 
 def kept_rows(raw: DataFrame) -> DataFrame:

@@ -1,9 +1,15 @@
-"""What cleaning drops, repairs and loses, per file and per value."""
+"""What cleaning drops, repairs and loses, per file and per value.
+
+Copies of a row all fare alike, so each report narrows the rows down before it removes copies.
+"""
 
 from pyspark.sql import Column, DataFrame
 
 from tillhouse.cleaning import chain
-from tillhouse.functions.sql import named
+from tillhouse.functions.fingerprints import fingerprint
+from tillhouse.functions.sql import matches, named
+from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.projection import select_wide
 from tillhouse.schemas import MONEY_COLUMNS, RAW_COLUMNS
 
 # The report column that counts the distinct rows failing each check.
@@ -14,8 +20,14 @@ REJECT_COUNTS = {
 }
 REPORT_COUNTS = ("rows_raw", "rows_clean", "rows_rejected", "duplicates_removed", *REJECT_COUNTS)
 
+# Exact copies within a file, and only they, share this value.
+ROW_FINGERPRINT = fingerprint(["source_file", *RAW_COLUMNS])
+
 # Columns in which text that cannot be typed becomes null, while the row stays.
-_LENIENT_COLUMNS = ("month", "year", *MONEY_COLUMNS, "return_flag")
+_LENIENT_NUMBERS = ("month", "year", *MONEY_COLUMNS)
+_LENIENT_COLUMNS = (*_LENIENT_NUMBERS, "return_flag")
+# A number of this form fits any of them.
+_SAFE_NUMBER = r"-?+\d{1,9}+(?:\.\d*+)?+"
 
 
 def report_counts() -> list[Column]:
@@ -32,19 +44,26 @@ def report_counts() -> list[Column]:
 
 def quality_report(raw: DataFrame) -> DataFrame:
     """Per file, the rows read, kept and rejected, split by the first check that a row fails."""
-    return chain.screen(chain.deduplicate(raw)).groupBy("source_file").agg(*report_counts())
+    return (
+        chain.screen(raw)
+        .groupBy("source_file", "reject_reason", *named(row=ROW_FINGERPRINT))
+        .agg(*named(copies="count(*)"))
+        .groupBy("source_file")
+        .agg(*report_counts())
+    )
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
-    """Every raw row that cleaning drops, unchanged and with its `reject_reason`.
-
-    Verdicts are joined back by `row_id`, which is unique however many copies a row has. A row
-    without a verdict is not the first of its copies.
-    """
-    verdicts = chain.screen(chain.deduplicate(raw)).select("row_id", "reject_reason", "copies")
-    reason = f"if(copies IS NULL, '{chain.DUPLICATE}', reject_reason) AS reject_reason"
+    """Every raw row that cleaning drops, unchanged and with its `reject_reason`."""
+    rows = raw.select("*", *named(row=ROW_FINGERPRINT))
+    repeated = (
+        rows.groupBy("row")
+        .agg(*named(first_id="min(row_id)", copies="count(*)"))
+        .where("copies > 1")
+    )
+    reason = f"if(row_id > first_id, '{chain.DUPLICATE}', reject_reason) AS reject_reason"
     return (
-        raw.join(verdicts, "row_id", "left")
+        chain.screen(join_lookup(rows, repeated, ["row"], "left", weight="copies"))
         .selectExpr("row_id", "source_file", reason, *RAW_COLUMNS)
         .where("reject_reason IS NOT NULL")
     )
@@ -60,8 +79,12 @@ def repaired_values(raw: DataFrame) -> DataFrame:
     }
     values = ", ".join(f"'{name}', {name}, {repair}" for name, repair in repairs.items())
     unpivoted = f"stack({len(repairs)}, {values}) AS (column_name, raw_value, new_value)"
+    may_need_repair = (
+        f"region != {repairs['region']} OR startswith(unit_price, '{chain.CURRENCY_PREFIX}')"
+        " OR product_name IS NULL OR contains(units_sold, '-')"
+    )
     return (
-        chain.kept_rows(raw)
+        chain.kept_rows(raw.where(may_need_repair))
         .selectExpr("row_id", "source_file", unpivoted)
         .where("raw_value IS DISTINCT FROM new_value")
         .select("row_id", "column_name", "source_file", "raw_value", "new_value")
@@ -70,12 +93,15 @@ def repaired_values(raw: DataFrame) -> DataFrame:
 
 def cast_failures(raw: DataFrame) -> DataFrame:
     """Per file and column, the values of kept rows that typing turned into null."""
-    values = ", ".join(
-        f"'{name}', {name}, {chain.CLEAN_VALUES[name]} IS NULL" for name in _LENIENT_COLUMNS
-    )
+    numbers = " || ".join(f"{name} || ','" for name in _LENIENT_NUMBERS)
+    are_safe = matches(f"({numbers})", f"(?:{_SAFE_NUMBER},){{{len(_LENIENT_NUMBERS)}}}")
+    may_end_null = f"{are_safe} IS NOT TRUE OR {chain.CLEAN_VALUES['return_flag']} IS NULL"
+
+    nulls = {f"no_{name}": f"{chain.CLEAN_VALUES[name]} IS NULL" for name in _LENIENT_COLUMNS}
+    values = ", ".join(f"'{name}', {name}, no_{name}" for name in _LENIENT_COLUMNS)
     unpivoted = f"stack({len(_LENIENT_COLUMNS)}, {values}) AS (column_name, raw_value, ends_null)"
     return (
-        chain.kept_rows(raw)
+        select_wide(chain.kept_rows(raw.where(may_end_null)), "*", **nulls)
         .selectExpr("row_id", "source_file", unpivoted)
         .where("ends_null")
         .groupBy("source_file", "column_name")

@@ -30,4 +30,8 @@ def split_fields(line: str) -> str:
     """The unquoted fields of a line, as an array. Broken quoting gives a best guess."""
     enclosed = f"regexp_extract_all(concat({line}, ','), r'{_NEXT_FIELD_TEXT}')"
     unescaped = f"""transform({enclosed}, field -> replace(field, '""', '"'))"""
-    return f"CASE WHEN {_has_quotes(line)} THEN {unescaped} ELSE split({line}, ',') END"
+    return f"""
+        CASE WHEN NOT {_has_quotes(line)} THEN split({line}, ',')
+             WHEN contains({line}, '""') THEN {unescaped}
+             ELSE {enclosed}
+        END"""

@@ -44,9 +44,9 @@ def to_decimal(text: str, scale: int = 2) -> str:
 
 def to_whole(text: str) -> str:
     """A number cut towards zero, as a bigint."""
-    magnitude = _magnitude(text)
+    magnitude, before_point = _magnitude(text), f"substring_index({text}, '.', 1)"
     return (
-        f"CASE WHEN {matches(text, _PLAIN)} THEN try_cast(substring_index({text}, '.', 1) AS bigint)"
+        f"CASE WHEN {matches(text, _PLAIN)} THEN try_cast({before_point} AS bigint)"
         f" WHEN {magnitude} < 1 THEN 0"
         f" WHEN {magnitude} < 1e18 THEN try_cast(try_cast({text} AS decimal(38, 20)) AS bigint) END"
     )

@@ -33,3 +33,11 @@ def is_one_of(expression: str, values: Iterable[str | datetime | None]) -> str:
 def matches(text: str, pattern: str) -> str:
     """Whether the whole of `text` matches a Java regular expression."""
     return f"({text} RLIKE r'^{pattern}\\z')"
+
+
+def sort_friendly(key: str) -> list[Column]:
+    """A text key behind its hash, to group by where Spark aggregates by sorting.
+
+    A sort looks at the first eight bytes of a key before the rest, and ids all begin alike.
+    """
+    return [F.expr(f"xxhash64({key})"), F.col(key)]

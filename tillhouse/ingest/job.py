@@ -21,6 +21,7 @@ from tillhouse.ingest.transform import CleanedFiles, FileReport, clean_files
 from tillhouse.schemas import LOAD_FAILED, SKIPPED, SUCCESS
 from tillhouse.sources.drop_folder import MAX_BATCH_FILES, DropFolder
 from tillhouse.sources.tables import from_records
+from tillhouse.sources.text_folder import Listing
 from tillhouse.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -67,8 +68,9 @@ class IngestRun:
             .groupBy("source_file")
             .agg(*named(fact_rows="count(*)", fact_revenue=total("net_revenue")))
         )
+        logged = self.log_rows().select("source_file", "status", *counts)
         return (
-            listed.join(self.log_rows().select("source_file", "status", *counts), "source_file", "left")
+            listed.join(logged, "source_file", "left")
             .join(stored, "source_file", "left")
             .fillna({"status": SKIPPED, "fact_rows": 0, **dict.fromkeys(counts, 0)})
         )
@@ -101,14 +103,15 @@ def run_ingest(
     """
     journal = Journal(warehouse)
     resumed = journal.recover()
-    run = ingest_files(drop, drop.csv_names(), output_dir, journal, force, files_per_batch)
+    listing = drop.listing()
+    run = ingest_files(listing, listing.names(), output_dir, journal, force, files_per_batch)
     run.first_log_id = min([run.first_log_id, *resumed.values()])
     logger.info("Finished: %s", run)
     return run
 
 
 def ingest_files(
-    drop: DropFolder,
+    listing: Listing,
     names: Sequence[str],
     output_dir: str,
     journal: Journal,
@@ -121,7 +124,8 @@ def ingest_files(
     for batch in batched(names, files_per_batch):
         loaded = {} if force else warehouse.rows_per_file(batch)
         run.skipped += len(loaded)
-        for cleaned in clean_files(drop, [name for name in batch if name not in loaded], output_dir):
+        pending = [name for name in batch if name not in loaded]
+        for cleaned in clean_files(listing, pending, output_dir):
             log_ids = journal.announce(cleaned)
             reports = _store(warehouse, cleaned, replace=force)
             journal.log(reports, log_ids)

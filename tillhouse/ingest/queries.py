@@ -6,10 +6,6 @@ from tillhouse.ingest import backlog, staged
 from tillhouse.sources.tables import read_fact, read_log, read_table
 
 
-def _checked_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staged.check_numbered_lines(read_table(spark, data_dir, "stage_lines"))
-
-
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drop files that the next run would process, in order, with their earlier attempts."""
     listing = read_table(spark, data_dir, "drop_files")
@@ -24,9 +20,9 @@ def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staged file, the lines that a bulk load parses, loads and skips."""
-    return staged.load_counts(_checked_stage(spark, data_dir))
+    return staged.preview_load(read_table(spark, data_dir, "stage_lines")).counts
 
 
 def staged_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged line that a bulk load skips, with the first fault in it."""
-    return staged.load_errors(_checked_stage(spark, data_dir))
+    return staged.preview_load(read_table(spark, data_dir, "stage_lines")).errors

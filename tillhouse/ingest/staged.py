@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse import scratch
 from tillhouse.functions import parsing
 from tillhouse.functions.csv_fields import is_blank, is_well_quoted, split_fields
-from tillhouse.functions.sql import is_one_of, literal, named
-from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.projection import compute_once
+from tillhouse.functions.sql import is_one_of, literal, matches, named
+from tillhouse.operators.joins import Lookup, join_lookup
+from tillhouse.operators.projection import compute_once, select_wide
 from tillhouse.schemas import FACT_COLUMNS, MONEY, TEXT_LIMITS
 from tillhouse.sources.text_folder import TextFolder
 from tillhouse.warehouse.store import Warehouse
@@ -36,10 +36,31 @@ _CONVERSIONS = {
     ),
 }
 
+# The everyday way to write a value of each type. Text of this form is sure to fit.
+_EVERYDAY_DAY = (
+    r"[12]\d{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+_EVERYDAY_AMOUNT = r"-?+\d{1,15}+(?:\.\d++)?+"
+_EVERYDAY_FORMS = {
+    "date": _EVERYDAY_DAY,
+    "timestamp_ntz": rf"{_EVERYDAY_DAY}[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d++)?+",
+    "int": r"-?+\d{1,9}+",
+    "double": _EVERYDAY_AMOUNT,
+    MONEY: _EVERYDAY_AMOUNT,
+    "boolean": "(?:false|true)",
+}
+
+_ERROR_COLUMNS = ("file_name", "line_no", "error_kind", "column_name", "bad_value", "line")
+
 
 @dataclass(frozen=True)
 class StagedLoad:
-    """The outcome of a bulk load, as `load_counts` and `load_errors` give it."""
+    """The outcome of a bulk load.
+
+    `counts` has each file's status, its lines parsed, loaded and in error, and its first error.
+    `errors` has each skipped line with its first fault: `malformed`, `too_long` or `bad_value`.
+    """
 
     counts: DataFrame
     errors: DataFrame
@@ -47,53 +68,66 @@ class StagedLoad:
 
 def load_staged(stage: TextFolder, warehouse: Warehouse) -> StagedLoad:
     """Append the good lines of all files in a folder to the fact table. The files stay in place."""
-    checked = scratch.materialize(check_lines(stage.lines()))
+    checked = scratch.materialize(check_lines(stage.listing().lines()))
     splits = checked.groupBy("file_name", "split").agg(
         *named(lines="count(*)", start="min(position)")
     )
     lines_before = "sum(lines) OVER (PARTITION BY file_name ORDER BY split) - lines"
     offsets = splits.select("file_name", "split", *named(offset=f"{lines_before} + 1 - start"))
-    numbered = join_lookup(checked, offsets, ["file_name", "split"]).select(
-        "*", *named(line_no="position + offset", is_header="position + offset = 1")
+    data = (
+        join_lookup(checked, offsets, ["file_name", "split"])
+        .select("*", *named(line_no="position + offset"))
+        .where("line_no > 1 AND NOT is_blank")
     )
-    warehouse.append_facts(numbered.where(f"{_IS_DATA} AND error_kind IS NULL"))
-    return StagedLoad(load_counts(numbered), load_errors(numbered))
-
-
-def check_numbered_lines(lines: DataFrame) -> DataFrame:
-    """Check `(file_name, line_no, line)` rows as a load would, without loading them."""
-    firsts = lines.groupBy("file_name").agg(*named(header_no="min(line_no)", lines="count(*)"))
-    marked = join_lookup(lines, firsts, ["file_name"], weight="lines")
-    return check_lines(marked.select(*lines.columns, *named(is_header="line_no = header_no")))
+    warehouse.append_facts(data.where("error_kind IS NULL"))
 
+    errors = data.where("error_kind IS NOT NULL").select(*_ERROR_COLUMNS)
+    parsed = data.groupBy("file_name").agg(*named(rows_parsed="count(*)"))
+    files = splits.select("file_name").distinct().join(parsed, "file_name", "left")
+    return StagedLoad(_counts(files, errors), errors)
 
-_IS_DATA = "NOT is_header AND NOT is_blank"
-_IS_ERROR = f"{_IS_DATA} AND error_kind IS NOT NULL"
 
+def preview_load(lines: DataFrame) -> StagedLoad:
+    """What a bulk load would make of `(file_name, line_no, line)` rows. Nothing is loaded.
 
-def load_counts(checked: DataFrame) -> DataFrame:
-    """Per file: lines parsed, loaded and in error, the first error, and the resulting status."""
-    parsed, errors = f"count_if({_IS_DATA})", f"count_if({_IS_ERROR})"
-    status = f"""
-        CASE {errors} WHEN 0 THEN 'LOADED'
-                      WHEN {parsed} THEN 'LOAD_FAILED'
-                      ELSE 'PARTIALLY_LOADED'
-        END"""
-    return checked.groupBy("file_name").agg(
+    One pattern clears the lines that are written in the everyday way. Only the others are split
+    and converted field by field.
+    """
+    filled = f"NOT {is_blank('line')}"
+    per_file = lines.groupBy("file_name").agg(
         *named(
-            load_status=status,
-            rows_parsed=parsed,
-            rows_loaded=f"{parsed} - {errors}",
-            rows_error=errors,
-            first_error_line=f"min(line_no) FILTER (WHERE {_IS_ERROR})",
+            header_no="min(line_no)",
+            rows_parsed=f"count_if({filled}) - min_by(int({filled}), line_no)",
         )
     )
+    files = Lookup(per_file, ["file_name"], weight="rows_parsed")
+    unusual = lines.where(f"{filled} AND NOT {matches('line', _everyday_line())}")
+    faulty = check_lines(unusual).where("error_kind IS NOT NULL").select(*_ERROR_COLUMNS)
+    errors = files.join(faulty).where("line_no > header_no").select(*_ERROR_COLUMNS)
+    return StagedLoad(_counts(files.table, errors), errors)
 
 
-def load_errors(checked: DataFrame) -> DataFrame:
-    """Each skipped line with its first fault: `malformed`, `too_long` or `bad_value`."""
-    faults = checked.where(_IS_ERROR)
-    return faults.select("file_name", "line_no", "error_kind", "column_name", "bad_value", "line")
+def _counts(files: DataFrame, errors: DataFrame) -> DataFrame:
+    faults = errors.groupBy("file_name").agg(
+        *named(rows_error="count(*)", first_error_line="min(line_no)")
+    )
+    status = """
+        CASE rows_error WHEN 0 THEN 'LOADED'
+                        WHEN rows_parsed THEN 'LOAD_FAILED'
+                        ELSE 'PARTIALLY_LOADED'
+        END"""
+    return (
+        files.join(faults, "file_name", "left")
+        .fillna(0, ["rows_parsed", "rows_error"])
+        .selectExpr(
+            "file_name",
+            f"{status} AS load_status",
+            "rows_parsed",
+            "rows_parsed - rows_error AS rows_loaded",
+            "rows_error",
+            "first_error_line",
+        )
+    )
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -105,14 +139,18 @@ def check_lines(lines: DataFrame) -> DataFrame:
     split = compute_once(
         lines, fields=f"CASE WHEN {is_well_quoted('line')} THEN {split_fields('line')} END"
     )
-    texts = {name: f"get(fields, {index})" for index, name in enumerate(FACT_COLUMNS)}
-    converted = compute_once(split, **{name: _convert(name, text) for name, text in texts.items()})
-    misfits = " ".join(
-        f"WHEN {name} IS NULL AND NOT {is_one_of(text, NULL_TEXTS)} THEN {place}"
-        for place, (name, text) in enumerate(texts.items(), 1)
-    )
+    values = {
+        name: _convert(name, f"get(fields, {index})") for index, name in enumerate(FACT_COLUMNS)
+    }
+    converted = select_wide(split, "*", **values)
+
+    nulls = f"array({', '.join(f'{name} IS NULL' for name in FACT_COLUMNS)})"
+    is_misfit = f"(text, is_null) -> is_null AND NOT {is_one_of('text', NULL_TEXTS)}"
     # The place of the first field that does not fit, from 1, or 0 for a malformed line.
-    fault = f"CASE WHEN size(fields) IS DISTINCT FROM {len(FACT_COLUMNS)} THEN 0 {misfits} END"
+    fault = f"""
+        CASE WHEN size(fields) IS DISTINCT FROM {len(FACT_COLUMNS)} THEN 0
+             ELSE int(nullif(array_position(zip_with(fields, {nulls}, {is_misfit}), true), 0))
+        END"""
     column_name = f"get(array({', '.join(map(literal, FACT_COLUMNS))}), fault - 1)"
     error_kind = f"""
         CASE WHEN fault = 0 THEN 'malformed'
@@ -138,6 +176,15 @@ def loadable(sales: DataFrame) -> DataFrame:
     return sales.where(TEXT_FITS).withColumns(texts)
 
 
+def _everyday_line() -> str:
+    def field(name: str, kind: str) -> str:
+        if limit := TEXT_LIMITS.get(name):
+            return f'(?:"(?:[^"]|""){{0,{limit}}}+"|[^",]{{0,{limit}}}+)'
+        return f"(?:{_EVERYDAY_FORMS[kind]})?"
+
+    return ",".join(field(name, kind) for name, kind in FACT_COLUMNS.items())
+
+
 def _unless_null_text(text: str) -> str:
     return f"if({is_one_of(text, NULL_TEXTS)}, NULL, {text})"
 

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
 from datetime import datetime
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
@@ -17,6 +18,7 @@ from tillhouse.ingest.staged import TEXT_FITS
 from tillhouse.schemas import ERROR_MESSAGE_LIMIT, FACT_COLUMNS, FAILED, SUCCESS
 from tillhouse.sources.clean_csv import write_clean_csv
 from tillhouse.sources.drop_folder import MAX_BATCH_FILES, DropBatch, DropFolder
+from tillhouse.sources.text_folder import Listing
 from tillhouse.warehouse.store import utc_now
 
 logger = logging.getLogger(__name__)
@@ -50,16 +52,17 @@ class CleanedFiles:
 
 def transform_folder(drop: DropFolder, output_dir: str) -> list[FileReport]:
     """Clean every drop file into `output_dir`, replacing its earlier output. Nothing is loaded."""
-    batches = clean_files(drop, drop.csv_names(), output_dir)
+    listing = drop.listing()
+    batches = clean_files(listing, listing.names(), output_dir)
     return [report for cleaned in batches for report in cleaned.reports]
 
 
-def clean_files(drop: DropFolder, names: Sequence[str], output_dir: str) -> Iterator[CleanedFiles]:
+def clean_files(listing: Listing, names: Sequence[str], output_dir: str) -> Iterator[CleanedFiles]:
     """Clean the named files batch by batch. A batch's `sales` last until the next is asked for."""
     for batch in batched(names, MAX_BATCH_FILES):
-        with scratch.temporary_folder(drop.spark) as folder:
-            attempts = isolate_failures(batch, lambda part: _clean(drop, part, output_dir, folder))
-            for part, outcome in attempts:
+        with scratch.temporary_folder(listing.folder.spark) as folder:
+            attempt = partial(_clean, listing, output_dir=output_dir, folder=folder)
+            for part, outcome in isolate_failures(batch, attempt):
                 if isinstance(outcome, Exception):
                     message = describe(outcome)
                     reports = [FileReport(name, FAILED, message) for name in part]
@@ -68,9 +71,9 @@ def clean_files(drop: DropFolder, names: Sequence[str], output_dir: str) -> Iter
                     yield outcome
 
 
-def _clean(drop: DropFolder, names: Sequence[str], output_dir: str, folder: str) -> CleanedFiles:
+def _clean(listing: Listing, names: Sequence[str], output_dir: str, folder: str) -> CleanedFiles:
     loaded_at = utc_now()
-    batch = DropBatch(drop, names, folder)
+    batch = DropBatch(listing, names, folder)
     screened = chain.screen(chain.deduplicate(batch.rows()))
     # The report, the CSV output and the load all read this one result of parsing.
     rows = scratch.materialize(chain.typed(screened, "copies", "reject_reason"), folder)
@@ -79,9 +82,10 @@ def _clean(drop: DropFolder, names: Sequence[str], output_dir: str, folder: str)
         *quality.report_counts(),
         *named(rows_loadable=f"count_if(reject_reason IS NULL AND {TEXT_FITS})"),
     )
-    headers = batch.header_checks().select(
+    headers = batch.header_checks().selectExpr(
+        "file_name AS source_file",
         "missing_columns",
-        *named(source_file="file_name", extra_columns=f"left(extra_columns, {ERROR_MESSAGE_LIMIT})"),
+        f"left(extra_columns, {ERROR_MESSAGE_LIMIT}) AS extra_columns",
     )
     reports = [_report(file) for file in headers.join(counts, "source_file", "left").collect()]
     reports.sort(key=lambda report: report.source_file)
@@ -99,5 +103,5 @@ def _report(file: Row) -> FileReport:
         return FileReport(file.source_file, FAILED, f"The header lacks these columns: {missing}")
     if file.extra_columns:
         logger.warning("Ignoring extra columns of %s: %s", file.source_file, file.extra_columns)
-    counts = {field.name: file[field.name] or 0 for field in fields(FileReport) if field.type is int}
-    return FileReport(file.source_file, **counts)
+    counted = [field.name for field in fields(FileReport) if field.type is int]
+    return FileReport(file.source_file, **{name: file[name] or 0 for name in counted})

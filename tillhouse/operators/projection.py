@@ -1,7 +1,9 @@
-"""Columns that are too costly to compute more than once."""
+"""Projections that are costly enough for the shape of their generated code to matter."""
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.sql import named
+
 
 def compute_once(df: DataFrame, **expressions: str) -> DataFrame:
     """Add columns that later filters read instead of computing them again.
@@ -12,3 +14,14 @@ def compute_once(df: DataFrame, **expressions: str) -> DataFrame:
     """
     fields = ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
     return df.selectExpr("*", f"inline(array(struct({fields})))")
+
+
+def select_wide(df: DataFrame, *carried: str, **expressions: str) -> DataFrame:
+    """Select the `carried` columns and dozens of long `expressions`.
+
+    Whole-stage code would put them all in one Java method, and the JVM does not compile a method
+    of over 8,000 bytes. A projection with a lambda in it is generated in small methods instead.
+    """
+    name, first = next(iter(expressions.items()))
+    with_lambda = {name: f"transform(array({first}), same -> same)[0]"}
+    return df.select(*carried, *named(**expressions | with_lambda))

@@ -1,48 +1,69 @@
-"""Sums and exact distinct counts for many overlapping slices of a table."""
+"""Sums and exact distinct counts for many overlapping slices of a table.
+
+GROUPING SETS would shuffle every row once per slice and distinct count. Here sums are rolled up
+from the cells of the finest grain, and an id is shuffled once, with the cells that it occurs in.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import named
+from tillhouse.functions.sql import literal, named, sort_friendly
+
+Slices = Mapping[str, Sequence[str]]
 
 
 def summarise_slices(
-    df: DataFrame,
-    cell: Sequence[str],
-    slices: Sequence[Mapping[str, str]],
-    sums: Mapping[str, str],
-    distinct_counts: Mapping[str, str],
+    df: DataFrame, slices: Slices, sums: Mapping[str, str], distinct: Mapping[str, str]
 ) -> DataFrame:
-    """One row per slice that occurs, with the sums and distinct counts of the given columns.
+    """The sums and the distinct values of columns, for each named choice of grouping columns.
 
-    `cell` is the finest grain. Each entry of `slices` maps the same output keys to SQL over it.
-
-    GROUPING SETS would shuffle every row once per slice and distinct count. Here sums are rolled
-    up from the cells, and so are the ids that occur in one cell only. The other ids are spread
-    over the slices inside the task that holds them.
+    A row has the name of its choice in `sliced_by`, and null in the columns outside it. The
+    combinations of all grouping columns must not grow in number with the rows.
     """
-    keys = list(slices[0])
-    structs = (", ".join(f"{sql} AS {key}" for key, sql in each.items()) for each in slices)
-    every_slice = f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))"
-
-    cell_sums = df.groupBy(*cell).agg(*(F.sum(of).alias(name) for name, of in sums.items()))
-    ids = ", ".join(f"{kind}, {of}" for kind, of in enumerate(distinct_counts.values()))
-    id_cells = (
-        df.selectExpr(*cell, f"stack({len(distinct_counts)}, {ids}) AS (_kind, _id)")
-        .where("_id IS NOT NULL")
-        .distinct()
-        .selectExpr("*", "count(*) OVER (PARTITION BY _kind, _id) AS _cells")
+    dimensions = _dimensions(slices)
+    marks = _marks(dimensions)
+
+    def keys_of(name: str) -> str:
+        values = (f"{each if each in slices[name] else 'NULL'} AS {each}" for each in dimensions)
+        number = _slice_number([marks[each] for each in slices[name]])
+        return f"struct({number} AS _slice, {literal(name)} AS sliced_by, {', '.join(values)})"
+
+    totals = (
+        df.groupBy(*dimensions)
+        .agg(*named(**{name: f"sum({column})" for name, column in sums.items()}))
+        .selectExpr(*sums, f"inline(array({', '.join(map(keys_of, slices))}))")
+        .groupBy("_slice", "sliced_by", *dimensions)
+        .agg(*named(**{name: f"sum({name})" for name in sums}))
     )
-    in_one_cell = id_cells.where("_cells = 1").groupBy("_kind", *cell).count()
-    in_several = id_cells.where("_cells > 1").selectExpr("_kind", "_id", every_slice).distinct()
-    parts = (
-        in_one_cell.selectExpr("_kind", "count", every_slice)
-        .unionByName(in_several.selectExpr("_kind", "1L AS count", *keys))
-        .unionByName(cell_sums.selectExpr(*sums, every_slice), allowMissingColumns=True)
+    counts = _distinct_counts(df, slices, distinct)
+    return totals.join(counts, "_slice", "left").drop("_slice").fillna(0, list(distinct))
+
+
+def _distinct_counts(df: DataFrame, slices: Slices, distinct: Mapping[str, str]) -> DataFrame:
+    cell = ", ".join(f"{mark} AS {name}" for name, mark in _marks(_dimensions(slices)).items())
+    ids = ", ".join(f"{kind}, {column}" for kind, column in enumerate(distinct.values()))
+    numbers = (_slice_number([f"cell.{each}" for each in chosen]) for chosen in slices.values())
+    its_slices = f"array_distinct(flatten(transform(cells, cell -> array({', '.join(numbers)}))))"
+    return (
+        df.selectExpr(f"struct({cell}) AS cell", f"stack({len(distinct)}, {ids}) AS (kind, id)")
+        .where("id IS NOT NULL")
+        .groupBy(*sort_friendly("id"), "kind")
+        .agg(*named(cells="collect_set(cell)"))
+        .selectExpr("kind", f"explode({its_slices}) AS _slice")
+        .groupBy("_slice")
+        .agg(*named(**{name: f"count_if(kind = {kind})" for kind, name in enumerate(distinct)}))
     )
-    counts = {
-        name: f"sum(if(_kind = {kind}, count, 0))" for kind, name in enumerate(distinct_counts)
-    }
-    return parts.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in sums}, **counts))
+
+
+def _dimensions(slices: Slices) -> list[str]:
+    return list(dict.fromkeys(column for chosen in slices.values() for column in chosen))
+
+
+def _marks(dimensions: Sequence[str]) -> dict[str, str]:
+    """64 bits for each dimension's value, null included."""
+    return {name: f"xxhash64({place}, {name})" for place, name in enumerate(dimensions)}
+
+
+def _slice_number(marks: Sequence[str]) -> str:
+    return " ^ ".join(["0L", *marks])

@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import IS_PRICED, REGION, UNITS
 
-# The period that a sale was booked in, which can differ from that of its date.
-BOOKED_MONTH = ("year", "month", "yearmonth")
-
 
 def priced_sales(fact: DataFrame, *conditions: str) -> DataFrame:
     """The priced sales that meet `conditions`, with region title-cased and units absolute."""

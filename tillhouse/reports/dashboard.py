@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.measures import mean, percent, ratio, total
 from tillhouse.functions.sql import named
+from tillhouse.operators.distinct import summarise
 from tillhouse.operators.slices import summarise_slices
 from tillhouse.reports.base import priced_sales
 
 FILTERS = ("year", "region", "product_category", "customer_segment")
 
-_ORDERS = "count(DISTINCT transaction_id)"
-_CUSTOMERS = "count(DISTINCT customer_id)"
+_ORDERS_AND_CUSTOMERS = {"orders": "transaction_id", "unique_customers": "customer_id"}
 _REVENUE_AND_PROFIT = {"revenue": "net_revenue", "profit": "gross_profit"}
 
 
@@ -23,49 +23,62 @@ def _share(measure: str) -> str:
 
 def executive_kpis(fact: DataFrame) -> DataFrame:
     """Headline revenue, profit and customer figures: exactly one row."""
-    return priced_sales(fact).agg(
+    sales = priced_sales(fact)
+    # Counted apart from the sums, the ids go through the shuffle without them.
+    ids = sales.selectExpr("array(count(DISTINCT transaction_id), count(DISTINCT customer_id))")
+    totals = sales.agg(
         *named(
             total_revenue=total("net_revenue"),
             total_gross_revenue=total("gross_revenue"),
             total_discount=total("discount_amount"),
             total_profit=total("gross_profit"),
-            total_orders=_ORDERS,
-            unique_customers=_CUSTOMERS,
-            avg_order_value=ratio("sum(net_revenue)", _ORDERS),
-            revenue_per_customer=ratio("sum(net_revenue)", _CUSTOMERS),
             avg_margin=mean("profit_margin_pct"),
-            profit_pct=percent("sum(gross_profit)", "sum(net_revenue)"),
         )
     )
+    return totals.withColumn("ids", ids.scalar()).select(
+        "total_revenue",
+        "total_gross_revenue",
+        "total_discount",
+        "total_profit",
+        *named(
+            total_orders="ids[0]",
+            unique_customers="ids[1]",
+            avg_order_value=ratio("total_revenue", "ids[0]"),
+            revenue_per_customer=ratio("total_revenue", "ids[1]"),
+        ),
+        "avg_margin",
+        *named(profit_pct=percent("total_profit", "total_revenue")),
+    )
 
 
 def revenue_trend(fact: DataFrame) -> DataFrame:
     """Revenue, profit and orders per year, quarter, month and day of the sale's date."""
     starts = {grain: f"trunc(txn_date, '{grain}')" for grain in ("year", "quarter", "month")}
-    grains = [
-        {"grain": f"'{grain}'", "period_start": start}
-        for grain, start in {**starts, "day": "txn_date"}.items()
-    ]
-    trend = summarise_slices(
-        priced_sales(fact), ["txn_date"], grains, _REVENUE_AND_PROFIT, {"orders": "transaction_id"}
+    starts["day"] = "txn_date"
+    sales = priced_sales(fact).select(
+        "transaction_id", *_REVENUE_AND_PROFIT.values(), *named(**starts)
+    )
+    grains = {grain: [grain] for grain in starts}
+    trend = summarise_slices(sales, grains, _REVENUE_AND_PROFIT, {"orders": "transaction_id"})
+    return _with_plain_amounts(trend).select(
+        *named(grain="sliced_by", period_start=f"coalesce({', '.join(starts)})"),
+        *_REVENUE_AND_PROFIT,
+        "orders",
     )
-    return _with_plain_amounts(trend)
 
 
 def region_performance(fact: DataFrame) -> DataFrame:
     """Each region's revenue, profit, reach and share of all revenue."""
-    regions = priced_sales(fact).groupBy("region")
-    return regions.agg(
-        *named(
-            revenue=total("net_revenue"),
-            profit=total("gross_profit"),
-            avg_margin=mean("profit_margin_pct"),
-            orders=_ORDERS,
-            unique_customers=_CUSTOMERS,
-            headcount="count(DISTINCT salesperson_id)",
-            revenue_share_pct=_share("sum(net_revenue)"),
-        )
+    regions = summarise(
+        priced_sales(fact),
+        ["region"],
+        totals={
+            **{name: f"sum({column})" for name, column in _REVENUE_AND_PROFIT.items()},
+            "avg_margin": mean("profit_margin_pct"),
+        },
+        distinct={**_ORDERS_AND_CUSTOMERS, "headcount": "salesperson_id"},
     )
+    return _with_plain_amounts(regions.select("*", *named(revenue_share_pct=_share("revenue"))))
 
 
 def category_analysis(fact: DataFrame) -> DataFrame:
@@ -90,7 +103,7 @@ def segment_share(fact: DataFrame) -> DataFrame:
     return segments.agg(
         *named(
             sale_rows="count(*)",
-            unique_customers=_CUSTOMERS,
+            unique_customers="count(DISTINCT customer_id)",
             revenue=total("net_revenue"),
             row_share_pct=_share("count(*)"),
             revenue_share_pct=_share("sum(net_revenue)"),
@@ -103,16 +116,13 @@ def filter_slices(fact: DataFrame) -> DataFrame:
 
     `sliced_by` names the filters that are set, which tells an unset one from a real null.
     """
-    choices = [
-        {
-            "sliced_by": f"'{','.join(chosen) or 'all'}'",
-            **{name: name if name in chosen else "NULL" for name in FILTERS},
-        }
+    choices = {
+        ",".join(chosen) or "all": chosen
         for size in range(len(FILTERS) + 1)
         for chosen in combinations(FILTERS, size)
-    ]
-    ids = {"orders": "transaction_id", "unique_customers": "customer_id"}
-    slices = summarise_slices(priced_sales(fact), FILTERS, choices, _REVENUE_AND_PROFIT, ids)
+    }
+    sales = priced_sales(fact)
+    slices = summarise_slices(sales, choices, _REVENUE_AND_PROFIT, _ORDERS_AND_CUSTOMERS)
     return _with_plain_amounts(slices)
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import rounded_mean, rounded_percent, rounded_ratio, total
-from tillhouse.functions.sales import IS_KEPT
+from tillhouse.functions.sales import BOOKED_MONTH, IS_KEPT
 from tillhouse.functions.sql import named
-from tillhouse.reports.base import BOOKED_MONTH, nulls_last, priced_sales
+from tillhouse.operators.distinct import summarise
+from tillhouse.reports.base import nulls_last, priced_sales
 
 
 def regional_rank(fact: DataFrame) -> DataFrame:
@@ -54,20 +55,20 @@ def rolling_revenue(fact: DataFrame, months: int = 3) -> DataFrame:
 
 def segment_trend(fact: DataFrame) -> DataFrame:
     """Monthly revenue, margin, customers and transaction value of each customer segment."""
-    transactions = "count(DISTINCT transaction_id)"
-    return (
-        priced_sales(fact)
-        .groupBy("yearmonth", "year", "month", "customer_segment")
-        .agg(
-            *named(
-                revenue=total("net_revenue"),
-                avg_margin=rounded_mean("profit_margin_pct"),
-                unique_customers="count(DISTINCT customer_id)",
-                avg_transaction_value=rounded_ratio("sum(net_revenue)", transactions),
-            )
-        )
-        .orderBy(*nulls_last("year", "month", "customer_segment", "yearmonth"))
+    keys = ["yearmonth", "year", "month", "customer_segment"]
+    months = summarise(
+        priced_sales(fact),
+        keys,
+        totals={"amount": "sum(net_revenue)", "avg_margin": rounded_mean("profit_margin_pct")},
+        distinct={"unique_customers": "customer_id", "transactions": "transaction_id"},
     )
+    return months.select(
+        *keys,
+        *named(revenue="double(amount)"),
+        "avg_margin",
+        "unique_customers",
+        *named(avg_transaction_value=rounded_ratio("amount", "transactions")),
+    ).orderBy(*nulls_last("year", "month", "customer_segment", "yearmonth"))
 
 
 def discount_impact(fact: DataFrame) -> DataFrame:

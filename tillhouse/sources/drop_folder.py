@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.functions.csv_fields import is_blank, is_well_quoted, split_fields
-from tillhouse.functions.sql import literal, named
+from tillhouse.functions.sql import literal, named, sort_friendly
 from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.sources.tables import from_records
-from tillhouse.sources.text_folder import TextFolder
+from tillhouse.sources.text_folder import Listing, TextFolder
 
 EXTENSION = ".csv"
 # Files are worked on in batches, which bounds all that is kept or broadcast per file.
@@ -30,9 +30,9 @@ _MAY_BE_HEADER = f"contains(line, {literal(RAW_COLUMNS[0])})"
 class DropFolder(TextFolder):
     """A folder of drop files. Only names that end in `.csv`, in that case, count."""
 
-    def csv_names(self) -> list[str]:
+    def names_in(self, scan: DataFrame) -> list[str]:
         """The names of the drop files, in the order in which they are processed."""
-        return sorted(name for name in self.sizes() if name.endswith(EXTENSION))
+        return [name for name in super().names_in(scan) if name.endswith(EXTENSION)]
 
     def check_headers(self) -> DataFrame:
         """Per drop file, whether its header is valid, and the names it lacks or adds."""
@@ -43,19 +43,20 @@ class DropFolder(TextFolder):
         return _union(batch.rows() for batch in self._batches())
 
     def _batches(self) -> Iterator["DropBatch"]:
-        for names in list(batched(self.csv_names(), MAX_BATCH_FILES)) or [()]:
-            yield DropBatch(self, names)
+        listing = self.listing()
+        for names in list(batched(listing.names(), MAX_BATCH_FILES)) or [()]:
+            yield DropBatch(listing, names)
 
 
 class DropBatch:
     """Some files of a drop folder. Making the batch reads their headers into `scratch_folder`."""
 
-    def __init__(self, drop: DropFolder, names: Sequence[str], scratch_folder: str | None = None):
+    def __init__(self, listing: Listing, names: Sequence[str], scratch_folder: str | None = None):
         if len(names) > MAX_BATCH_FILES:
             raise ValueError(f"A batch holds at most {MAX_BATCH_FILES} files, not {len(names)}")
-        self._spark = drop.spark
+        self._spark = listing.folder.spark
         self._names = names
-        self._lines = drop.lines(names)
+        self._lines = listing.lines(names)
         self._openings = scratch.materialize(_opening_lines(self._lines), scratch_folder)
 
     def header_checks(self) -> DataFrame:
@@ -122,9 +123,9 @@ def _opening_lines(lines: DataFrame) -> DataFrame:
     position = "if(split = 0, position, NULL)"
     return (
         lines.where(f"split = 0 OR {_MAY_BE_HEADER}")
-        .groupBy("file_name", *named(apart=f"if({_MAY_BE_HEADER}, position, NULL)"))
+        .groupBy(*sort_friendly("file_name"), F.expr(f"if({_MAY_BE_HEADER}, position, NULL)"))
         .agg(*named(position=f"min({position})", line="min_by(line, position)"))
-        .drop("apart")
+        .select("file_name", "position", "line")
     )
 
 

@@ -3,7 +3,7 @@
 They go through the session's Hadoop configuration, so they work wherever Spark can read.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, location: str):
@@ -35,15 +35,12 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
-def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """Name and size of each file directly in a folder.
-
-    Names that begin with '.' or '_' are left out, as Spark's readers take them for unfinished.
-    """
-    system, path = resolve(spark, folder)
-    files = (entry for entry in system.listStatus(path) if entry.isFile())
-    sizes = {entry.getPath().getName(): entry.getLen() for entry in files}
-    return {name: size for name, size in sizes.items() if not name.startswith((".", "_"))}
+def input_files(scan: DataFrame) -> list[str]:
+    """The URIs of a scan's files. `DataFrame.inputFiles` fetches them from the JVM one by one."""
+    joined = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join(
+        " ", scan._jdf.inputFiles()
+    )
+    return joined.split(" ") if joined else []
 
 
 def folder_size(spark: SparkSession, folder: str) -> int:

@@ -19,6 +19,14 @@ TABLES = {
     "run_log": schemas.LOG_COLUMNS,
 }
 
+# Nearly every sale has its own id and amounts, so Parquet would build their dictionaries in vain.
+_RARELY_REPEATED = ("transaction_id", "unit_price", *schemas.MONEY_COLUMNS)
+WRITE_OPTIONS = {
+    f"parquet.enable.dictionary#{name}": "false"
+    for name in _RARELY_REPEATED
+    if name not in ("profit_margin_pct", "monthly_target")
+}
+
 _PERIOD = "period"
 
 
@@ -55,7 +63,7 @@ def from_records(
 def save_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Store `df` as the whole content of a table, and return the stored table."""
     path = table_path(data_dir, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,43 +10,67 @@ from tillhouse.functions.sql import is_one_of, literal, named
 from tillhouse.sources import filesystem
 
 
-def _unescaped(name: str) -> str:
-    return f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
-
-
 @dataclass(frozen=True)
 class TextFolder:
-    """The files directly in `path`; subfolders, such as an archive, are passed over.
+    """The files directly in `path`. Subfolders, such as an archive, are passed over.
 
-    Set `escaped_names` if names are percent-encoded on the way in. That lets a sender use names
-    which Spark would hide or the file system would refuse, such as `_1.csv` or `09:30.csv`.
+    So are names that begin with '.' or '_', which Spark takes for unfinished files. Set
+    `escaped_names` if names are percent-encoded on the way in. That lets a sender use names which
+    Spark would hide or the file system would refuse, such as `_1.csv` or `09:30.csv`.
     """
 
     spark: SparkSession
     path: str
     escaped_names: bool = False
 
-    def sizes(self) -> dict[str, int]:
-        """The size of each file, by name."""
-        stored = filesystem.file_sizes(self.spark, self.path)
-        return {unquote(name) if self.escaped_names else name: stored[name] for name in stored}
+    def listing(self) -> "Listing":
+        """The files that the folder holds now."""
+        return Listing(self, self.spark.read.text(self.path, recursiveFileLookup=True))
+
+    def empty_names(self) -> set[str]:
+        """The files without a byte, which a scan lists but gives no row for."""
+        scan = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        filled = self.with_file_names(scan).select("file_name").collect()
+        return set(self.names_in(scan)) - {name for (name,) in filled}
+
+    def names_in(self, scan: DataFrame) -> list[str]:
+        """The folder's own files among those of a recursive scan, sorted by name."""
+        prefix = urlsplit(self._uri_prefix()).path
+        paths = (urlsplit(uri).path.removeprefix(prefix) for uri in filesystem.input_files(scan))
+        stored = (unquote(path) for path in paths if "/" not in path)
+        return sorted(map(unquote, stored) if self.escaped_names else stored)
 
     def with_file_names(self, scan: DataFrame) -> DataFrame:
         """Narrow a recursive scan of the folder to its own files, and add `file_name`."""
-        prefix = literal(filesystem.uri(self.spark, self.path).rstrip("/") + "/")
+        prefix = literal(self._uri_prefix())
         name = _unescaped("_metadata.file_name")
         own_files = scan.where(f"_metadata.file_path = concat({prefix}, _metadata.file_name)")
         return own_files.select(
             "*", *named(file_name=_unescaped(name) if self.escaped_names else name)
         )
 
+    def _uri_prefix(self) -> str:
+        return filesystem.uri(self.spark, self.path).rstrip("/") + "/"
+
+
+@dataclass(frozen=True)
+class Listing:
+    """The files of a folder at one moment. Storage is asked once, however often they are read."""
+
+    folder: TextFolder
+    scan: DataFrame
+
+    def names(self) -> list[str]:
+        """The names of the files, sorted."""
+        return self.folder.names_in(self.scan)
+
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
         """`(file_name, split, position, line)` of the named files, or of all.
 
         `split` is the byte at which a task began to read, and `position` counts up by one from
         line to line within it. Other files are pruned from the listing and never opened.
         """
-        scan = self.with_file_names(self.spark.read.text(self.path, recursiveFileLookup=True))
+        scan = self.folder.with_file_names(self.scan)
         if names is not None:
             scan = scan.where(is_one_of("file_name", names))
         return scan.select(
@@ -57,3 +81,7 @@ class TextFolder:
                 line="value",
             ),
         )
+
+
+def _unescaped(name: str) -> str:
+    return f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"

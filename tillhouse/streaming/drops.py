@@ -41,10 +41,10 @@ def watch_drop_folder(
         journal = Journal(warehouse, origin)
         journal.recover()
         # An empty file starts a batch but gives it no row, so those are taken from the listing.
-        empty = {name for name, size in drop.sizes().items() if name.endswith(EXTENSION) and not size}
-        arrived = {name for (name,) in arrivals.collect()}
-        for names in batched(sorted(arrived | empty), files_per_batch):
-            logged = journal.logged_files(names)
-            ingest_files(drop, [name for name in names if name not in logged], output_dir, journal)
+        arrived = {name for (name,) in arrivals.collect()} | drop.empty_names()
+        listing = drop.listing()
+        for names in batched(sorted(arrived), files_per_batch):
+            unlogged = sorted(set(names) - journal.logged_files(names))
+            ingest_files(listing, unlogged, output_dir, journal)
 
     return start_stream(drop.with_file_names(files).select("file_name"), ingest, checkpoint, every)

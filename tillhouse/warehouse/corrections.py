@@ -1,81 +1,136 @@
-"""Jobs that change stored fact rows. Each rewrites only the partitions that it has to."""
+"""Jobs that change stored fact rows.
+
+A correction is worked out from a few columns of the fact table. It is then either applied to a
+warehouse, of which it rewrites only the partitions that it has to, or written as a new table.
+"""
+
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.functions.measures import total
-from tillhouse.functions.sql import literal, named
-from tillhouse.operators.joins import join_lookup
+from tillhouse.functions.sql import literal, named, sort_friendly
+from tillhouse.operators.joins import Lookup, join_lookup
 from tillhouse.schemas import FACT_COLUMNS
+from tillhouse.sources.tables import save_table
 from tillhouse.warehouse.store import Warehouse, utc_now
 
 
-def merge_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
-    """Upsert cleaned sales by transaction id, and return the table with each row's `merge_action`.
+class Correction(Protocol):
+    """A change to the fact table that it was worked out from."""
+
+    def files(self) -> DataFrame:
+        """The `source_file` of the rows that it adds or removes."""
+
+    def apply(self, fact: DataFrame) -> DataFrame:
+        """The corrected rows, from the table or from a part of it that holds all `files`."""
+
+    def report(self, corrected: DataFrame) -> DataFrame:
+        """What it did, read from the whole corrected table."""
+
+
+class SalesMerge:
+    """An upsert of cleaned sales by transaction id. Changed rows get a new `loaded_at`.
 
     Of the sales that share an id, the one with the highest `row_id` replaces all stored rows of
-    that id. A sale without an id is always added. Changed rows get a new `loaded_at`.
+    that id. A sale without an id is always added. The report is the table with each row's
+    `merge_action`.
     """
-    stamp = literal(utc_now())
-    incoming = scratch.materialize(_latest_per_id(sales.withColumn("loaded_at", F.expr(stamp))))
-    ids = incoming.select("transaction_id").dropna()
-    stored_ids = warehouse.fact().select("transaction_id", "source_file")
-    replaced = scratch.materialize(
-        join_lookup(stored_ids, ids, ["transaction_id"], "semi").distinct()
-    )
-    replaced_ids = replaced.select("transaction_id").distinct()
-
-    partitions = warehouse.partitions_of(
-        replaced.select("source_file").union(incoming.select("source_file"))
-    )
-    kept = join_lookup(warehouse.fact(partitions), replaced_ids, ["transaction_id"], "anti")
-    warehouse.rewrite_partitions(partitions, kept.unionByName(incoming))
-
-    merged = warehouse.fact()
-    updates = replaced_ids.withColumn("merge_action", F.lit("updated"))
-    changed = join_lookup(merged.where(f"loaded_at = {stamp}"), updates, ["transaction_id"], "left")
-    return (
-        merged.where(f"loaded_at IS DISTINCT FROM {stamp}")
-        .withColumn("merge_action", F.lit("kept"))
-        .unionByName(changed.fillna("inserted", ["merge_action"]))
-    )
 
+    def __init__(self, fact: DataFrame, sales: DataFrame):
+        self._stamp = literal(utc_now())
+        stamped = sales.withColumn("loaded_at", F.expr(self._stamp))
+        self._incoming = scratch.materialize(_latest_per_id(stamped))
 
-def remove_double_loads(warehouse: Warehouse) -> DataFrame:
-    """Keep only the latest load of each file, and return each file's figures before and after."""
-    before = scratch.materialize(
-        warehouse.fact()
-        .groupBy("source_file")
-        .agg(
+        ids = self._incoming.select("transaction_id").dropna()
+        stored = fact.select("transaction_id", "source_file")
+        replaced = join_lookup(stored, ids, ["transaction_id"], "semi").distinct()
+        self._replaced = Lookup(replaced, ["transaction_id"])
+
+    def files(self) -> DataFrame:
+        old_homes = self._replaced.table.select("source_file")
+        return old_homes.union(self._incoming.select("source_file"))
+
+    def apply(self, fact: DataFrame) -> DataFrame:
+        return self._replaced.join(fact, "anti").unionByName(self._incoming)
+
+    def report(self, corrected: DataFrame) -> DataFrame:
+        changed = corrected.where(f"loaded_at = {self._stamp}")
+        kept, updated, inserted = (
+            rows.withColumn("merge_action", F.lit(action))
+            for action, rows in [
+                ("kept", corrected.where(f"loaded_at IS DISTINCT FROM {self._stamp}")),
+                ("updated", self._replaced.join(changed, "semi")),
+                ("inserted", self._replaced.join(changed, "anti")),
+            ]
+        )
+        return kept.union(updated).union(inserted)
+
+
+class DoubleLoadRepair:
+    """Keeps only the latest load of each file. The report has each file before and after."""
+
+    def __init__(self, fact: DataFrame):
+        loads = fact.groupBy("source_file", "loaded_at").agg(
+            *named(sale_rows="count(*)", revenue="sum(net_revenue)")
+        )
+        files = loads.groupBy("source_file").agg(
             *named(
-                loads="count(DISTINCT loaded_at)",
+                loads="count(loaded_at)",
                 kept_loaded_at="max(loaded_at)",
-                rows_before="count(*)",
-                revenue_before=total("net_revenue"),
+                rows_before="sum(sale_rows)",
+                revenue_before=total("revenue"),
             )
         )
-    )
-    doubled = before.where("loads > 1").select("source_file", "kept_loaded_at").dropna()
-    partitions = warehouse.partitions_of(doubled)
-    rows = join_lookup(warehouse.fact(partitions), doubled, ["source_file"], "left")
-    warehouse.rewrite_partitions(partitions, rows.where("(loaded_at < kept_loaded_at) IS NOT TRUE"))
-
-    files = warehouse.fact().groupBy("source_file")
-    after = files.agg(*named(rows_after="count(*)", revenue_after=total("net_revenue")))
-    return before.join(after, "source_file").select(
-        "source_file",
-        "loads",
-        "kept_loaded_at",
-        "rows_before",
-        "rows_after",
-        "revenue_before",
-        "revenue_after",
-    )
+        self._before = scratch.materialize(files)
+
+    def files(self) -> DataFrame:
+        return self._before.where("loads > 1").select("source_file", "kept_loaded_at").dropna()
+
+    def apply(self, fact: DataFrame) -> DataFrame:
+        rows = join_lookup(fact, self.files(), ["source_file"], "left")
+        return rows.where("(loaded_at < kept_loaded_at) IS NOT TRUE").drop("kept_loaded_at")
+
+    def report(self, corrected: DataFrame) -> DataFrame:
+        after = corrected.groupBy("source_file").agg(
+            *named(rows_after="count(*)", revenue_after=total("net_revenue"))
+        )
+        return self._before.join(after, "source_file").select(
+            "source_file",
+            "loads",
+            "kept_loaded_at",
+            "rows_before",
+            "rows_after",
+            "revenue_before",
+            "revenue_after",
+        )
+
+
+def merge_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    """Apply a `SalesMerge` to a warehouse, and return its report."""
+    return _correct_in_place(warehouse, SalesMerge(warehouse.fact(), sales))
+
+
+def remove_double_loads(warehouse: Warehouse) -> DataFrame:
+    """Apply a `DoubleLoadRepair` to a warehouse, and return its report."""
+    return _correct_in_place(warehouse, DoubleLoadRepair(warehouse.fact()))
+
+
+def write_corrected(fact: DataFrame, correction: Correction, output_dir: str) -> DataFrame:
+    """Store a corrected copy as the table `fact_txns` of another folder, and return the report."""
+    return correction.report(save_table(correction.apply(fact), output_dir, "fact_txns"))
+
+
+def _correct_in_place(warehouse: Warehouse, correction: Correction) -> DataFrame:
+    partitions = warehouse.partitions_of(correction.files())
+    warehouse.rewrite_partitions(partitions, correction.apply(warehouse.fact(partitions)))
+    return correction.report(warehouse.fact())
 
 
 def _latest_per_id(sales: DataFrame) -> DataFrame:
     """The last sale of each id, and every sale without one."""
-    identity = ["transaction_id", F.expr("if(transaction_id IS NULL, row_id, NULL)")]
-    latest = sales.groupBy(*identity).agg(F.max_by(F.struct(*FACT_COLUMNS), "row_id").alias("sale"))
-    return latest.select("sale.*")
+    identity = [*sort_friendly("transaction_id"), F.expr("nvl2(transaction_id, NULL, row_id)")]
+    latest = F.expr(f"max_by(struct({', '.join(FACT_COLUMNS)}), row_id) AS sale")
+    return sales.groupBy(*identity).agg(latest).select("sale.*")

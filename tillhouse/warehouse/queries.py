@@ -18,12 +18,6 @@ from tillhouse.warehouse.analytics import AnalyticsTable
 from tillhouse.warehouse.store import Warehouse
 
 
-def _working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse(spark, scratch.new_folder(spark))
-    warehouse.append_facts(read_fact(spark, data_dir))
-    return warehouse
-
-
 def clean_transactions_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with last guards on price, region, product name and units."""
     return views.clean_transactions(read_fact(spark, data_dir))
@@ -46,7 +40,8 @@ def run_log_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_setup_and_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up and fill a warehouse, set it up again, and give the size of each table and view."""
-    warehouse = _working_copy(spark, data_dir)
+    warehouse = Warehouse(spark, scratch.new_folder(spark))
+    warehouse.append_facts(read_fact(spark, data_dir))
     warehouse.append_log(read_log(spark, data_dir))
     views.publish_views(warehouse)
     reopened = Warehouse(spark, warehouse.root)
@@ -76,8 +71,9 @@ def monthly_analytics_incremental(
 
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the cleaned `drop_rows` into the fact table, and show what became of each sale."""
-    sales = clean(read_table(spark, data_dir, "drop_rows"))
-    return corrections.merge_sales(_working_copy(spark, data_dir), sales).select(
+    fact = read_fact(spark, data_dir)
+    merge = corrections.SalesMerge(fact, clean(read_table(spark, data_dir, "drop_rows")))
+    return corrections.write_corrected(fact, merge, scratch.new_folder(spark)).select(
         "transaction_id",
         "txn_date",
         "customer_id",
@@ -91,4 +87,6 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each file's latest load only, and compare the file before and after."""
-    return corrections.remove_double_loads(_working_copy(spark, data_dir))
+    fact = read_fact(spark, data_dir)
+    repair = corrections.DoubleLoadRepair(fact)
+    return corrections.write_corrected(fact, repair, scratch.new_folder(spark))

@@ -15,12 +15,14 @@ from tillhouse.functions.file_names import file_month_label
 from tillhouse.functions.sql import is_one_of, literal
 from tillhouse.schemas import FACT_COLUMNS, LOG_COLUMNS, ddl
 from tillhouse.sources import filesystem
-from tillhouse.sources.tables import from_records, table_path
+from tillhouse.sources.tables import WRITE_OPTIONS, from_records, table_path
 
 FACT_STORE = "fact_store"
 PARTITION = "drop_month"
 PARTITION_OF_ROW = file_month_label("source_file")
 
+_TABLE_OPTIONS = {"partitionOverwriteMode": "dynamic", **WRITE_OPTIONS}
+
 
 def utc_now() -> datetime:
     """The wall-clock time that loads and log rows are stamped with."""
@@ -67,9 +69,10 @@ class Warehouse:
             return
         filesystem.make_folder(self.spark, path)
         layout = f"PARTITIONED BY ({partition} string)" if partition else ""
+        options = ", ".join(f"'{key}' '{value}'" for key, value in _TABLE_OPTIONS.items())
         self.spark.sql(
             f"CREATE TABLE {self.sql_name(name)} ({ddl(columns)}) USING parquet"
-            f" OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION {literal(path)}"
+            f" OPTIONS ({options}) {layout} LOCATION {literal(path)}"
         )
 
     def sync_partitions(self) -> None:
@@ -104,7 +107,8 @@ class Warehouse:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions for the `source_file` of rows. The calendar bounds their number."""
-        return {partition for (partition,) in rows.selectExpr(PARTITION_OF_ROW).distinct().collect()}
+        found = rows.selectExpr(PARTITION_OF_ROW).distinct().collect()
+        return {partition for (partition,) in found}
 
     def append_log(self, rows: DataFrame) -> None:
         """Add rows to the run log."""
@@ -135,8 +139,8 @@ class Warehouse:
         if not partitions:
             return
         filled = self.partitions_of(rows)
-        if not filled <= set(partitions):
-            raise ValueError(f"Rows lie outside the rewritten partitions: {filled - set(partitions)}")
+        if stray := filled - set(partitions):
+            raise ValueError(f"Rows lie outside the rewritten partitions: {stray}")
         self._write_facts(rows, overwrite=True)
         # A dynamic overwrite passes over the partitions for which it has no rows.
         store = self.sql_name(FACT_STORE)

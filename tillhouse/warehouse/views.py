@@ -16,8 +16,9 @@ from tillhouse.functions.measures import (
     total,
 )
 from tillhouse.functions.periods import whole_seconds
-from tillhouse.functions.sales import IS_PRICED, REGION, UNITS
+from tillhouse.functions.sales import BOOKED_MONTH, IS_PRICED, REGION, UNITS
 from tillhouse.functions.sql import named
+from tillhouse.operators.distinct import summary_sql
 from tillhouse.schemas import FACT_COLUMNS
 from tillhouse.warehouse.store import FACT_STORE, Warehouse
 
@@ -27,39 +28,50 @@ _GUARDS = {
     "product_name": "coalesce(product_name, concat(product_category, ' - Unknown'))",
     "units_sold": f"try_cast({UNITS} AS int)",
 }
-_REPORTED = (f"{_GUARDS.get(name, name)} AS {name}" for name in FACT_COLUMNS if name != "cost_per_unit")
+_REPORTED = [name for name in FACT_COLUMNS if name != "cost_per_unit"]
+_PRICED_SALES = f"(SELECT * FROM {{fact_txns}} WHERE {IS_PRICED})"
 
-CLEAN_TRANSACTIONS = f"SELECT {', '.join(_REPORTED)} FROM {{fact_txns}} WHERE {IS_PRICED}"
+CLEAN_TRANSACTIONS = f"""
+    SELECT {", ".join(f"{_GUARDS.get(name, name)} AS {name}" for name in _REPORTED)}
+    FROM {_PRICED_SALES}"""
 
+_EARNINGS = {
+    "total_revenue": total("net_revenue"),
+    "total_profit": total("gross_profit"),
+    "avg_margin": rounded_mean("profit_margin_pct"),
+}
+
+_PER_MONTH = summary_sql(
+    _PRICED_SALES,
+    keys=BOOKED_MONTH,
+    totals={**_EARNINGS, "total_units": f"sum({UNITS})"},
+    distinct={"total_orders": "transaction_id", "unique_customers": "customer_id"},
+)
 MONTHLY_SUMMARY = f"""
-    SELECT year, month, yearmonth,
-           {total("net_revenue")} AS total_revenue,
-           {total("gross_profit")} AS total_profit,
-           sum({UNITS}) AS total_units,
-           count(DISTINCT transaction_id) AS total_orders,
-           count(DISTINCT customer_id) AS unique_customers,
-           {rounded_mean("profit_margin_pct")} AS avg_margin
-    FROM {{fact_txns}}
-    WHERE {IS_PRICED}
-    GROUP BY ALL"""
+    SELECT year, month, yearmonth, total_revenue, total_profit, total_units, total_orders,
+           unique_customers, avg_margin
+    FROM ({_PER_MONTH})"""
 
 # Revenue over the mean target, as a fraction of two exact numbers.
 _ATTAINMENT = ("sum(net_revenue) * count(monthly_target)", "sum(monthly_target)")
 
+_PER_SALESPERSON = summary_sql(
+    _PRICED_SALES,
+    keys=[*BOOKED_MONTH, f"{REGION} AS region", "salesperson_id", "salesperson_name"],
+    totals={
+        **_EARNINGS,
+        "monthly_target": mean("monthly_target"),
+        "target_achievement_pct": rounded_percent(*_ATTAINMENT, places=1),
+        "return_count": "count_if(return_flag)",
+        "performance_band": performance_band(*_ATTAINMENT),
+    },
+    distinct={"total_transactions": "transaction_id", "unique_customers": "customer_id"},
+)
 SALESPERSON_PERFORMANCE = f"""
-    SELECT year, month, yearmonth, {REGION} AS region, salesperson_id, salesperson_name,
-           {total("net_revenue")} AS total_revenue,
-           {mean("monthly_target")} AS monthly_target,
-           {rounded_percent(*_ATTAINMENT, places=1)} AS target_achievement_pct,
-           {total("gross_profit")} AS total_profit,
-           {rounded_mean("profit_margin_pct")} AS avg_margin,
-           count(DISTINCT transaction_id) AS total_transactions,
-           count(DISTINCT customer_id) AS unique_customers,
-           count_if(return_flag) AS return_count,
-           {performance_band(*_ATTAINMENT)} AS performance_band
-    FROM {{fact_txns}}
-    WHERE {IS_PRICED}
-    GROUP BY ALL"""
+    SELECT year, month, yearmonth, region, salesperson_id, salesperson_name, total_revenue,
+           monthly_target, target_achievement_pct, total_profit, avg_margin, total_transactions,
+           unique_customers, return_count, performance_band
+    FROM ({_PER_SALESPERSON})"""
 
 RUN_DETAILS = (
     "log_id",
