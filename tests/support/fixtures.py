@@ -1,8 +1,7 @@
 """The Spark session and the data folders that tests run on."""
 
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -11,7 +10,7 @@ from pyspark.sql import SparkSession
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
 from tests.support.site import Site
-from tillhouse.session import build_session
+from tillhouse.session import build_session, changed_settings
 
 # Makes small data take the paths of large data: many splits and partitions, and no broadcasts.
 AS_IF_LARGE = {
@@ -22,19 +21,6 @@ AS_IF_LARGE = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a block."""
-    earlier = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
@@ -52,7 +38,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -85,5 +71,6 @@ def data_dir(request, spark) -> Iterator[str]:
     elif request.param == "empty":
         yield request.getfixturevalue("empty_dir")
     else:
-        with settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "Europe/Berlin"}):
+        zone = {"spark.sql.session.timeZone": "Europe/Berlin"}
+        with changed_settings(spark, AS_IF_LARGE | zone):
             yield request.getfixturevalue("awkward_dir")

@@ -163,7 +163,8 @@ def test_every_sale_is_ranked_by_its_anomaly_score(spark, data_dir):
     rows = queries.transaction_anomalies(spark, data_dir).orderBy("anomaly_rank").collect()
     _, [(count,)] = run_sql(f"SELECT count(*) FROM {SALES}", data_dir)
     scores = [row.anomaly_score for row in rows]
-    assert [row.anomaly_rank for row in rows] == list(range(1, count + 1))
+    ranks = pd.Series(scores, dtype=float).rank(method="min", ascending=False)
+    assert len(rows) == count and [row.anomaly_rank for row in rows] == list(ranks)
     assert all(map(math.isfinite, scores)) and scores == sorted(scores, reverse=True)
 
 

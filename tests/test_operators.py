@@ -7,13 +7,13 @@ from random import Random
 import pytest
 
 from tests.support.compare import assert_same_rows
-from tests.support.fixtures import settings
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import pack_baskets, pair_counts
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.neighbours import neighbour_counts
 from tillhouse.operators.ordering import with_position, with_rank, with_running_totals
 from tillhouse.operators.quantiles import order_statistics
+from tillhouse.session import changed_settings
 from tillhouse.sources.tables import from_records
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -54,7 +54,7 @@ def test_a_tie_that_spans_ranges_shares_one_rank(spark, score_table, scores):
         rivals = [other for own, other, _ in scores if own == team and other is not None]
         return 1 + sum(score is None or other > score for other in rivals)
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         ranked = with_rank(score_table, "score", ["id"], "rank", ["team"]).collect()
     assert_same_rows(ranked, [(*row, rank(*row[:2])) for row in scores])
 
@@ -78,7 +78,7 @@ def test_lookup_gives_what_a_plain_join_does(spark, score_table, how, threshold,
     teams = table(spark, [("b", 9), ("b", 8), (None, 2), ("a", 1), ("z", 0)], team="string", size="int")
     renamed = teams.withColumnRenamed("team", "other")
     plain = score_table.join(renamed, score_table["team"].eqNullSafe(renamed["other"]), how).drop("other")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         assert_same_rows(join_lookup(score_table, teams, ["team"], how, weight).collect(), plain.collect())
 
 
@@ -130,6 +130,6 @@ def test_pair_counts_with_a_basket_that_holds_half_of_everything(spark, item_cou
         pair for basket in baskets for pair in combinations_with_replacement(sorted(set(basket)), 2)
     )
     rows = [(n, item) for n, basket in enumerate(baskets) for item in basket]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         counts = pair_counts(pack_baskets(table(spark, rows, basket="int", item="bigint")), item_count)
         assert {(a, b): n for a, b, n in counts.collect()} == expected

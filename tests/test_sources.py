@@ -84,16 +84,31 @@ def test_clean_csv_round_trips_exactly(spark, tmp_path):
         )
         for n, text in enumerate(texts)
     ]
-    write_clean_csv(facts(spark, rows), str(tmp_path))
+    write_clean_csv(facts(spark, rows), str(tmp_path), {row["source_file"]: 1 for row in rows})
     assert set(read_clean_csv(spark, str(tmp_path)).collect()) == set(facts(spark, rows).collect())
 
 
 def test_clean_csv_replaces_only_the_files_written(spark, tmp_path):
     first = [sale(transaction_id=f"old {name}", source_file=name) for name in "abc"]
-    write_clean_csv(facts(spark, first), str(tmp_path))
-    write_clean_csv(facts(spark, [sale(transaction_id="new a", source_file="a")]), str(tmp_path), ["b"])
+    write_clean_csv(facts(spark, first), str(tmp_path), dict.fromkeys("abc", 1))
+    second = [sale(transaction_id="new a", source_file="a")]
+    write_clean_csv(facts(spark, second), str(tmp_path), {"a": 1, "b": 0})
     assert ids_of(read_clean_csv(spark, str(tmp_path))) == ["new a", "old c"]
-    assert [part.read_text() for part in tmp_path.glob("file=b/*.csv")] == [csv_line(FACT_COLUMNS) + "\n"]
+    (bare_header,) = tmp_path.glob("file=b/*.csv")
+    assert bare_header.read_text() == csv_line(FACT_COLUMNS) + "\n"
+
+
+def test_only_large_files_are_written_in_several_parts(spark, tmp_path):
+    sizes = {"small": 50, "large": 700}
+    rows = [
+        sale(transaction_id=f"T{n}", source_file=name)
+        for name, size in sizes.items()
+        for n in range(size)
+    ]
+    write_clean_csv(facts(spark, rows), str(tmp_path), sizes, rows_per_part=50)
+    small, large = (len(list(tmp_path.glob(f"file={name}/*.csv"))) for name in sizes)
+    assert small == 1 and 1 < large <= 16
+    assert ids_of(read_clean_csv(spark, str(tmp_path))) == ids_of(facts(spark, rows))
 
 
 def test_bulk_load_skips_misfits_and_numbers_lines_across_splits(site, tmp_path, as_if_large):

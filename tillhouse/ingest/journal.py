@@ -36,8 +36,11 @@ class Journal:
         self.warehouse = warehouse
         self._origin = origin
         warehouse.create_table(_TABLE, _COLUMNS)
-        ids = warehouse.run_log().select("log_id").union(self.entries().select("log_id"))
-        self.last_log_id: int = ids.agg(F.max("log_id")).first()[0] or 0
+        logged = warehouse.run_log().selectExpr("log_id AS logged", "NULL AS reserved")
+        ids = logged.union(self.entries().selectExpr("NULL", "log_id"))
+        last_logged, last_reserved = ids.selectExpr("max(logged)", "max(reserved)").first()
+        self._is_settled = last_reserved in (None, last_logged)
+        self.last_log_id: int = max(last_logged or 0, last_reserved or 0)
 
     def entries(self) -> DataFrame:
         """All entries of all origins."""
@@ -77,7 +80,7 @@ class Journal:
         return join_lookup(self.warehouse.fact(), load_times, ["loaded_at"], "semi")
 
     def recover(self) -> dict[str, int]:
-        """Settle the last batch if it was never logged, and return the log ids used for that.
+        """Settle the batch that an earlier run left unlogged, and return the log ids used for it.
 
         A file whose rows are all stored is logged. One with only some of them loses those, and
         is then pending again like a file with none.
@@ -102,13 +105,13 @@ class Journal:
 
     def _open_entries(self) -> list[Row]:
         """Each batch is settled before the next is announced, so only the last can be open."""
-        entries = self.entries()
-        if not entries.inputFiles():
+        if self._is_settled:
             return []
+        entries = self.entries()
         latest = entries.agg(F.max_by("loaded_at", "log_id")).scalar()
         batch = entries.where(F.col("loaded_at") == latest).where("rows_loadable > 0")
         return batch.join(self.warehouse.run_log(), ["log_id", "source_file"], "anti").collect()
 
     def _one_file(self, records: Sequence[Mapping], columns: Mapping[str, str]) -> DataFrame:
-        """The records of a batch as one partition, so that they appear all together or not at all."""
+        """The records of a batch as one file, so that they appear all together or not at all."""
         return from_records(self.warehouse.spark, records, columns).coalesce(1)

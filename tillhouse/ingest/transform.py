@@ -92,8 +92,8 @@ def _clean(listing: Listing, names: Sequence[str], output_dir: str, folder: str)
 
     kept = rows.where("reject_reason IS NULL").withColumn("loaded_at", F.expr(literal(loaded_at)))
     sales = kept.selectExpr(*FACT_COLUMNS)
-    empty = [each.source_file for each in reports if each.status == SUCCESS and not each.rows_clean]
-    write_clean_csv(sales, output_dir, empty)
+    sizes = {each.source_file: each.rows_clean for each in reports if each.status == SUCCESS}
+    write_clean_csv(sales, output_dir, sizes)
     return CleanedFiles(reports, loaded_at, sales)
 
 

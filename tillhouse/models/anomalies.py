@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse import scratch
 from tillhouse.functions.sales import IS_NAMED
 from tillhouse.functions.sql import named
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.ordering import with_position
+from tillhouse.operators.ordering import with_running_totals
+from tillhouse.operators.projection import select_wide
 from tillhouse.reports.base import priced_sales
 
 _SHOWN = (
@@ -56,44 +58,53 @@ def rank_anomalies(fact: DataFrame) -> DataFrame:
 
     Each comparison gives the sale's distance from the mean of its peers, in their standard
     deviations. The sale itself is left out of both, so that it cannot hide in a small group. The
-    score is the length of these distances taken together; rank 1 is the most unusual.
+    score is the length of these distances taken together. Rank 1 is the most unusual, and equal
+    scores share a rank.
     """
-    values = {f"{name}_value": _finite(each.value) for name, each in _COMPARISONS.items()}
-    peers = {f"{name}_peers": each.peers for name, each in _COMPARISONS.items()}
-    sales = priced_sales(fact).select(*_SHOWN, *named(**values, **peers))
+    scored = scratch.materialize(_scored(priced_sales(fact)))
+    # Rounded scores are far fewer than sales, so they are ranked and no sale is sorted.
+    scores = scored.groupBy("anomaly_score").count()
+    ranks = with_running_totals(scores, [F.desc("anomaly_score")], {"through": "count"})
+    ranked = join_lookup(scored, ranks, ["anomaly_score"], weight="count")
+    return ranked.select(*scored.columns, *named(anomaly_rank="through - count + 1"))
+
 
-    compared = sales
-    for name, comparison in _COMPARISONS.items():
-        value, key = f"{name}_value", f"{name}_peers"
+def _scored(sales: DataFrame) -> DataFrame:
+    values = {f"{name}_value": each.value for name, each in _COMPARISONS.items()}
+    peers = {f"{name}_peers": each.peers for name, each in _COMPARISONS.items()}
+    sales = compared = sales.select(*_SHOWN, *named(**values, **peers))
+    for name in _COMPARISONS:
+        key, value = f"{name}_peers", f"{name}_value"
+        moments = {"n": "count(*)", "mean": f"avg({value})", "variance": f"var_pop({value})"}
         groups = (
-            sales.where(f"{key} IS NOT NULL")
+            sales.where(f"{key} IS NOT NULL AND {_is_usable(value)}")
             .groupBy(key)
-            .agg(*named(n=f"count({value})", mean=f"avg({value})", variance=f"var_pop({value})"))
-        )
-        compared = (
-            join_lookup(compared, groups, [key], "left", weight="n")
-            .withColumn(name, F.expr(_distance(value, comparison.usual_spread)))
-            .drop(value, key, "n", "mean", "variance")
+            .agg(*named(**{f"{name}_{moment}": sql for moment, sql in moments.items()}))
         )
+        compared = join_lookup(compared, groups, [key], "left", weight=f"{name}_n")
 
-    reasons = ", ".join(f"struct({name} AS distance, '{name}' AS reason)" for name in _COMPARISONS)
-    scored = compared.select(
+    distances = {name: _distance(name, each.usual_spread) for name, each in _COMPARISONS.items()}
+    length = f"sqrt({' + '.join(f'{name} * {name}' for name in _COMPARISONS)})"
+    reasons = " ".join(f"WHEN {name} THEN '{name}'" for name in _COMPARISONS)
+    return select_wide(compared, *_SHOWN, **distances).select(
         *_SHOWN,
         *named(
-            anomaly_score=f"round(sqrt({' + '.join(f'pow({name}, 2)' for name in _COMPARISONS)}), 4)",
-            main_reason=f"greatest({reasons}).reason",
+            anomaly_score=f"rint({length} * 1e4) / 1e4",
+            main_reason=f"CASE greatest({', '.join(_COMPARISONS)}) {reasons} END",
         ),
     )
-    return with_position(scored, [F.desc("anomaly_score"), *_SHOWN], "anomaly_rank")
 
 
-def _finite(value: str) -> str:
-    return f"if(abs({value}) < 1e100, {value}, NULL)"
+def _is_usable(value: str) -> str:
+    """Whether a value is known and its square cannot overflow."""
+    return f"abs({value}) < 1e100"
 
 
-def _distance(value: str, usual_spread: float) -> str:
-    """The leave-one-out distance, from `n`, `mean` and `variance` of the group with the sale."""
-    offset = f"(({value} - mean) * n / (n - 1))"
-    squares = f"greatest(n * variance - {offset} * ({value} - mean), 0)"
-    spread = f"sqrt(({squares} + {_PRIOR_PEERS * usual_spread**2}) / (n - 2 + {_PRIOR_PEERS}))"
-    return f"if(n > 1 AND {value} IS NOT NULL, abs({offset}) * sqrt((n - 1) / n) / {spread}, 0)"
+def _distance(name: str, usual_spread: float) -> str:
+    """The leave-one-out distance, from the size, mean and variance of the group with the sale."""
+    value, n, mean, variance = (f"{name}_{part}" for part in ("value", "n", "mean", "variance"))
+    own_square = f"pow({value} - {mean}, 2) * {n} / ({n} - 1)"
+    other_squares = f"greatest({n} * {variance} - {own_square}, 0)"
+    prior_squares = _PRIOR_PEERS * usual_spread**2
+    peer_variance = f"({other_squares} + {prior_squares}D) / ({n} - 2 + {_PRIOR_PEERS})"
+    return f"if({n} > 1 AND {_is_usable(value)}, sqrt({own_square} / ({peer_variance})), 0)"

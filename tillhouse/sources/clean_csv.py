@@ -3,15 +3,20 @@
 Each part has a header and the columns of the fact table, with ISO dates and times.
 """
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import literal, named
+from tillhouse.functions.sql import is_one_of, literal, named
 from tillhouse.schemas import FACT_COLUMNS, ddl
 from tillhouse.sources import filesystem
 from tillhouse.sources.tables import from_records
 
+# About 128 MB of text. A file with fewer rows gets exactly one part.
+ROWS_PER_PART = 500_000
+
 _FORMAT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -21,18 +26,22 @@ _FORMAT = {
 }
 
 
-def write_clean_csv(sales: DataFrame, folder: str, empty_files: Collection[str] = ()) -> None:
-    """Replace the output of each file in `sales`, and that of `empty_files` with a bare header.
+def write_clean_csv(
+    sales: DataFrame, folder: str, sizes: Mapping[str, int], rows_per_part: int = ROWS_PER_PART
+) -> None:
+    """Replace the output of the files in `sizes`, which tells how many of `sales` each has.
 
-    The output of other files stays.
+    A file without rows gets a bare header. The output of other files stays.
     """
-    by_file = sales.selectExpr(*FACT_COLUMNS, "source_file AS file").hint("rebalance", "file")
-    _write(by_file, folder, header=True)
-    if empty_files:
-        records = [{"file": name} for name in empty_files]
-        files = from_records(sales.sparkSession, records, {"file": "string"})
-        headers = files.select(*named(**{name: literal(name) for name in FACT_COLUMNS}), "file")
-        _write(headers, folder, header=False)
+    spark = sales.sparkSession
+    if rows := sum(sizes.values()):
+        tasks = max(spark.sparkContext.defaultParallelism, rows // rows_per_part)
+        parts = sales.repartition(tasks, "source_file", F.expr(_part_of_row(sizes, rows_per_part)))
+        _write(parts.selectExpr(*FACT_COLUMNS, "source_file AS file"), folder, header=True)
+    if empty := [{"file": name} for name, size in sizes.items() if not size]:
+        names = named(**{name: literal(name) for name in FACT_COLUMNS})
+        files = from_records(spark, empty, {"file": "string"})
+        _write(files.select(*names, "file"), folder, header=False)
 
 
 def read_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +51,20 @@ def read_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(paths, header=True, recursiveFileLookup=True, mode="FAILFAST")
 
 
+def _part_of_row(sizes: Mapping[str, int], rows_per_part: int) -> str:
+    """Large files are cut into a power of two of parts, so a few cases cover all of them."""
+    by_parts = defaultdict(list)
+    for name, size in sizes.items():
+        if size > rows_per_part:
+            by_parts[1 << ((size - 1) // rows_per_part).bit_length()].append(name)
+    row_hash = f"xxhash64({', '.join(FACT_COLUMNS)})"
+    cases = " ".join(
+        f"WHEN {is_one_of('source_file', names)} THEN pmod({row_hash}, {parts})"
+        for parts, names in by_parts.items()
+    )
+    return f"CASE {cases} END" if cases else "0L"
+
+
 def _write(rows: DataFrame, folder: str, header: bool) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.options(**_FORMAT).partitionBy("file").csv(folder, header=header)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse import scratch
 from tillhouse.functions.csv_fields import is_blank, is_well_quoted, split_fields
 from tillhouse.functions.sql import literal, named, sort_friendly
+from tillhouse.operators.projection import compute_once
 from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.sources.tables import from_records
 from tillhouse.sources.text_folder import Listing, TextFolder
@@ -83,49 +84,49 @@ class DropBatch:
 
         Blank lines are passed over. Empty and absent fields are null; surplus ones are dropped.
         """
+        places = f"transform({_EXPECTED}, name -> int(array_position(names, name)) - 1)"
         layouts = (
             self._headers()
-            .select(
-                "file_name",
-                "header_position",
-                *named(places=f"transform({_EXPECTED}, name -> int(array_position(names, name)))"),
-            )
-            .where("array_min(places) > 0")
+            .select("file_name", "header_position", *named(places=places))
+            .where("array_min(places) >= 0")
         )
         ordinary = self._lines.select("file_name", "line").where(f"NOT {_MAY_BE_HEADER}")
-        values = {
-            name: f"nullif(get(fields, places[{index}] - 1), '')"
+        set_aside = self._openings.where("NOT is_first").drop("is_first")
+        values = (
+            f"if(fields[{index}] = '', NULL, fields[{index}]) AS {name}"
             for index, name in enumerate(RAW_COLUMNS)
-        }
-        return (
-            ordinary.unionByName(self._openings.where(_MAY_BE_HEADER), allowMissingColumns=True)
+        )
+        lines = (
+            ordinary.unionByName(set_aside, allowMissingColumns=True)
             .join(F.broadcast(layouts), "file_name")
             .where(f"position IS DISTINCT FROM header_position AND NOT {is_blank('line')}")
-            .select("file_name", "places", *named(fields=split_fields("line")))
-            .select(*named(source_file="file_name", **values))
+        )
+        return (
+            compute_once(lines, as_sent=split_fields("line"))
+            .selectExpr("file_name", "transform(places, place -> get(as_sent, place)) AS fields")
+            .selectExpr("file_name AS source_file", *values)
         )
 
     def _headers(self) -> DataFrame:
         """The place of each file's first line and the names in it; none if quoting is broken."""
-        first_lines = self._openings.groupBy("file_name").agg(
-            *named(header_position="min(position)", line="min_by(line, position)")
-        )
         names = f"CASE WHEN {is_well_quoted('line')} THEN {split_fields('line')} END"
-        return first_lines.select("file_name", "header_position", *named(names=names))
+        first_lines = compute_once(self._openings.where("is_first"), names=names)
+        return first_lines.selectExpr("file_name", "position AS header_position", "names")
 
 
 def _opening_lines(lines: DataFrame) -> DataFrame:
-    """The first line of each file, and every line that could be mistaken for a valid header.
+    """The first line of each file and, apart from that, every line that may be a valid header.
 
     Positions hold within one scan only. With these few lines set aside, the scan of all the
     others needs no position to leave the headers out, and so no shuffle.
     """
-    position = "if(split = 0, position, NULL)"
+    roles = f"stack(2, split = 0, NULL, {_MAY_BE_HEADER}, position) AS (has_role, apart)"
     return (
-        lines.where(f"split = 0 OR {_MAY_BE_HEADER}")
-        .groupBy(*sort_friendly("file_name"), F.expr(f"if({_MAY_BE_HEADER}, position, NULL)"))
-        .agg(*named(position=f"min({position})", line="min_by(line, position)"))
-        .select("file_name", "position", "line")
+        lines.selectExpr("*", roles)
+        .where("has_role")
+        .groupBy(*sort_friendly("file_name"), "apart")
+        .agg(*named(position="min(position)", line="min_by(line, position)"))
+        .selectExpr("file_name", "apart IS NULL AS is_first", "position", "line")
     )
 
 

@@ -6,11 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import ddl
+from tillhouse.session import changed_settings
 from tillhouse.sources.tables import TABLES
 
 # By default Spark passes over files that are a week older than the newest it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# For state that grows with the data: keep it on disk instead of the heap, and spare each write
+# the read that only serves the row count in the query's metrics.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the declared schema of `table`.
@@ -47,12 +57,5 @@ def start_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     # A query takes a copy of the session's settings when it starts.
-    conf, settings = stream.sparkSession.conf, settings or {}
-    earlier = {key: conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            conf.set(key, value)
+    with changed_settings(stream.sparkSession, settings or {}):
         return writer.start()
-    finally:
-        for key, value in earlier.items():
-            conf.set(key, value)

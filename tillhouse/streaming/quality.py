@@ -4,19 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.cleaning.chain import screen
-from tillhouse.cleaning.quality import REJECT_COUNTS, REPORT_COUNTS
+from tillhouse.cleaning.quality import REJECT_COUNTS, REPORT_COUNTS, ROW_FINGERPRINT
 from tillhouse.functions.file_names import file_month_label
 from tillhouse.functions.sql import named
-from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.sources.tables import PeriodTable
-from tillhouse.streaming.base import start_stream
-
-# The state has an entry for every distinct row, so it is kept on disk instead of the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+from tillhouse.streaming.base import STATE_ON_DISK, start_stream
 
 
 def quality_table(spark: SparkSession, data_dir: str) -> PeriodTable:
@@ -30,21 +22,20 @@ def track_quality(
 ) -> StreamingQuery:
     """Keep the quality report of a stream of raw rows, finding copies across any batches.
 
-    A row is remembered by its SHA-256. That is done with an aggregate, not `dropDuplicates`,
+    A row is remembered by its fingerprint. That is done with an aggregate, not `dropDuplicates`,
     because an aggregate folds a flood of copies together before the shuffle.
     """
-    digest = f"unhex(sha2(to_json(array({', '.join(RAW_COLUMNS)})), 256))"
     # Each row counts under its own digest, and under a null digest as the total of its file.
     keyed = screen(raw).selectExpr(
         "source_file",
         "current_timestamp() AS batch_time",
-        f"stack(2, {digest}, reject_reason, NULL, NULL) AS (digest, reject_reason)",
+        f"stack(2, {ROW_FINGERPRINT}, reject_reason, NULL, NULL) AS (digest, reject_reason)",
     )
     tallies = keyed.groupBy("source_file", "digest", "reject_reason").agg(
         *named(seen="count(*)", is_new="min(batch_time) = max(batch_time)")
     )
     return start_stream(
-        tallies, lambda changed: apply_tallies(table, changed), checkpoint, every, _STATE_ON_DISK
+        tallies, lambda changed: apply_tallies(table, changed), checkpoint, every, STATE_ON_DISK
     )
 
 
@@ -65,11 +56,12 @@ def apply_tallies(table: PeriodTable, tallies: DataFrame) -> None:
         name: f"coalesce(stored.{name}, 0) + if({is_unapplied}, arrived.{name}, 0)"
         for name in additions
     }
+    counts["rows_raw"] = "greatest(stored.rows_raw, arrived.rows_raw)"
     report = (
         table.read(periods)
         .alias("stored")
         .join(arrived.alias("arrived"), "source_file", "full")
-        .select("source_file", *named(rows_raw="greatest(stored.rows_raw, arrived.rows_raw)", **counts))
+        .select("source_file", *named(**counts))
         .select(
             "*",
             *named(

@@ -10,7 +10,7 @@ from tillhouse.functions.measures import ratio, total
 from tillhouse.functions.sql import named
 from tillhouse.reports.base import priced_sales
 from tillhouse.sources.tables import PeriodTable
-from tillhouse.streaming.base import start_stream
+from tillhouse.streaming.base import STATE_ON_DISK, start_stream
 
 _DAILY_COLUMNS = {
     "txn_date": "date",
@@ -81,7 +81,9 @@ def track_target_progress(
             )
         )
     )
-    return start_stream(days, lambda changed: _revise_months(table, changed), checkpoint, every)
+    return start_stream(
+        days, lambda changed: _revise_months(table, changed), checkpoint, every, STATE_ON_DISK
+    )
 
 
 def _revise_months(table: PeriodTable, changed_days: DataFrame) -> None:
@@ -115,7 +117,7 @@ def _with_progress(months: DataFrame) -> DataFrame:
         months.select(
             "*",
             *named(
-                target_sum=f"aggregate(array_compact(days.target_sum), {no_money}, (a, b) -> a + b)",
+                target_sum=f"aggregate(days.target_sum, {no_money}, (a, b) -> a + nvl(b, 0))",
                 target_rows="aggregate(days.target_rows, 0L, (a, b) -> a + b)",
             ),
         )
