@@ -19,7 +19,10 @@ _FILES = [
     "2024_02_b1_sales.CSV",
     "by hand 'x' 100%.csv",
 ]
-_DAYS = ["2021-12-31", "2023-01-01", "2023-12-31", "2024-01-31", "2024-02-01", "2024-02-29", "2024-12-05"]
+_DAYS = [
+    *("2021-12-31", "2023-01-01", "2023-12-31"),
+    *("2024-01-31", "2024-02-01", "2024-02-29", "2024-12-05"),
+]
 
 _FACT_VALUES = {
     "month": [None, 1, 13],
@@ -46,7 +49,11 @@ NUMBER_TEXTS = [
     *("NULL", "null", "Null", ".", "-", "e3", "1e", "--7", "7 7"),
 ]
 FLAG_TEXTS = ["", "T", "yes", " Y ", "1", "No", "0", "on", "OFF", "2", "maybe", "NULL"]
-_PLAIN_TEXTS = ["", " ", "NULL", "null", 'a "b", c', " padded ", "back\\slash", "#1", "😀" * 10, "x" * 101]
+_PLAIN_TEXTS = [
+    *("", " ", "NULL", "null", 'a "b", c', " padded "),
+    *("back\\slash", "#1", "😀" * 10, "x" * 101),
+]
+_PRICE_TEXTS = ["Rs.65", "Rs. 65", "rs.65", " Rs.65", "Rs.Rs.6", "Rs..5"]
 
 _RAW_VALUES = {
     **dict.fromkeys(RAW_COLUMNS, _PLAIN_TEXTS),
@@ -54,11 +61,14 @@ _RAW_VALUES = {
     "transaction_id": [f"T{n}" for n in range(0, 900, 30)],
     "date": ["29-02-2024", "29-02-2023", "1-1-2024", "01-01-2024 ", "2024-01-01", "01-01-0000"],
     "region": _FACT_VALUES["region"],
-    "unit_price": [*NUMBER_TEXTS, *(["Rs.65", "Rs. 65", "rs.65", " Rs.65", "Rs.Rs.6", "Rs..5"] * 4)],
+    "unit_price": [*NUMBER_TEXTS, *_PRICE_TEXTS * 4],
     "return_flag": FLAG_TEXTS,
 }
 _STAGE_VALUES = {
-    **{name: _PLAIN_TEXTS if kind == "string" else NUMBER_TEXTS for name, kind in FACT_COLUMNS.items()},
+    **{
+        name: _PLAIN_TEXTS if kind == "string" else NUMBER_TEXTS
+        for name, kind in FACT_COLUMNS.items()
+    },
     "txn_date": ["", "2024-02-29", "2023-02-29", "2024-1-1", "2024-01-01 ", "0000-01-01"],
     "loaded_at": [
         *("NULL", "2024-01-01T10:00:00", "2024-01-01 10:00:00.123456", "2024-01-01 24:00:00"),
@@ -114,15 +124,18 @@ def _log(random: Random) -> list[dict]:
     rows = []
     for log_id in random.sample(range(-20, 900), 150):
         moment = datetime(2024, 3, 31) + timedelta(
-            days=random.choice([0, 1, 89, 90, 91, 200]), seconds=random.choice([-0.1, 0, 0.9, 1.1, 7200])
+            days=random.choice([0, 1, 89, 90, 91, 200]),
+            seconds=random.choice([-0.1, 0, 0.9, 1.1, 7200]),
         )
         raw, rejected = random.choice([(0, 0), (800, 1), (800, 1), (800, 3), (40, 39), (20000, 1)])
         rows.append(
             attempt(
                 log_id,
                 moment.isoformat(),
-                random.choice(["SUCCESS", "SUCCESS", "SUCCESS", "FAILED", "LOAD_FAILED", "success"]),
-                source_file=random.choice([*_FILES[1:], "2024_03_b1_sales.csv", "new.csv", f"{log_id}"]),
+                random.choice([*["SUCCESS"] * 3, "FAILED", "LOAD_FAILED", "success"]),
+                source_file=random.choice(
+                    [*_FILES[1:], "2024_03_b1_sales.csv", "new.csv", f"{log_id}"]
+                ),
                 rows_raw=raw,
                 rows_clean=raw - rejected,
                 rows_rejected=rejected,
@@ -154,7 +167,7 @@ def _drop_files(random: Random) -> dict[str, list[str]]:
         "2024_12_b1_sales.csv": lines(RAW_COLUMNS[1:]),
         "reordered.csv": lines(("note, internal", "", *reversed(RAW_COLUMNS), "Zone")),
         "repeated name.csv": [header + ",region", *(line + ",Elsewhere" for line in body)],
-        "marked.csv": ["﻿" + ",".join(f'"{name}"' for name in RAW_COLUMNS), *body],
+        "marked.csv": ["\ufeff" + ",".join(f'"{name}"' for name in RAW_COLUMNS), *body],
         "semicolons.csv": [line.replace(",", ";") for line in lines()],
         "broken header.csv": [header + ',"open', *body],
         "blank first.csv": ["", header, *body],
@@ -167,7 +180,8 @@ def _drop_files(random: Random) -> dict[str, list[str]]:
 
 def _stage_files(random: Random) -> dict[str, list[str]]:
     header, good = csv_line(FACT_COLUMNS), csv_line(sale().values())
-    varied = [csv_line((sale() | _changes(random, _STAGE_VALUES, 0.06)).values()) for _ in range(900)]
+    rows = [sale() | _changes(random, _STAGE_VALUES, 0.06) for _ in range(900)]
+    varied = [csv_line(row.values()) for row in rows]
     malformed = [good + ",", "T1", '"' + good, 'a"b' + good, '"a"b' + good, ' "a"' + good[2:]]
     return {
         "varied.csv": [header, *varied, "", "  ", good, good, *malformed, "," * 26, header],

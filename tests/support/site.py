@@ -22,7 +22,8 @@ class Site:
         self.drop_dir.mkdir()
         self.drop = DropFolder(spark, str(self.drop_dir))
         self.output_dir = str(root / "clean output")
-        self.warehouse = Warehouse(spark, str(root / "ware house"))
+        self.warehouse_dir = root / "ware house"
+        self.warehouse = Warehouse(spark, str(self.warehouse_dir))
 
     def deliver(self, name: str, *transaction_ids: str, **changes: str) -> None:
         """Drop a file with one sale per id."""

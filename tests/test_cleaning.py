@@ -9,7 +9,8 @@ from tillhouse.cleaning import chain, quality
 REJECTED = [
     ({"date": "31-02-2024", "unit_price": "x"}, "bad_date"),
     ({"date": None}, "bad_date"),
-    *(({"unit_price": text}, "corrupt_price") for text in ["$65", "1,200", "rs.1", " Rs.1", "NaN", None]),
+    *(({"unit_price": text}, "corrupt_price") for text in ["$65", "1,200", "NaN", None]),
+    *(({"unit_price": text}, "corrupt_price") for text in ["rs.1", " Rs.1"]),
     ({"unit_price": "Rs.Rs.1", "discount_pct": "101"}, "corrupt_price"),
     *(({"unit_price": text}, "business_rule") for text in ["0", "-5"]),
     *(({"discount_pct": text}, "business_rule") for text in ["-1", "100.5", "5%", None]),

@@ -5,7 +5,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.rows import arrow_table, csv_line, numbered, raw_row, sale, write_lines
+from tests.support.rows import arrow_table, csv_line, facts, numbered, raw_row, sale, write_lines
 from tests.support.site import ids_of
 from tillhouse.cli import main
 from tillhouse.sources.tables import read_fact
@@ -47,6 +47,15 @@ def test_a_month_in_the_life_of_a_warehouse(site, run, tmp_path):
     assert site.spark.read.parquet(str(tmp_path / "log")).count() == 2
 
 
+def test_own_sql_runs_over_the_views(site, run, tmp_path):
+    site.warehouse.append_facts(facts(site.spark, [sale(region='FAR, "north"')]))
+    query = "SELECT region, sum(net_revenue) AS revenue FROM clean_transactions_view GROUP BY 1"
+    run("sql", query, "--save", tmp_path / "result", "--format", "csv")
+    (part,) = (tmp_path / "result").glob("*.csv")
+    assert part.read_text().splitlines() == ["region,revenue", '"Far, ""north""",90.00']
+    assert site.spark.catalog.currentDatabase() == "default"
+
+
 def test_a_failed_file_shows_in_the_exit_status(site, run):
     write_lines(site.drop_dir / "empty.csv", [])
     assert json.loads(run("ingest", status=1))["failed"] == 1

@@ -23,11 +23,15 @@ batches = settings(max_examples=12, deadline=None, derandomize=True, database=No
 NUMBER = r"[+-]?([0-9]{1,20}\.?[0-9]{0,8}|\.[0-9]{1,8})([eE][+-]?[0-9]{1,3})?"
 number_texts = st.from_regex(NUMBER, fullmatch=True) | st.text("0159.+-eEfdN ,\t\n", max_size=6)
 amounts = st.decimals("-9999999999999999.99", "9999999999999999.99", places=2)
+divisors = amounts | st.sampled_from([Decimal(0), Decimal(8)])
+
+SOUNDNESS_AND_FIELDS = (csv_fields.is_well_quoted("text"), csv_fields.split_fields("text"))
 
 
 def evaluate(spark, texts, *expressions):
     rows = from_records(spark, [{"text": text} for text in texts], {"text": "string"})
-    return [row[0] if len(row) == 1 else tuple(row) for row in rows.selectExpr(*expressions).collect()]
+    results = rows.selectExpr(*expressions).collect()
+    return [row[0] if len(row) == 1 else tuple(row) for row in results]
 
 
 def half_away(value: Fraction, places: int) -> Fraction:
@@ -40,8 +44,8 @@ def half_away(value: Fraction, places: int) -> Fraction:
 @example(NUMBER_TEXTS)
 @example(["2.99999999999999999999999999", "9999999999999999.995", "0" * 30 + "5.5", "7\n"])
 def test_numbers(spark, texts):
-    conversions = [parsing.to_double, parsing.to_decimal, lambda t: f"try_cast({parsing.to_whole(t)} AS int)"]
-    results = evaluate(spark, texts, *(convert("text") for convert in conversions))
+    as_int = f"try_cast({parsing.to_whole('text')} AS int)"
+    results = evaluate(spark, texts, parsing.to_double("text"), parsing.to_decimal("text"), as_int)
     for text, result in zip(texts, results):
         if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
             assert result == (None, None, None), text
@@ -62,7 +66,8 @@ def test_extreme_exponents_neither_stall_nor_fail(spark):
 
 
 def test_day_first_dates_are_strict(spark):
-    bad = ["31-02-2024", "29-02-1900", "1-1-2024", "01-01-2024 ", "01-01-2024\n", "01-01-0000", "", None]
+    unreal = ["31-02-2024", "29-02-1900", "01-01-0000"]
+    bad = [*unreal, "1-1-2024", "01-01-2024 ", "01-01-2024\n", "", None]
     results = evaluate(spark, ["29-02-2024", *bad], parsing.to_day_first_date("text"))
     assert results == [date(2024, 2, 29), *[None] * len(bad)]
 
@@ -81,14 +86,14 @@ def test_timestamps_keep_microseconds_and_refuse_zones(spark):
 @example([['"' * 50_000, "," * 50_000], ['a"'] * 30_000])
 def test_written_fields_split_back(spark, records):
     lines = [csv_line(record) for record in records]
-    results = evaluate(spark, lines, csv_fields.is_well_quoted("text"), csv_fields.split_fields("text"))
+    results = evaluate(spark, lines, *SOUNDNESS_AND_FIELDS)
     assert results == [(True, record) for record in records]
 
 
 @batches
 @given(st.lists(st.text('a",', min_size=1, max_size=8), min_size=100))
 def test_broken_quoting_is_told_from_sound(spark, lines):
-    results = evaluate(spark, lines, csv_fields.is_well_quoted("text"), csv_fields.split_fields("text"))
+    results = evaluate(spark, lines, *SOUNDNESS_AND_FIELDS)
     for line, (is_sound, fields) in zip(lines, results):
         assert is_sound == bool(re.fullmatch(r'(("([^"]|"")*"|[^",]*),)+', line + ",")), line
         assert not is_sound or fields == next(csv.reader([line]))
@@ -96,13 +101,14 @@ def test_broken_quoting_is_told_from_sound(spark, lines):
 
 @pytest.mark.parametrize("places", [1, 2])
 @batches
-@given(st.lists(st.tuples(amounts, amounts | st.sampled_from([Decimal(0), Decimal(8)])), min_size=60))
+@given(st.lists(st.tuples(amounts, divisors), min_size=60))
 @example([(Decimal("4999999.99"), Decimal(10**9)), (Decimal("-2.01"), Decimal(2))])
 def test_ratios_are_rounded_exactly_once(spark, places, pairs):
     records = [{"a": a, "b": b} for a, b in pairs]
     rows = from_records(spark, records, dict.fromkeys("ab", "decimal(38,2)"))
     results = rows.selectExpr(measures.rounded_ratio("a", "b", places)).collect()
-    expected = [float(half_away(Fraction(a) / Fraction(b), places)) if b else None for a, b in pairs]
+    quotients = [Fraction(a) / Fraction(b) if b else None for a, b in pairs]
+    expected = [None if each is None else float(half_away(each, places)) for each in quotients]
     assert [value for (value,) in results] == expected
 
 
@@ -124,14 +130,16 @@ def test_performance_bands(spark, achieved, target, band):
 
 def test_literals_survive_quotes_and_substitution(spark):
     text = "it's \\ ${env:HOME} 100% \"é\"\n"
-    assert evaluate(spark, [text, None], literal(text), is_one_of("text", [text, None])) == [(text, True)] * 2
+    results = evaluate(spark, [text, None], literal(text), is_one_of("text", [text, None]))
+    assert results == [(text, True)] * 2
     assert evaluate(spark, [text], is_one_of("text", [])) == [False]
 
 
 def test_file_names(spark):
     names = ["2024_02_b7_sales.csv", "2024_02_b7_sales (1).csv", "2024_00_b7_sales.csv"]
     month = periods.first_day(file_names.file_month_number("text"))
-    assert evaluate(spark, names, month, file_names.file_month_label("text"), file_names.file_branch("text")) == [
+    label, branch = file_names.file_month_label("text"), file_names.file_branch("text")
+    assert evaluate(spark, names, month, label, branch) == [
         (date(2024, 2, 1), "2024_02", "b7"),
         (date(2024, 2, 1), "2024_02", None),
         (None, "undated", None),

@@ -1,7 +1,6 @@
 """Ingest runs: repeats, forced reloads, failures and stops. The faulty files are made up."""
 
 import logging
-from pathlib import Path
 
 import pytest
 
@@ -13,7 +12,9 @@ from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.sources.clean_csv import read_clean_csv
 from tillhouse.warehouse.store import Warehouse
 
-JANUARY, FEBRUARY, OTHER_BRANCH = "2025_01_b1_sales.csv", "2025_02_b1_sales.csv", "2025_01_b2_sales.csv"
+JANUARY = "2025_01_b1_sales.csv"
+FEBRUARY = "2025_02_b1_sales.csv"
+OTHER_BRANCH = "2025_01_b2_sales.csv"
 
 
 def counters(run):
@@ -21,11 +22,13 @@ def counters(run):
 
 
 def test_an_empty_drop_folder_changes_nothing(site):
-    assert site.ingest().summary() == dict.fromkeys(["processed", "skipped", "failed", "fact_rows", "log_rows"], 0)
+    counts = ["processed", "skipped", "failed", "fact_rows", "log_rows"]
+    assert site.ingest().summary() == dict.fromkeys(counts, 0)
 
 
 def test_a_run_loads_new_files_and_logs_each(site, caplog):
-    site.warehouse.append_facts(facts(site.spark, [sale(transaction_id="old", source_file=JANUARY)]))
+    earlier = sale(transaction_id="old", source_file=JANUARY)
+    site.warehouse.append_facts(facts(site.spark, [earlier]))
     site.warehouse.append_log(frame(site.spark, "run_log", [attempt(41, "2030-01-01")]))
     site.deliver(JANUARY, "resent")
     rows = [raw_row(), raw_row(), raw_row(date="x"), raw_row(transaction_id="x" * 31)]
@@ -73,7 +76,7 @@ def test_force_replaces_each_valid_file_even_with_nothing(site):
         site.deliver(name, transaction)
     site.ingest()
     site.warehouse.append_facts(facts(site.spark, [sale(transaction_id="untouched")]))
-    untouched = Path(site.warehouse.root.removeprefix("file:"), "fact_txns.parquet/drop_month=2024_03")
+    untouched = site.warehouse_dir / "fact_txns.parquet" / "drop_month=2024_03"
     parts_before = set(untouched.iterdir())
 
     site.deliver(JANUARY, "a2", "a3")
@@ -82,11 +85,22 @@ def test_force_replaces_each_valid_file_even_with_nothing(site):
     for _ in range(2):
         assert counters(site.ingest(force=True)) == (2, 0, 1)
         assert site.stored_ids() == ["a2", "a3", "b", "untouched"]
-    assert ids_of(Warehouse(site.spark, site.warehouse.root, "reopened").fact()) == site.stored_ids()
+    reopened = Warehouse(site.spark, site.warehouse.root, "reopened")
+    assert ids_of(reopened.fact()) == site.stored_ids()
     assert ids_of(read_clean_csv(site.spark, site.output_dir)) == ["a2", "a3", "b"]
     assert set(untouched.iterdir()) == parts_before
 
 
+def test_a_forced_run_can_be_kept_to_some_names(site):
+    site.deliver(JANUARY, "a")
+    site.deliver(FEBRUARY, "b")
+    site.ingest()
+    site.deliver(JANUARY, "a2")
+    site.deliver(FEBRUARY, "b2")
+    assert counters(site.ingest(force=True, only="2025_01_*")) == (1, 0, 0)
+    assert site.stored_ids() == ["a2", "b"]
+
+
 def test_an_unreadable_file_fails_alone(site):
     for name in "abc":
         site.deliver(f"{name}.csv", name)
@@ -113,7 +127,9 @@ def test_a_failed_store_is_undone_and_logged_for_its_file_alone(site, monkeypatc
     with monkeypatch.context() as patch:
         patch.setattr(site.warehouse, "append_facts", fail_midway_for_february)
         logged = site.ingest().log_rows().drop("log_id", "run_timestamp").collect()
-    assert_same_rows(logged, [(JANUARY, 2, 2, 0, "SUCCESS", ""), (FEBRUARY, 0, 0, 0, "LOAD_FAILED", "disk full")])
+    assert_same_rows(
+        logged, [(JANUARY, 2, 2, 0, "SUCCESS", ""), (FEBRUARY, 0, 0, 0, "LOAD_FAILED", "disk full")]
+    )
     assert site.stored_ids() == ["a1", "a2"]
     assert counters(site.ingest()) == (1, 1, 0)
 
@@ -137,7 +153,8 @@ def test_a_stopped_run_is_finished_by_the_next(site, monkeypatch, stored_before_
     site.warehouse = Warehouse(site.spark, site.warehouse.root)
     assert site.ingest().log_rows().count() == 3
     assert site.stored_ids() == ["a1", "a2", "b1", "b2"]
-    assert site.logged() == {(JANUARY, "SUCCESS"): 1, (FEBRUARY, "SUCCESS"): 1, ("empty.csv", "FAILED"): 1}
+    outcomes = [(JANUARY, "SUCCESS"), (FEBRUARY, "SUCCESS"), ("empty.csv", "FAILED")]
+    assert site.logged() == dict.fromkeys(outcomes, 1)
 
 
 def test_failures_are_narrowed_down_to_single_names():

@@ -33,12 +33,15 @@ def test_forecast_covers_the_held_out_months(spark, data_dir):
     assert all(math.isfinite(row.forecast_revenue) for row in result.collect())
     expected = f"""
         WITH sales AS (
-            SELECT *, max(month_start) OVER () AS latest FROM {SALES} WHERE product_category IS NOT NULL
+            SELECT *, max(month_start) OVER () AS latest
+            FROM {SALES} WHERE product_category IS NOT NULL
         ), months AS (
-            SELECT DISTINCT product_category, (latest - to_months(unnest([0, 1, 2])))::DATE AS month_start
+            SELECT DISTINCT product_category,
+                   (latest - to_months(unnest([0, 1, 2])))::DATE AS month_start
             FROM sales WHERE month_start < latest - to_months(2)
         )
-        SELECT product_category, month_start, coalesce(sum(net_revenue), 0)::DOUBLE AS actual_revenue
+        SELECT product_category, month_start,
+               coalesce(sum(net_revenue), 0)::DOUBLE AS actual_revenue
         FROM months LEFT JOIN sales USING (product_category, month_start) GROUP BY ALL"""
     assert_matches_sql(result.drop("forecast_revenue"), expected, data_dir)
 
@@ -46,13 +49,15 @@ def test_forecast_covers_the_held_out_months(spark, data_dir):
 def test_forecast_beats_the_mean_of_the_year_before(spark, sample_data):
     data_dir = str(sample_data / "sf0.1")
     rows = queries.revenue_forecast(spark, data_dir).collect()
-    months_before = f"date_diff('month', month_start, DATE '{min(row.month_start for row in rows)}')"
+    first_held_out = min(row.month_start for row in rows)
+    months_before = f"date_diff('month', month_start, DATE '{first_held_out}')"
     _, means = run_sql(
         f"SELECT product_category, sum(net_revenue) / 12 FROM {SALES}"
         f" WHERE {months_before} BETWEEN 1 AND 12 GROUP BY ALL",
         data_dir,
     )
-    naive_error = sum(abs(row.actual_revenue - dict(means).get(row.product_category, 0)) for row in rows)
+    naive = dict(means)
+    naive_error = sum(abs(row.actual_revenue - naive.get(row.product_category, 0)) for row in rows)
     assert sum(abs(row.actual_revenue - row.forecast_revenue) for row in rows) < naive_error / 2
 
 
@@ -68,7 +73,27 @@ def test_forecast_follows_trend_and_season(spark):
 
 def test_forecast_does_not_see_held_out_amounts(fact):
     altered = altered_from(fact, "2024-10-01", "net_revenue", "NULL")
-    assert_same_rows(*(forecast.backtest_revenue(each).drop("actual_revenue").collect() for each in [fact, altered]))
+    results = [forecast.backtest_revenue(each) for each in [fact, altered]]
+    assert_same_rows(*(each.drop("actual_revenue").collect() for each in results))
+
+
+def test_the_outlook_is_what_a_later_backtest_would_forecast(fact):
+    outlook = forecast.forecast_revenue(fact.where("txn_date < '2024-10-01'"))
+    backtest = forecast.backtest_revenue(fact).drop("actual_revenue").collect()
+    assert backtest
+    assert_same_rows(outlook.collect(), backtest)
+
+
+def test_the_outlook_of_a_short_odd_history_is_its_mean(spark):
+    rows = [
+        sale("2024-10-31", net_revenue=90),
+        sale("2024-12-01", net_revenue=None),
+        sale("2025-06-01", product_category=None),
+        sale("2025-06-01", unit_price=None),
+    ]
+    outlook = forecast.forecast_revenue(facts(spark, rows), horizon=2)
+    expected = [("Garden", date(2025, month, 1), 30.0) for month in (1, 2)]
+    assert_same_rows(outlook.collect(), expected)
 
 
 def test_return_risk_scores_every_later_sale(spark, data_dir):
@@ -87,13 +112,15 @@ def test_return_risk_ranks_well_and_is_calibrated(spark, data_dir):
     returned, kept = scored.return_flag.sum(), (~scored.return_flag).sum()
     rank_sum = scored.return_probability.rank()[scored.return_flag].sum()
     assert (rank_sum - returned * (returned + 1) / 2) / (returned * kept) > 0.7
-    _, [(share,)] = run_sql(f"SELECT avg(return_flag::INT) FROM {SALES} WHERE txn_date < '{CUTOFF}'", data_dir)
+    training_share = f"SELECT avg(return_flag::INT) FROM {SALES} WHERE txn_date < '{CUTOFF}'"
+    _, [(share,)] = run_sql(training_share, data_dir)
     assert scored.return_probability.mean() == pytest.approx(share, rel=0.1)
 
 
 def test_return_risk_does_not_see_scored_flags(fact):
     altered = altered_from(fact, CUTOFF, "return_flag", "NOT return_flag")
-    assert_same_rows(*(returns.return_risk(each, CUTOFF).drop("return_flag").collect() for each in [fact, altered]))
+    results = [returns.return_risk(each, CUTOFF) for each in [fact, altered]]
+    assert_same_rows(*(each.drop("return_flag").collect() for each in results))
 
 
 def test_return_risk_without_any_return_to_learn_from(spark):
@@ -105,10 +132,12 @@ def test_suggested_names_come_from_the_category(spark, data_dir):
     result = queries.product_name_recovery(spark, data_dir)
     is_training = "is_named AND txn_date < '2024-12-01'"
     _, known = run_sql(
-        f"SELECT product_category, list(DISTINCT product_name) FROM {SALES} WHERE {is_training} GROUP BY ALL",
+        f"SELECT product_category, list(DISTINCT product_name)"
+        f" FROM {SALES} WHERE {is_training} GROUP BY ALL",
         data_dir,
     )
-    assert all(row.suggested_name in dict(known).get(row.product_category, [None]) for row in result.collect())
+    for row in result.collect():
+        assert row.suggested_name in dict(known).get(row.product_category, [None])
     expected = (
         f"SELECT transaction_id, source_file, txn_date, product_category,"
         f" if(is_named, product_name, NULL) AS known_name"
@@ -119,15 +148,15 @@ def test_suggested_names_come_from_the_category(spark, data_dir):
 
 @pytest.mark.parametrize("data_dir", ["sf0.01", "sf0.1"], indirect=True)
 def test_held_out_names_are_recovered(spark, data_dir):
-    tested = queries.product_name_recovery(spark, data_dir).where("known_name IS NOT NULL").collect()
+    suggestions = queries.product_name_recovery(spark, data_dir)
+    tested = suggestions.where("known_name IS NOT NULL").collect()
     assert np.mean([row.known_name == row.suggested_name for row in tested]) > 0.9
 
 
 def test_suggestions_do_not_see_tested_names(fact):
     altered = altered_from(fact, CUTOFF, "product_name", "'Decoy'")
-    assert_same_rows(
-        *(product_names.suggest_names(each, CUTOFF).drop("known_name").collect() for each in [fact, altered])
-    )
+    results = [product_names.suggest_names(each, CUTOFF) for each in [fact, altered]]
+    assert_same_rows(*(each.drop("known_name").collect() for each in results))
 
 
 def test_every_customer_gets_a_cluster(spark, data_dir):
@@ -155,7 +184,8 @@ def test_clusters_are_tight_and_settled(spark, data_dir):
 @pytest.mark.parametrize("kinds", [1, 2])
 def test_fewer_kinds_of_customer_than_clusters(spark, kinds):
     rows = [sale(customer_id=f"C{n}", net_revenue=10 ** (n % kinds)) for n in range(9)]
-    found = clusters.customer_clusters(facts(spark, rows)).select("revenue", "cluster_id").distinct()
+    customers = clusters.customer_clusters(facts(spark, rows))
+    found = customers.select("revenue", "cluster_id").distinct()
     assert dict(found.collect()) == {10.0**kind: kind for kind in range(kinds)}
 
 
@@ -172,7 +202,8 @@ def test_planted_errors_rank_first(spark):
     random = Random(11)
 
     def usual(number, **changes):
-        values = {"unit_price": random.uniform(48, 52), "discount_pct": random.choice([0.0, 5.0, 10.0])}
+        price, discount = random.uniform(48, 52), random.choice([0.0, 5.0, 10.0])
+        values = {"unit_price": price, "discount_pct": discount}
         buyer = {"customer_id": f"C{number % 20}", "units_sold": 1 if number % 2 else 40}
         return sale(**{"transaction_id": f"T{number}", **values, **buyer, **changes})
 
@@ -185,4 +216,5 @@ def test_planted_errors_rank_first(spark):
     rows = [usual(n) for n in range(400)]
     rows += [usual(1, transaction_id=reason, **changes) for reason, changes in planted.items()]
     top = anomalies.rank_anomalies(facts(spark, rows)).where(f"anomaly_rank <= {len(planted)}")
-    assert dict(top.select("transaction_id", "main_reason").collect()) == {reason: reason for reason in planted}
+    reasons = dict(top.select("transaction_id", "main_reason").collect())
+    assert reasons == {reason: reason for reason in planted}

@@ -9,10 +9,12 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import pack_baskets, pair_counts
+from tillhouse.operators.distinct import summarise
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.neighbours import neighbour_counts
 from tillhouse.operators.ordering import with_position, with_rank, with_running_totals
 from tillhouse.operators.quantiles import order_statistics
+from tillhouse.operators.slices import summarise_slices
 from tillhouse.session import changed_settings
 from tillhouse.sources.tables import from_records
 
@@ -61,25 +63,63 @@ def test_a_tie_that_spans_ranges_shares_one_rank(spark, score_table, scores):
 
 def test_order_statistics_are_exact(spark, scores):
     extremes = [-1e308, -1e-300, 1e-300, 7.000001, 7.000002, 1e308, float("inf")]
-    rows = [row[:2] for row in scores] + [("wide", value) for value in extremes] + [("one", 1.0), ("none", None)]
+    rows = [row[:2] for row in scores] + [("wide", value) for value in extremes]
+    rows += [("one", 1.0), ("none", None)]
     groups = defaultdict(list)
     for team, score in rows:
         if score is not None:
             groups[team].append(score)
-    expected = [(team, min(values), sorted(values)[len(values) // 2], max(values)) for team, values in groups.items()]
+    expected = [
+        (team, min(values), sorted(values)[len(values) // 2], max(values))
+        for team, values in groups.items()
+    ]
     positions = {"lowest": "1", "middle": "n DIV 2 + 1", "highest": "n"}
-    found = order_statistics(table(spark, rows, team="string", score="double"), ["team"], "score", positions)
+    scored = table(spark, rows, team="string", score="double")
+    found = order_statistics(scored, ["team"], "score", positions)
     assert_same_rows(found.collect(), expected)
 
 
+@pytest.fixture
+def visits(score_table):
+    """One visitor has most rows, and one team has no known visitor."""
+    visitor = "if(team <=> 'c', NULL, if(id % 3 = 0, id % 50, 0)) AS visitor"
+    return score_table.selectExpr("*", visitor, "if(id % 4 = 0, NULL, id % 2) AS shift")
+
+
+def test_a_summary_gives_what_one_aggregate_does(spark, visits):
+    summary = summarise(
+        visits, ["team", "shift"], {"total": "sum(id)"}, {"people": "visitor", "visits": "id"}
+    )
+    plain = spark.sql(
+        "SELECT team, shift, sum(id), count(DISTINCT visitor), count(DISTINCT id)"
+        " FROM {visits} GROUP BY team, shift",
+        visits=visits,
+    )
+    assert_same_rows(summary.collect(), plain.collect())
+
+
+def test_slices_give_what_a_cube_does(spark, visits):
+    slices = {"0": ["team", "shift"], "1": ["team"], "2": ["shift"], "3": []}
+    found = summarise_slices(visits, slices, {"total": "id"}, {"people": "visitor", "visits": "id"})
+    cube = spark.sql(
+        "SELECT string(grouping_id()), team, shift, sum(id), count(DISTINCT visitor),"
+        " count(DISTINCT id) FROM {visits} GROUP BY CUBE (team, shift)",
+        visits=visits,
+    )
+    assert_same_rows(found.collect(), cube.collect())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize(("threshold", "weight"), [("10MB", None), ("-1", None), ("-1", "size")])
 def test_lookup_gives_what_a_plain_join_does(spark, score_table, how, threshold, weight):
-    teams = table(spark, [("b", 9), ("b", 8), (None, 2), ("a", 1), ("z", 0)], team="string", size="int")
+    sizes = [("b", 9), ("b", 8), (None, 2), ("a", 1), ("z", 0)]
+    teams = table(spark, sizes, team="string", size="int")
     renamed = teams.withColumnRenamed("team", "other")
-    plain = score_table.join(renamed, score_table["team"].eqNullSafe(renamed["other"]), how).drop("other")
+    same_team = score_table["team"].eqNullSafe(renamed["other"])
+    plain = score_table.join(renamed, same_team, how).drop("other")
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        assert_same_rows(join_lookup(score_table, teams, ["team"], how, weight).collect(), plain.collect())
+        joined = join_lookup(score_table, teams, ["team"], how, weight)
+        assert_same_rows(joined.collect(), plain.collect())
 
 
 @pytest.mark.parametrize("hot_key", ["0L", "bigint(NULL)"])
@@ -106,7 +146,8 @@ def test_connected_components(spark, shape):
         merged = component[a] | component[b]
         component |= dict.fromkeys(merged, merged)
     expected = [(node, min(members)) for node, members in component.items() if node > min(members)]
-    assert_same_rows(connected_components(table(spark, edges, a="bigint", b="bigint")).collect(), expected)
+    found = connected_components(table(spark, edges, a="bigint", b="bigint"))
+    assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize("wide_from", [1, 4, 1000])
@@ -125,11 +166,13 @@ def test_neighbour_counts_do_not_depend_on_what_counts_as_wide(spark, wide_from)
 @pytest.mark.parametrize("item_count", [5, 256, 600])
 def test_pair_counts_with_a_basket_that_holds_half_of_everything(spark, item_count):
     random = Random(9)
-    baskets = [range(1, item_count, 2), *(random.choices(range(item_count), k=6) for _ in range(400))]
+    baskets = [random.choices(range(item_count), k=6) for _ in range(400)]
+    baskets.append(range(1, item_count, 2))
     expected = Counter(
         pair for basket in baskets for pair in combinations_with_replacement(sorted(set(basket)), 2)
     )
     rows = [(n, item) for n, basket in enumerate(baskets) for item in basket]
     with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        counts = pair_counts(pack_baskets(table(spark, rows, basket="int", item="bigint")), item_count)
+        packed = pack_baskets(table(spark, rows, basket="int", item="bigint"))
+        counts = pair_counts(packed, item_count)
         assert {(a, b): n for a, b, n in counts.collect()} == expected

@@ -1,15 +1,16 @@
 """Reading drop folders and stage folders, and writing clean CSV. The faulty files are made up."""
 
 import gzip
+from calendar import monthrange
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tests.support.compare import assert_same_rows
-from tests.support.rows import csv_line, drop_lines, facts, raw_row, sale, write_lines
+from tests.support.rows import csv_line, drop_lines, facts, frame, raw_row, sale, write_lines
 from tests.support.site import ids_of
-from tillhouse.ingest.staged import load_staged
+from tillhouse.ingest.staged import load_staged, preview_load
 from tillhouse.schemas import FACT_COLUMNS, RAW_COLUMNS
 from tillhouse.sources.clean_csv import read_clean_csv, write_clean_csv
 from tillhouse.sources.drop_folder import DropFolder
@@ -21,7 +22,7 @@ HEADER = csv_line(RAW_COLUMNS)
 def test_headers_are_checked_by_name(site):
     files = {
         "plain.csv": [HEADER],
-        "marked.csv": ["﻿" + HEADER],
+        "marked.csv": ["\ufeff" + HEADER],
         "extra.csv": [f'z,,"a, b",z,{HEADER}'],
         "misspelt.csv": [HEADER.replace("region", "Region").replace(",date", ", date")],
         "broken.csv": [HEADER + ',"'],
@@ -71,7 +72,8 @@ def test_escaped_names_are_decoded(site):
 
 
 def test_clean_csv_round_trips_exactly(spark, tmp_path):
-    texts = [None, " a ", " ", 'a,"b"', '"', ' "a"', "NULL", "#a", "\\", '\\"', "é😀\t", "﻿a", "x" * 9000]
+    texts = [None, " a ", " ", 'a,"b"', '"', ' "a"', "NULL", "#a", "\\", '\\"']
+    texts += ["é😀\t", "\ufeffa", "x" * 9000]
     rows = [
         sale(
             "0900-01-02",
@@ -138,8 +140,27 @@ def test_bulk_load_skips_misfits_and_numbers_lines_across_splits(site, tmp_path,
     assert sorted(path.name for path in stage.iterdir()) == ["a.csv", "b.csv.gz"]
 
 
+def test_a_preview_clears_no_line_that_is_just_beyond_a_limit(spark):
+    days = [(month, day) for month in range(1, 13) for day in (28, 29, 30, 31)]
+    cases = [
+        *(({"txn_date": f"2023-{m:02}-{d}"}, d <= monthrange(2023, m)[1]) for m, d in days),
+        *(({"region": unit * size}, size <= 20) for unit in 'x",😀' for size in (20, 21)),
+        *(({"units_sold": units}, units < 2**31) for units in (10**9 - 1, 2**31 - 1, 2**31)),
+        *(({"net_revenue": "9" * size + ".995"}, size < 16) for size in (15, 16)),
+    ]
+    texts = ["header", *(csv_line((sale() | change).values()) for change, _ in cases)]
+    lines = [
+        {"file_name": "a.csv", "line_no": number, "line": text}
+        for number, text in enumerate(texts)
+    ]
+    errors = preview_load(frame(spark, "stage_lines", lines)).errors.collect()
+    misfits = [number for number, (_, fits) in enumerate(cases, 1) if not fits]
+    assert sorted(error.line_no for error in errors) == misfits
+
+
 def test_bulk_loading_the_clean_output_stores_what_ingest_does(site, tmp_path):
-    rows = [raw_row(customer_id="NULL"), raw_row(product_name="x" * 101), raw_row(product_name='a, "b"')]
+    names = ["x" * 101, 'a, "b"']
+    rows = [raw_row(customer_id="NULL"), *(raw_row(product_name=name) for name in names)]
     write_lines(site.drop_dir / "a.csv", drop_lines(rows))
     site.ingest()
     ingested = site.warehouse.fact().collect()

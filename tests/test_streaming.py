@@ -29,7 +29,8 @@ def feed(spark, folder, source, arrivals, open_table, track):
     (folder / "feed").mkdir()
 
     def run():
-        track(read_feed(spark, str(folder / "feed"), source), table, str(checkpoint)).awaitTermination()
+        stream = read_feed(spark, str(folder / "feed"), source)
+        track(stream, table, str(checkpoint)).awaitTermination()
 
     results = []
     for number, rows in enumerate(arrivals):
@@ -44,7 +45,8 @@ def feed(spark, folder, source, arrivals, open_table, track):
 def test_quality_counts_find_copies_across_batches(spark, tmp_path):
     rows = awkward_tables()["drop_rows"]
     arrivals = [rows[600:], rows[:600], rows[:50]]
-    *_, last = feed(spark, tmp_path, "drop_rows", arrivals, quality.quality_table, quality.track_quality)
+    job = (quality.quality_table, quality.track_quality)
+    *_, last = feed(spark, tmp_path, "drop_rows", arrivals, *job)
     assert_same_rows(last, quality_report(frame(spark, "drop_rows", rows + rows[:50])).collect())
 
 
@@ -54,7 +56,8 @@ def test_a_late_sale_updates_its_own_day(spark, tmp_path):
         [sale(unit_price=None)],
         [sale("2020-01-01", region=None, net_revenue=-40, return_flag=True)],
     ]
-    *_, last = feed(spark, tmp_path, "fact_txns", arrivals, sales.daily_revenue_table, sales.track_daily_revenue)
+    job = (sales.daily_revenue_table, sales.track_daily_revenue)
+    *_, last = feed(spark, tmp_path, "fact_txns", arrivals, *job)
     assert_same_rows(
         last,
         [
@@ -67,11 +70,16 @@ def test_a_late_sale_updates_its_own_day(spark, tmp_path):
 
 def test_late_sales_move_the_day_a_target_was_reached(spark, tmp_path):
     arrivals = [
-        [sale("2024-03-10"), sale("2024-03-20", net_revenue=10), sale("2024-03-25", net_revenue=-50)],
+        [
+            sale("2024-03-10"),
+            sale("2024-03-20", net_revenue=10),
+            sale("2024-03-25", net_revenue=-50),
+        ],
         [sale("2024-03-10", net_revenue=10, monthly_target=None)],
         [sale("2024-03-01", net_revenue=None, monthly_target=500)],
     ]
-    results = feed(spark, tmp_path, "fact_txns", arrivals, sales.target_progress_table, sales.track_target_progress)
+    job = (sales.target_progress_table, sales.track_target_progress)
+    results = feed(spark, tmp_path, "fact_txns", arrivals, *job)
     assert [tuple(row)[2:] for (row,) in results] == [
         (50.0, 100.0, date(2024, 3, 20)),
         (60.0, 100.0, date(2024, 3, 10)),
@@ -81,7 +89,8 @@ def test_late_sales_move_the_day_a_target_was_reached(spark, tmp_path):
 
 def test_each_run_counts_in_seven_windows_whenever_it_comes(spark, tmp_path):
     arrivals = [[attempt(1, "2024-01-07 00:00:00")], [attempt(2, "2024-01-01 23:59:59", "FAILED")]]
-    *_, last = feed(spark, tmp_path, "run_log", arrivals, runs.run_health_table, runs.track_run_health)
+    job = (runs.run_health_table, runs.track_run_health)
+    *_, last = feed(spark, tmp_path, "run_log", arrivals, *job)
     assert len(last) == 13 and sum(row.runs for row in last) == 14
     assert [tuple(row) for row in last if row.runs == 2] == [(date(2024, 1, 1), 2, 1, 50.0, 198, 2)]
 
@@ -93,7 +102,8 @@ def test_drop_files_are_loaded_and_logged_once_each(site, tmp_path):
         for is_replay in [False, True]:
             if is_replay:
                 forget_last_commit(checkpoint)
-            watch_drop_folder(site.drop, site.output_dir, site.warehouse, str(checkpoint)).awaitTermination()
+            query = watch_drop_folder(site.drop, site.output_dir, site.warehouse, str(checkpoint))
+            query.awaitTermination()
 
     site.warehouse.append_facts(facts(site.spark, [sale(source_file="loaded.csv")]))
     site.deliver("loaded.csv", "again")

@@ -64,7 +64,8 @@ def test_an_update_replaces_only_touched_months_and_is_remembered(spark, tmp_pat
 
 def test_merging_again_changes_no_row_with_an_id(site):
     stored = [sale(transaction_id=each) for each in ["fixed", "fixed", "refused", None]]
-    site.warehouse.append_facts(facts(site.spark, [*stored, sale("2020-01-01", transaction_id="fixed")]))
+    stored.append(sale("2020-01-01", transaction_id="fixed"))
+    site.warehouse.append_facts(facts(site.spark, stored))
     incoming = [
         raw_row(transaction_id="fixed", units_sold="7"),
         raw_row(transaction_id="fixed", units_sold="8"),
@@ -100,4 +101,4 @@ def test_the_flow_publishes_all_that_the_dashboard_reads(site):
     assert stored("monthly_analytics").total_net_revenue == 270
     assert stored("executive_kpis").total_revenue == 270
     assert stored("run_health_kpis").rows_loaded == 2
-    assert all(Path(table_path(site.warehouse.root, name).removeprefix("file:")).exists() for name in FIGURES)
+    assert all(Path(table_path(str(site.warehouse_dir), name)).exists() for name in FIGURES)

@@ -29,6 +29,8 @@ _LENIENT_COLUMNS = (*_LENIENT_NUMBERS, "return_flag")
 # A number of this form fits any of them.
 _SAFE_NUMBER = r"-?+\d{1,9}+(?:\.\d*+)?+"
 
+_FIRST_RAW_VALUE = "min_by(raw_value, row_id) FILTER (WHERE raw_value IS NOT NULL)"
+
 
 def report_counts() -> list[Column]:
     """The aggregates of `REPORT_COUNTS`, over distinct rows with `copies` and `reject_reason`."""
@@ -69,6 +71,27 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def rule_violations(raw: DataFrame) -> DataFrame:
+    """Per file and column, the rows refused for its business rule. One row can break several."""
+    rules = chain.BUSINESS_RULES
+    values = ", ".join(f"'{name}', {name}, {rule}" for name, rule in rules.items())
+    unpivoted = f"stack({len(rules)}, {values}) AS (column_name, raw_value, holds)"
+    refused = chain.screen(raw).where(f"reject_reason = '{chain.BUSINESS_RULE}'")
+    return (
+        chain.screen(chain.deduplicate(refused))
+        .selectExpr("row_id", "source_file", unpivoted)
+        .where("holds IS NOT TRUE")
+        .groupBy("source_file", "column_name")
+        .agg(
+            *named(
+                violations="count(*)",
+                missing_values="count_if(raw_value IS NULL)",
+                example=_FIRST_RAW_VALUE,
+            )
+        )
+    )
+
+
 def repaired_values(raw: DataFrame) -> DataFrame:
     """Each value that cleaning repaired instead of dropping its row, before and after."""
     repairs = {
@@ -109,7 +132,7 @@ def cast_failures(raw: DataFrame) -> DataFrame:
             *named(
                 lost_values="count(raw_value)",
                 null_before="count_if(raw_value IS NULL)",
-                example="min_by(raw_value, row_id) FILTER (WHERE raw_value IS NOT NULL)",
+                example=_FIRST_RAW_VALUE,
             )
         )
         .where("lost_values > 0")

@@ -32,6 +32,11 @@ def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return save_table(rejected, output_dir or scratch.new_folder(spark), "quarantine")
 
 
+def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which business rules each file breaks, how often, and with what kind of value."""
+    return quality.rule_violations(_raw(spark, data_dir))
+
+
 def repaired_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region, price, product name and quantity that cleaning repaired."""
     return quality.repaired_values(_raw(spark, data_dir))

@@ -2,7 +2,7 @@
 WITH numbers AS (
     SELECT *,
            nullif(regexp_extract(
-               COLUMNS('^(month|year|units?_.*|discount_.*|gross_.*|net_.*|.*cost.*|profit_.*|monthly_.*)$'),
+               COLUMNS('^(month|year|unit|discount_|gross_|net_|.*cost|profit_).*$'),
                '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1
            ), '') AS "n_\0",
            row_id NOT IN (SELECT row_id FROM (${dedup_rows})) AS is_copy,

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cleaning.chain import clean
 from tillhouse.ingest.job import run_ingest
@@ -46,7 +46,8 @@ def setup(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> bool:
     """Check, clean, load and log the new files of a drop folder."""
-    run = run_ingest(_drop(spark, args), args.output, _warehouse(spark, args), args.force)
+    warehouse = _warehouse(spark, args)
+    run = run_ingest(_drop(spark, args), args.output, warehouse, args.force, args.only)
     print(json.dumps(run.summary()))
     return run.failed > 0
 
@@ -103,11 +104,14 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 def report(spark: SparkSession, args: Namespace) -> None:
     """Show the first rows of a view, report, check or model, or save all of them."""
     query = REPORTS[args.name]
-    result = query(spark, args.warehouse, **_parameters(query, args.set))
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.rows, truncate=False)
+    _deliver(query(spark, args.warehouse, **_parameters(query, args.set)), args)
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a query of your own over the tables and views of a warehouse."""
+    warehouse = _warehouse(spark, args)
+    views.publish_views(warehouse)
+    _deliver(warehouse.sql(args.query), args)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -126,6 +130,13 @@ def _drop(spark: SparkSession, args: Namespace) -> DropFolder:
     return DropFolder(spark, args.drop, args.escaped_names)
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.save(args.save, args.format, header=True, escape='"')
+    else:
+        result.show(args.rows, truncate=False)
+
+
 def _parameters(query: Callable, assignments: Sequence[str]) -> dict[str, object]:
     """NAME=VALUE texts as keyword arguments, of the types that the query declares."""
     _, _, *optional = inspect.signature(query).parameters.values()
@@ -147,6 +158,10 @@ def _parser() -> ArgumentParser:
     dropped.add_argument("--escaped-names", action="store_true", help="names are percent-encoded")
     forced = ArgumentParser(add_help=False)
     forced.add_argument("--force", action="store_true", help="reload files loaded before")
+    shown = ArgumentParser(add_help=False)
+    shown.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    shown.add_argument("--save", help="new folder for the whole result")
+    shown.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
 
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -157,7 +172,8 @@ def _parser() -> ArgumentParser:
         return command
 
     add(setup, stored)
-    add(ingest, stored, dropped, forced)
+    command = add(ingest, stored, dropped, forced)
+    command.add_argument("--only", default="*", help="a pattern of names, such as '2024_11_*'")
     command = add(flow, stored, dropped, forced)
     command.add_argument("--figures", nargs="+", choices=FIGURES, default=HEADLINES)
     command = add(watch, stored, dropped)
@@ -168,9 +184,8 @@ def _parser() -> ArgumentParser:
     add(refresh, stored).add_argument("--incremental", action="store_true")
     add(merge, stored).add_argument("--rows", required=True, help="Parquet table of raw rows")
     add(repair, stored)
-    command = add(report, stored)
+    command = add(report, stored, shown)
     command.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="%(choices)s")
     command.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="year=2023")
-    command.add_argument("--rows", type=int, default=50, help="how many rows to show")
-    command.add_argument("--save", help="new folder for the whole result, as Parquet")
+    add(sql, stored, shown).add_argument("query", help="such as 'SELECT * FROM monthly_summary'")
     return parser

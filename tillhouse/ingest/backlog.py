@@ -8,6 +8,8 @@ from tillhouse.monitoring.runs import attempts_per_file
 from tillhouse.operators.ordering import with_position
 from tillhouse.sources.drop_folder import EXTENSION
 
+_IS_DROP_FILE = f"endswith(file_name, '{EXTENSION}')"
+
 
 def pending_files(listing: DataFrame, fact: DataFrame, log: DataFrame) -> DataFrame:
     """The files that the next run would process, in order, with their earlier attempts.
@@ -17,7 +19,7 @@ def pending_files(listing: DataFrame, fact: DataFrame, log: DataFrame) -> DataFr
     loaded = fact.selectExpr("source_file AS file_name").distinct()
     tried = attempts_per_file(log).withColumnRenamed("source_file", "file_name")
     pending = (
-        listing.where(f"endswith(file_name, '{EXTENSION}')")
+        listing.where(_IS_DROP_FILE)
         .join(loaded, "file_name", "anti")
         .join(tried, "file_name", "left")
     )
@@ -30,6 +32,15 @@ def pending_files(listing: DataFrame, fact: DataFrame, log: DataFrame) -> DataFr
     )
 
 
+def resent_files(listing: DataFrame, fact: DataFrame) -> DataFrame:
+    """Loaded files that have changed since. A run skips them by name unless it is forced."""
+    loaded = fact.groupBy(*named(file_name="source_file")).agg(
+        *named(last_loaded_at="max(loaded_at)", fact_rows="count(*)")
+    )
+    drops = listing.where(_IS_DROP_FILE)
+    return drops.join(loaded, "file_name").where("modified_at > last_loaded_at")
+
+
 def duplicate_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """For each file with data, the earliest file with the same header and lines, in any order.
 

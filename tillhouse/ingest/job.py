@@ -8,6 +8,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from fnmatch import fnmatchcase
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -93,18 +94,21 @@ def run_ingest(
     output_dir: str,
     warehouse: Warehouse,
     force: bool = False,
+    only: str = "*",
     files_per_batch: int = MAX_BATCH_FILES,
 ) -> IngestRun:
     """Load the drop files that have no row in the fact table yet, and log each of them.
 
     With `force`, every file is processed and replaces its stored rows. Either way a repeat never
     doubles a row, a failing file does not stop the others, and a run that stopped midway is
-    finished first. Clean CSV output goes to `output_dir`.
+    finished first. Clean CSV output goes to `output_dir`. `only` is a pattern for the names to
+    look at, such as `2024_11_*` to reload one month.
     """
     journal = Journal(warehouse)
     resumed = journal.recover()
     listing = drop.listing()
-    run = ingest_files(listing, listing.names(), output_dir, journal, force, files_per_batch)
+    names = [name for name in listing.names() if fnmatchcase(name, only)]
+    run = ingest_files(listing, names, output_dir, journal, force, files_per_batch)
     run.first_log_id = min([run.first_log_id, *resumed.values()])
     logger.info("Finished: %s", run)
     return run

@@ -12,6 +12,12 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.pending_files(listing, read_fact(spark, data_dir), read_log(spark, data_dir))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop files that changed after they were loaded, and so need a forced reload."""
+    listing = read_table(spark, data_dir, "drop_files")
+    return backlog.resent_files(listing, read_fact(spark, data_dir))
+
+
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop files that repeat another's content under a new name, and would be loaded twice."""
     listing = read_table(spark, data_dir, "drop_files")

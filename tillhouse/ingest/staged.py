@@ -48,7 +48,7 @@ _EVERYDAY_FORMS = {
     "int": r"-?+\d{1,9}+",
     "double": _EVERYDAY_AMOUNT,
     MONEY: _EVERYDAY_AMOUNT,
-    "boolean": "(?:false|true)",
+    "boolean": "(?i:false|true)",
 }
 
 _ERROR_COLUMNS = ("file_name", "line_no", "error_kind", "column_name", "bad_value", "line")

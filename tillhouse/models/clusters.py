@@ -48,8 +48,6 @@ def customer_clusters(fact: DataFrame, clusters: int = 5, seed: int = 7) -> Data
         " + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(point, centre))
         for centre in centres
     )
-    return (
-        customers.withColumn("distances", F.expr(f"array({distances})"))
-        .withColumn("cluster_id", F.expr("int(array_position(distances, array_min(distances))) - 1"))
-        .drop("distances")
-    )
+    nearest = F.expr("int(array_position(distances, array_min(distances))) - 1")
+    measured = customers.withColumn("distances", F.expr(f"array({distances})"))
+    return measured.withColumn("cluster_id", nearest).drop("distances")

@@ -15,10 +15,11 @@ def discount_response(fact: DataFrame) -> DataFrame:
 
     There is no line if all discounts are equal, and no `r_squared` if all units are.
     """
+    units_vary = "min(units_sold) < max(units_sold)"
     fit = {
         "slope": "regr_slope(units_sold, discount_pct)",
         "intercept": "regr_intercept(units_sold, discount_pct)",
-        "r_squared": "if(min(units_sold) < max(units_sold), regr_r2(units_sold, discount_pct), NULL)",
+        "r_squared": f"if({units_vary}, regr_r2(units_sold, discount_pct), NULL)",
     }
     varies = "min(discount_pct) < max(discount_pct)"
     settled = {

@@ -1,4 +1,9 @@
-"""A forecast of each category's monthly revenue, tested on the latest months."""
+"""Forecasts of each category's monthly revenue.
+
+The run-up of a year is its months before the forecast ones. The forecast is the latest run-up's
+mean, which carries the trend, times the ratio that the same month had to its run-up in earlier
+years, which carries the season. With no whole earlier year that ratio is 1.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -11,70 +16,78 @@ _OWN_SEASON_WEIGHT = 0.25
 
 
 def backtest_revenue(fact: DataFrame, horizon: int = 3) -> DataFrame:
-    """Hold out the latest `horizon` months, and set each category's forecast beside its revenue.
+    """Hold out the latest `horizon` months, and set each category's forecast beside its revenue."""
+    return _forecast(_filled_months(fact, horizon, months_ahead=0), horizon)
+
+
+def forecast_revenue(fact: DataFrame, horizon: int = 3) -> DataFrame:
+    """Each category's forecast for the `horizon` months after the latest, which counts as whole."""
+    months = _filled_months(fact, horizon, months_ahead=horizon)
+    return _forecast(months, horizon).drop("actual_revenue")
+
+
+def _filled_months(fact: DataFrame, horizon: int, months_ahead: int) -> DataFrame:
+    """Each category that sold before the forecast months, from its first month to the last of them.
 
-    The run-up of a year is its months before the held-out ones, counted back from the latest.
-    The forecast is this year's mean over the run-up, which carries the trend, times the ratio
-    that the same month had to its run-up in earlier years, which carries the season. With no
-    whole earlier year that ratio is 1.
+    The calendar and the categories bound these rows, and so the windows over them.
     """
     if not 0 < horizon < 12:
         raise ValueError(f"horizon must be from 1 to 11 months, not {horizon}")
-    run_up = f"if(months_back % 12 >= {horizon} AND month_number >= own_first, revenue, NULL)"
-    months = _filled_months(fact, horizon).select(
-        "*", *named(run_up=f"avg({run_up}) OVER (PARTITION BY product_category, months_back DIV 12)")
+    histories = (
+        priced_sales(fact, "product_category IS NOT NULL")
+        .groupBy("product_category", *named(month=periods.month_number("txn_date")))
+        .agg(*named(revenue="sum(net_revenue)"))
+        .groupBy("product_category")
+        .agg(
+            *named(
+                history="map_from_entries(collect_list(struct(month, revenue)))",
+                own_first="min(month)",
+                last_month=f"max(max(month)) OVER () + {months_ahead:d}",
+            )
+        )
+    )
+    return (
+        histories.where(f"own_first <= last_month - {horizon}")
+        .selectExpr("*", "explode(sequence(own_first, last_month)) AS month")
+        .select(
+            "product_category",
+            *named(
+                revenue="coalesce(history[month], 0)",
+                years_back="(last_month - month) DIV 12",
+                months_back="(last_month - month) % 12",
+                whole_years="(last_month - own_first + 1) DIV 12",
+            ),
+            "last_month",
+        )
     )
-    is_precedent = "months_back >= 12 AND run_up > 0 AND own_first <= latest - months_back DIV 12 * 12 - 11"
+
+
+def _forecast(months: DataFrame, horizon: int) -> DataFrame:
+    own_year = "OVER (PARTITION BY product_category, years_back)"
+    run_up = f"avg(if(months_back >= {horizon}, revenue, NULL)) {own_year}"
+    precedents = "FILTER (WHERE years_back BETWEEN 1 AND whole_years - 1 AND run_up > 0)"
     same_months = (
-        months.where(f"months_back % 12 < {horizon}")
-        .groupBy("product_category", *named(held_out="latest - months_back % 12"))
+        months.select("*", *named(run_up=run_up))
+        .where(f"months_back < {horizon}")
+        .groupBy("product_category", *named(month="last_month - months_back"))
         .agg(
             *named(
-                actual="max(revenue) FILTER (WHERE months_back < 12)",
-                level="max(run_up) FILTER (WHERE months_back < 12)",
-                past_revenue=f"sum(revenue) FILTER (WHERE {is_precedent})",
-                past_level=f"sum(run_up) FILTER (WHERE {is_precedent})",
+                actual="max(revenue) FILTER (WHERE years_back = 0)",
+                level="max(run_up) FILTER (WHERE years_back = 0)",
+                past_revenue=f"sum(revenue) {precedents}",
+                past_level=f"sum(run_up) {precedents}",
             )
         )
     )
-    everyone = "OVER (PARTITION BY held_out)"
+    everyone = "OVER (PARTITION BY month)"
     shared = f"coalesce(double(sum(past_revenue) {everyone}) / sum(past_level) {everyone}, 1)"
     own = f"coalesce(double(past_revenue) / past_level, {shared})"
     season = f"({_OWN_SEASON_WEIGHT} * {own} + {1 - _OWN_SEASON_WEIGHT} * {shared})"
     return same_months.select(
         "product_category",
         *named(
-            month_start=periods.first_day("held_out"),
+            month_start=periods.first_day("month"),
             actual_revenue="double(actual)",
             forecast_revenue=f"double(level) * {season}",
         ),
     )
-
-
-def _filled_months(fact: DataFrame, horizon: int) -> DataFrame:
-    """Each category that sold before the held-out months, from its first month to the latest.
-
-    The calendar and the categories bound these rows, and so the windows over them.
-    """
-    histories = (
-        priced_sales(fact, "product_category IS NOT NULL")
-        .groupBy("product_category", *named(month_number=periods.month_number("txn_date")))
-        .agg(*named(revenue="sum(net_revenue)"))
-        .groupBy("product_category")
-        .agg(
-            *named(
-                history="map_from_entries(collect_list(struct(month_number, revenue)))",
-                own_first="min(month_number)",
-                latest="max(max(month_number)) OVER ()",
-            )
-        )
-    )
-    return (
-        histories.where(f"own_first <= latest - {horizon}")
-        .selectExpr("*", "explode(sequence(own_first, latest)) AS month_number")
-        .select(
-            "*",
-            *named(months_back="latest - month_number", revenue="coalesce(history[month_number], 0)"),
-        )
-        .drop("history")
-    )

@@ -13,6 +13,11 @@ def revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> Da
     return forecast.backtest_revenue(read_fact(spark, data_dir), horizon)
 
 
+def revenue_outlook(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
+    """Each category's forecast for the months to come."""
+    return forecast.forecast_revenue(read_fact(spark, data_dir), horizon)
+
+
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and segment, the extra units of a sale for each point of discount."""
     return discounts.discount_response(read_fact(spark, data_dir))

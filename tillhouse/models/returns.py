@@ -48,8 +48,11 @@ def return_risk(fact: DataFrame, scored_from: date) -> DataFrame:
 
     scored = sales.where(is_scored)
     if not return_count or return_count == sale_count:
-        return scored.select(*shown, F.lit(1.0 if return_count else 0.0).alias("return_probability"))
-    hasher = FeatureHasher(inputCols=list(_INPUTS), outputCol="features", numFeatures=_HASHED_FEATURES)
+        certainty = F.lit(1.0 if return_count else 0.0)
+        return scored.select(*shown, certainty.alias("return_probability"))
+    hasher = FeatureHasher(
+        inputCols=list(_INPUTS), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
     regression = LogisticRegression(
         weightCol="weight", regParam=_PRIOR_STRENGTH / sale_count, standardization=False, tol=1e-4
     )

@@ -76,6 +76,64 @@ def late_rows(fact: DataFrame) -> DataFrame:
     )
 
 
+def volume_check(fact: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Whether the latest load of each monthly file has as many rows as could be expected.
+
+    That is its branch's mean, scaled by how busy the month was in all branches. A file is `low`,
+    as when cut off, or `high` if it is out by `factor` and by more than chance would explain.
+    """
+    latest_loads = (
+        fact.groupBy("source_file", "loaded_at")
+        .count()
+        .groupBy("source_file")
+        .agg(*named(fact_rows="max_by(count, loaded_at)"))
+    )
+    files = _by_branch_and_month(latest_loads).select(
+        "*", *named(branch_mean="avg(fact_rows) OVER (PARTITION BY branch)")
+    )
+    # One row per calendar month.
+    seasons = files.groupBy("month_number").agg(*named(season="sum(fact_rows) / sum(branch_mean)"))
+    verdict = f"""
+        CASE WHEN abs(fact_rows - expected_rows) <= 3 * sqrt(expected_rows) THEN 'usual'
+             WHEN fact_rows * {factor} < expected_rows THEN 'low'
+             WHEN fact_rows > expected_rows * {factor} THEN 'high'
+             ELSE 'usual'
+        END"""
+    return (
+        files.join(F.broadcast(seasons), "month_number")
+        .select("source_file", "fact_rows", *named(expected_rows="branch_mean * season"))
+        .select("*", *named(verdict=verdict))
+    )
+
+
+def branch_scorecard(log: DataFrame) -> DataFrame:
+    """How well each branch delivers: failures, rejected rows, and days from month end to load.
+
+    A file's rows are those of its latest success, and its delay is that of its first.
+    """
+    successes = f"FILTER (WHERE {SUCCEEDED})"
+    files = log.groupBy("source_file").agg(
+        *named(
+            failures=f"count(*) - count(*) {successes}",
+            loaded_on=f"date(min(run_timestamp) {successes})",
+            rows_raw=f"max_by(rows_raw, {ATTEMPT_ORDER}) {successes}",
+            rows_rejected=f"max_by(rows_rejected, {ATTEMPT_ORDER}) {successes}",
+        )
+    )
+    delay = f"datediff(loaded_on, last_day({periods.first_day('month_number')}))"
+    branches = _by_branch_and_month(files).groupBy("branch")
+    return branches.agg(
+        *named(
+            files="count(*)",
+            files_never_loaded="count_if(loaded_on IS NULL)",
+            failed_attempts="sum(failures)",
+            rejection_rate_pct=percent("sum(rows_rejected)", "sum(rows_raw)"),
+            avg_days_to_load=f"avg({delay})",
+            max_days_to_load=f"max({delay})",
+        )
+    )
+
+
 def _by_branch_and_month(files: DataFrame) -> DataFrame:
     """The files with a name of the usual form. Names are parsed per file, not per sale."""
     parsed = compute_once(

@@ -45,11 +45,14 @@ def file_groups(fact: DataFrame) -> DataFrame:
     roots = connected_components(edges.where("member != first_holder")).toDF("member", "root")
 
     placed = files.join(roots, "member", "left").withColumn("root", F.coalesce("root", "member"))
-    groups = placed.groupBy("root").agg(*named(group_file="min(source_file)", group_size="count(*)"))
+    groups = placed.groupBy("root").agg(
+        *named(group_file="min(source_file)", group_size="count(*)")
+    )
     return (
         placed.join(groups, "root")
         .join(neighbour_counts(memberships), "member", "left")
-        .selectExpr("source_file", "group_file", "group_size", "coalesce(neighbours, 0) AS linked_files")
+        .withColumn("linked_files", F.expr("coalesce(neighbours, 0)"))
+        .select("source_file", "group_file", "group_size", "linked_files")
     )
 
 

@@ -48,6 +48,16 @@ def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.late_rows(read_fact(spark, data_dir))
 
 
+def file_volume_check(spark: SparkSession, data_dir: str, factor: float = 1.5) -> DataFrame:
+    """Each monthly file's rows against what its branch and month lead one to expect."""
+    return loads.volume_check(read_fact(spark, data_dir), factor)
+
+
+def branch_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's failed attempts, share of rejected rows and days from month end to load."""
+    return loads.branch_scorecard(read_log(spark, data_dir))
+
+
 def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions stored more than once, and whether their versions disagree."""
     return overlaps.repeated_transactions(read_fact(spark, data_dir))

@@ -34,7 +34,8 @@ def amount_audit(fact: DataFrame) -> DataFrame:
         "discount_amount": "gross_revenue * discount_pct / 100",
     }
     checks = ", ".join(
-        f"'{name}', {name}, cast({value} AS decimal(38, 2)), double({beyond_decimals.get(name, 'NULL')})"
+        f"'{name}', {name}, cast({value} AS decimal(38, 2)),"
+        f" double({beyond_decimals.get(name, 'NULL')})"
         for name, value in expected.items()
     )
     return (

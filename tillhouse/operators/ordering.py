@@ -87,8 +87,9 @@ def _carry_over(
         *named(_next_range="lead(_range) OVER (ORDER BY _range)"),
         *named(**{f"_carried_{name}": f"sum({name}) {gathered}" for name in totals}),
     )
+    goes_on = F.expr(f"_range = _next_range AND _group = {group}")
     return (
-        rows.join(F.broadcast(carries), F.expr(f"_range = _next_range AND _group = {group}"), "left")
+        rows.join(F.broadcast(carries), goes_on, "left")
         .withColumns({name: F.expr(f"{name} + coalesce(_carried_{name}, 0)") for name in totals})
         .drop(*carries.columns)
     )

@@ -30,7 +30,7 @@ def customer_activity(fact: DataFrame, **frequency: str) -> DataFrame:
 
 
 def value_classes(fact: DataFrame) -> DataFrame:
-    """Customers with revenue above zero, best first: A bring the first 80% of it, B the next 15%."""
+    """Customers with revenue above zero, best first: A bring the first 80%, B the next 15%."""
     customers = (
         priced_sales(fact, _IS_KNOWN)
         .groupBy("customer_id")
@@ -89,7 +89,7 @@ def rfm_scores(fact: DataFrame, levels: int = 5) -> DataFrame:
         "monetary_score": "revenue",
     }
     positions = {f"cut_{k}": f"({k} * n + {levels - 1}) DIV {levels}" for k in range(1, levels)}
-    values = customers.selectExpr(f"posexplode(array({', '.join(merits.values())})) AS (kind, merit)")
+    values = customers.select(F.posexplode(F.array(*named(**merits))).alias("kind", "merit"))
     cuts = order_statistics(values, ["kind"], "merit", positions).agg(
         F.map_from_entries(F.collect_list(F.struct("kind", F.array(*positions))))
     )

@@ -43,7 +43,8 @@ def unique_customers(sketches: DataFrame) -> DataFrame:
 
 def sale_quantiles(fact: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of kept sales per year, category and segment."""
-    quantiles = f"percentile_approx(double(net_revenue), array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
+    shares = "array(0.5, 0.9, 0.99)"
+    quantiles = f"percentile_approx(double(net_revenue), {shares}, {_QUANTILE_ACCURACY})"
     return (
         priced_sales(fact, IS_KEPT, "net_revenue IS NOT NULL")
         .groupBy(*named(year="year(txn_date)"), "product_category", "customer_segment")
@@ -60,10 +61,11 @@ def frequent_customers(fact: DataFrame, share: float = 0.002) -> DataFrame:
     keep that below a quarter of `share`, and the cut lies midway between the two bounds.
     """
     candidates, counters = round(2 / share), round(16 / share)
+    top = f"approx_top_k(customer_id, {candidates}, {counters})"
     return (
         priced_sales(fact, "customer_id IS NOT NULL")
         .groupBy(*named(year="year(txn_date)"))
-        .agg(*named(year_rows="count(*)", top=f"approx_top_k(customer_id, {candidates}, {counters})"))
+        .agg(*named(year_rows="count(*)", top=top))
         .selectExpr("year", "inline(top) AS (customer_id, approx_rows)", "year_rows")
         .where(f"approx_rows >= {0.75 * share!r}D * year_rows")
     )

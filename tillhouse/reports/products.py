@@ -98,7 +98,7 @@ def price_volume_bridge(fact: DataFrame) -> DataFrame:
                 prev_revenue=total("r0"),
                 volume_effect="coalesce(sum((q1 - q0) * p0), 0)",
                 price_effect="coalesce(sum((p1 - p0) * q1), 0)",
-                range_effect=total("CASE WHEN r0 IS NULL THEN r1 WHEN r1 IS NULL THEN -r0 ELSE 0 END"),
+                range_effect=total("if(r0 IS NULL, r1, if(r1 IS NULL, -r0, 0))"),
             )
         )
         .where("revenue IS NOT NULL AND prev_revenue IS NOT NULL")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import scratch
-from tillhouse.reports import customers, dashboard, estimates, products, revenue, targets
+from tillhouse.reports import branches, customers, dashboard, estimates, products, revenue, targets
 from tillhouse.sources.tables import read_fact, save_table
 
 
@@ -57,6 +57,21 @@ def return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.return_rate(read_fact(spark, data_dir))
 
 
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment method's monthly share of a segment's revenue, and its return rate."""
+    return revenue.payment_mix(read_fact(spark, data_dir))
+
+
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly growth on the year before, overall and in the branches that traded in both."""
+    return branches.like_for_like_growth(read_fact(spark, data_dir))
+
+
+def salesperson_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions that each salesperson has worked in, from when to when."""
+    return branches.salesperson_history(read_fact(spark, data_dir))
+
+
 def category_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly figures per category, with year-on-year growth."""
     return products.category_yoy(read_fact(spark, data_dir))

@@ -1,9 +1,15 @@
-"""Revenue by region, segment, discount level and time."""
+"""Revenue by region, segment, discount level, way of paying and time."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import rounded_mean, rounded_percent, rounded_ratio, total
+from tillhouse.functions.measures import (
+    percent,
+    rounded_mean,
+    rounded_percent,
+    rounded_ratio,
+    total,
+)
 from tillhouse.functions.sales import BOOKED_MONTH, IS_KEPT
 from tillhouse.functions.sql import named
 from tillhouse.operators.distinct import summarise
@@ -106,3 +112,21 @@ def return_rate(fact: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("return_rate_pct"), *nulls_last("product_category", "region"))
     )
+
+
+def payment_mix(fact: DataFrame) -> DataFrame:
+    """How each segment pays, month by month, and how often each way of paying ends in a return."""
+    segment_revenue = "sum(sum(net_revenue)) OVER (PARTITION BY month_start, customer_segment)"
+    return (
+        priced_sales(fact)
+        .withColumn("month_start", F.trunc("txn_date", "month"))
+        .groupBy("month_start", "customer_segment", "payment_method")
+        .agg(
+            *named(
+                sale_rows="count(*)",
+                revenue=total("net_revenue"),
+                revenue_share_pct=percent("sum(net_revenue)", segment_revenue),
+                return_rate_pct=percent("count_if(return_flag)", "count(*)"),
+            )
+        )
+    )

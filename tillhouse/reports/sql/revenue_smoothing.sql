@@ -6,7 +6,8 @@ WITH sold AS (
     GROUP BY ALL
 ), calendar AS (
     SELECT salesperson_id, min(month_start) AS first_month,
-           unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS day
+           unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
+               AS day
     FROM sold
     GROUP BY salesperson_id
 )

@@ -24,4 +24,5 @@ def statement(name: str, *more_roots: Path) -> str:
 
 @cache
 def _paths(more_roots: tuple[Path, ...]) -> dict[str, Path]:
-    return {path.stem: path for root in (_LIBRARY, *more_roots) for path in root.glob("*/sql/*.sql")}
+    roots = (_LIBRARY, *more_roots)
+    return {path.stem: path for root in roots for path in root.glob("*/sql/*.sql")}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.functions.measures import total
+from tillhouse.functions.sales import IS_PRICED
 from tillhouse.functions.sql import literal, named, sort_friendly
 from tillhouse.operators.joins import Lookup, join_lookup
 from tillhouse.schemas import FACT_COLUMNS
@@ -68,6 +69,20 @@ class SalesMerge:
         )
         return kept.union(updated).union(inserted)
 
+    def restatement(self, fact: DataFrame) -> DataFrame:
+        """What the merge would do to the reported sales and revenue of each month it touches."""
+        removed = self._replaced.join(fact.where(IS_PRICED), "semi")
+        changes = removed.withColumn("sign", F.lit(-1)).unionByName(
+            self._incoming.withColumn("sign", F.lit(1))
+        )
+        return changes.groupBy(*named(month_start="trunc(txn_date, 'month')")).agg(
+            *named(
+                rows_removed="count_if(sign < 0)",
+                rows_added="count_if(sign > 0)",
+                revenue_change=total("coalesce(sign * net_revenue, 0)"),
+            )
+        )
+
 
 class DoubleLoadRepair:
     """Keeps only the latest load of each file. The report has each file before and after."""

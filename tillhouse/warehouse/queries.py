@@ -85,6 +85,13 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How merging the cleaned `drop_rows` would change the revenue reported for each month."""
+    fact = read_fact(spark, data_dir)
+    merge = corrections.SalesMerge(fact, clean(read_table(spark, data_dir, "drop_rows")))
+    return merge.restatement(fact)
+
+
 def remove_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each file's latest load only, and compare the file before and after."""
     fact = read_fact(spark, data_dir)

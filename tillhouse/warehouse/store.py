@@ -87,6 +87,16 @@ class Warehouse:
         """A table or view of this warehouse."""
         return self.spark.table(self.sql_name(name))
 
+    def sql(self, query: str) -> DataFrame:
+        """Run a query that calls this warehouse's tables and views by their bare names."""
+        catalog = self.spark.catalog
+        earlier = catalog.currentDatabase()
+        catalog.setCurrentDatabase(f"`{self.database}`")
+        try:
+            return self.spark.sql(query)
+        finally:
+            catalog.setCurrentDatabase(earlier)
+
     def run_log(self) -> DataFrame:
         """The run log."""
         return self.table("run_log")
