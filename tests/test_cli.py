@@ -14,7 +14,7 @@ from tillhouse.sources.tables import read_fact
 @pytest.fixture
 def run(site, capsys):
     def run_job(job, *arguments, status=0):
-        folders = {"--warehouse": site.warehouse.root} if job != "transform" else {}
+        folders = {} if job in {"transform", "headers"} else {"--warehouse": site.warehouse.root}
         if job in {"ingest", "flow", "watch", "transform"}:
             folders |= {"--drop": site.drop.path, "--output": site.output_dir}
         options = [text for option in folders.items() for text in option]
@@ -47,6 +47,19 @@ def test_a_month_in_the_life_of_a_warehouse(site, run, tmp_path):
     assert site.spark.read.parquet(str(tmp_path / "log")).count() == 2
 
 
+def test_corrections_are_looked_into_and_then_merged(site, run, tmp_path):
+    site.warehouse.append_facts(facts(site.spark, [sale()]))
+    site.deliver("fix.csv", "T1", net_revenue="12.50")
+    write_lines(tmp_path / "stage" / "s.csv", ["header", "too,short"])
+    assert "fix.csv" in run("headers", "--drop", site.drop.path)
+    run("snapshot", "--drop", site.drop.path, "--stage", tmp_path / "stage")
+    assert "fix.csv" in run("report", "pending_files")
+    assert "malformed" in run("report", "staged_load_errors")
+    assert "-77.5" in run("report", "merge_restatement")
+    assert "updated" in run("merge")
+    assert [row.net_revenue for row in site.warehouse.fact().collect()] == [12.5]
+
+
 def test_own_sql_runs_over_the_views(site, run, tmp_path):
     site.warehouse.append_facts(facts(site.spark, [sale(region='FAR, "north"')]))
     query = "SELECT region, sum(net_revenue) AS revenue FROM clean_transactions_view GROUP BY 1"
@@ -59,6 +72,7 @@ def test_own_sql_runs_over_the_views(site, run, tmp_path):
 def test_a_failed_file_shows_in_the_exit_status(site, run):
     write_lines(site.drop_dir / "empty.csv", [])
     assert json.loads(run("ingest", status=1))["failed"] == 1
+    assert "empty.csv" in run("headers", "--drop", site.drop.path, status=1)
 
 
 def test_an_unknown_parameter_is_refused(run):

@@ -1,6 +1,7 @@
 """Reading drop folders and stage folders, and writing clean CSV. The faulty files are made up."""
 
 import gzip
+import os
 from calendar import monthrange
 from datetime import datetime
 from pathlib import Path
@@ -10,10 +11,13 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.rows import csv_line, drop_lines, facts, frame, raw_row, sale, write_lines
 from tests.support.site import ids_of
+from tillhouse.ingest.snapshot import snapshot_drop_folder
 from tillhouse.ingest.staged import load_staged, preview_load
 from tillhouse.schemas import FACT_COLUMNS, RAW_COLUMNS
+from tillhouse.session import changed_settings
 from tillhouse.sources.clean_csv import read_clean_csv, write_clean_csv
 from tillhouse.sources.drop_folder import DropFolder
+from tillhouse.sources.tables import read_table
 from tillhouse.sources.text_folder import TextFolder
 
 HEADER = csv_line(RAW_COLUMNS)
@@ -71,6 +75,31 @@ def test_escaped_names_are_decoded(site):
     assert drop.listing().names() == [drop.read().first().source_file] == ["_09:30 %41+.csv"]
 
 
+def test_a_snapshot_holds_every_file_line_and_row_in_order(site, tmp_path, as_if_large):
+    rows = [raw_row(transaction_id=f"T{n}") for n in range(150)]
+    files = {
+        "z é.csv": [*drop_lines(rows[:100]), ""],
+        "empty.csv": [],
+        "invalid.csv": drop_lines(rows, RAW_COLUMNS[1:]),
+        "a.csv": drop_lines(rows[100:], RAW_COLUMNS[::-1]),
+    }
+    for hour, (name, lines) in enumerate(files.items(), 1):
+        write_lines(site.drop_dir / name, lines)
+        os.utime(site.drop_dir / name, (3600 * hour, 3600 * hour))
+    with changed_settings(site.spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        snapshot_drop_folder(site.drop, str(tmp_path))
+
+    listed, lines, raw = (
+        read_table(site.spark, str(tmp_path), name).collect()
+        for name in ["drop_files", "drop_lines", "drop_rows"]
+    )
+    sizes = [(name, (site.drop_dir / name).stat().st_size) for name in files]
+    assert_same_rows(listed, [(*each, datetime(1970, 1, 1, n)) for n, each in enumerate(sizes, 1)])
+    assert_same_rows(lines, [(name, *each) for name in files for each in enumerate(files[name], 1)])
+    assert [row[2:] for row in sorted(raw)] == [tuple(row.values()) for row in rows]
+    assert len({row.row_id for row in raw}) == len(rows)
+
+
 def test_clean_csv_round_trips_exactly(spark, tmp_path):
     texts = [None, " a ", " ", 'a,"b"', '"', ' "a"', "NULL", "#a", "\\", '\\"']
     texts += ["é😀\t", "\ufeffa", "x" * 9000]

@@ -10,8 +10,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.cleaning import queries as cleaning
 from tillhouse.cleaning.chain import clean
+from tillhouse.ingest import queries as previews
 from tillhouse.ingest.job import run_ingest
+from tillhouse.ingest.snapshot import snapshot_drop_folder, snapshot_stage
 from tillhouse.ingest.staged import load_staged
 from tillhouse.ingest.transform import transform_folder
 from tillhouse.models import queries as models
@@ -21,6 +24,7 @@ from tillhouse.reports import queries as reports
 from tillhouse.schemas import RAW_ROW_COLUMNS, SUCCESS, ddl
 from tillhouse.session import build_session
 from tillhouse.sources.drop_folder import DropFolder
+from tillhouse.sources.tables import table_path
 from tillhouse.sources.text_folder import TextFolder
 from tillhouse.streaming.drops import watch_drop_folder
 from tillhouse.warehouse import corrections, views
@@ -28,13 +32,13 @@ from tillhouse.warehouse import queries as warehouse_queries
 from tillhouse.warehouse.analytics import AnalyticsTable
 from tillhouse.warehouse.store import Warehouse
 
-# Every query that only needs the fact table and the run log, by name.
+# Every query that changes nothing, by name. Those about deliveries need a snapshot first.
 REPORTS = {
     name: query
-    for module in (reports, monitoring, models)
+    for module in (reports, monitoring, models, cleaning, previews)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__
-} | {name: getattr(warehouse_queries, name) for name in views.VIEWS}
+} | {name: getattr(warehouse_queries, name) for name in [*views.VIEWS, "merge_restatement"]}
 
 
 def setup(spark: SparkSession, args: Namespace) -> None:
@@ -74,6 +78,20 @@ def transform(spark: SparkSession, args: Namespace) -> bool:
     return any(file.status != SUCCESS for file in files)
 
 
+def headers(spark: SparkSession, args: Namespace) -> bool:
+    """Check the header of every drop file, and list the columns that each lacks or adds."""
+    checks = _drop(spark, args).check_headers()
+    _deliver(checks.orderBy("is_valid", "file_name"), args)
+    return not checks.where("NOT is_valid").isEmpty()
+
+
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Store a drop folder as tables, for reports on what it holds. Nothing is loaded."""
+    snapshot_drop_folder(_drop(spark, args), args.warehouse)
+    if args.stage:
+        snapshot_stage(TextFolder(spark, args.stage), args.warehouse)
+
+
 def load(spark: SparkSession, args: Namespace) -> bool:
     """Bulk-load staged CSV files, skipping the lines that do not fit."""
     counts = load_staged(TextFolder(spark, args.stage), _warehouse(spark, args)).counts
@@ -90,8 +108,9 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Clean a Parquet table of raw rows and upsert them by transaction id."""
-    raw = spark.read.schema(ddl(RAW_ROW_COLUMNS)).parquet(args.rows)
+    """Clean a table of raw rows, by default the snapshot's, and upsert them by transaction id."""
+    path = args.rows or table_path(args.warehouse, "drop_rows")
+    raw = spark.read.schema(ddl(RAW_ROW_COLUMNS)).parquet(path)
     merged = corrections.merge_sales(_warehouse(spark, args), clean(raw))
     merged.groupBy("merge_action").count().show()
 
@@ -154,8 +173,9 @@ def _parser() -> ArgumentParser:
     stored.add_argument("--database", help="its name in SQL")
     dropped = ArgumentParser(add_help=False)
     dropped.add_argument("--drop", required=True, help="folder of the branches' CSV files")
-    dropped.add_argument("--output", required=True, help="folder for the clean CSV output")
     dropped.add_argument("--escaped-names", action="store_true", help="names are percent-encoded")
+    cleaned = ArgumentParser(add_help=False, parents=[dropped])
+    cleaned.add_argument("--output", required=True, help="folder for the clean CSV output")
     forced = ArgumentParser(add_help=False)
     forced.add_argument("--force", action="store_true", help="reload files loaded before")
     shown = ArgumentParser(add_help=False)
@@ -172,17 +192,19 @@ def _parser() -> ArgumentParser:
         return command
 
     add(setup, stored)
-    command = add(ingest, stored, dropped, forced)
+    command = add(ingest, stored, cleaned, forced)
     command.add_argument("--only", default="*", help="a pattern of names, such as '2024_11_*'")
-    command = add(flow, stored, dropped, forced)
+    command = add(flow, stored, cleaned, forced)
     command.add_argument("--figures", nargs="+", choices=FIGURES, default=HEADLINES)
-    command = add(watch, stored, dropped)
+    command = add(watch, stored, cleaned)
     command.add_argument("--checkpoint", required=True, help="folder that keeps the progress")
     command.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
-    add(transform, dropped)
+    add(transform, cleaned)
+    add(headers, dropped, shown)
+    add(snapshot, stored, dropped).add_argument("--stage", help="a folder of staged files as well")
     add(load, stored).add_argument("--stage", required=True, help="folder of staged CSV files")
     add(refresh, stored).add_argument("--incremental", action="store_true")
-    add(merge, stored).add_argument("--rows", required=True, help="Parquet table of raw rows")
+    add(merge, stored).add_argument("--rows", help="Parquet table of raw rows")
     add(repair, stored)
     command = add(report, stored, shown)
     command.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="%(choices)s")

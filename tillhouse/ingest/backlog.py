@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from tillhouse import scratch
 from tillhouse.functions.csv_fields import is_blank
 from tillhouse.functions.sql import named
 from tillhouse.monitoring.runs import attempts_per_file
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ordering import with_position
 from tillhouse.sources.drop_folder import EXTENSION
 
@@ -53,7 +55,7 @@ def duplicate_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
         *(f"min_by({each}, line_no)" for each in hashes),
         *(f"sum(cast({each} AS decimal(28, 0))) FILTER (WHERE {filled})" for each in hashes),
     ]
-    files = (
+    files = scratch.materialize(
         lines.groupBy("file_name")
         .agg(
             *named(
@@ -64,13 +66,16 @@ def duplicate_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
         .where("data_lines > 0")
         .join(listing, "file_name")
     )
-    originals = files.groupBy("content", "data_lines").agg(
-        *named(original_file="min(struct(modified_at, file_name)).file_name", copies="count(*)")
+    earliest = "min(struct(modified_at, file_name)).file_name"
+    repeated = (
+        files.groupBy("content", "data_lines")
+        .agg(*named(earliest=earliest, copies="count(*)"))
+        .where("copies > 1")
     )
-    return files.join(originals, ["content", "data_lines"]).selectExpr(
+    return join_lookup(files, repeated, ["content", "data_lines"], "left", "copies").selectExpr(
         "file_name",
         "data_lines",
-        "original_file",
-        "copies",
-        "file_name != original_file AS is_duplicate",
+        "coalesce(earliest, file_name) AS original_file",
+        "coalesce(copies, 1) AS copies",
+        "(file_name != earliest) IS TRUE AS is_duplicate",
     )

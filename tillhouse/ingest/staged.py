@@ -12,10 +12,10 @@ from tillhouse import scratch
 from tillhouse.functions import parsing
 from tillhouse.functions.csv_fields import is_blank, is_well_quoted, split_fields
 from tillhouse.functions.sql import is_one_of, literal, matches, named
-from tillhouse.operators.joins import Lookup, join_lookup
+from tillhouse.operators.joins import Lookup
 from tillhouse.operators.projection import compute_once, select_wide
 from tillhouse.schemas import FACT_COLUMNS, MONEY, TEXT_LIMITS
-from tillhouse.sources.text_folder import TextFolder
+from tillhouse.sources.text_folder import TextFolder, with_line_numbers
 from tillhouse.warehouse.store import Warehouse
 
 # Texts that a load reads as null, quoted or not.
@@ -69,21 +69,12 @@ class StagedLoad:
 def load_staged(stage: TextFolder, warehouse: Warehouse) -> StagedLoad:
     """Append the good lines of all files in a folder to the fact table. The files stay in place."""
     checked = scratch.materialize(check_lines(stage.listing().lines()))
-    splits = checked.groupBy("file_name", "split").agg(
-        *named(lines="count(*)", start="min(position)")
-    )
-    lines_before = "sum(lines) OVER (PARTITION BY file_name ORDER BY split) - lines"
-    offsets = splits.select("file_name", "split", *named(offset=f"{lines_before} + 1 - start"))
-    data = (
-        join_lookup(checked, offsets, ["file_name", "split"])
-        .select("*", *named(line_no="position + offset"))
-        .where("line_no > 1 AND NOT is_blank")
-    )
-    warehouse.append_facts(data.where("error_kind IS NULL"))
+    numbered = with_line_numbers(checked)
+    is_data = "line_no > 1 AND NOT is_blank"
+    warehouse.append_facts(numbered.where(f"{is_data} AND error_kind IS NULL"))
 
-    errors = data.where("error_kind IS NOT NULL").select(*_ERROR_COLUMNS)
-    parsed = data.groupBy("file_name").agg(*named(rows_parsed="count(*)"))
-    files = splits.select("file_name").distinct().join(parsed, "file_name", "left")
+    errors = numbered.where(f"{is_data} AND error_kind IS NOT NULL").select(*_ERROR_COLUMNS)
+    files = numbered.groupBy("file_name").agg(*named(rows_parsed=f"count_if({is_data})"))
     return StagedLoad(_counts(files, errors), errors)
 
 

@@ -1,31 +1,30 @@
 """The chance that a sale comes back."""
 
 from datetime import date
+from itertools import islice
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.functions.sql import named
 from tillhouse.reports.base import priced_sales
 
+# Labels are hashed, which bounds the model however many misspelt ones there are.
+_BUCKETS = 1024
 # Revenue, profit and margin are left out: their sign gives a return away.
 _LABELS = {
-    f"{name}_label": f"coalesce(lower(trim({name})), '')"
+    f"{name}_bucket": f"pmod(hash(lower(trim({name}))), {_BUCKETS})"
     for name in ("product_category", "customer_segment", "region", "payment_method")
 }
-# Numbers are put on coarse scales of similar spread. A missing one stays null and adds nothing.
+# Numbers are put on coarse scales of similar spread. A missing one counts as the lowest.
 _LEVELS = {
-    "discount_level": "round(least(greatest(discount_pct, 0), 40) / 4) / 2",
-    "price_level": "round(least(greatest(ln(unit_price), 0), 20) * 2) / 2",
-    "units_level": "round(log1p(units_sold))",
+    "discount_level": "rint(least(greatest(discount_pct, 0), 40) / 4) / 2",
+    "price_level": "rint(least(greatest(ln(unit_price), 0), 20) * 2) / 2",
+    "units_level": "rint(log1p(greatest(units_sold, 0)))",
 }
 _INPUTS = {**_LABELS, **_LEVELS}
-_HASHED_FEATURES = 1 << 12
 # The ridge penalty, as the number of sales' worth of evidence that a weight must overcome.
 _PRIOR_STRENGTH = 2.0
 
@@ -39,23 +38,32 @@ def return_risk(fact: DataFrame, scored_from: date) -> DataFrame:
     shown = ["transaction_id", "source_file", "txn_date", "return_flag"]
     sales = priced_sales(fact, "return_flag IS NOT NULL").select(*shown, *named(**_INPUTS))
     is_scored = f"txn_date >= DATE '{scored_from.isoformat()}'"
-    cells = scratch.materialize(
+    cells = (
         sales.where(f"NOT {is_scored}")
         .groupBy(*_INPUTS, *named(label="double(return_flag)"))
         .agg(*named(weight="double(count(*))"))
     )
-    sale_count, return_count = cells.selectExpr("sum(weight)", "sum(weight * label)").first()
+    probability = _fit(scratch.materialize(cells))
+    return sales.where(is_scored).select(*shown, *named(return_probability=probability))
+
 
-    scored = sales.where(is_scored)
+def _fit(cells: DataFrame) -> str:
+    """The fitted probability as SQL over the inputs, which scores a row without making a vector."""
+    sale_count, return_count = cells.selectExpr("sum(weight)", "sum(weight * label)").first()
     if not return_count or return_count == sale_count:
-        certainty = F.lit(1.0 if return_count else 0.0)
-        return scored.select(*shown, certainty.alias("return_probability"))
-    hasher = FeatureHasher(
-        inputCols=list(_INPUTS), outputCol="features", numFeatures=_HASHED_FEATURES
-    )
+        return "1D" if return_count else "0D"
+
+    encoded = [f"{name}_vector" for name in _LABELS]
+    encoder = OneHotEncoder(inputCols=list(_LABELS), outputCols=encoded, dropLast=False).fit(cells)
+    assembler = VectorAssembler(inputCols=[*_LEVELS, *encoded], outputCol="features")
     regression = LogisticRegression(
         weightCol="weight", regParam=_PRIOR_STRENGTH / sale_count, standardization=False, tol=1e-4
     )
-    model = Pipeline(stages=[hasher, regression]).fit(cells)
-    probability = vector_to_array("probability")[1]
-    return model.transform(scored).select(*shown, probability.alias("return_probability"))
+    model = regression.fit(assembler.transform(encoder.transform(cells)))
+
+    weights = iter(model.coefficients.toArray().tolist())
+    terms = [f"{model.intercept!r}D", *(f"{name} * {next(weights)!r}D" for name in _LEVELS)]
+    for name, size in zip(_LABELS, encoder.categorySizes):
+        seen = (f"{bucket}, {w!r}D" for bucket, w in enumerate(islice(weights, size)) if w)
+        terms.append(f"coalesce(map({', '.join(['-1, 0D', *seen])})[{name}], 0)")
+    return f"1 / (1 + exp(-({' + '.join(terms)})))"

@@ -36,20 +36,23 @@ def file_groups(fact: DataFrame) -> DataFrame:
     """
     files = with_position(fact.select("source_file").distinct(), ["source_file"], "member")
     holdings = _rows_of_repeated_ids(fact, "source_file").distinct()
-    memberships = scratch.materialize(
-        holdings.join(files, "source_file").selectExpr("transaction_id AS `group`", "member")
-    )
+    numbered = join_lookup(holdings, files, ["source_file"])
+    memberships = scratch.materialize(numbered.selectExpr("transaction_id AS `group`", "member"))
     # Linking each file to the first that holds the id connects them as well as all pairs would.
-    first_holders = memberships.groupBy("group").agg(F.min("member").alias("first_holder"))
-    edges = memberships.join(first_holders, "group").select("member", "first_holder")
-    roots = connected_components(edges.where("member != first_holder")).toDF("member", "root")
+    shared = (
+        memberships.groupBy("group")
+        .agg(*named(first_holder="min(member)", holders="count(*)"))
+        .where("holders > 1")
+    )
+    edges = join_lookup(memberships, shared, ["group"], weight="holders")
+    roots = connected_components(edges.select("member", "first_holder")).toDF("member", "root")
 
     placed = files.join(roots, "member", "left").withColumn("root", F.coalesce("root", "member"))
     groups = placed.groupBy("root").agg(
         *named(group_file="min(source_file)", group_size="count(*)")
     )
     return (
-        placed.join(groups, "root")
+        join_lookup(placed, groups, ["root"], weight="group_size")
         .join(neighbour_counts(memberships), "member", "left")
         .withColumn("linked_files", F.expr("coalesce(neighbours, 0)"))
         .select("source_file", "group_file", "group_size", "linked_files")

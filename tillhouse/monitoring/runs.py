@@ -109,6 +109,7 @@ def rejection_alerts(log: DataFrame, days: int = 90, factor: int = 3) -> DataFra
         "*", *named(day="unix_date(date(run_timestamp))")
     )
     before = f"OVER (ORDER BY day RANGE BETWEEN {days:d} PRECEDING AND 1 PRECEDING)"
+    # One row per calendar day.
     baselines = runs.groupBy("day").agg(
         *named(
             baseline_runs=f"sum(count(*)) {before}",
@@ -119,7 +120,7 @@ def rejection_alerts(log: DataFrame, days: int = 90, factor: int = 3) -> DataFra
     # The two rates are compared crosswise, as decimals, so that nothing rounds or overflows.
     is_alarming = f"1BD * rows_rejected * baseline_raw > {factor}BD * baseline_rejected * rows_raw"
     return (
-        runs.join(baselines, "day")
+        runs.join(F.broadcast(baselines), "day")
         .where(is_alarming)
         .select(
             "log_id",

@@ -31,9 +31,7 @@ _MAY_BE_HEADER = f"contains(line, {literal(RAW_COLUMNS[0])})"
 class DropFolder(TextFolder):
     """A folder of drop files. Only names that end in `.csv`, in that case, count."""
 
-    def names_in(self, scan: DataFrame) -> list[str]:
-        """The names of the drop files, in the order in which they are processed."""
-        return [name for name in super().names_in(scan) if name.endswith(EXTENSION)]
+    scan_options = TextFolder.scan_options | {"pathGlobFilter": f"*{EXTENSION}"}
 
     def check_headers(self) -> DataFrame:
         """Per drop file, whether its header is valid, and the names it lacks or adds."""
@@ -80,38 +78,48 @@ class DropBatch:
         )
 
     def rows(self) -> DataFrame:
-        """`source_file` and the raw columns as untrimmed text, from files with a valid header.
-
-        Blank lines are passed over. Empty and absent fields are null; surplus ones are dropped.
-        """
-        places = f"transform({_EXPECTED}, name -> int(array_position(names, name)) - 1)"
-        layouts = (
-            self._headers()
-            .select("file_name", "header_position", *named(places=places))
-            .where("array_min(places) >= 0")
+        """The raw rows of the files with a valid header, as `bind_fields` gives them."""
+        layouts = valid_layouts(self._headers()).selectExpr(
+            "file_name", "position AS header_position", "places"
         )
         ordinary = self._lines.select("file_name", "line").where(f"NOT {_MAY_BE_HEADER}")
         set_aside = self._openings.where("NOT is_first").drop("is_first")
-        values = (
-            f"if(fields[{index}] = '', NULL, fields[{index}]) AS {name}"
-            for index, name in enumerate(RAW_COLUMNS)
-        )
-        lines = (
+        return bind_fields(
             ordinary.unionByName(set_aside, allowMissingColumns=True)
             .join(F.broadcast(layouts), "file_name")
-            .where(f"position IS DISTINCT FROM header_position AND NOT {is_blank('line')}")
-        )
-        return (
-            compute_once(lines, as_sent=split_fields("line"))
-            .selectExpr("file_name", "transform(places, place -> get(as_sent, place)) AS fields")
-            .selectExpr("file_name AS source_file", *values)
+            .where("position IS DISTINCT FROM header_position")
         )
 
     def _headers(self) -> DataFrame:
-        """The place of each file's first line and the names in it; none if quoting is broken."""
-        names = f"CASE WHEN {is_well_quoted('line')} THEN {split_fields('line')} END"
-        first_lines = compute_once(self._openings.where("is_first"), names=names)
-        return first_lines.selectExpr("file_name", "position AS header_position", "names")
+        return with_header_names(self._openings.where("is_first"))
+
+
+def with_header_names(first_lines: DataFrame) -> DataFrame:
+    """Add the column `names` in each `line`. There are none if its quoting is broken."""
+    names = f"CASE WHEN {is_well_quoted('line')} THEN {split_fields('line')} END"
+    return compute_once(first_lines, names=names)
+
+
+def valid_layouts(headers: DataFrame) -> DataFrame:
+    """The headers whose `names` hold all raw columns, with the first `places` of those."""
+    places = f"transform({_EXPECTED}, name -> int(array_position(names, name)) - 1)"
+    return headers.select("*", *named(places=places)).where("array_min(places) >= 0")
+
+
+def bind_fields(lines: DataFrame, *carried: str) -> DataFrame:
+    """`source_file` and the raw columns as untrimmed text, from lines with their file's `places`.
+
+    Blank lines are passed over. Empty and absent fields are null; surplus ones are dropped.
+    """
+    values = (
+        f"if(fields[{index}] = '', NULL, fields[{index}]) AS {name}"
+        for index, name in enumerate(RAW_COLUMNS)
+    )
+    return (
+        compute_once(lines.where(f"NOT {is_blank('line')}"), as_sent=split_fields("line"))
+        .selectExpr("*", "transform(places, place -> get(as_sent, place)) AS fields")
+        .selectExpr(*carried, "file_name AS source_file", *values)
+    )
 
 
 def _opening_lines(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 They go through the session's Hadoop configuration, so they work wherever Spark can read.
 """
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,6 +31,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def modified(spark: SparkSession, location: str) -> datetime:
+    """When a file was last changed, in UTC."""
+    system, path = resolve(spark, location)
+    since_1970 = timedelta(milliseconds=system.getFileStatus(path).getModificationTime())
+    return datetime(1970, 1, 1) + since_1970
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless it is there."""
     system, path = resolve(spark, location)

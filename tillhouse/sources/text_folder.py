@@ -2,12 +2,16 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import ClassVar
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import is_one_of, literal, named
+from tillhouse.operators.joins import join_lookup
+from tillhouse.schemas import LISTING_COLUMNS
 from tillhouse.sources import filesystem
+from tillhouse.sources.tables import from_records
 
 
 @dataclass(frozen=True)
@@ -23,25 +27,40 @@ class TextFolder:
     path: str
     escaped_names: bool = False
 
+    # The recursive lookup keeps Spark from taking subfolders for partitions.
+    scan_options: ClassVar[dict[str, str]] = {"recursiveFileLookup": "true"}
+
     def listing(self) -> "Listing":
         """The files that the folder holds now."""
-        return Listing(self, self.spark.read.text(self.path, recursiveFileLookup=True))
+        return Listing(self, self._scan("text"))
+
+    def files(self) -> DataFrame:
+        """`(file_name, size_bytes, modified_at)` of each file, with times in UTC."""
+        scan = self._scan("binaryFile")
+        since_1970 = "INTERVAL '0.001' SECOND * unix_millis(modificationTime)"
+        filled = self.with_file_names(scan).select(
+            "file_name",
+            *named(size_bytes="length", modified_at=f"TIMESTAMP_NTZ '1970-01-01' + {since_1970}"),
+        )
+        empty = [
+            {"file_name": name, "size_bytes": 0, "modified_at": filesystem.modified(self.spark, at)}
+            for name, at in self._empty_files(scan).items()
+        ]
+        return filled.union(from_records(self.spark, empty, LISTING_COLUMNS))
 
     def empty_names(self) -> set[str]:
-        """The files without a byte, which a scan lists but gives no row for."""
-        scan = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        filled = self.with_file_names(scan).select("file_name").collect()
-        return set(self.names_in(scan)) - {name for (name,) in filled}
+        """The files without a byte."""
+        return set(self._empty_files(self._scan("binaryFile")))
 
-    def names_in(self, scan: DataFrame) -> list[str]:
-        """The folder's own files among those of a recursive scan, sorted by name."""
+    def locations(self, scan: DataFrame) -> dict[str, str]:
+        """Where each of the folder's own files in a scan lies, by name."""
         prefix = urlsplit(self._uri_prefix()).path
         paths = (urlsplit(uri).path.removeprefix(prefix) for uri in filesystem.input_files(scan))
         stored = (unquote(path) for path in paths if "/" not in path)
-        return sorted(map(unquote, stored) if self.escaped_names else stored)
+        return {unquote(n) if self.escaped_names else n: f"{self.path}/{n}" for n in stored}
 
     def with_file_names(self, scan: DataFrame) -> DataFrame:
-        """Narrow a recursive scan of the folder to its own files, and add `file_name`."""
+        """Narrow a scan of the folder to its own files, and add `file_name`."""
         prefix = literal(self._uri_prefix())
         name = _unescaped("_metadata.file_name")
         own_files = scan.where(f"_metadata.file_path = concat({prefix}, _metadata.file_name)")
@@ -49,6 +68,14 @@ class TextFolder:
             "*", *named(file_name=_unescaped(name) if self.escaped_names else name)
         )
 
+    def _scan(self, file_format: str) -> DataFrame:
+        return self.spark.read.load(self.path, file_format, **self.scan_options)
+
+    def _empty_files(self, scan: DataFrame) -> dict[str, str]:
+        """A scan lists an empty file but gives no row for it."""
+        filled = {name for (name,) in self.with_file_names(scan).select("file_name").collect()}
+        return {name: at for name, at in self.locations(scan).items() if name not in filled}
+
     def _uri_prefix(self) -> str:
         return filesystem.uri(self.spark, self.path).rstrip("/") + "/"
 
@@ -62,7 +89,7 @@ class Listing:
 
     def names(self) -> list[str]:
         """The names of the files, sorted."""
-        return self.folder.names_in(self.scan)
+        return sorted(self.folder.locations(self.scan))
 
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
         """`(file_name, split, position, line)` of the named files, or of all.
@@ -83,5 +110,14 @@ class Listing:
         )
 
 
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add `line_no`, from 1 in each file, to stored rows of `Listing.lines`. No line is sorted."""
+    splits = lines.groupBy("file_name", "split").agg(*named(n="count(*)", start="min(position)"))
+    lines_before = "sum(n) OVER (PARTITION BY file_name ORDER BY split) - n"
+    offsets = splits.select("file_name", "split", *named(offset=f"{lines_before} + 1 - start"))
+    placed = join_lookup(lines, offsets, ["file_name", "split"])
+    return placed.selectExpr(*lines.columns, "position + offset AS line_no")
+
+
 def _unescaped(name: str) -> str:
     return f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.ingest.job import ingest_files
 from tillhouse.ingest.journal import Journal
 from tillhouse.sources import filesystem
-from tillhouse.sources.drop_folder import EXTENSION, MAX_BATCH_FILES, DropFolder
+from tillhouse.sources.drop_folder import MAX_BATCH_FILES, DropFolder
 from tillhouse.streaming.base import ANY_FILE_AGE, start_stream
 from tillhouse.warehouse.store import Warehouse
 
@@ -34,7 +34,7 @@ def watch_drop_folder(
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(**ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
-        .load(drop.path, pathGlobFilter=f"*{EXTENSION}", recursiveFileLookup=True)
+        .load(drop.path, **drop.scan_options)
     )
 
     def ingest(arrivals: DataFrame) -> None:
