@@ -86,8 +86,8 @@ def attempt(log_id: int, moment: str, status: str = "SUCCESS", **changes: object
 def csv_line(values: Iterable[object]) -> str:
     """Values as one CSV record, without a line end."""
     text = io.StringIO()
-    csv.writer(text, lineterminator="").writerow(values)
-    return text.getvalue()
+    csv.writer(text).writerow(values)
+    return text.getvalue().removesuffix("\r\n")
 
 
 def drop_lines(rows: Iterable[Mapping], header: Sequence[str] = RAW_COLUMNS) -> list[str]:

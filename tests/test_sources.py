@@ -11,8 +11,8 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.rows import csv_line, drop_lines, facts, frame, raw_row, sale, write_lines
 from tests.support.site import ids_of
+from tillhouse.ingest.bulk_load import load_staged, preview_load
 from tillhouse.ingest.snapshot import snapshot_drop_folder
-from tillhouse.ingest.staged import load_staged, preview_load
 from tillhouse.schemas import FACT_COLUMNS, RAW_COLUMNS
 from tillhouse.session import changed_settings
 from tillhouse.sources.clean_csv import read_clean_csv, write_clean_csv
@@ -53,7 +53,7 @@ def test_headers_are_checked_by_name(site):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_files_of_many_splits_are_bound_by_name(site, as_if_large, line_end):
-    rows = [raw_row(transaction_id=f"T{n}", product_name='14", "x" \\') for n in range(200)]
+    rows = [raw_row(transaction_id=f"T{n}", product_name='14",\r"x" \\') for n in range(200)]
     rows[150] = rows[0] = {name: name for name in RAW_COLUMNS}
     headers = {"a [1] é+%41.csv": RAW_COLUMNS, "b.csv": ("note", *reversed(RAW_COLUMNS))}
     for name, header in headers.items():
@@ -102,7 +102,7 @@ def test_a_snapshot_holds_every_file_line_and_row_in_order(site, tmp_path, as_if
 
 def test_clean_csv_round_trips_exactly(spark, tmp_path):
     texts = [None, " a ", " ", 'a,"b"', '"', ' "a"', "NULL", "#a", "\\", '\\"']
-    texts += ["é😀\t", "\ufeffa", "x" * 9000]
+    texts += ["a\rb", "a\r", "\0a\0", "é😀\t", "\ufeffa", "x" * 9000]
     rows = [
         sale(
             "0900-01-02",
@@ -169,6 +169,20 @@ def test_bulk_load_skips_misfits_and_numbers_lines_across_splits(site, tmp_path,
     assert sorted(path.name for path in stage.iterdir()) == ["a.csv", "b.csv.gz"]
 
 
+def test_a_second_bulk_load_takes_only_files_that_gave_no_row(site, tmp_path):
+    stage = TextFolder(site.spark, str(tmp_path / "stage"))
+    write_lines(tmp_path / "stage" / "good.csv", ["header", csv_line(sale().values())])
+    write_lines(tmp_path / "stage" / "bad.csv", ["header", "too,short"])
+    assert load_staged(stage, site.warehouse).errors.count() == 1
+
+    mended = csv_line(sale(transaction_id="T2").values())
+    write_lines(tmp_path / "stage" / "bad.csv", ["header", mended])
+    again = load_staged(stage, site.warehouse)
+    assert_same_rows(again.counts.collect(), [("bad.csv", "LOADED", 1, 1, 0, None)])
+    assert again.errors.isEmpty() and site.stored_ids() == ["T1", "T2"]
+    assert site.warehouse.table("staged_loads").count() == 3
+
+
 def test_a_preview_clears_no_line_that_is_just_beyond_a_limit(spark):
     days = [(month, day) for month in range(1, 13) for day in (28, 29, 30, 31)]
     cases = [

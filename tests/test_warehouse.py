@@ -4,12 +4,14 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.rows import attempt, facts, frame, numbered, raw_row, sale
 from tillhouse.cleaning.chain import clean
 from tillhouse.plans.dashboard_flow import FIGURES, run_flow
-from tillhouse.sources.tables import table_path
+from tillhouse.sources.tables import read_fact, read_table, table_path
+from tillhouse.statements import statement
 from tillhouse.warehouse import corrections, views
 from tillhouse.warehouse.analytics import AnalyticsTable, monthly_analytics
 from tillhouse.warehouse.store import Warehouse
@@ -89,6 +91,28 @@ def test_a_second_repair_removes_nothing(site):
         assert site.stored_ids() == ["T1"] * 3
 
 
+def test_a_corrected_copy_never_replaces_its_source(site):
+    site.warehouse.append_facts(facts(site.spark, [sale()]))
+    fact = site.warehouse.fact()
+    with pytest.raises(AnalysisException, match="already exists"):
+        corrections.write_corrected(fact, corrections.DoubleLoadRepair(fact), site.warehouse.root)
+    assert site.stored_ids() == ["T1"]
+
+
+def test_corrections_in_place_match_their_statements(spark, tmp_path, awkward_dir):
+    def warehouse(name):
+        filled = Warehouse(spark, str(tmp_path / name))
+        filled.append_facts(read_fact(spark, awkward_dir))
+        return filled
+
+    repaired = corrections.remove_double_loads(warehouse("repaired"))
+    assert_matches_sql(repaired, statement("remove_double_loads"), awkward_dir)
+    sales = clean(read_table(spark, awkward_dir, "drop_rows"))
+    merged = corrections.merge_sales(warehouse("merged"), sales)
+    columns, expected = run_sql(statement("merge_corrections"), awkward_dir)
+    assert_same_rows(merged.select(*dict(columns)).collect(), expected)
+
+
 def test_the_flow_publishes_all_that_the_dashboard_reads(site):
     site.warehouse.append_facts(facts(site.spark, [sale()]))
     site.deliver("2025_01_b1_sales.csv", "T1", "late")

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.cleaning import queries as cleaning
 from tillhouse.cleaning.chain import clean
 from tillhouse.ingest import queries as previews
+from tillhouse.ingest.bulk_load import load_staged
 from tillhouse.ingest.job import run_ingest
 from tillhouse.ingest.snapshot import snapshot_drop_folder, snapshot_stage
-from tillhouse.ingest.staged import load_staged
 from tillhouse.ingest.transform import transform_folder
 from tillhouse.models import queries as models
 from tillhouse.monitoring import queries as monitoring
@@ -93,7 +93,7 @@ def snapshot(spark: SparkSession, args: Namespace) -> None:
 
 
 def load(spark: SparkSession, args: Namespace) -> bool:
-    """Bulk-load staged CSV files, skipping the lines that do not fit."""
+    """Bulk-load new staged CSV files, skipping the lines that do not fit."""
     counts = load_staged(TextFolder(spark, args.stage), _warehouse(spark, args)).counts
     counts.orderBy("rows_error", ascending=False).show(truncate=False)
     return not counts.where("load_status = 'LOAD_FAILED'").isEmpty()

@@ -20,9 +20,9 @@ from tillhouse.ingest.journal import Journal
 from tillhouse.ingest.staged import loadable
 from tillhouse.ingest.transform import CleanedFiles, FileReport, clean_files
 from tillhouse.schemas import LOAD_FAILED, SKIPPED, SUCCESS
-from tillhouse.sources.drop_folder import MAX_BATCH_FILES, DropFolder
+from tillhouse.sources.drop_folder import DropFolder
 from tillhouse.sources.tables import from_records
-from tillhouse.sources.text_folder import Listing
+from tillhouse.sources.text_folder import MAX_BATCH_FILES, Listing
 from tillhouse.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)

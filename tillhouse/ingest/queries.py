@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.ingest import backlog, staged
+from tillhouse.ingest import backlog, bulk_load
 from tillhouse.sources.tables import read_fact, read_log, read_table
 
 
@@ -26,9 +26,9 @@ def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staged file, the lines that a bulk load parses, loads and skips."""
-    return staged.preview_load(read_table(spark, data_dir, "stage_lines")).counts
+    return bulk_load.preview_load(read_table(spark, data_dir, "stage_lines")).counts
 
 
 def staged_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged line that a bulk load skips, with the first fault in it."""
-    return staged.preview_load(read_table(spark, data_dir, "stage_lines")).errors
+    return bulk_load.preview_load(read_table(spark, data_dir, "stage_lines")).errors

@@ -1,22 +1,13 @@
-"""The bulk load of staged CSV files, which hold the columns of the fact table by position.
-
-A line that does not fit the table is skipped and counted; the rest of its file is loaded.
-"""
-
-from dataclasses import dataclass
+"""The format of staged lines, and what a value must be like to fit the fact table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import scratch
 from tillhouse.functions import parsing
 from tillhouse.functions.csv_fields import is_blank, is_well_quoted, split_fields
 from tillhouse.functions.sql import is_one_of, literal, matches, named
-from tillhouse.operators.joins import Lookup
 from tillhouse.operators.projection import compute_once, select_wide
 from tillhouse.schemas import FACT_COLUMNS, MONEY, TEXT_LIMITS
-from tillhouse.sources.text_folder import TextFolder, with_line_numbers
-from tillhouse.warehouse.store import Warehouse
 
 # Texts that a load reads as null, quoted or not.
 NULL_TEXTS = ("", "NULL", "null")
@@ -51,74 +42,16 @@ _EVERYDAY_FORMS = {
     "boolean": "(?i:false|true)",
 }
 
-_ERROR_COLUMNS = ("file_name", "line_no", "error_kind", "column_name", "bad_value", "line")
-
-
-@dataclass(frozen=True)
-class StagedLoad:
-    """The outcome of a bulk load.
-
-    `counts` has each file's status, its lines parsed, loaded and in error, and its first error.
-    `errors` has each skipped line with its first fault: `malformed`, `too_long` or `bad_value`.
-    """
-
-    counts: DataFrame
-    errors: DataFrame
-
 
-def load_staged(stage: TextFolder, warehouse: Warehouse) -> StagedLoad:
-    """Append the good lines of all files in a folder to the fact table. The files stay in place."""
-    checked = scratch.materialize(check_lines(stage.listing().lines()))
-    numbered = with_line_numbers(checked)
-    is_data = "line_no > 1 AND NOT is_blank"
-    warehouse.append_facts(numbered.where(f"{is_data} AND error_kind IS NULL"))
-
-    errors = numbered.where(f"{is_data} AND error_kind IS NOT NULL").select(*_ERROR_COLUMNS)
-    files = numbered.groupBy("file_name").agg(*named(rows_parsed=f"count_if({is_data})"))
-    return StagedLoad(_counts(files, errors), errors)
-
-
-def preview_load(lines: DataFrame) -> StagedLoad:
-    """What a bulk load would make of `(file_name, line_no, line)` rows. Nothing is loaded.
-
-    One pattern clears the lines that are written in the everyday way. Only the others are split
-    and converted field by field.
-    """
-    filled = f"NOT {is_blank('line')}"
-    per_file = lines.groupBy("file_name").agg(
-        *named(
-            header_no="min(line_no)",
-            rows_parsed=f"count_if({filled}) - min_by(int({filled}), line_no)",
-        )
-    )
-    files = Lookup(per_file, ["file_name"], weight="rows_parsed")
-    unusual = lines.where(f"{filled} AND NOT {matches('line', _everyday_line())}")
-    faulty = check_lines(unusual).where("error_kind IS NOT NULL").select(*_ERROR_COLUMNS)
-    errors = files.join(faulty).where("line_no > header_no").select(*_ERROR_COLUMNS)
-    return StagedLoad(_counts(files.table, errors), errors)
+def is_everyday(line: str) -> str:
+    """Whether all fields of a line have their everyday form, so that it has no fault."""
 
+    def field(name: str, kind: str) -> str:
+        if limit := TEXT_LIMITS.get(name):
+            return f'(?:"(?:[^"]|""){{0,{limit}}}+"|[^",]{{0,{limit}}}+)'
+        return f"(?:{_EVERYDAY_FORMS[kind]})?"
 
-def _counts(files: DataFrame, errors: DataFrame) -> DataFrame:
-    faults = errors.groupBy("file_name").agg(
-        *named(rows_error="count(*)", first_error_line="min(line_no)")
-    )
-    status = """
-        CASE rows_error WHEN 0 THEN 'LOADED'
-                        WHEN rows_parsed THEN 'LOAD_FAILED'
-                        ELSE 'PARTIALLY_LOADED'
-        END"""
-    return (
-        files.join(faults, "file_name", "left")
-        .fillna(0, ["rows_parsed", "rows_error"])
-        .selectExpr(
-            "file_name",
-            f"{status} AS load_status",
-            "rows_parsed",
-            "rows_parsed - rows_error AS rows_loaded",
-            "rows_error",
-            "first_error_line",
-        )
-    )
+    return matches(line, ",".join(field(name, kind) for name, kind in FACT_COLUMNS.items()))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -167,15 +100,6 @@ def loadable(sales: DataFrame) -> DataFrame:
     return sales.where(TEXT_FITS).withColumns(texts)
 
 
-def _everyday_line() -> str:
-    def field(name: str, kind: str) -> str:
-        if limit := TEXT_LIMITS.get(name):
-            return f'(?:"(?:[^"]|""){{0,{limit}}}+"|[^",]{{0,{limit}}}+)'
-        return f"(?:{_EVERYDAY_FORMS[kind]})?"
-
-    return ",".join(field(name, kind) for name, kind in FACT_COLUMNS.items())
-
-
 def _unless_null_text(text: str) -> str:
     return f"if({is_one_of(text, NULL_TEXTS)}, NULL, {text})"
 

@@ -17,8 +17,8 @@ from tillhouse.ingest.isolation import describe, isolate_failures
 from tillhouse.ingest.staged import TEXT_FITS
 from tillhouse.schemas import ERROR_MESSAGE_LIMIT, FACT_COLUMNS, FAILED, SUCCESS
 from tillhouse.sources.clean_csv import write_clean_csv
-from tillhouse.sources.drop_folder import MAX_BATCH_FILES, DropBatch, DropFolder
-from tillhouse.sources.text_folder import Listing
+from tillhouse.sources.drop_folder import DropBatch, DropFolder
+from tillhouse.sources.text_folder import MAX_BATCH_FILES, Listing
 from tillhouse.warehouse.store import utc_now
 
 logger = logging.getLogger(__name__)

@@ -1,10 +1,12 @@
 """From raw drop files to the data of the executive and run health pages."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from tillhouse.ingest.job import IngestRun, run_ingest
 from tillhouse.monitoring import runs
 from tillhouse.reports import dashboard
+from tillhouse.session import run_together
 from tillhouse.sources.drop_folder import DropFolder
 from tillhouse.sources.tables import save_table
 from tillhouse.warehouse.analytics import AnalyticsTable
@@ -27,12 +29,18 @@ HEADLINES = ("executive_kpis", "run_health_kpis")
 
 def publish_dashboard(warehouse: Warehouse, figures: Sequence[str] = HEADLINES) -> None:
     """Rebuild the analytics table, publish the views and store `figures` under the root."""
-    AnalyticsTable(warehouse.spark, warehouse.root).rebuild(warehouse.fact())
-    publish_views(warehouse)
-    for name in figures:
+
+    def rebuild_analytics() -> None:
+        AnalyticsTable(warehouse.spark, warehouse.root).rebuild(warehouse.fact())
+
+    def store(name: str) -> None:
         source, report = FIGURES[name]
         save_table(report(warehouse.table(source)), warehouse.root, name)
 
+    publish_views(warehouse)
+    stores = (partial(store, name) for name in set(figures))
+    run_together(warehouse.spark, rebuild_analytics, *stores)
+
 
 def run_flow(
     drop: DropFolder,

@@ -1,8 +1,10 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -12,6 +14,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every Column operation slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of ingest generates more classes than the default cache keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -39,3 +43,13 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps at once, so that one fills the cores that another leaves idle.
+
+    All steps end before the first error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            done.result()

@@ -19,11 +19,18 @@ ROWS_PER_PART = 500_000
 
 _FORMAT = {
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# On a mounted disk Hadoop adds a hidden checksum to each part, and then refuses a part that
+# someone has corrected by hand.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def write_clean_csv(
@@ -67,4 +74,4 @@ def _part_of_row(sizes: Mapping[str, int], rows_per_part: int) -> str:
 
 def _write(rows: DataFrame, folder: str, header: bool) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.options(**_FORMAT).partitionBy("file").csv(folder, header=header)
+    writer.options(**_FORMAT, **_WITHOUT_CHECKSUMS).partitionBy("file").csv(folder, header=header)

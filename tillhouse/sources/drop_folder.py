@@ -18,11 +18,9 @@ from tillhouse.functions.sql import literal, named, sort_friendly
 from tillhouse.operators.projection import compute_once
 from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.sources.tables import from_records
-from tillhouse.sources.text_folder import Listing, TextFolder
+from tillhouse.sources.text_folder import MAX_BATCH_FILES, Listing, TextFolder
 
 EXTENSION = ".csv"
-# Files are worked on in batches, which bounds all that is kept or broadcast per file.
-MAX_BATCH_FILES = 20_000
 
 _EXPECTED = f"array({', '.join(map(literal, RAW_COLUMNS))})"
 _MAY_BE_HEADER = f"contains(line, {literal(RAW_COLUMNS[0])})"

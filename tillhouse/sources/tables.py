@@ -60,10 +60,10 @@ def from_records(
     return spark.createDataFrame(table, schemas.ddl(columns))
 
 
-def save_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+def save_table(df: DataFrame, data_dir: str, name: str, mode: str = "overwrite") -> DataFrame:
     """Store `df` as the whole content of a table, and return the stored table."""
     path = table_path(data_dir, name)
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).parquet(path)
+    df.write.mode(mode).options(**WRITE_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

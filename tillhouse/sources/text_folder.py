@@ -13,6 +13,9 @@ from tillhouse.schemas import LISTING_COLUMNS
 from tillhouse.sources import filesystem
 from tillhouse.sources.tables import from_records
 
+# Files are worked on in batches, which bounds all that is kept or broadcast per file.
+MAX_BATCH_FILES = 20_000
+
 
 @dataclass(frozen=True)
 class TextFolder:
@@ -32,7 +35,7 @@ class TextFolder:
 
     def listing(self) -> "Listing":
         """The files that the folder holds now."""
-        return Listing(self, self._scan("text"))
+        return Listing(self, self._scan("text", lineSep="\n"))
 
     def files(self) -> DataFrame:
         """`(file_name, size_bytes, modified_at)` of each file, with times in UTC."""
@@ -68,8 +71,8 @@ class TextFolder:
             "*", *named(file_name=_unescaped(name) if self.escaped_names else name)
         )
 
-    def _scan(self, file_format: str) -> DataFrame:
-        return self.spark.read.load(self.path, file_format, **self.scan_options)
+    def _scan(self, file_format: str, **options: str) -> DataFrame:
+        return self.spark.read.load(self.path, file_format, **self.scan_options, **options)
 
     def _empty_files(self, scan: DataFrame) -> dict[str, str]:
         """A scan lists an empty file but gives no row for it."""
@@ -94,8 +97,9 @@ class Listing:
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
         """`(file_name, split, position, line)` of the named files, or of all.
 
-        `split` is the byte at which a task began to read, and `position` counts up by one from
-        line to line within it. Other files are pruned from the listing and never opened.
+        A line ends in LF or CRLF; a lone CR is text. `split` is the byte at which a task began to
+        read, and `position` counts up by one from line to line within it. Other files are pruned
+        from the listing and never opened.
         """
         scan = self.folder.with_file_names(self.scan)
         if names is not None:
@@ -105,7 +109,7 @@ class Listing:
             *named(
                 split="_metadata.file_block_start",
                 position="monotonically_increasing_id()",
-                line="value",
+                line=r"if(endswith(value, '\r'), left(value, length(value) - 1), value)",
             ),
         )
 

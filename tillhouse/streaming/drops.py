@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.ingest.job import ingest_files
 from tillhouse.ingest.journal import Journal
 from tillhouse.sources import filesystem
-from tillhouse.sources.drop_folder import MAX_BATCH_FILES, DropFolder
+from tillhouse.sources.drop_folder import DropFolder
+from tillhouse.sources.text_folder import MAX_BATCH_FILES
 from tillhouse.streaming.base import ANY_FILE_AGE, start_stream
 from tillhouse.warehouse.store import Warehouse
 

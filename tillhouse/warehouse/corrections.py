@@ -134,8 +134,9 @@ def remove_double_loads(warehouse: Warehouse) -> DataFrame:
 
 
 def write_corrected(fact: DataFrame, correction: Correction, output_dir: str) -> DataFrame:
-    """Store a corrected copy as the table `fact_txns` of another folder, and return the report."""
-    return correction.report(save_table(correction.apply(fact), output_dir, "fact_txns"))
+    """Store a corrected copy as `fact_txns` in a folder that has none, and return the report."""
+    corrected = save_table(correction.apply(fact), output_dir, "fact_txns", mode="errorifexists")
+    return correction.report(corrected)
 
 
 def _correct_in_place(warehouse: Warehouse, correction: Correction) -> DataFrame:

@@ -166,12 +166,9 @@ class Warehouse:
         return {partition for (partition,) in files.selectExpr(PARTITION_OF_ROW).collect()}
 
     def _write_facts(self, rows: DataFrame, overwrite: bool) -> None:
-        # Rebalancing gives a small month one file and a large month many.
-        (
-            rows.selectExpr(*FACT_COLUMNS, f"{PARTITION_OF_ROW} AS {PARTITION}")
-            .hint("rebalance", PARTITION)
-            .write.insertInto(self.sql_name(FACT_STORE), overwrite)
-        )
+        # A task holds the rows of few months, so there is no need to shuffle them first.
+        placed = rows.selectExpr(*FACT_COLUMNS, f"{PARTITION_OF_ROW} AS {PARTITION}")
+        placed.write.insertInto(self.sql_name(FACT_STORE), overwrite)
 
     def _require_location(self, name: str, path: str) -> None:
         details = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(name)}").collect()
