@@ -75,6 +75,15 @@ def test_a_failed_file_shows_in_the_exit_status(site, run):
     assert "empty.csv" in run("headers", "--drop", site.drop.path, status=1)
 
 
+def test_missing_input_is_told_from_a_failed_file(run, tmp_path, caplog):
+    run("headers", "--drop", tmp_path / "nowhere", status=2)
+    assert "nowhere" in caplog.text
+
+
+def test_large_amounts_are_shown_in_full(run):
+    assert "|12,345,678.9|" in run("sql", "SELECT 12345678.9D AS amount, 1 AS amount")
+
+
 def test_an_unknown_parameter_is_refused(run):
     with pytest.raises(SystemExit, match="year"):
         run("report", "salesperson_leaderboard", "--set", "month=1")

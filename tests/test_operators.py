@@ -130,6 +130,13 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, hot_key):
     assert len(per_task) == 5 and max(count for _, count in per_task) < 9_000
 
 
+def test_copies_of_one_row_are_spread_as_well(spark):
+    rows = spark.range(30_000, numPartitions=100).selectExpr("0L AS key")
+    joined = join_lookup(rows, spark.range(30_000).toDF("key"), ["key"])
+    per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert len(per_task) == 5 and max(count for _, count in per_task) < 10_000
+
+
 @pytest.mark.parametrize("shape", ["chain", "sorted chain", "star", "sparse", "none"])
 def test_connected_components(spark, shape):
     random = Random(5)

@@ -1,4 +1,4 @@
-"""Run a job on a warehouse. The exit status is 1 if a file failed, so a scheduler can tell."""
+"""Run a job on a warehouse. The exit status is 1 if a file failed, and 2 if input is missing."""
 
 import inspect
 import json
@@ -8,12 +8,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cleaning import queries as cleaning
 from tillhouse.cleaning.chain import clean
 from tillhouse.ingest import queries as previews
 from tillhouse.ingest.bulk_load import load_staged
+from tillhouse.ingest.isolation import describe
 from tillhouse.ingest.job import run_ingest
 from tillhouse.ingest.snapshot import snapshot_drop_folder, snapshot_stage
 from tillhouse.ingest.transform import transform_folder
@@ -32,6 +34,8 @@ from tillhouse.warehouse import queries as warehouse_queries
 from tillhouse.warehouse.analytics import AnalyticsTable
 from tillhouse.warehouse.store import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # Every query that changes nothing, by name. Those about deliveries need a snapshot first.
 REPORTS = {
     name: query
@@ -138,7 +142,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    return 1 if args.job(build_session(), args) else 0
+    try:
+        return 1 if args.job(build_session(), args) else 0
+    except AnalysisException as error:
+        logger.error("%s", describe(error))
+        return 2
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -153,7 +161,18 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.save(args.save, args.format, header=True, escape='"')
     else:
-        result.show(args.rows, truncate=False)
+        _without_exponents(result).show(args.rows, truncate=False)
+
+
+def _without_exponents(result: DataFrame) -> DataFrame:
+    """Spark would show ten million as 1.0E7."""
+    shown = (
+        f"format_number(c{place}, '#,##0.####')" if kind == "double" else f"c{place}"
+        for place, (_, kind) in enumerate(result.dtypes)
+    )
+    # A query may give two columns one name, so they are picked by place.
+    by_place = result.toDF(*(f"c{place}" for place in range(len(result.columns))))
+    return by_place.selectExpr(*shown).toDF(*result.columns)
 
 
 def _parameters(query: Callable, assignments: Sequence[str]) -> dict[str, object]:

@@ -8,7 +8,6 @@ rows are stamped with. It also serves as the lasting quality report of every att
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, fields
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F

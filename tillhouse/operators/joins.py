@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tillhouse import scratch
 from tillhouse.sources import filesystem
 
-# A key outside the most frequent 200 holds at most about 0.5% of the rows.
-_HOT_KEYS = 200
-_SALTS = 256
+# Frequent keys are cut into pieces, of which a shuffle partition holds about this many.
+_PIECES_PER_PARTITION = 4
+_FEWEST_PIECES = 256
 _PROBE_FRACTION = 0.01
 
 
@@ -19,9 +19,9 @@ class Lookup:
     """A table to join on `keys`, which is stored and measured once. Null keys match each other.
 
     Within the session's broadcast threshold it is broadcast, and the rows are not shuffled at
-    all. Beyond it, the rows of the most frequent keys and of null keys are spread over many
-    tasks. `weight` may name a column that tells how many rows each key has, which saves the pass
-    over the rows that finds those keys.
+    all. Beyond it, each frequent key is spread over tasks in proportion to its share of the rows,
+    and null keys over all tasks. `weight` may name a column that tells how many rows each key has,
+    which saves the pass over the rows that finds those keys.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], weight: str | None = None):
@@ -37,28 +37,32 @@ class Lookup:
         if self._is_small:
             return _null_safe_join(rows, self.table, self._keys, how, broadcast=True)
 
-        hot = self._hot_keys(rows).withColumn("_is_hot", F.lit(True))
-        is_spread = " OR ".join(["_is_hot", *(f"`{key}` IS NULL" for key in self._keys)])
-        salts = F.expr(f"if({is_spread}, {_SALTS}, 1)")
+        pieces = _piece_count(rows.sparkSession)
+        hot = self._hot_keys(rows, pieces)
+        has_null = " OR ".join(f"`{key}` IS NULL" for key in self._keys)
+        salts = F.expr(f"if({has_null}, {pieces}, coalesce(_salts, 1))")
 
         def salted(df: DataFrame, salt: Column) -> DataFrame:
             marked = _null_safe_join(df, hot, self._keys, "left", broadcast=True)
-            return marked.withColumn("_salt", salt).drop("_is_hot")
+            return marked.withColumn("_salt", salt).drop("_salts")
 
-        # A row takes one salt and its partners take all. The salt comes from the row's values
-        # so that a lost task, when run again, sends it to the same place.
-        spread = salted(rows, F.pmod(F.hash(*rows.columns), salts))
+        # A row takes one salt and its partners take all. The salt comes from the row's values and
+        # its task: copies of one row then spread too, and a task that is run again repeats itself.
+        spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
         replicated = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
         return _null_safe_join(spread, replicated, [*self._keys, "_salt"], how).drop("_salt")
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+    def _hot_keys(self, rows: DataFrame, pieces: int) -> DataFrame:
+        """The keys that fill more than one of all `pieces`, and so are fewer than those."""
         if self._weight:
-            frequent = self.table.orderBy(F.desc(self._weight))
+            sizes = self.table.select(*self._keys, F.col(self._weight).alias("_rows"))
         else:
             probe = rows.select(*self._keys).sample(fraction=_PROBE_FRACTION, seed=0)
-            frequent = probe.groupBy(*self._keys).count().orderBy(F.desc("count"))
-        keys = frequent.limit(_HOT_KEYS).select(*self._keys).distinct()
-        return scratch.materialize(keys, self._folder)
+            sizes = probe.groupBy(*self._keys).agg(F.count("*").alias("_rows"))
+        share = F.try_divide("_rows", sizes.agg(F.sum("_rows")).scalar())
+        hot = sizes.withColumn("_salts", F.ceil(share * pieces).cast("int")).where("_salts > 1")
+        once_each = hot.groupBy(*self._keys).agg(F.max("_salts").alias("_salts"))
+        return scratch.materialize(once_each, self._folder)
 
 
 def join_lookup(
@@ -82,6 +86,12 @@ def _null_safe_join(
     return joined.drop(*aliases.values())
 
 
+def _piece_count(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(_PIECES_PER_PARTITION * partitions, _FEWEST_PIECES)
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import filesystem
+from tillhouse.sources.tables import WRITE_OPTIONS
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,5 +52,5 @@ def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `df` once into a new table under `folder` (by default a new one) and read it."""
     spark = df.sparkSession
     path = f"{folder or new_folder(spark)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**WRITE_OPTIONS).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

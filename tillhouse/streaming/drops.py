@@ -37,13 +37,18 @@ def watch_drop_folder(
         .options(**ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
         .load(drop.path, **drop.scan_options)
     )
+    listed_before: set[str] = set()
 
     def ingest(arrivals: DataFrame) -> None:
         journal = Journal(warehouse, origin)
         journal.recover()
-        # An empty file starts a batch but gives it no row, so those are taken from the listing.
-        arrived = {name for (name,) in arrivals.collect()} | drop.empty_names()
+        arrived = {name for (name,) in arrivals.collect()}
         listing = drop.listing()
+        newly_listed = set(listing.names()) - listed_before
+        listed_before.update(newly_listed)
+        # An empty file starts a batch but gives it no row.
+        if unannounced := newly_listed - arrived:
+            arrived |= unannounced & drop.empty_names()
         for names in batched(sorted(arrived), files_per_batch):
             unlogged = sorted(set(names) - journal.logged_files(names))
             ingest_files(listing, unlogged, output_dir, journal)

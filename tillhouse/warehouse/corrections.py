@@ -71,10 +71,10 @@ class SalesMerge:
 
     def restatement(self, fact: DataFrame) -> DataFrame:
         """What the merge would do to the reported sales and revenue of each month it touches."""
-        removed = self._replaced.join(fact.where(IS_PRICED), "semi")
-        changes = removed.withColumn("sign", F.lit(-1)).unionByName(
-            self._incoming.withColumn("sign", F.lit(1))
-        )
+        columns = ["transaction_id", "txn_date", "net_revenue"]
+        stored = fact.where(IS_PRICED).selectExpr(*columns, "-1 AS sign")
+        added = self._incoming.selectExpr(*columns, "1 AS sign")
+        changes = self._replaced.join(stored, "semi").union(added)
         return changes.groupBy(*named(month_start="trunc(txn_date, 'month')")).agg(
             *named(
                 rows_removed="count_if(sign < 0)",
