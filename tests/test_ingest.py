@@ -101,6 +101,24 @@ def test_a_forced_run_can_be_kept_to_some_names(site):
     assert site.stored_ids() == ["a2", "b"]
 
 
+def test_with_buckets_a_reload_rewrites_only_part_of_a_month(site, tmp_path):
+    root = tmp_path / "bucketed"
+    Warehouse(site.spark, str(root), buckets=4)
+    site.warehouse = Warehouse(site.spark, str(root))
+    for branch in range(8):
+        site.deliver(f"2025_01_b{branch}_sales.csv", f"T{branch}")
+    site.ingest()
+    parts_before = set(root.glob("fact_txns.parquet/*/*.parquet"))
+
+    site.deliver("2025_01_b7_sales.csv", "corrected")
+    site.ingest(force=True, only="*_b7_*")
+    gone = {part for part in parts_before if not part.exists()}
+    assert len(parts_before) > 2 and len(gone) == 1
+    assert counters(site.ingest()) == (0, 8, 0)
+    assert counters(site.ingest(force=True, files_per_batch=5)) == (8, 0, 0)
+    assert site.stored_ids() == [*(f"T{branch}" for branch in range(7)), "corrected"]
+
+
 def test_an_unreadable_file_fails_alone(site):
     for name in "abc":
         site.deliver(f"{name}.csv", name)

@@ -9,7 +9,7 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import pack_baskets, pair_counts
-from tillhouse.operators.distinct import summarise
+from tillhouse.operators.distinct import Distinct, summarise
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.neighbours import neighbour_counts
 from tillhouse.operators.ordering import with_position, with_rank, with_running_totals
@@ -87,9 +87,8 @@ def visits(score_table):
 
 
 def test_a_summary_gives_what_one_aggregate_does(spark, visits):
-    summary = summarise(
-        visits, ["team", "shift"], {"total": "sum(id)"}, {"people": "visitor", "visits": "id"}
-    )
+    figures = {"total": "sum(id)", "people": Distinct("visitor"), "visits": Distinct("id")}
+    summary = summarise(visits, ["team", "shift"], figures)
     plain = spark.sql(
         "SELECT team, shift, sum(id), count(DISTINCT visitor), count(DISTINCT id)"
         " FROM {visits} GROUP BY team, shift",

@@ -11,6 +11,7 @@ from tillhouse.monitoring import queries as monitoring
 from tillhouse.reports import queries as reports
 from tillhouse.session import changed_settings
 from tillhouse.warehouse import queries as warehouse
+from tillhouse.warehouse.views import publish_views
 
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
@@ -60,6 +61,13 @@ def test_a_view_counts_no_ids_for_a_query_that_reads_only_sums(explain):
     assert "customer_id" not in plan
 
 
+def test_a_filter_on_a_published_view_reaches_every_scan(site, capsys):
+    publish_views(site.warehouse)
+    site.warehouse.sql("SELECT * FROM monthly_summary WHERE year = 2024").explain("formatted")
+    filters = re.findall(r"PushedFilters: .*", capsys.readouterr().out)
+    assert filters and all("EqualTo(year,2024)" in each for each in filters)
+
+
 def test_cleaning_is_one_scan_and_one_shuffle(explain):
     plan = explain(cleaning.clean_rows)
     assert steps(plan, "Scan") == steps(plan, "Exchange") == 1

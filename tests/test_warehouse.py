@@ -31,11 +31,25 @@ def test_views_show_later_changes_without_a_refresh(site):
         assert sizes() == {count}
 
 
+def test_published_views_match_their_statements(site, awkward_dir):
+    site.warehouse.append_facts(read_fact(site.spark, awkward_dir))
+    site.warehouse.append_log(read_table(site.spark, awkward_dir, "run_log"))
+    views.publish_views(site.warehouse)
+    for name in views.VIEWS:
+        assert_matches_sql(site.warehouse.table(name), statement(name), awkward_dir)
+
+
 def test_a_database_name_cannot_serve_two_warehouses(site, tmp_path):
     with pytest.raises(ValueError, match="another warehouse"):
         Warehouse(site.spark, str(tmp_path / "elsewhere"), site.warehouse.database)
 
 
+def test_the_buckets_of_a_warehouse_cannot_change(site):
+    with pytest.raises(ValueError, match="buckets"):
+        Warehouse(site.spark, site.warehouse.root, buckets=8)
+    assert Warehouse(site.spark, site.warehouse.root).buckets == 1
+
+
 def test_a_rewrite_refuses_rows_of_other_partitions(site):
     site.warehouse.append_facts(facts(site.spark, [sale("2024-01-01")]))
     with pytest.raises(ValueError, match="outside"):

@@ -47,7 +47,7 @@ REPORTS = {
 
 def setup(spark: SparkSession, args: Namespace) -> None:
     """Create the tables if absent, publish the views, and show the size of each."""
-    warehouse = _warehouse(spark, args)
+    warehouse = Warehouse(spark, args.warehouse, args.database, args.buckets)
     views.publish_views(warehouse)
     views.object_sizes(warehouse).show(truncate=False)
 
@@ -210,7 +210,7 @@ def _parser() -> ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    add(setup, stored)
+    add(setup, stored).add_argument("--buckets", type=int, help="partitions per month, if new")
     command = add(ingest, stored, cleaned, forced)
     command.add_argument("--only", default="*", help="a pattern of names, such as '2024_11_*'")
     command = add(flow, stored, cleaned, forced)

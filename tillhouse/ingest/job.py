@@ -125,7 +125,8 @@ def ingest_files(
     """`run_ingest` for the named files, into the warehouse of a journal that has been recovered."""
     warehouse = journal.warehouse
     run = IngestRun(warehouse, names, journal.last_log_id + 1)
-    for batch in batched(names, files_per_batch):
+    # Replacing a file rewrites its partition, which should then serve all its files at once.
+    for batch in batched(warehouse.in_storage_order(names) if force else names, files_per_batch):
         loaded = {} if force else warehouse.rows_per_file(batch)
         run.skipped += len(loaded)
         pending = [name for name in batch if name not in loaded]

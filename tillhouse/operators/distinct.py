@@ -3,45 +3,51 @@
 For several counts of distinct values, Spark copies each row once per count, and every copy goes
 through the shuffle with room for all the totals. Here the totals are combined per group on their
 own, and only pairs of group and id are shuffled. Those spread over all tasks however large a
-group is, and a query that reads no distinct count does not compute any.
+group is.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.sql import named
 
-def summary_sql(
-    source: str, keys: Sequence[str], totals: Mapping[str, str], distinct: Mapping[str, str]
-) -> str:
-    """A query for the `keys`, the aggregates in `totals`, and the distinct values of columns.
 
-    `source` is a table or subquery, and the counted columns all have one type. Null keys form
-    groups: the two halves meet on a struct, whose null fields equal each other.
+@dataclass(frozen=True)
+class Distinct:
+    """The number of distinct non-null values of a column. As text, it is the plain aggregate."""
+
+    column: str
+
+    def __str__(self) -> str:
+        return f"count(DISTINCT {self.column})"
+
+
+Figures = Mapping[str, str | Distinct]
+
+
+def summarise(df: DataFrame, keys: Sequence[str], figures: Figures) -> DataFrame:
+    """What grouping by `keys` gives for the aggregates in `figures`, with less to shuffle.
+
+    The counted columns must have one type. Filter `df` rather than the result: Spark cannot carry
+    a later filter over to the ids.
     """
-    group = f"struct({', '.join(keys)}) AS _group"
-    aggregates = ", ".join(f"{aggregate} AS {name}" for name, aggregate in totals.items())
-    ids = ", ".join(f"{kind}, {column}" for kind, column in enumerate(distinct.values()))
-    counts = ", ".join(
-        f"count_if(_seen._kind = {kind}) AS {name}" for kind, name in enumerate(distinct)
+    counted = {name: each.column for name, each in figures.items() if isinstance(each, Distinct)}
+    totals = {name: each for name, each in figures.items() if name not in counted}
+    # The two halves meet on a struct, whose null fields equal each other.
+    rows = df.selectExpr(f"struct({', '.join(keys)}) AS _group", "*")
+
+    ids = ", ".join(f"{kind}, {column}" for kind, column in enumerate(counted.values()))
+    per_kind = {name: f"count_if(seen.kind = {kind})" for kind, name in enumerate(counted)}
+    counts = (
+        rows.selectExpr("_group", f"stack({len(counted)}, {ids}) AS (kind, id)")
+        .where("id IS NOT NULL")
+        .selectExpr("struct(_group, kind, id) AS seen")
+        .distinct()
+        .groupBy("seen._group")
+        .agg(*named(**per_kind))
     )
-    figures = [*totals, *(f"coalesce({name}, 0) AS {name}" for name in distinct)]
-    return f"""
-        SELECT _group.*, {", ".join(figures)}
-        FROM (SELECT {group}, {aggregates} FROM {source} GROUP BY ALL)
-        LEFT JOIN (
-            SELECT _seen._group, {counts}
-            FROM (
-                SELECT DISTINCT struct(_group, _kind, _id) AS _seen
-                FROM (SELECT {group}, stack({len(distinct)}, {ids}) AS (_kind, _id) FROM {source})
-                WHERE _id IS NOT NULL
-            )
-            GROUP BY ALL
-        ) USING (_group)"""
-
-
-def summarise(
-    df: DataFrame, keys: Sequence[str], totals: Mapping[str, str], distinct: Mapping[str, str]
-) -> DataFrame:
-    """`summary_sql` over a DataFrame."""
-    return df.sparkSession.sql(summary_sql("{rows}", keys, totals, distinct), rows=df)
+    in_order = (f"coalesce({name}, 0) AS {name}" if name in counted else name for name in figures)
+    groups = rows.groupBy("_group").agg(*named(**totals))
+    return groups.join(counts, "_group", "left").selectExpr("_group.*", *in_order)

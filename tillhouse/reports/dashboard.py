@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.measures import mean, percent, ratio, total
 from tillhouse.functions.sql import named
-from tillhouse.operators.distinct import summarise
+from tillhouse.operators.distinct import Distinct, summarise
 from tillhouse.operators.slices import summarise_slices
 from tillhouse.reports.base import priced_sales
 
@@ -69,15 +69,15 @@ def revenue_trend(fact: DataFrame) -> DataFrame:
 
 def region_performance(fact: DataFrame) -> DataFrame:
     """Each region's revenue, profit, reach and share of all revenue."""
-    regions = summarise(
-        priced_sales(fact),
-        ["region"],
-        totals={
-            **{name: f"sum({column})" for name, column in _REVENUE_AND_PROFIT.items()},
-            "avg_margin": mean("profit_margin_pct"),
-        },
-        distinct={**_ORDERS_AND_CUSTOMERS, "headcount": "salesperson_id"},
-    )
+    figures = {
+        "revenue": "sum(net_revenue)",
+        "profit": "sum(gross_profit)",
+        "avg_margin": mean("profit_margin_pct"),
+        "orders": Distinct("transaction_id"),
+        "unique_customers": Distinct("customer_id"),
+        "headcount": Distinct("salesperson_id"),
+    }
+    regions = summarise(priced_sales(fact), ["region"], figures)
     return _with_plain_amounts(regions.select("*", *named(revenue_share_pct=_share("revenue"))))
 
 

@@ -12,7 +12,7 @@ from tillhouse.functions.measures import (
 )
 from tillhouse.functions.sales import BOOKED_MONTH, IS_KEPT
 from tillhouse.functions.sql import named
-from tillhouse.operators.distinct import summarise
+from tillhouse.operators.distinct import Distinct, summarise
 from tillhouse.reports.base import nulls_last, priced_sales
 
 
@@ -62,12 +62,13 @@ def rolling_revenue(fact: DataFrame, months: int = 3) -> DataFrame:
 def segment_trend(fact: DataFrame) -> DataFrame:
     """Monthly revenue, margin, customers and transaction value of each customer segment."""
     keys = ["yearmonth", "year", "month", "customer_segment"]
-    months = summarise(
-        priced_sales(fact),
-        keys,
-        totals={"amount": "sum(net_revenue)", "avg_margin": rounded_mean("profit_margin_pct")},
-        distinct={"unique_customers": "customer_id", "transactions": "transaction_id"},
-    )
+    figures = {
+        "amount": "sum(net_revenue)",
+        "avg_margin": rounded_mean("profit_margin_pct"),
+        "unique_customers": Distinct("customer_id"),
+        "transactions": Distinct("transaction_id"),
+    }
+    months = summarise(priced_sales(fact), keys, figures)
     return months.select(
         *keys,
         *named(revenue="double(amount)"),

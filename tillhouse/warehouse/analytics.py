@@ -7,43 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.measures import rounded_mean, total
 from tillhouse.functions.sales import BOOKED_MONTH, IS_PRICED
 from tillhouse.functions.sql import is_one_of, literal, named
-from tillhouse.operators.distinct import summarise
+from tillhouse.operators.distinct import Distinct, summarise
 from tillhouse.schemas import FACT_COLUMNS
 from tillhouse.sources import filesystem
 from tillhouse.sources.tables import PeriodTable
 
 _KEYS = (*BOOKED_MONTH, "region", "product_category", "customer_segment")
+# Type and definition of each figure.
+_FIGURES = {
+    "total_transactions": ("bigint", Distinct("transaction_id")),
+    "total_units": ("bigint", "sum(units_sold)"),
+    "total_gross_revenue": ("double", total("gross_revenue")),
+    "total_discount": ("double", total("discount_amount")),
+    "total_net_revenue": ("double", total("net_revenue")),
+    "total_profit": ("double", total("gross_profit")),
+    "avg_margin_pct": ("double", rounded_mean("profit_margin_pct")),
+    "return_count": ("bigint", "count_if(return_flag)"),
+    "active_salespeople": ("bigint", Distinct("salesperson_id")),
+}
 _COLUMNS = {
     **{key: FACT_COLUMNS[key] for key in _KEYS},
-    "total_transactions": "bigint",
-    "total_units": "bigint",
-    "total_gross_revenue": "double",
-    "total_discount": "double",
-    "total_net_revenue": "double",
-    "total_profit": "double",
-    "avg_margin_pct": "double",
-    "return_count": "bigint",
-    "active_salespeople": "bigint",
+    **{name: kind for name, (kind, _) in _FIGURES.items()},
 }
 
 
 def monthly_analytics(fact: DataFrame) -> DataFrame:
     """The figures of the table. Keys and units are taken as stored, without the views' guards."""
-    figures = summarise(
-        fact.where(IS_PRICED),
-        _KEYS,
-        totals={
-            "total_units": "sum(units_sold)",
-            "total_gross_revenue": total("gross_revenue"),
-            "total_discount": total("discount_amount"),
-            "total_net_revenue": total("net_revenue"),
-            "total_profit": total("gross_profit"),
-            "avg_margin_pct": rounded_mean("profit_margin_pct"),
-            "return_count": "count_if(return_flag)",
-        },
-        distinct={"total_transactions": "transaction_id", "active_salespeople": "salesperson_id"},
-    )
-    return figures.selectExpr(*_COLUMNS)
+    figures = {name: definition for name, (_, definition) in _FIGURES.items()}
+    return summarise(fact.where(IS_PRICED), _KEYS, figures)
 
 
 class AnalyticsTable:

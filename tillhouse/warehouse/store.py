@@ -1,12 +1,12 @@
 """The warehouse: Parquet tables under one folder, registered in the session's catalog.
 
-The fact table is partitioned by the month in the name of each sale's file. All rows of a file
-then lie in one partition, late sales included, so checking for a file or reloading it touches
-one month. Only one job may write to a warehouse at a time.
+The fact table is partitioned by the month in the name of each sale's file, and a large one also
+by a hash of that name. All rows of a file lie in one partition, late sales included, so checking
+for a file or reloading it touches no other. Only one job may write to a warehouse at a time.
 """
 
 import hashlib
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,6 @@ from tillhouse.sources.tables import WRITE_OPTIONS, from_records, table_path
 
 FACT_STORE = "fact_store"
 PARTITION = "drop_month"
-PARTITION_OF_ROW = file_month_label("source_file")
 
 _TABLE_OPTIONS = {"partitionOverwriteMode": "dynamic", **WRITE_OPTIONS}
 
@@ -38,13 +37,24 @@ def _of_files(names: Collection[str], loaded_at: datetime | None = None) -> str:
 class Warehouse:
     """Opens the warehouse at `root`, creating the tables that are absent.
 
-    SQL reaches it through `database`, which by default is named after the root.
+    SQL reaches it through `database`, which by default is named after the root. `buckets` is the
+    number of partitions per month. It is fixed when the warehouse is made, by default at 1.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        database: str | None = None,
+        buckets: int | None = None,
+    ):
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
         self.database = database or f"sales_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self.buckets = self._settle_buckets(buckets)
+        self._partition_of_row = file_month_label("source_file")
+        if self.buckets > 1:
+            self._partition_of_row += f" || '_' || pmod(hash(source_file), {self.buckets})"
         self.create_tables()
 
     def create_tables(self) -> None:
@@ -116,10 +126,15 @@ class Warehouse:
         return dict(rows.groupBy("source_file").count().collect())
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions for the `source_file` of rows. The calendar bounds their number."""
-        found = rows.selectExpr(PARTITION_OF_ROW).distinct().collect()
+        """The partitions for the `source_file` of rows. Months and buckets bound their number."""
+        found = rows.selectExpr(self._partition_of_row).distinct().collect()
         return {partition for (partition,) in found}
 
+    def in_storage_order(self, names: Sequence[str]) -> list[str]:
+        """File names sorted so that those of one partition follow each other."""
+        partitions = self._partition_per_file(names)
+        return sorted(names, key=lambda name: (partitions[name], name))
+
     def append_log(self, rows: DataFrame) -> None:
         """Add rows to the run log."""
         rows.selectExpr(*LOG_COLUMNS).write.insertInto(self.sql_name("run_log"))
@@ -161,15 +176,29 @@ class Warehouse:
             )
 
     def _partitions_of_files(self, names: Collection[str]) -> set[str]:
+        return set(self._partition_per_file(names).values())
+
+    def _partition_per_file(self, names: Collection[str]) -> dict[str, str]:
         records = [{"source_file": name} for name in names]
         files = from_records(self.spark, records, {"source_file": "string"})
-        return {partition for (partition,) in files.selectExpr(PARTITION_OF_ROW).collect()}
+        return dict(files.selectExpr("source_file", self._partition_of_row).collect())
 
     def _write_facts(self, rows: DataFrame, overwrite: bool) -> None:
-        # A task holds the rows of few months, so there is no need to shuffle them first.
-        placed = rows.selectExpr(*FACT_COLUMNS, f"{PARTITION_OF_ROW} AS {PARTITION}")
+        placed = rows.selectExpr(*FACT_COLUMNS, f"{self._partition_of_row} AS {PARTITION}")
+        # A task holds the rows of few months, but would write a small file to each of many buckets.
+        if self.buckets > 1:
+            placed = placed.hint("rebalance", PARTITION)
         placed.write.insertInto(self.sql_name(FACT_STORE), overwrite)
 
+    def _settle_buckets(self, wanted: int | None) -> int:
+        note, fact_path = f"{self.root}/_buckets", table_path(self.root, "fact_txns")
+        if wanted and wanted > 1 and not filesystem.exists(self.spark, fact_path):
+            filesystem.write_note(self.spark, note, str(wanted))
+        buckets = int(filesystem.read_note(self.spark, note) or 1)
+        if wanted not in (None, buckets):
+            raise ValueError(f"The warehouse has {buckets} buckets per month, not {wanted}")
+        return buckets
+
     def _require_location(self, name: str, path: str) -> None:
         details = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(name)}").collect()
         location = next(row.data_type for row in details if row.col_name == "Location")

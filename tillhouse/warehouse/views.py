@@ -1,9 +1,10 @@
 """The four reporting views.
 
-They are SQL text so that the catalog can store them: a published view is resolved anew by each
-query, and shows later loads without a refresh. The same text runs on any DataFrame.
+Each is defined once, and comes both as a function over a DataFrame and as SQL text for the
+catalog. A published view is resolved anew by each query, and shows later loads without a refresh.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from tillhouse.functions.measures import (
 from tillhouse.functions.periods import whole_seconds
 from tillhouse.functions.sales import BOOKED_MONTH, IS_PRICED, REGION, UNITS
 from tillhouse.functions.sql import named
-from tillhouse.operators.distinct import summary_sql
+from tillhouse.operators.distinct import Distinct, Figures, summarise
 from tillhouse.schemas import FACT_COLUMNS
 from tillhouse.warehouse.store import FACT_STORE, Warehouse
 
@@ -29,49 +30,36 @@ _GUARDS = {
     "units_sold": f"try_cast({UNITS} AS int)",
 }
 _REPORTED = [name for name in FACT_COLUMNS if name != "cost_per_unit"]
-_PRICED_SALES = f"(SELECT * FROM {{fact_txns}} WHERE {IS_PRICED})"
 
 CLEAN_TRANSACTIONS = f"""
     SELECT {", ".join(f"{_GUARDS.get(name, name)} AS {name}" for name in _REPORTED)}
-    FROM {_PRICED_SALES}"""
+    FROM {{fact_txns}}
+    WHERE {IS_PRICED}"""
 
-_EARNINGS = {
+_MONTH_FIGURES = {
     "total_revenue": total("net_revenue"),
     "total_profit": total("gross_profit"),
+    "total_units": f"sum({UNITS})",
+    "total_orders": Distinct("transaction_id"),
+    "unique_customers": Distinct("customer_id"),
     "avg_margin": rounded_mean("profit_margin_pct"),
 }
 
-_PER_MONTH = summary_sql(
-    _PRICED_SALES,
-    keys=BOOKED_MONTH,
-    totals={**_EARNINGS, "total_units": f"sum({UNITS})"},
-    distinct={"total_orders": "transaction_id", "unique_customers": "customer_id"},
-)
-MONTHLY_SUMMARY = f"""
-    SELECT year, month, yearmonth, total_revenue, total_profit, total_units, total_orders,
-           unique_customers, avg_margin
-    FROM ({_PER_MONTH})"""
-
 # Revenue over the mean target, as a fraction of two exact numbers.
 _ATTAINMENT = ("sum(net_revenue) * count(monthly_target)", "sum(monthly_target)")
 
-_PER_SALESPERSON = summary_sql(
-    _PRICED_SALES,
-    keys=[*BOOKED_MONTH, f"{REGION} AS region", "salesperson_id", "salesperson_name"],
-    totals={
-        **_EARNINGS,
-        "monthly_target": mean("monthly_target"),
-        "target_achievement_pct": rounded_percent(*_ATTAINMENT, places=1),
-        "return_count": "count_if(return_flag)",
-        "performance_band": performance_band(*_ATTAINMENT),
-    },
-    distinct={"total_transactions": "transaction_id", "unique_customers": "customer_id"},
-)
-SALESPERSON_PERFORMANCE = f"""
-    SELECT year, month, yearmonth, region, salesperson_id, salesperson_name, total_revenue,
-           monthly_target, target_achievement_pct, total_profit, avg_margin, total_transactions,
-           unique_customers, return_count, performance_band
-    FROM ({_PER_SALESPERSON})"""
+_SALESPERSON_MONTH = (*BOOKED_MONTH, f"{REGION} AS region", "salesperson_id", "salesperson_name")
+_SALESPERSON_FIGURES = {
+    "total_revenue": total("net_revenue"),
+    "monthly_target": mean("monthly_target"),
+    "target_achievement_pct": rounded_percent(*_ATTAINMENT, places=1),
+    "total_profit": total("gross_profit"),
+    "avg_margin": rounded_mean("profit_margin_pct"),
+    "total_transactions": Distinct("transaction_id"),
+    "unique_customers": Distinct("customer_id"),
+    "return_count": "count_if(return_flag)",
+    "performance_band": performance_band(*_ATTAINMENT),
+}
 
 RUN_DETAILS = (
     "log_id",
@@ -109,10 +97,17 @@ RUN_LOG = f"""
     SELECT {", ".join(RUN_DETAILS)}, if(opening_id IS NULL, 0, gap) AS seconds_since_last_run
     FROM {{run_log}} LEFT JOIN gaps ON log_id = opening_id"""
 
+
+def _summary_sql(keys: Sequence[str], figures: Figures) -> str:
+    """One plain aggregate, so that Spark can push down the filters and columns of any query."""
+    columns = [*keys, *(f"{figure} AS {name}" for name, figure in figures.items())]
+    return f"SELECT {', '.join(columns)} FROM {{fact_txns}} WHERE {IS_PRICED} GROUP BY ALL"
+
+
 VIEWS = {
     "clean_transactions_view": CLEAN_TRANSACTIONS,
-    "monthly_summary": MONTHLY_SUMMARY,
-    "salesperson_performance": SALESPERSON_PERFORMANCE,
+    "monthly_summary": _summary_sql(BOOKED_MONTH, _MONTH_FIGURES),
+    "salesperson_performance": _summary_sql(_SALESPERSON_MONTH, _SALESPERSON_FIGURES),
     "run_log_view": RUN_LOG,
 }
 _TABLES = ("fact_txns", "run_log")
@@ -125,12 +120,12 @@ def clean_transactions(fact: DataFrame) -> DataFrame:
 
 def monthly_summary(fact: DataFrame) -> DataFrame:
     """Revenue, profit, units, orders, customers and margin per booked month."""
-    return fact.sparkSession.sql(MONTHLY_SUMMARY, fact_txns=fact)
+    return summarise(fact.where(IS_PRICED), BOOKED_MONTH, _MONTH_FIGURES)
 
 
 def salesperson_performance(fact: DataFrame) -> DataFrame:
     """Each salesperson's booked months against target, with a performance band."""
-    return fact.sparkSession.sql(SALESPERSON_PERFORMANCE, fact_txns=fact)
+    return summarise(fact.where(IS_PRICED), _SALESPERSON_MONTH, _SALESPERSON_FIGURES)
 
 
 def run_log_details(log: DataFrame) -> DataFrame:
