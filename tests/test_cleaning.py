@@ -66,5 +66,6 @@ def test_a_copy_of_a_bad_row_counts_as_a_duplicate(spark):
 
 def test_text_that_moves_between_columns_makes_a_different_row(spark):
     pairs = [("ab", "c"), ("a", "bc"), ("abc", ""), ("abc", None), (None, "abc"), ("abc", "null")]
+    pairs += [pair for text in ["\1\0\0\0", "\7\0\0\0"] for pair in [(text, None), (None, text)]]
     changes = [{"salesperson_id": first, "salesperson_name": second} for first, second in pairs]
     assert quality.quality_report(raw(spark, changes)).first().duplicates_removed == 0

@@ -38,7 +38,7 @@ def feed(spark, folder, source, arrivals, open_table, track):
         run()
         forget_last_commit(checkpoint)
         run()
-        results.append(table.read().drop("days").collect())
+        results.append(table.read().drop(*sales.PROGRESS_DETAIL).collect())
     return results
 
 
@@ -87,6 +87,15 @@ def test_late_sales_move_the_day_a_target_was_reached(spark, tmp_path):
     ]
 
 
+def test_a_new_checkpoint_counts_no_sale_twice(spark, tmp_path):
+    job = (sales.target_progress_table, sales.track_target_progress)
+    feed(spark, tmp_path, "fact_txns", [[sale()], [sale(unit_price=None)], [sale()]], *job)
+    table = sales.target_progress_table(spark, str(tmp_path))
+    stream = read_feed(spark, str(tmp_path / "feed"), "fact_txns")
+    sales.track_target_progress(stream, table, str(tmp_path / "anew")).awaitTermination()
+    assert [row.revenue for row in table.read().collect()] == [180]
+
+
 def test_each_run_counts_in_seven_windows_whenever_it_comes(spark, tmp_path):
     arrivals = [[attempt(1, "2024-01-07 00:00:00")], [attempt(2, "2024-01-01 23:59:59", "FAILED")]]
     job = (runs.run_health_table, runs.track_run_health)

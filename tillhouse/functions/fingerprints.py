@@ -8,6 +8,6 @@ def fingerprint(values: Sequence[str]) -> str:
 
     Among a trillion different rows, the chance that any two share them is about 1e-15.
     """
-    # A hash passes over nulls, so each value follows a marker of its place.
-    marked = ", ".join(f"{place}, {value}" for place, value in enumerate(values))
+    # A hash passes over nulls, so it is told of each value whether it is one.
+    marked = ", ".join(f"{value} IS NULL, {value}" for value in values)
     return f"struct(xxhash64(1L, {marked}) AS high, xxhash64(2L, {marked}) AS low)"

@@ -31,6 +31,19 @@ def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def start_batches(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Pass each batch and its number, from 0, to `handle`, which may be given a batch twice."""
+    return (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
+    )
+
+
 def start_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame], object],
@@ -38,7 +51,7 @@ def start_stream(
     every: str | None,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Pass the changed rows of each batch to `handle`, which may be given a batch twice.
+    """`start_batches` for changed rows that are computed once, however often `handle` reads them.
 
     `settings` apply to this query alone.
     """
@@ -50,12 +63,6 @@ def start_stream(
         finally:
             batch.unpersist()
 
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(handle_once_computed)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-    )
     # A query takes a copy of the session's settings when it starts.
     with changed_settings(stream.sparkSession, settings or {}):
-        return writer.start()
+        return start_batches(stream, handle_once_computed, checkpoint, every)

@@ -1,16 +1,15 @@
-"""Revenue and target progress, kept current as sales are loaded.
+"""Revenue and target progress, kept current as sales are loaded. Nothing is held per sale."""
 
-State is held per region and day, or per salesperson and day, never per sale.
-"""
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.measures import ratio, total
-from tillhouse.functions.sql import named
+from tillhouse.functions.sql import named, sort_friendly
 from tillhouse.reports.base import priced_sales
 from tillhouse.sources.tables import PeriodTable
-from tillhouse.streaming.base import STATE_ON_DISK, start_stream
+from tillhouse.streaming.base import start_batches, start_stream
 
 _DAILY_COLUMNS = {
     "txn_date": "date",
@@ -20,6 +19,7 @@ _DAILY_COLUMNS = {
     "revenue": "double",
     "profit": "double",
 }
+_SUM = "decimal(28,2)"
 _PROGRESS_KEYS = ["salesperson_id", "month_start"]
 _PROGRESS_COLUMNS = {
     "salesperson_id": "string",
@@ -27,11 +27,13 @@ _PROGRESS_COLUMNS = {
     "revenue": "double",
     "monthly_target": "double",
     "reached_on": "date",
-    "days": (
-        "array<struct<txn_date: date, amount: decimal(28,2),"
-        " target_sum: decimal(28,2), target_rows: bigint>>"
-    ),
+    "days": f"map<date, {_SUM}>",
+    "target_sum": _SUM,
+    "target_rows": "bigint",
+    "batch_id": "bigint",
 }
+# The columns of the progress table that only serve to update it.
+PROGRESS_DETAIL = ("days", "target_sum", "target_rows", "batch_id")
 
 
 def daily_revenue_table(spark: SparkSession, data_dir: str) -> PeriodTable:
@@ -58,7 +60,7 @@ def track_daily_revenue(
 
 
 def target_progress_table(spark: SparkSession, data_dir: str) -> PeriodTable:
-    """The table that `track_target_progress` keeps. Its column `days` has the daily detail."""
+    """The table that `track_target_progress` keeps, with the columns of `PROGRESS_DETAIL` last."""
     return PeriodTable(spark, data_dir, "target_progress", _PROGRESS_COLUMNS, "string(month_start)")
 
 
@@ -67,67 +69,80 @@ def track_target_progress(
 ) -> StreamingQuery:
     """Keep each salesperson's monthly revenue, and the first day by whose end it met the target.
 
-    A late sale can move that day either way, so it is worked out again from the month's days.
+    A late sale can move that day either way, so it is worked out again from the month's days. The
+    table holds those, which leaves the stream itself without state.
     """
-    days = (
-        priced_sales(sales, "salesperson_id IS NOT NULL")
-        .groupBy("salesperson_id", "txn_date")
-        .agg(
-            *named(
-                month_start="trunc(txn_date, 'month')",
-                amount="coalesce(sum(net_revenue), 0)",
-                target_sum="sum(monthly_target)",
-                target_rows="count(monthly_target)",
-            )
-        )
-    )
-    return start_stream(
-        days, lambda changed: _revise_months(table, changed), checkpoint, every, STATE_ON_DISK
+    known = priced_sales(sales, "salesperson_id IS NOT NULL").select(
+        "salesperson_id",
+        "txn_date",
+        "net_revenue",
+        "monthly_target",
+        *named(month_start="trunc(txn_date, 'month')"),
     )
-
-
-def _revise_months(table: PeriodTable, changed_days: DataFrame) -> None:
-    """Put changed days into their stored months, each of which has at most 31."""
-    changes = changed_days.groupBy(*_PROGRESS_KEYS).agg(
-        *named(changed="collect_list(struct(txn_date, amount, target_sum, target_rows))")
+    return start_batches(known, partial(_add_batch, table), checkpoint, every)
+
+
+def _add_batch(table: PeriodTable, sales: DataFrame, batch_id: int) -> None:
+    """Add sales to their stored months. A new checkpoint begins a new table."""
+    arrived = _months(sales).select("*", *named(batch_id=f"{batch_id}L"))
+    if batch_id == 0:
+        table.replace_all(_with_progress(arrived))
+        return
+
+    def plus(old: str, new: str) -> str:
+        return f"cast(coalesce({old}, 0) + coalesce({new}, 0) AS {_SUM})"
+
+    added = {
+        "days": f"map_zip_with(old.days, new.days, (day, a, b) -> {plus('a', 'b')})",
+        "target_sum": plus("old.target_sum", "new.target_sum"),
+        "target_rows": "old.target_rows + new.target_rows",
+        "batch_id": "new.batch_id",
+    }
+    # A month that has this batch's number already is met again in a replay, and stays as it is.
+    merged = {
+        name: f"if(old.batch_id < new.batch_id, {value}, coalesce(old.{name}, new.{name}))"
+        for name, value in added.items()
+    }
+    stored = table.read(table.periods_of(sales))
+    months = stored.alias("old").join(arrived.alias("new"), _PROGRESS_KEYS, "full")
+    table.replace_periods(_with_progress(months.select(*_PROGRESS_KEYS, *named(**merged))))
+
+
+def _months(sales: DataFrame) -> DataFrame:
+    """Each salesperson's months, with the revenue of each of at most 31 days."""
+    days = sales.groupBy(*_PROGRESS_KEYS, "txn_date").agg(
+        *named(
+            amount="coalesce(sum(net_revenue), 0)",
+            target_sum="sum(monthly_target)",
+            target_rows="count(monthly_target)",
+        )
     )
-    unchanged = "filter(days, day -> NOT array_contains(changed.txn_date, day.txn_date))"
-    days = f"sort_array(coalesce(concat(changed, {unchanged}), changed, days))"
-    months = (
-        table.read(table.periods_of(changed_days))
-        .join(changes, _PROGRESS_KEYS, "full")
-        .select(*_PROGRESS_KEYS, *named(days=days))
+    months = days.groupBy(*sort_friendly("salesperson_id"), "month_start").agg(
+        *named(
+            days="map_from_entries(collect_list(struct(txn_date, amount)))",
+            target_sum=f"cast(sum(target_sum) AS {_SUM})",
+            target_rows="sum(target_rows)",
+        )
     )
-    table.replace_periods(_with_progress(months))
+    return months.select(*_PROGRESS_KEYS, "days", "target_sum", "target_rows")
 
 
 def _with_progress(months: DataFrame) -> DataFrame:
-    no_money = "cast(0 AS decimal(38, 2))"
-    has_reached = "target_sum > 0 AND (so_far.amount + day.amount) * target_rows >= target_sum"
+    has_reached = "target_sum > 0 AND (so_far.amount + day.value) * target_rows >= target_sum"
     outcome = f"""
         aggregate(
-            days,
-            struct({no_money} AS amount, date(NULL) AS reached_on),
+            sort_array(map_entries(days)),
+            struct(cast(0 AS decimal(38, 2)) AS amount, date(NULL) AS reached_on),
             (so_far, day) -> struct(
-                so_far.amount + day.amount AS amount,
-                coalesce(so_far.reached_on, if({has_reached}, day.txn_date, NULL)) AS reached_on
+                so_far.amount + day.value AS amount,
+                coalesce(so_far.reached_on, if({has_reached}, day.key, NULL)) AS reached_on
             )
         )"""
-    return (
-        months.select(
-            "*",
-            *named(
-                target_sum=f"aggregate(days.target_sum, {no_money}, (a, b) -> a + nvl(b, 0))",
-                target_rows="aggregate(days.target_rows, 0L, (a, b) -> a + b)",
-            ),
-        )
-        .select("*", *named(outcome=outcome))
-        .select(
-            "*",
-            *named(
-                revenue="double(outcome.amount)",
-                monthly_target=ratio("target_sum", "target_rows"),
-                reached_on="outcome.reached_on",
-            ),
-        )
+    return months.select("*", *named(outcome=outcome)).select(
+        "*",
+        *named(
+            revenue="double(outcome.amount)",
+            monthly_target=ratio("target_sum", "target_rows"),
+            reached_on="outcome.reached_on",
+        ),
     )
