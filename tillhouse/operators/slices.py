@@ -45,14 +45,18 @@ def _distinct_counts(df: DataFrame, slices: Slices, distinct: Mapping[str, str])
     ids = ", ".join(f"{kind}, {column}" for kind, column in enumerate(distinct.values()))
     numbers = (_slice_number([f"cell.{each}" for each in chosen]) for chosen in slices.values())
     its_slices = f"array_distinct(flatten(transform(cells, cell -> array({', '.join(numbers)}))))"
+    per_kind = {name: f"sum(if(kind = {kind}, count, 0))" for kind, name in enumerate(distinct)}
     return (
         df.selectExpr(f"struct({cell}) AS cell", f"stack({len(distinct)}, {ids}) AS (kind, id)")
         .where("id IS NOT NULL")
         .groupBy(*sort_friendly("id"), "kind")
         .agg(*named(cells="collect_set(cell)"))
-        .selectExpr("kind", f"explode({its_slices}) AS _slice")
+        # Most ids lie in one cell, so this leaves few sets to spread over the slices.
+        .groupBy("kind", "cells")
+        .count()
+        .selectExpr("kind", "count", f"explode({its_slices}) AS _slice")
         .groupBy("_slice")
-        .agg(*named(**{name: f"count_if(kind = {kind})" for kind, name in enumerate(distinct)}))
+        .agg(*named(**per_kind))
     )
 
 
