@@ -5,8 +5,6 @@ and Beyond" (2014), with its small-star step widened to all that one task can se
 passes grows with the logarithm of the longest chain.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.operators.joins import join_lookup
+from tillhouse.workers import Batches, map_batches
 
 # A task contracts this many edges at a time, which bounds its memory.
 _EDGES_AT_ONCE = 4_000_000
@@ -33,6 +32,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _skip_a_generation(links).repartition("node")
 
 
+def lowest_reached(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct nodes of some edges in memory, ascending, and the lowest that each reaches."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    left, right = np.split(ends, 2)
+    lowest = np.arange(len(nodes))
+    while (left != right).any():
+        np.minimum.at(lowest, np.maximum(left, right), np.minimum(left, right))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+        left, right = lowest[left], lowest[right]
+    return nodes, nodes[lowest]
+
+
+def stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """The fewest `(node, root)` links that connect what some edges in memory connect."""
+    nodes, roots = lowest_reached(left, right)
+    return pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether each node has one root, and no root has a root of its own."""
     roles = links.selectExpr("stack(2, node, 1, root, 0) AS (node, roots)")
@@ -50,29 +68,19 @@ def _skip_a_generation(links: DataFrame) -> DataFrame:
 def _contract_within_tasks(links: DataFrame) -> DataFrame:
     """Replace the links in each task by one link from each node to the lowest it reaches there."""
 
-    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def stars_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(batches)
-        ends = np.concatenate([table["node"].to_numpy(), table["root"].to_numpy()])
-        nodes, ends = np.unique(ends, return_inverse=True)
-        left, right = ends.reshape(2, -1)
-        lowest = np.arange(len(nodes))
-        while (left != right).any():
-            np.minimum.at(lowest, np.maximum(left, right), np.minimum(left, right))
-            while (lowest != lowest[lowest]).any():
-                lowest = lowest[lowest]
-            left, right = lowest[left], lowest[right]
-        roots = nodes[lowest]
-        return pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return stars(table["node"].to_numpy(), table["root"].to_numpy())
+
+    def contract(batches: Batches) -> Batches:
         held, edge_count = [], 0
         for batch in batches:
             held.append(batch)
             edge_count += len(batch)
             if edge_count >= _EDGES_AT_ONCE:
-                yield stars(held)
+                yield stars_of(held)
                 held, edge_count = [], 0
         if held:
-            yield stars(held)
+            yield stars_of(held)
 
-    return links.mapInArrow(contract, "node bigint, root bigint")
+    return map_batches(links, contract, "node bigint, root bigint")

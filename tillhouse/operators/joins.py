@@ -7,30 +7,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources import filesystem
 
 # Frequent keys are cut into pieces, of which a shuffle partition holds about this many.
 _PIECES_PER_PARTITION = 4
 _FEWEST_PIECES = 256
 _PROBE_FRACTION = 0.01
+_UNHASHABLE = r"\b(map|variant)\b"
 
 
 class Lookup:
     """A table to join on `keys`, which is stored and measured once. Null keys match each other.
 
-    Within the session's broadcast threshold it is broadcast, and the rows are not shuffled at
-    all. Beyond it, each frequent key is spread over tasks in proportion to its share of the rows,
-    and null keys over all tasks. `weight` may name a column that tells how many rows each key has,
-    which saves the pass over the rows that finds those keys.
+    Within `broadcast_bytes`, by default the session's threshold, it is broadcast, and the rows
+    are not shuffled at all. Beyond it, each frequent key is spread over tasks in proportion to its
+    share of the rows, and null keys over all tasks; `hint` may name the strategy of that join.
+    `weight` may name a column that tells how many rows each key has, which saves the pass over
+    the rows that finds the frequent keys.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], weight: str | None = None):
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        weight: str | None = None,
+        broadcast_bytes: int | None = None,
+        hint: str | None = None,
+    ):
         spark = table.sparkSession
         self._keys = list(keys)
         self._weight = weight
+        self._hint = hint
         self._folder = scratch.new_folder(spark)
         self.table = scratch.materialize(table, self._folder)
-        self._is_small = filesystem.folder_size(spark, self._folder) <= _broadcast_threshold(spark)
+        limit = broadcast_bytes or _broadcast_threshold(spark)
+        self._is_small = filesystem.folder_size(spark, self._folder) <= limit
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to the table; `how` is inner, left, semi or anti."""
@@ -48,8 +60,11 @@ class Lookup:
 
         # A row takes one salt and its partners take all. The salt comes from the row's values and
         # its task: copies of one row then spread too, and a task that is run again repeats itself.
-        spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+        values = [name for name, kind in rows.dtypes if not re.search(_UNHASHABLE, kind)]
+        spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *values), salts))
         replicated = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        if self._hint:
+            replicated = replicated.hint(self._hint)
         return _null_safe_join(spread, replicated, [*self._keys, "_salt"], how).drop("_salt")
 
     def _hot_keys(self, rows: DataFrame, pieces: int) -> DataFrame:
@@ -87,9 +102,7 @@ def _null_safe_join(
 
 
 def _piece_count(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(_PIECES_PER_PARTITION * partitions, _FEWEST_PIECES)
+    return max(_PIECES_PER_PARTITION * shuffle_partitions(spark), _FEWEST_PIECES)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -48,9 +48,12 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         system.cancelDeleteOnExit(path)
 
 
-def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute `df` once into a new table under `folder` (by default a new one) and read it."""
+def materialize(df: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
+    """Compute `df` once into a new table under `folder` (by default a new one) and read it.
+
+    `options` go to the Parquet writer.
+    """
     spark = df.sparkSession
     path = f"{folder or new_folder(spark)}/{uuid.uuid4().hex}"
-    df.write.options(**WRITE_OPTIONS).parquet(path)
+    df.write.options(**WRITE_OPTIONS, **options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

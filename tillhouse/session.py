@@ -29,6 +29,12 @@ def build_session(
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with, before Spark merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of a session for a block, and then put them back as they were."""

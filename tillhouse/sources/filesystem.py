@@ -58,16 +58,21 @@ def folder_size(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
-def write_note(spark: SparkSession, location: str, text: str) -> None:
-    """Keep a short text, such as a progress mark, in a file."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file."""
     system, path = resolve(spark, location)
     stream = system.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Keep a short text, such as a progress mark, in a file."""
+    write_bytes(spark, location, text.encode())
+
+
 def read_note(spark: SparkSession, location: str) -> str | None:
     """The text that `write_note` kept, or None if there is none."""
     system, path = resolve(spark, location)
