@@ -91,12 +91,11 @@ def source_rates(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     totals = sizes.groupBy("source").agg(
         F.count("*").alias("documents"), F.sum("size").alias("source_size")
     )
-    sources = recipe.weighting(scratch.materialize(totals)).withColumns(
-        {
-            "weight": F.greatest(F.col("weight").cast("double"), F.lit(0.0)),
-            "most": F.col("source_size") * float(recipe.max_rate),
-        }
-    )
+    terms = {
+        "weight": F.greatest(F.col("weight").cast("double"), F.lit(0.0)),
+        "most": F.col("source_size") * float(recipe.max_rate),
+    }
+    sources = scratch.materialize(recipe.weighting(scratch.materialize(totals)).withColumns(terms))
     all_size, all_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     ordered = with_running_totals(
         sources.where("weight > 0"),
