@@ -4,17 +4,18 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, prose, stored_rows
-from tillhouse.llm import packing, queries
+from tillhouse.llm import packing, queries, tokens
 from tillhouse.llm.packing_plan import combinations_filling, fit_repeats, plan_slots
-from tillhouse.llm.tokens import ID, Encoder, tokenizer_definition
+from tillhouse.llm.tokens import Encoder, tokenizer_definition
 
-AWKWARD = [*"aZΣİß' .,1\t\n\r\x0b\x1c\x85\u00a0\u0301\u2028\U0001f600日", "'s", "<|endoftext|>"]
+AWKWARD = [*"aZ^Σİß' .,1\t\n\r\x0b\x1c\x85\u00a0\u0301\u2028\U0001f600日", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -51,14 +52,18 @@ def sequences_needed(histogram, window, **options):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_remembering_words_changes_no_id(name):
+def test_remembering_words_changes_no_id(name, monkeypatch):
+    monkeypatch.setattr(tokens, "_TEXT_BYTES_AT_ONCE", 40)
+    monkeypatch.setattr(tokens, "_WORDS_AT_ONCE", 3)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2000)
     encoder = Encoder(tokenizer_definition(name))
     tokenizer = Tokenizer.from_str(tokenizer_definition(name))
 
     @settings(max_examples=500, deadline=None)
-    @given(st.lists(st.sampled_from(AWKWARD)).map("".join))
-    def agrees(text):
-        assert np.frombuffer(encoder.encode(text.encode()), ID).tolist() == token_ids(tokenizer, text)
+    @given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join)))
+    def agrees(texts):
+        encoded = encoder.encode(pa.array(texts, pa.string()))
+        assert [ids.tolist() for ids in encoded] == [token_ids(tokenizer, text) for text in texts]
 
     agrees()
 

@@ -5,6 +5,7 @@ all that leaves the executors; the plan made from it (`packing_plan`) comes back
 in which each piece finds its place by its position among the pieces sorted by length.
 """
 
+from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
-from tillhouse.llm.documents import text_bytes
+from tillhouse.llm.documents import text_or_empty
 from tillhouse.llm.packing_plan import Slot, plan_slots
 from tillhouse.llm.tokens import ID, shared_encoder
 from tillhouse.operators.ordering import with_position
@@ -46,12 +47,12 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 40
     also if it repeats another or has a null id.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    ending = np.array([end_id], ID).tobytes()
+    ending = np.array([end_id], ID)
 
-    def pieces_of(batch: pa.RecordBatch):
-        encoder = shared_encoder(definition.value)
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = np.frombuffer(encoder.encode(text.as_py()) + ending, ID)
+    def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        encoded = shared_encoder(definition.value).encode(batch["text"])
+        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoded):
+            ids = np.concatenate([text_ids, ending])
             for start in range(0, len(ids), window):
                 piece = ids[start : start + window]
                 yield doc_id, start, len(piece), len(ids), piece.tobytes()
@@ -61,7 +62,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 40
             for pieces in batched(pieces_of(batch), _PIECES_AT_ONCE):
                 yield pa.record_batch([*map(list, zip(*pieces))], schema=_PIECE_SCHEMA)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
     return scratch.materialize(map_batches(texts, tokenize, schema), **_TOKEN_STORE)
 

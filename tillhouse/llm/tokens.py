@@ -1,18 +1,22 @@
 """Token ids of whole texts, as little-endian unsigned 32-bit numbers."""
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillhouse.llm.documents import stretches
-
 ID = np.dtype("<u4")
 
-_MOST_WORDS = 500_000
-_LONGEST_WORD = 64
+_TEXT_BYTES_AT_ONCE = 16 << 20
+_WORDS_AT_ONCE = 100
+_WORD_END = " ^ "
+_REMEMBERED_BYTES = 128 << 20
 # Tells tokenizers that drop white space from those that encode it or merge across it.
 _SPACING_PROBE = " It's a  test,\tof the\n\n1 2 words .\r\nin\x0bthe\x0cend "
 
@@ -22,44 +26,75 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-class Encoder(dict):
+class Encoder:
     """Encodes texts without special tokens, truncation or padding.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. The encoder
-    then maps the words it has seen to their ids, which is many times faster than tokenizing anew.
+    then tokenizes each word once and looks it up from then on, which is several times faster.
     """
 
     def __init__(self, definition: str):
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = _SPACING_PROBE.encode()
-        self._drops_spaces = self._tokenize(probe) == self._word_by_word(probe)
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a text in UTF-8."""
-        if self._drops_spaces:
-            return b"".join(map(self._word_by_word, stretches(text)))
-        return self._tokenize(text)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._tokenize(word)
-        if len(self) >= _MOST_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_WORD:
-            self[word] = ids
-        return ids
-
-    def _word_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def _tokenize(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, ID).tobytes()
+        self._words = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        probe = pa.array([_SPACING_PROBE])
+        self._drops_spaces = np.array_equal(*self._text_by_text(probe), *self._word_by_word(probe))
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each of some strings, none of which is null."""
+        encode = self._word_by_word if self._drops_spaces else self._text_by_text
+        parts = np.cumsum(pc.binary_length(texts).to_numpy()) // _TEXT_BYTES_AT_ONCE
+        for start, end in pairwise([*np.unique(parts, return_index=True)[1], len(texts)]):
+            yield from encode(texts[start:end])
+
+    def _text_by_text(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        return map(self._ids_of, _decoded(texts))
+
+    def _word_by_word(self, texts: pa.Array) -> list[np.ndarray]:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids = self._recall(words.dictionary.cast(pa.large_binary())).take(words.indices)
+        ends = ids.offsets.to_numpy()[split.offsets.to_numpy()]
+        return np.split(ids.values.to_numpy().astype(ID, copy=False), ends[1:-1])
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A full memory keeps only the words that are in use."""
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            in_use = pc.is_in(self._words, words)
+            self._words, self._ids = self._words.filter(in_use), self._ids.filter(in_use)
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        starts = range(0, len(new), _WORDS_AT_ONCE)
+        learned = [self._tokenize(new.slice(start, _WORDS_AT_ONCE)) for start in starts]
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        return self._ids.take(places)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, in one call unless one of them has the id that parts them."""
+        ids = self._ids_of(_WORD_END.join(_decoded(words)) + _WORD_END)
+        is_end = ids == ids[-1]
+        if is_end.sum() != len(words):
+            return pa.array(list(self._text_by_text(words)), self._ids.type)
+        starts = np.append(0, np.flatnonzero(is_end) - np.arange(len(words)))
+        return pa.LargeListArray.from_arrays(starts, ids[~is_end])
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID)
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
     """One encoder for all tasks that a Python worker runs."""
     return Encoder(definition)
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
