@@ -54,7 +54,9 @@ def find_copies(
     tasks = max(shuffle_partitions(docs.sparkSession), total // (_BUCKETS_PER_TASK * bucket_bytes))
     capacity = min(bucket_bytes, max(_SMALLEST_BUCKET, total // (_BUCKETS_PER_TASK * tasks)))
 
-    placed = _with_page(Directory(loads, capacity).with_bucket(entries), loads, capacity)
+    # A key on overflow pages takes no room in its bucket.
+    in_buckets = loads.withColumn("bytes", F.expr(f"if(bytes > {capacity}, 0, bytes)"))
+    placed = _with_page(Directory(in_buckets, capacity).with_bucket(entries), loads, capacity)
     index = scratch.materialize(_chain(placed.repartition(tasks, "bucket", "page")))
     if heaviest > capacity:
         index = _join_pages(index)

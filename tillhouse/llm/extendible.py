@@ -5,7 +5,7 @@ the others stay as they are. The directory has a slot for each value of the lead
 doubles whenever a split goes deeper than any before, and a shallow bucket fills several slots.
 
 A bucket's number is its bits after a leading 1: the root is 1, and `n` splits into `2n` and
-`2n + 1`. The directory is kept in tiers of eight bits, so that one very deep split does not
+`2n + 1`. The directory is kept in tiers of twelve bits, so that one very deep split does not
 double all of it, and each tier takes one pass over the keys that are still in overfull buckets.
 """
 
@@ -19,7 +19,7 @@ from tillhouse.operators.joins import Lookup
 BROADCAST_BYTES = 64 << 20
 
 _KEY_BITS = 62
-_TIER_BITS = 8
+_TIER_BITS = 12
 
 
 def hash_key(*values: Column | str) -> Column:
@@ -79,7 +79,7 @@ def _split(loads: DataFrame, top: int, bottom: int, capacity: int) -> DataFrame:
         F.sum("bytes").alias("bytes"), F.min("key").alias("low"), F.max("key").alias("high")
     )
     path = F.array(*(F.shiftright("slot", bottom - depth) for depth in range(top, bottom + 1)))
-    # A bucket of this tier spans at most 256 slots.
+    # A bucket of this tier spans at most 4,096 slots.
     bucket = Window.partitionBy("bucket")
     is_one_key = F.min("low").over(bucket) == F.max("high").over(bucket)
     fits = (F.sum("bytes").over(bucket) <= capacity) | is_one_key
