@@ -72,7 +72,7 @@ def _carry_over(
 
     Only the last group of a range can go on into the next, so there is one carry per range.
     """
-    if len(ranges.inputFiles()) <= 1:
+    if len(ranges.inputFiles()) <= 1 and ranges.where("_range > 0").isEmpty():
         return rows
     group = f"struct({', '.join(['true', *group_by])})"
     per_group = ranges.groupBy("_range", *named(_group=group)).agg(

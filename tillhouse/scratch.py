@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources import filesystem
 from tillhouse.sources.tables import WRITE_OPTIONS
 
+_INPUT_BYTES_PER_FILE = 4 << 20
+_NO_LIMIT = (1 << 31) - 1
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
@@ -55,5 +58,13 @@ def materialize(df: DataFrame, folder: str | None = None, **options: str) -> Dat
     """
     spark = df.sparkSession
     path = f"{folder or new_folder(spark)}/{uuid.uuid4().hex}"
-    df.write.options(**WRITE_OPTIONS, **options).parquet(path)
+    df.coalesce(_most_files(df)).write.options(**WRITE_OPTIONS, **options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _most_files(df: DataFrame) -> int:
+    """One per core or per few MB of input. A file per shuffle partition would mostly be overhead."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+    by_size = min(size // _INPUT_BYTES_PER_FILE, _NO_LIMIT)
+    return max(df.sparkSession.sparkContext.defaultParallelism, by_size)
