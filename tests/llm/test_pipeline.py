@@ -1,6 +1,7 @@
 """The stages in a row, on a made-up corpus with planted copies and odd rows."""
 
 from collections import Counter
+from functools import partial
 
 import corpus_pipeline
 from tests.llm.corpus import prose, table, with_extras
@@ -8,15 +9,17 @@ from tillhouse import scratch
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 
+text = partial(prose, letters="aeiknst")
+
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
-    clean = [(i, prose(i, 60), "xx", f"source {i % 4}") for i in range(60)]
-    clean += [(60, prose(60, 20_000), "xx", "source 0"), (None, prose(61, 60), None, None)]
+    clean = [(i, text(i, 60), "xx", f"source {i % 4}") for i in range(60)]
+    clean += [(60, text(60, 20_000), "xx", "source 0"), (None, text(61, 60), None, None)]
     no_language = [(100, None, "xx", "source 0"), (101, "", None, None), (102, "1 2 3", "xx", "")]
-    exact_copies = [(200, prose(0, 60), "xx", "source 1"), clean[1]]
+    exact_copies = [(200, text(0, 60), "xx", "source 1"), clean[1]]
     near_copies = [
-        (300, prose(60, 20_000) + " end", "xx", None),
-        (301, prose(2, 60).replace("a", "A"), None, ""),
+        (300, text(60, 20_000) + " end", "xx", None),
+        (301, text(2, 60).replace("a", "A"), None, ""),
     ]
     docs = with_extras(table(spark, clean + no_language + exact_copies + near_copies, DOCUMENTS))
 

@@ -102,12 +102,12 @@ def keep_languages(
     docs: DataFrame,
     profiles: Profiles,
     wanted: Collection[str] | None = None,
-    min_score: float = 0.05,
+    min_score: float = 0.15,
 ) -> DataFrame:
     """The rows, unchanged, whose text is in a `wanted` language: by default any learned one.
 
-    Texts without letters go, and so do those that score below `min_score`. An unrelated text
-    scores about 1 / sqrt(dimensions) by chance.
+    Texts without letters go, and so do those that score below `min_score`: other scripts, codes,
+    and texts of so few letters that they show no language. A paragraph of prose scores over 0.5.
     """
     guess = _guess(docs.sparkSession, profiles)
     languages = set(profiles.languages if wanted is None else wanted) - {UNDETERMINED}
