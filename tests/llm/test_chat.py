@@ -74,7 +74,8 @@ def test_random_logs_of_hostile_texts_come_back_whole(spark, as_if_large, templa
     events += [event for event in events[::5] if event[3] == "delta"]
     draw.shuffle(events)
 
-    read = chat.read_back(chat.format_chats(table(spark, events, LOG), template), template).collect()
+    chats = chat.format_chats(table(spark, events, LOG), template)
+    read = chat.read_back(chats, template).collect()
     assert {row.conv_id: [*map(tuple, row.turns)] for row in read} == replay(events)
     for row in read:
         assert row.loss_text == "".join(text for role, text in row.turns if role == "assistant")

@@ -64,7 +64,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, ROWS)
     kept = drop_copies(docs)
     assert kept.dtypes == docs.dtypes
-    expected = [(doc_id, text, "extra") for doc_id, _, _, stays, _, text in brute_force(ROWS) if stays]
+    expected = [(i, text, "extra") for i, _, _, stays, _, text in brute_force(ROWS) if stays]
     assert_same_rows(kept.select("doc_id", "text", "key").collect(), expected)
 
 

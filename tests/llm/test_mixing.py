@@ -48,7 +48,8 @@ def test_odd_rows_and_a_hot_source(spark, as_if_large):
     rows = [(i, "word " * (i % 7), "hot") for i in range(3000)]
     rows += [(3000 + i, "a\tb\x0bc\u00a0d\r\n", f"s{i % 11}") for i in range(2000)]
     rows += [(-1, None, "mute"), (-2, " \n", "mute"), (-3, "x " * 2000, None), (None, "x y", "Z")]
-    rows += [(-4, "twice", "é"), (-4, "twice", "é"), (-5, "far", "\U0001f600"), (-6, "near", "\uffff")]
+    rows += [(-4, "twice", "é"), (-4, "twice", "é")]
+    rows += [(-5, "far", "\U0001f600"), (-6, "near", "\uffff")]
     sizes = Counter()
     for _, text, source in rows:
         sizes[source] += len((text or "").encode().split())

@@ -66,7 +66,8 @@ def test_growth_moves_a_document_only_into_a_half_of_its_shard(spark, tmp_path):
         docs = documents(spark, [(i, prose(i, 20)) for i in range(count)])
         write_shards(docs, str(tmp_path / str(count)), max_bytes=12_000)
         files = shard_files(tmp_path / str(count)).items()
-        places.append({json.loads(line)["doc_id"]: n for n, text in files for line in text.splitlines()})
+        lines = [(shard, line) for shard, text in files for line in text.splitlines()]
+        places.append({json.loads(line)["doc_id"]: shard for shard, line in lines})
     before, after = places
     assert all(bin(after[doc_id]).startswith(bin(shard)) for doc_id, shard in before.items())
     assert len(set(after.values())) > len(set(before.values()))

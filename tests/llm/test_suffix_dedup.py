@@ -76,9 +76,9 @@ def test_the_merge_does_not_compare_a_known_prefix_again(monkeypatch):
 
 @given(st.lists(few_letters, max_size=5), st.integers(1, 25), st.integers(1, 3))
 def test_each_window_has_one_anchor_and_equal_windows_agree(texts, length, crowding):
-    crowded = range(0, 1 << 63, crowding)
+    suffixes = anchored_suffixes(as_pieces(texts), length, crowded=range(0, 1 << 63, crowding))
     places, anchoring = [], {}
-    for route, (suffix, before, (doc, _, at)) in anchored_suffixes(as_pieces(texts), length, crowded):
+    for route, (suffix, before, (doc, _, at)) in suffixes:
         start = at - len(before)
         assert texts[doc][start : at + len(suffix)] == before + suffix
         for first in range(start, at + len(suffix) - length + 1):
@@ -102,7 +102,7 @@ def test_runs_merged_in_tiers_cover_exactly_the_repeats(texts, length):
         spans = [span for some in suffix_dedup._merge_bucket(rows, length) for span in some]
     found = {(doc, at) for doc, _, start, end in spans for at in range(start, end)}
     expected = brute_force([(doc, text.decode()) for doc, text in enumerate(texts)], length)
-    assert found == {(doc, at) for doc, _, runs, _ in expected for run in runs for at in range(*run)}
+    assert found == {(i, at) for i, _, runs, _ in expected for run in runs for at in range(*run)}
 
 
 def test_odd_rows_and_repeats_at_the_length_limit(spark, as_if_large):
@@ -141,7 +141,7 @@ def test_a_line_in_every_document_is_spread_and_still_exact(spark, monkeypatch):
     pieces = as_pieces(text.encode() for _, text in rows)
 
     def fullest(known):
-        different = {(route, *suffix[:2]) for route, suffix in anchored_suffixes(pieces, 200, known)}
+        different = {(route, *each[:2]) for route, each in anchored_suffixes(pieces, 200, known)}
         return max(Counter(route for route, *_ in different).values())
 
     assert fullest(()) > 300 and fullest(crowded) < 80

@@ -52,10 +52,12 @@ def test_rules_are_made_canonical_and_a_block_wins_ties(spark):
     ]
     pages = [(1, "h://a.org/xyz"), (2, "h://b.b.org/cd"), (3, "h://c.org"), (4, "nothing")]
     result = judged(spark, pages, rules, default="block").select("page_id", "rule", "verdict")
-    assert_same_rows(
-        result.collect(),
-        [(1, "a.org/x", "block"), (2, "b.org/cd", "block"), (3, "c.org", "allow"), (4, None, "block")],
-    )
+    assert sorted(result.collect()) == [
+        (1, "a.org/x", "block"),
+        (2, "b.org/cd", "block"),
+        (3, "c.org", "allow"),
+        (4, None, "block"),
+    ]
 
 
 @pytest.mark.parametrize("filter_bytes", [64, 1 << 20])

@@ -23,7 +23,8 @@ from tillhouse.llm.documents import text_or_empty
 from tillhouse.operators.projection import compute_once
 
 # At equal `seq`, events act in this order.
-KINDS = MESSAGE, EDIT, REGENERATE, DELTA, DELETE = "message", "edit", "regenerate", "delta", "delete"
+KINDS = ("message", "edit", "regenerate", "delta", "delete")
+MESSAGE, EDIT, REGENERATE, DELTA, DELETE = KINDS
 
 _TURN = ["conv_id", "turn"]
 _CONTROL_STRING = r"<[^<>\[\]&]+>|\[[^<>\[\]&]+\]"
@@ -100,14 +101,14 @@ def fold_events(events: DataFrame) -> DataFrame:
     log = Window.partitionBy(*_TURN).orderBy(F.asc_nulls_last("seq"), "precedence", "role", "text")
     so_far = log.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     kind, event = F.col("kind"), F.struct("seq", "kind", "text")
-    is_resent = (kind == DELTA) & F.col("seq").isNotNull() & event.eqNullSafe(F.lag(event).over(log))
+    is_repeat = F.col("seq").isNotNull() & event.eqNullSafe(F.lag(event).over(log))
     numbered = known.withColumns(
         {
             "step": F.row_number().over(log),
             "number": F.count_if(kind == MESSAGE).over(so_far),
             "version": F.count_if(kind != DELTA).over(so_far),
             "speaker": F.last(F.when(kind == MESSAGE, F.col("role")), True).over(so_far),
-            "is_resent": is_resent,
+            "is_resent": (kind == DELTA) & is_repeat,
         }
     )
     final_version = F.max("version").over(Window.partitionBy(*_TURN, "number"))
@@ -158,8 +159,9 @@ def read_back(chats: DataFrame, template: Template = Template()) -> DataFrame:
 
     def parse(piece: Column) -> Column:
         inner = F.substring(piece, len(template.role_start) + 1, F.length(piece))
-        role, text = (F.substring_index(inner, template.role_end, side) for side in (1, -1))
-        return F.struct(template.unescape(role).alias("role"), template.unescape(text).alias("text"))
+        sides = (F.substring_index(inner, template.role_end, side) for side in (1, -1))
+        role, text = map(template.unescape, sides)
+        return F.struct(role.alias("role"), text.alias("text"))
 
     def masked(span: Column) -> Column:
         return template.unescape(F.substring("utf8", span.start + 1, span["length"]).cast("string"))

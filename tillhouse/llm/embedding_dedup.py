@@ -93,7 +93,7 @@ def find_near_vectors(embeddings: DataFrame, search: Search = Search()) -> DataF
 
 
 def _windows(classes: DataFrame, search: Search) -> DataFrame:
-    """Per `node`, its `windows` by pass: its `position`, and the `low`est and `high`est it meets."""
+    """Per `node`, its `windows` by pass: its `position` meets those from `low` to `high`."""
     largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     signs = search.leading_signs(largest)
     keyed = _sort_keys(classes, search.passes(signs), signs + _TRAILING_SIGNS, search.seed)
@@ -138,7 +138,8 @@ def _compare_blocks(classes: DataFrame, windows: DataFrame, search: Search) -> D
     block = search.block
     members = (
         classes.join(windows, "node")
-        .selectExpr("*", "windows.position AS positions", "windows.high AS highs", "inline(windows)")
+        .selectExpr("*", "windows.position AS positions", "windows.high AS highs")
+        .selectExpr("*", "inline(windows)")
         .selectExpr("*", f"explode(sequence(low DIV {block}, high DIV {block})) AS other")
         .selectExpr(
             "pass",

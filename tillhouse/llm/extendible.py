@@ -74,7 +74,7 @@ def _by_slot(table: DataFrame) -> Lookup:
 
 
 def _split(loads: DataFrame, top: int, bottom: int, capacity: int) -> DataFrame:
-    """For each `slot` in use at depth `bottom`, the first `bucket` on its path that fits, or null."""
+    """Per `slot` in use at depth `bottom`, the first `bucket` on its path that fits, or null."""
     slots = loads.groupBy(_slot(bottom).alias("slot")).agg(
         F.sum("bytes").alias("bytes"), F.min("key").alias("low"), F.max("key").alias("high")
     )

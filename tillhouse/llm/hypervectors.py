@@ -40,7 +40,7 @@ def count_trigrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 def bundle(trigrams: np.ndarray, counts: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
     """One vector per row of `counts`.
 
-    A trigram weighs the square root of its count, so that a few frequent ones do not drown the rest.
+    A trigram weighs the square root of its count, so that frequent ones do not drown the rest.
     """
     bundles = np.zeros((len(counts), dimensions), np.float32)
     for start in range(0, len(trigrams), _TRIGRAMS_AT_ONCE):

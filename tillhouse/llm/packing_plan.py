@@ -12,6 +12,7 @@ bounded by the size of the window, whatever the size of the corpus.
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -60,7 +61,8 @@ def plan_slots(
     for combination, repeats in zip(*fit_repeats(combinations, demand)):
         needs = Counter(size for size in combination.tolist() if size)
         at_hand = (layout.waiting_among(lengths_of[size]) // n for size, n in needs.items())
-        layout.repeat([lengths_of[size] for size in needs.elements()], min(round(repeats), *at_hand))
+        count = min(round(repeats), *at_hand)
+        layout.repeat([lengths_of[size] for size in needs.elements()], count)
     layout.fit_the_rest()
     return layout.slots
 
@@ -111,7 +113,7 @@ class _Layout:
         self.slots: list[Slot] = []
         self._window = window
         self._waiting = dict(sorted(histogram.items()))
-        self._last_position = dict(zip(self._waiting, np.cumsum([*self._waiting.values()]).tolist()))
+        self._last_position = dict(zip(self._waiting, accumulate(self._waiting.values())))
         self._by_room: list[_Sequences] = []
         self._opened = 0
 
@@ -149,7 +151,7 @@ class _Layout:
         return _Sequences(self._window, self._opened - count, count)
 
     def _put(self, sequences: _Sequences, length: int, each: int) -> tuple[_Sequences, _Sequences]:
-        """Give `each` pieces to as many sequences as they suffice for; return those and the rest."""
+        """Give `each` pieces to as many sequences as possible, and return those and the rest."""
         room, first, count = sequences
         served = min(count, self._waiting[length] // each)
         position = self._last_position[length] - self._waiting[length] + 1

@@ -143,7 +143,7 @@ def _coded_runs(suffixes: Iterable[tuple[int, suffix_runs.Suffix]], buckets: int
 
 
 def _without_copies(run: Iterable[Entry], settled: set[Span]) -> Iterator[Entry]:
-    """Keep one of the entries with the same bytes, and add the spans of all of them to `settled`."""
+    """Keep one of the entries with the same bytes, and add the spans of all to `settled`."""
     origins = {}
     for entry in run:
         shared, suffix, before, origin = entry
