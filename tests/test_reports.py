@@ -7,7 +7,8 @@ from tests.support.rows import attempt, facts, frame, numbered, raw_row, sale
 from tillhouse.cleaning.chain import clean
 from tillhouse.ingest import backlog
 from tillhouse.monitoring import loads
-from tillhouse.reports import branches, revenue, targets
+from tillhouse.reports import branches, products, revenue, targets
+from tillhouse.sources.tables import read_fact
 from tillhouse.warehouse import views
 from tillhouse.warehouse.corrections import SalesMerge
 
@@ -57,6 +58,120 @@ def test_a_new_branch_adds_to_growth_but_not_like_for_like(spark):
     assert_same_rows(growth.collect(), [(date(2024, 3, 1), 2, 1, 400.0, 200.0, 100.0, 10.0)])
 
 
+def test_a_late_sale_does_not_stand_in_for_a_missing_file(spark):
+    rows = [
+        branch_sale("steady", "2023-03-01", net_revenue=100),
+        branch_sale("steady", "2024-03-01", net_revenue=110),
+        branch_sale("gap", "2023-03-01", net_revenue=100),
+        sale("2024-03-31", net_revenue=2, source_file="2024_04_gap_sales.csv"),
+    ]
+    growth = branches.like_for_like_growth(facts(spark, rows))
+    assert_same_rows(growth.collect(), [(date(2024, 3, 1), 1, 1, 112.0, 200.0, -44.0, 10.0)])
+
+
+def test_like_for_like_growth_in_sample_months_with_missing_files(spark, sample_data):
+    growth = branches.like_for_like_growth(read_fact(spark, str(sample_data / "sf0.1"))).collect()
+    found = {f"{row.month_start:%Y-%m}": row.like_for_like_pct for row in growth}
+    expected = {"2023-02": -12.5, "2023-05": 4.3, "2024-03": 34.4, "2024-06": 4.2}
+    assert {month: found[month] for month in expected} == expected
+
+
+def test_regions_share_a_rank_and_no_headcount_divides_by_zero(spark):
+    rows = [
+        sale(region="alp", net_revenue="50.01", profit_margin_pct="10.00"),
+        sale(region="ALP", net_revenue=50, profit_margin_pct="10.01", salesperson_id="S2"),
+        sale(region="Bay", net_revenue="100.01"),
+        sale(region=None, net_revenue=7, salesperson_id=None),
+    ]
+    assert revenue.regional_rank(facts(spark, rows)).collect() == [
+        ("Alp", 2024, 100.01, 60.0, 10.01, 2, 50.01, 1),
+        ("Bay", 2024, 100.01, 30.0, 33.33, 1, 100.01, 1),
+        (None, 2024, 7.0, 30.0, 33.33, 0, None, 3),
+    ]
+
+
+def test_the_leaderboard_bands_by_the_exact_share_of_twelve_targets(spark):
+    rows = [
+        sale(salesperson_id="A", net_revenue=1200),
+        sale(salesperson_id="B", net_revenue=1200, monthly_target=0),
+        sale(salesperson_id="C", net_revenue="1199.40"),
+        sale(salesperson_id=None, net_revenue="959.99", customer_id=None),
+        sale("2023-12-31", salesperson_id="D", net_revenue=5000),
+    ]
+    board = targets.leaderboard(facts(spark, rows), 2024)
+    assert board.drop("salesperson_name", "region", "avg_margin").collect() == [
+        (1, "A", 1200.0, 1200.0, 100.0, 1, "On Target"),
+        (1, "B", 1200.0, 0.0, None, 1, "Below Target"),
+        (3, "C", 1199.4, 1200.0, 100.0, 1, "Near Target"),
+        (4, None, 959.99, 1200.0, 80.0, 0, "Below Target"),
+    ]
+
+
+def test_discount_levels_leave_out_returns_and_round_halves_up(spark):
+    rows = [
+        sale(gross_revenue=200, discount_amount="20.01"),
+        sale(net_revenue=-90, return_flag=True),
+        sale(return_flag=None),
+        sale(discount_pct=None, gross_revenue=0, discount_amount=1),
+    ]
+    assert revenue.discount_impact(facts(spark, rows)).collect() == [
+        (10.0, 1, 90.0, 20.01, 33.33, 10.01),
+        (None, 1, 90.0, 1.0, 33.33, None),
+    ]
+
+
+def test_yearly_growth_skips_empty_years_and_has_none_on_zero(spark):
+    rows = [
+        sale("2022-01-01", net_revenue=2000),
+        sale("2024-01-01", net_revenue=1999),
+        sale("2023-01-01", product_category=None, net_revenue=0),
+        sale("2024-01-01", product_category=None, net_revenue=5),
+    ]
+    assert products.category_yoy(facts(spark, rows)).drop("profit", "avg_margin").collect() == [
+        ("Garden", 2022, 2000.0, None, None),
+        ("Garden", 2024, 1999.0, 2000.0, -0.1),
+        (None, 2023, 0.0, None, None),
+        (None, 2024, 5.0, 0.0, None),
+    ]
+
+
+def test_a_segment_divides_its_revenue_by_distinct_transactions(spark):
+    rows = [
+        sale(net_revenue=10),
+        sale(net_revenue=10),
+        sale(net_revenue="0.01", transaction_id="T2", customer_id="C2"),
+        sale(customer_segment=None, transaction_id=None, customer_id=None),
+    ]
+    assert revenue.segment_trend(facts(spark, rows)).drop("year", "month").collect() == [
+        ("2024-03", "B2C", 20.01, 33.33, 2, 10.01),
+        ("2024-03", None, 90.0, 33.33, 0, None),
+    ]
+
+
+def test_the_return_rate_counts_unknown_flags_as_sales_only(spark):
+    rows = [sale(net_revenue=-90, return_flag=True), sale(return_flag=None), *[sale()] * 30]
+    rows += [sale(product_category=None), sale(product_category="Unpriced", unit_price=0.0)]
+    assert revenue.return_rate(facts(spark, rows)).drop("region").collect() == [
+        ("Garden", 32, 1, 3.13, 90.0),
+        (None, 1, 0, 0.0, 0.0),
+    ]
+
+
+def test_a_salesperson_is_held_against_the_mean_target_with_returns_deducted(spark):
+    rows = [
+        sale(net_revenue="170.10", monthly_target=100),
+        sale(net_revenue=-10, monthly_target=300, return_flag=True, transaction_id="T2"),
+        sale(salesperson_id=None, monthly_target=0),
+    ]
+    assert_same_rows(
+        [row[4:] for row in views.salesperson_performance(facts(spark, rows)).collect()],
+        [
+            ("S1", "Ada Quill", 160.1, 200.0, 80.1, 60.0, 33.33, 2, 1, 1, "Near Target"),
+            (None, "Ada Quill", 90.0, 0.0, None, 30.0, 33.33, 1, 1, 0, "Below Target"),
+        ],
+    )
+
+
 def test_a_move_starts_a_new_period_and_a_stray_row_does_not(spark):
     regions = {1: ["Bay"], 2: [" BAY", "bay", "Alp"], 4: ["Alp"], 5: [None], 7: ["Bay"]}
     rows = [sale(f"2024-{n:02}-09", region=each) for n in regions for each in regions[n]]

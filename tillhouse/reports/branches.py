@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import periods
-from tillhouse.functions.file_names import file_branch
+from tillhouse.functions.file_names import file_branch, file_month_number
 from tillhouse.functions.measures import growth_percent, total
+from tillhouse.functions.sales import IS_PRICED
 from tillhouse.functions.sql import named, sort_friendly
 from tillhouse.operators.projection import compute_once
 from tillhouse.reports.base import priced_sales
@@ -13,27 +14,37 @@ from tillhouse.reports.base import priced_sales
 def like_for_like_growth(fact: DataFrame) -> DataFrame:
     """Each month's growth on the year before: overall, and in the branches that traded in both.
 
-    The gap between the two is what opening and closing branches did. Files that name no branch
-    are left out.
+    A branch traded in a month if its own file for that month is loaded; a few late sales from its
+    other files do not make a month. The gap between the two figures is what opening and closing
+    branches and missing files did. Files that name no branch are left out.
     """
-    per_file = (
-        priced_sales(fact)
-        .groupBy("source_file", *named(sold_in=periods.month_number("txn_date")))
-        .agg(*named(amount="coalesce(sum(net_revenue), 0)"))
+    sold_in = f"if({IS_PRICED}, {periods.month_number('txn_date')}, NULL)"
+    per_file = fact.groupBy("source_file", *named(sold_in=sold_in)).agg(
+        *named(sold="coalesce(sum(net_revenue), 0)")
     )
-    # A month serves twice: as itself, and as the base of the same month a year later.
-    roles = "stack(2, sold_in, amount, NULL, sold_in + 12, NULL, amount) AS (month, now, base)"
+    entries = f"""
+        stack(2, sold_in, sold, false, {file_month_number("source_file")}, NULL, true)
+        AS (of_month, amount, is_file)"""
     branches = (
         compute_once(per_file, branch=file_branch("source_file"))
-        .where("branch IS NOT NULL")
-        .selectExpr("branch", roles)
+        .selectExpr("branch", entries)
+        .where("branch IS NOT NULL AND of_month IS NOT NULL")
+        # A month serves twice: as itself, and as the base of the same month a year later.
+        .selectExpr("*", "stack(2, of_month, false, of_month + 12, true) AS (month, is_base)")
         .groupBy("branch", "month")
-        .agg(*named(now="sum(now)", base="sum(base)"))
+        .agg(
+            *named(
+                now="sum(coalesce(amount, 0)) FILTER (WHERE NOT is_base)",
+                base="sum(coalesce(amount, 0)) FILTER (WHERE is_base)",
+                has_file="bool_or(is_file AND NOT is_base)",
+                had_file="bool_or(is_file AND is_base)",
+            )
+        )
     )
-    comparable = "FILTER (WHERE now IS NOT NULL AND base IS NOT NULL)"
+    comparable = "FILTER (WHERE has_file AND had_file)"
     months = branches.groupBy(*named(month_start=periods.first_day("month"))).agg(
         *named(
-            branches="count(now)",
+            branches="count_if(has_file)",
             comparable_branches=f"count(*) {comparable}",
             revenue=total("now"),
             prev_year_revenue=total("base"),
