@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.rows import facts, sale
 from tillhouse.models import anomalies, clusters, forecast, product_names, queries, returns
+from tillhouse.reports.base import priced_sales
 from tillhouse.sources.tables import read_fact
 from tillhouse.statements import statement
 
@@ -61,6 +62,34 @@ def test_forecast_beats_the_mean_of_the_year_before(spark, sample_data):
     assert sum(abs(row.actual_revenue - row.forecast_revenue) for row in rows) < naive_error / 2
 
 
+def test_forecast_beats_the_mean_on_every_resample(spark, sample_data):
+    sales = priced_sales(read_fact(spark, str(sample_data / "sf0.1")))
+    year_before = "txn_date BETWEEN '2023-10-01' AND '2024-09-30'"
+    for seed in range(8):
+        resample = sales.sample(withReplacement=True, fraction=1.0, seed=seed)
+        totals = resample.where(year_before).groupBy("product_category").sum("net_revenue")
+        means = {category: float(total or 0) / 12 for category, total in totals.collect()}
+        rows = forecast.backtest_revenue(resample).collect()
+        naive = sum(abs(row.actual_revenue - means.get(row.product_category, 0)) for row in rows)
+        assert sum(abs(row.actual_revenue - row.forecast_revenue) for row in rows) < naive
+
+
+def test_one_large_sale_in_a_thin_category_does_not_blow_up_its_forecast(spark):
+    days = [f"{year}-{month:02}-01" for year in (2023, 2024) for month in range(1, 13)]
+    thin = {"2023-01-01": 1, "2023-11-01": 900, "2024-01-01": 900}
+    rows = [sale(day, net_revenue=100_000) for day in days]
+    rows += [sale(day, product_category="Thin", net_revenue=amount) for day, amount in thin.items()]
+    result = forecast.backtest_revenue(facts(spark, rows)).where("product_category = 'Thin'")
+    assert all(80 < row.forecast_revenue < 130 for row in result.collect())
+
+
+def test_a_far_dated_sale_does_not_move_the_outlook(spark, fact):
+    mistyped = facts(spark, [sale("2042-03-05", source_file="2024_03_b1_sales.csv")])
+    outlook = forecast.forecast_revenue(fact).collect()
+    assert min(row.month_start for row in outlook) == date(2025, 1, 1)
+    assert_same_rows(forecast.forecast_revenue(fact.union(mistyped)).collect(), outlook)
+
+
 def test_forecast_follows_trend_and_season(spark):
     rows = [
         sale(f"{year}-{month:02}-01", net_revenue=size * (3 if month == 11 else 1))
@@ -78,7 +107,7 @@ def test_forecast_does_not_see_held_out_amounts(fact):
 
 
 def test_the_outlook_is_what_a_later_backtest_would_forecast(fact):
-    outlook = forecast.forecast_revenue(fact.where("txn_date < '2024-10-01'"))
+    outlook = forecast.forecast_revenue(fact, as_of=date(2024, 9, 30))
     backtest = forecast.backtest_revenue(fact).drop("actual_revenue").collect()
     assert backtest
     assert_same_rows(outlook.collect(), backtest)
@@ -123,6 +152,18 @@ def test_return_risk_does_not_see_scored_flags(fact):
     assert_same_rows(*(each.drop("return_flag").collect() for each in results))
 
 
+def test_return_risk_tells_deep_and_missing_discounts_apart(spark):
+    returned = {0.0: 5, 40.0: 20, 90.0: 60, None: 40}
+    rows = [
+        sale("2023-01-01", discount_pct=discount, return_flag=number < count)
+        for discount, count in returned.items()
+        for number in range(100)
+    ]
+    rows += [sale(transaction_id=str(count), discount_pct=each) for each, count in returned.items()]
+    for row in returns.return_risk(facts(spark, rows), CUTOFF).collect():
+        assert row.return_probability == pytest.approx(int(row.transaction_id) / 100, abs=0.05)
+
+
 def test_return_risk_without_any_return_to_learn_from(spark):
     scored = returns.return_risk(facts(spark, [sale("2023-01-01"), sale("2024-01-01")]), CUTOFF)
     assert [row.return_probability for row in scored.collect()] == [0]
@@ -181,6 +222,13 @@ def test_clusters_are_tight_and_settled(spark, data_dir):
     assert squares[np.arange(len(labels)), labels].sum() < 0.45 * (points**2).sum()
 
 
+def test_two_tight_groups_of_distinct_customers_use_all_clusters(spark):
+    amounts = [base + step for base in (10**5, 10**8) for step in range(100)]
+    rows = [sale(customer_id=f"C{amount}", net_revenue=amount) for amount in amounts]
+    found = clusters.customer_clusters(facts(spark, rows)).collect()
+    assert {row.cluster_id for row in found} == set(range(5))
+
+
 @pytest.mark.parametrize("kinds", [1, 2])
 def test_fewer_kinds_of_customer_than_clusters(spark, kinds):
     rows = [sale(customer_id=f"C{n}", net_revenue=10 ** (n % kinds)) for n in range(9)]

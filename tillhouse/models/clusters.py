@@ -10,8 +10,10 @@ from tillhouse.functions.sql import named
 from tillhouse.reports.customers import customer_activity
 
 _TRAITS = ("recency_days", "sale_rows", "revenue")
-# Customers are gathered in cells of this width, in standard deviations, for the fit.
-_CELL_WIDTH = 0.05
+# Customers are gathered in cells of such a width, in standard deviations, for the fit. The first
+# width that gives enough cells is used, and the last makes a cell of each distinct point.
+_CELL_WIDTHS = (0.05, 1e-3, 1e-5, 1e-8, 0.0)
+_CELLS_PER_CLUSTER = 20
 
 
 def customer_clusters(fact: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
@@ -32,15 +34,13 @@ def customer_clusters(fact: DataFrame, clusters: int = 5, seed: int = 7) -> Data
         for x, (centre, spread) in zip(logs, moments)
     ]
 
-    cell = f"array({', '.join(f'floor({axis} / {_CELL_WIDTH})' for axis in point)})"
-    middle = f"array({', '.join(f'avg({axis})' for axis in point)})"
-    cells = scratch.materialize(
-        customers.groupBy(*named(cell=cell))
-        .agg(*named(middle=middle, weight="count(*)"))
-        .sortWithinPartitions("cell")
-    )
-    k = min(clusters, cells.count())
-    k_means = KMeans(k=k, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
+    for width in _CELL_WIDTHS:
+        cells = _cells(customers, point, width)
+        if (count := cells.count()) >= _CELLS_PER_CLUSTER * clusters:
+            break
+    if (k := min(clusters, count)) < 2:
+        return customers.withColumn("cluster_id", F.lit(0))
+    k_means = KMeans(k=k, seed=seed, weightCol="weight", maxIter=100, tol=width / 5)
     model = k_means.fit(cells.select(array_to_vector("middle").alias("features"), "weight"))
 
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
@@ -51,3 +51,14 @@ def customer_clusters(fact: DataFrame, clusters: int = 5, seed: int = 7) -> Data
     nearest = F.expr("int(array_position(distances, array_min(distances))) - 1")
     measured = customers.withColumn("distances", F.expr(f"array({distances})"))
     return measured.withColumn("cluster_id", nearest).drop("distances")
+
+
+def _cells(customers: DataFrame, point: list[str], width: float) -> DataFrame:
+    """The `middle` and the `weight` of each cell of a grid that holds customers."""
+    corner = (f"floor({axis} / {width!r}D)" if width else axis for axis in point)
+    middle = f"array({', '.join(f'avg({axis})' for axis in point)})"
+    return scratch.materialize(
+        customers.groupBy(*named(cell=f"array({', '.join(corner)})"))
+        .agg(*named(middle=middle, weight="count(*)"))
+        .sortWithinPartitions("cell")
+    )

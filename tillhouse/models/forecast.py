@@ -5,44 +5,59 @@ mean, which carries the trend, times the ratio that the same month had to its ru
 years, which carries the season. With no whole earlier year that ratio is 1.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import periods
+from tillhouse.functions.file_names import file_month_number
 from tillhouse.functions.sql import named
 from tillhouse.reports.base import priced_sales
 
 # A category's own seasons are noisy, so most of the weight goes to those of the whole business.
 _OWN_SEASON_WEIGHT = 0.25
+# One large sale after a thin run-up could give any ratio, so it is kept within this factor.
+_OWN_SEASON_RANGE = 2
+
+_LATEST_SALE = "max(max(month)) OVER ()"
 
 
 def backtest_revenue(fact: DataFrame, horizon: int = 3) -> DataFrame:
     """Hold out the latest `horizon` months, and set each category's forecast beside its revenue."""
-    return _forecast(_filled_months(fact, horizon, months_ahead=0), horizon)
+    return _forecast(_filled_months(fact, horizon, _LATEST_SALE), horizon)
 
 
-def forecast_revenue(fact: DataFrame, horizon: int = 3) -> DataFrame:
-    """Each category's forecast for the `horizon` months after the latest, which counts as whole."""
-    months = _filled_months(fact, horizon, months_ahead=horizon)
+def forecast_revenue(fact: DataFrame, horizon: int = 3, as_of: date | None = None) -> DataFrame:
+    """Each category's forecast for the `horizon` months after the whole month of `as_of`.
+
+    By default that is the latest month whose own file brought sales, so that a mistyped date does
+    not move the outlook. Only where no file is named for its month does the latest sale decide.
+    """
+    delivered = f"coalesce(max(max(if(is_delivered, month, NULL))) OVER (), {_LATEST_SALE})"
+    known_until = periods.month_number(f"DATE '{as_of:%Y-%m-%d}'") if as_of else delivered
+    months = _filled_months(fact, horizon, f"{known_until} + {horizon:d}")
     return _forecast(months, horizon).drop("actual_revenue")
 
 
-def _filled_months(fact: DataFrame, horizon: int, months_ahead: int) -> DataFrame:
+def _filled_months(fact: DataFrame, horizon: int, last_month: str) -> DataFrame:
     """Each category that sold before the forecast months, from its first month to the last of them.
 
     The calendar and the categories bound these rows, and so the windows over them.
     """
     if not 0 < horizon < 12:
         raise ValueError(f"horizon must be from 1 to 11 months, not {horizon}")
+    month = periods.month_number("txn_date")
+    is_delivered = f"bool_or({file_month_number('source_file')} = {month})"
     histories = (
         priced_sales(fact, "product_category IS NOT NULL")
-        .groupBy("product_category", *named(month=periods.month_number("txn_date")))
-        .agg(*named(revenue="sum(net_revenue)"))
+        .groupBy("product_category", *named(month=month))
+        .agg(*named(revenue="sum(net_revenue)", is_delivered=is_delivered))
         .groupBy("product_category")
         .agg(
             *named(
                 history="map_from_entries(collect_list(struct(month, revenue)))",
                 own_first="min(month)",
-                last_month=f"max(max(month)) OVER () + {months_ahead:d}",
+                last_month=last_month,
             )
         )
     )
@@ -82,6 +97,7 @@ def _forecast(months: DataFrame, horizon: int) -> DataFrame:
     everyone = "OVER (PARTITION BY month)"
     shared = f"coalesce(double(sum(past_revenue) {everyone}) / sum(past_level) {everyone}, 1)"
     own = f"coalesce(double(past_revenue) / past_level, {shared})"
+    own = f"least(greatest({own}, {shared} / {_OWN_SEASON_RANGE}), {shared} * {_OWN_SEASON_RANGE})"
     season = f"({_OWN_SEASON_WEIGHT} * {own} + {1 - _OWN_SEASON_WEIGHT} * {shared})"
     return same_months.select(
         "product_category",

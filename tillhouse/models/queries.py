@@ -13,9 +13,11 @@ def revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> Da
     return forecast.backtest_revenue(read_fact(spark, data_dir), horizon)
 
 
-def revenue_outlook(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
-    """Each category's forecast for the months to come."""
-    return forecast.forecast_revenue(read_fact(spark, data_dir), horizon)
+def revenue_outlook(
+    spark: SparkSession, data_dir: str, horizon: int = 3, as_of: date | None = None
+) -> DataFrame:
+    """Each category's forecast for the months after `as_of`, by default the latest delivered."""
+    return forecast.forecast_revenue(read_fact(spark, data_dir), horizon, as_of)
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,19 @@ _LABELS = {
     f"{name}_bucket": f"pmod(hash(lower(trim({name}))), {_BUCKETS})"
     for name in ("product_category", "customer_segment", "region", "payment_method")
 }
-# Numbers are put on coarse scales of similar spread. A missing one counts as the lowest.
+# Numbers are put on coarse scales of similar spread, and a missing one has a flag of its own.
 _LEVELS = {
-    "discount_level": "rint(least(greatest(discount_pct, 0), 40) / 4) / 2",
-    "price_level": "rint(least(greatest(ln(unit_price), 0), 20) * 2) / 2",
-    "units_level": "rint(log1p(greatest(units_sold, 0)))",
+    "discount_level": "coalesce(rint(discount / 4) / 2, 0)",
+    "lacks_discount": "double(discount IS NULL)",
+    "price_level": "coalesce(rint(ln(price) * 2) / 2, 0)",
+    "lacks_price": "double(price IS NULL)",
+    "units_level": "coalesce(rint(log1p(units_sold)), 0)",
+    "lacks_units": "double(units_sold IS NULL)",
+}
+# What is no percentage or no finite price counts as missing.
+_USABLE = {
+    "discount": "if(discount_pct BETWEEN 0 AND 100, discount_pct, NULL)",
+    "price": "if(unit_price < double('inf'), unit_price, NULL)",
 }
 _INPUTS = {**_LABELS, **_LEVELS}
 # The ridge penalty, as the number of sales' worth of evidence that a weight must overcome.
@@ -36,7 +44,8 @@ def return_risk(fact: DataFrame, scored_from: date) -> DataFrame:
     one weighted row, so the iterations never touch the fact table.
     """
     shown = ["transaction_id", "source_file", "txn_date", "return_flag"]
-    sales = priced_sales(fact, "return_flag IS NOT NULL").select(*shown, *named(**_INPUTS))
+    flagged = priced_sales(fact, "return_flag IS NOT NULL").select("*", *named(**_USABLE))
+    sales = flagged.select(*shown, *named(**_INPUTS))
     is_scored = f"txn_date >= DATE '{scored_from.isoformat()}'"
     cells = (
         sales.where(f"NOT {is_scored}")
