@@ -51,7 +51,7 @@ def site(spark, tmp_path) -> Site:
 def sample_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

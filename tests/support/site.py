@@ -15,6 +15,11 @@ class Stop(BaseException):
     """Stands for the end of the process, which no error handling gets to see."""
 
 
+def stop(*_arguments, **_options) -> None:
+    """Takes the place of the step at which a job is to stop."""
+    raise Stop
+
+
 class Site:
     def __init__(self, spark: SparkSession, root: Path):
         self.spark = spark

@@ -44,7 +44,7 @@ def test_a_month_in_the_life_of_a_warehouse(site, run, tmp_path):
     assert "Ada Quill" in run("report", "salesperson_leaderboard")
     assert "Ada Quill" not in run("report", "salesperson_leaderboard", "--set", "year=2023")
     run("report", "run_log_view", "--save", tmp_path / "log")
-    assert site.spark.read.parquet(str(tmp_path / "log")).count() == 2
+    assert site.spark.read.parquet(str(tmp_path / "log")).count() == 3
 
 
 def test_corrections_are_looked_into_and_then_merged(site, run, tmp_path):
@@ -60,6 +60,19 @@ def test_corrections_are_looked_into_and_then_merged(site, run, tmp_path):
     assert [row.net_revenue for row in site.warehouse.fact().collect()] == [12.5]
 
 
+def test_a_transform_is_loaded_compared_and_published(site, run):
+    site.deliver("a.csv", "a")
+    run("transform")
+    assert json.loads(run("load", "--output", site.output_dir))["rows_loaded"] == 1
+    site.deliver("a.csv", "a", product_name="Hoe")
+    assert "product_name" in run("diff", "--drop", site.drop.path)
+    assert json.loads(run("ingest", "--resent"))["processed"] == 1
+    run("rebucket", "--buckets", 2)
+    run("star")
+    assert "Hoe" in run("sql", "SELECT * FROM star_sales JOIN dim_product USING (product_key)")
+    assert "drop_month=" in run("obsolete")
+
+
 def test_own_sql_runs_over_the_views(site, run, tmp_path):
     site.warehouse.append_facts(facts(site.spark, [sale(region='FAR, "north"')]))
     query = "SELECT region, sum(net_revenue) AS revenue FROM clean_transactions_view GROUP BY 1"

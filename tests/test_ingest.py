@@ -1,15 +1,22 @@
 """Ingest runs: repeats, forced reloads, failures and stops. The faulty files are made up."""
 
 import logging
+import os
+from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.support.compare import assert_same_rows
 from tests.support.rows import attempt, drop_lines, facts, frame, raw_row, sale, write_lines
-from tests.support.site import Stop, ids_of
+from tests.support.site import Stop, ids_of, stop
 from tillhouse.ingest.isolation import isolate_failures
+from tillhouse.ingest.output_load import load_output
+from tillhouse.ingest.reload_diff import reload_diff
+from tillhouse.ingest.transform import transform_folder
 from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.sources.clean_csv import read_clean_csv
+from tillhouse.sources.drop_folder import DropFolder
 from tillhouse.warehouse.store import Warehouse
 
 JANUARY = "2025_01_b1_sales.csv"
@@ -22,8 +29,7 @@ def counters(run):
 
 
 def test_an_empty_drop_folder_changes_nothing(site):
-    counts = ["processed", "skipped", "failed", "fact_rows", "log_rows"]
-    assert site.ingest().summary() == dict.fromkeys(counts, 0)
+    assert set(site.ingest().summary().values()) == {0}
 
 
 def test_a_run_loads_new_files_and_logs_each(site, caplog):
@@ -41,10 +47,10 @@ def test_a_run_loads_new_files_and_logs_each(site, caplog):
     assert_same_rows(
         run.files().collect(),
         [
-            (JANUARY, "SKIPPED", 0, 0, 0, 1, 90.0),
-            (FEBRUARY, "SUCCESS", 4, 2, 2, 1, 90.0),
-            ("no rows.csv", "SUCCESS", 0, 0, 0, 0, None),
-            ("short.csv", "FAILED", 0, 0, 0, 0, None),
+            (JANUARY, "SKIPPED", 0, 0, 0, 0, 0, 1, 90.0, 0),
+            (FEBRUARY, "SUCCESS", 4, 2, 2, 1, 1, 1, 90.0, 1),
+            ("no rows.csv", "SUCCESS", 0, 0, 0, 0, 0, 0, None, 1),
+            ("short.csv", "FAILED", 0, 0, 0, 0, 0, 0, None, 1),
         ],
     )
     assert_same_rows(
@@ -57,6 +63,7 @@ def test_a_run_loads_new_files_and_logs_each(site, caplog):
     )
     assert ids_of(read_clean_csv(site.spark, site.output_dir)) == ["T1", "x" * 31]
     assert f"extra columns of {FEBRUARY}: till" in caplog.text
+    assert f"Skipped 1 rows of {FEBRUARY}" in caplog.text and run.rows_skipped == 1
 
     assert counters(site.ingest()) == (1, 2, 1)
     assert site.stored_ids() == ["T1", "old"]
@@ -76,8 +83,7 @@ def test_force_replaces_each_valid_file_even_with_nothing(site):
         site.deliver(name, transaction)
     site.ingest()
     site.warehouse.append_facts(facts(site.spark, [sale(transaction_id="untouched")]))
-    untouched = site.warehouse_dir / "fact_txns.parquet" / "drop_month=2024_03"
-    parts_before = set(untouched.iterdir())
+    untouched = [at for at in site.warehouse.store.state().folders.values() if "2024_03" in at]
 
     site.deliver(JANUARY, "a2", "a3")
     site.deliver(FEBRUARY)
@@ -88,7 +94,7 @@ def test_force_replaces_each_valid_file_even_with_nothing(site):
     reopened = Warehouse(site.spark, site.warehouse.root, "reopened")
     assert ids_of(reopened.fact()) == site.stored_ids()
     assert ids_of(read_clean_csv(site.spark, site.output_dir)) == ["a2", "a3", "b"]
-    assert set(untouched.iterdir()) == parts_before
+    assert untouched and untouched[0] in site.warehouse.store.state().folders.values()
 
 
 def test_a_forced_run_can_be_kept_to_some_names(site):
@@ -101,24 +107,109 @@ def test_a_forced_run_can_be_kept_to_some_names(site):
     assert site.stored_ids() == ["a2", "b"]
 
 
-def test_with_buckets_a_reload_rewrites_only_part_of_a_month(site, tmp_path):
-    root = tmp_path / "bucketed"
-    Warehouse(site.spark, str(root), buckets=4)
-    site.warehouse = Warehouse(site.spark, str(root))
+def test_a_reload_rewrites_only_the_buckets_of_its_files_and_each_once(site):
     for branch in range(8):
         site.deliver(f"2025_01_b{branch}_sales.csv", f"T{branch}")
     site.ingest()
-    parts_before = set(root.glob("fact_txns.parquet/*/*.parquet"))
-
+    store = site.warehouse.store
+    before = store.state().folders
     site.deliver("2025_01_b7_sales.csv", "corrected")
     site.ingest(force=True, only="*_b7_*")
-    gone = {part for part in parts_before if not part.exists()}
-    assert len(parts_before) > 2 and len(gone) == 1
+    assert len(before) > 4 and len(store.state().folders.items() - before.items()) == 1
+
+    site.warehouse.rebucket(2)
     assert counters(site.ingest()) == (0, 8, 0)
-    assert counters(site.ingest(force=True, files_per_batch=5)) == (8, 0, 0)
+    folders = set(site.warehouse_dir.glob("fact_txns.parquet/_versions/*/drop_month=*"))
+    assert counters(site.ingest(force=True, files_per_batch=2)) == (8, 0, 0)
+    written = set(site.warehouse_dir.glob("fact_txns.parquet/_versions/*/drop_month=*")) - folders
+    assert sorted(path.name[-1] for path in written) == ["0", "1"]
     assert site.stored_ids() == [*(f"T{branch}" for branch in range(7)), "corrected"]
 
 
+def test_an_idle_run_takes_no_more_jobs_for_more_files(site):
+    def jobs_of(pattern):
+        context, group = site.spark.sparkContext, f"{site.output_dir}{pattern}"
+        context.setJobGroup(group, "an idle run")
+        assert site.ingest(only=pattern, files_per_batch=2).processed == 0
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    for number in range(30):
+        site.deliver(f"2025_01_{number:02}.csv", f"T{number}")
+    site.ingest()
+    assert jobs_of("*") <= jobs_of("*_0[01].csv") + 1
+
+
+def test_only_files_changed_since_their_load_are_resent(site):
+    for name in (JANUARY, FEBRUARY):
+        site.deliver(name, "old")
+    site.ingest()
+    for name in (JANUARY, FEBRUARY, OTHER_BRANCH):
+        site.deliver(name, "new")
+    os.utime(site.drop_dir / FEBRUARY, (0, 0))
+    assert counters(site.ingest(resent=True)) == (1, 2, 0)
+    assert counters(site.ingest(resent=True)) == (0, 3, 0)
+    assert site.stored_ids() == ["new", "old"]
+
+
+def test_names_that_a_scan_would_hide_or_refuse_are_loaded(site):
+    names = ["_late.csv", ".dot.csv", "export 09:30.csv", "plain.csv"]
+    for name in names:
+        site.deliver(name, name)
+    assert counters(site.ingest()) == (4, 0, 0)
+    assert site.stored_ids() == sorted(names)
+
+
+def test_a_long_row_of_unreadable_files_refuses_no_good_one(site, monkeypatch):
+    for number in range(64):
+        site.deliver(f"2025_01_{number:02}.csv", f"T{number}")
+    listing = site.drop.listing()
+    monkeypatch.setattr(DropFolder, "listing", lambda *_: listing)
+    for number in range(34):
+        (site.drop_dir / f"2025_01_{number:02}.csv").unlink()
+    assert counters(site.ingest()) == (30, 0, 34)
+    assert site.stored_ids() == [f"T{number}" for number in range(34, 64)]
+
+
+@pytest.mark.parametrize("stops", [False, True])
+def test_loading_the_output_of_a_transform_stores_each_row_once(site, monkeypatch, stops):
+    names = ["x" * 101, 'a, "b"']
+    rows = [raw_row(customer_id="NULL"), *(raw_row(product_name=name) for name in names)]
+    write_lines(site.drop_dir / "_a 09:30.csv", drop_lines(rows))
+    write_lines(site.drop_dir / "bad.csv", ["not,a,header"])
+    transform_folder(site.drop, site.output_dir)
+    if stops:
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(site.warehouse, "append_log", stop)
+            load_output(site.output_dir, site.warehouse)
+    else:
+        run = load_output(site.output_dir, site.warehouse)
+        assert (*counters(run), run.rows_loaded, run.rows_skipped) == (1, 0, 1, 2, 1)
+
+    transform_folder(site.drop, site.output_dir)
+    assert counters(load_output(site.output_dir, site.warehouse)) == (0, 1, 1)
+    stored = site.warehouse.fact().select("product_name", "customer_id").collect()
+    assert_same_rows(stored, [("Rake", None), ('a, "b"', "C1")])
+    assert site.logged()["_a 09:30.csv", "SUCCESS"] == 1
+
+
+def test_a_diff_shows_what_a_reload_would_change(site):
+    stored = ["same", "gone", "amended", "doubled", "doubled", None]
+    rows = [sale(transaction_id=each, source_file=JANUARY) for each in stored]
+    sent = [raw_row(transaction_id=each) for each in ["same", "new", "doubled", None]]
+    sent.append(raw_row(transaction_id="amended", units_sold="3", net_revenue=None))
+    write_lines(site.drop_dir / JANUARY, drop_lines(sent))
+    site.deliver(FEBRUARY, "never loaded")
+    assert_same_rows(
+        reload_diff(site.drop, facts(site.spark, rows)).drop("source_file").collect(),
+        [
+            ("gone", "removed", 1, 0, 90.0, None, None),
+            ("new", "added", 0, 1, None, 90.0, None),
+            ("amended", "changed", 1, 1, 90.0, None, "units_sold|net_revenue"),
+            ("doubled", "changed", 2, 1, 180.0, 90.0, ""),
+        ],
+    )
+
+
 def test_an_unreadable_file_fails_alone(site):
     for name in "abc":
         site.deliver(f"{name}.csv", name)
@@ -177,20 +268,20 @@ def test_a_stopped_run_is_finished_by_the_next(site, monkeypatch, stored_before_
 
 def test_failures_are_narrowed_down_to_single_names():
     def attempt_names(names):
-        if {"13", "77"} & set(names):
+        if min(names) < 200 or 277 in names:
             raise ValueError
 
-    outcomes = list(isolate_failures([str(n) for n in range(100)], attempt_names))
-    assert [name for part, _ in outcomes for name in part] == [str(n) for n in range(100)]
-    assert [part for part, outcome in outcomes if outcome] == [["13"], ["77"]]
-
-
-def test_a_general_failure_is_not_tried_name_by_name():
-    attempts = []
+    outcomes = list(isolate_failures(range(300), attempt_names, lambda: None))
+    assert [name for part, _ in outcomes for name in part] == list(range(300))
+    assert [[*part] for part, outcome in outcomes if outcome] == [[n] for n in [*range(200), 277]]
 
-    def always_fail(names):
-        attempts.append(names)
-        raise OSError
 
-    outcomes = list(isolate_failures([str(n) for n in range(20_000)], always_fail))
-    assert sum(len(part) for part, _ in outcomes) == 20_000 and len(attempts) < 100
+def test_an_outage_ends_the_run_and_leaves_the_files_pending(site):
+    site.deliver(JANUARY, "a")
+    site.deliver(FEBRUARY, "b")
+    Path(site.output_dir).write_text("a file where the folder should be")
+    with pytest.raises(Py4JJavaError):
+        site.ingest()
+    assert not site.logged()
+    Path(site.output_dir).unlink()
+    assert counters(site.ingest()) == (2, 0, 0)

@@ -88,7 +88,11 @@ def test_wide_row_checks_stay_within_what_the_jvm_compiles(explain, query):
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
 
-def test_one_month_of_the_fact_table_is_read_without_the_others(site, capsys):
-    site.warehouse.append_facts(facts(site.spark, [sale("2024-01-01"), sale("2024-02-01")]))
-    site.warehouse.fact(["2024_01"]).explain("formatted")
-    assert re.search(r"PartitionFilters: .*drop_month.* = 2024_01", capsys.readouterr().out)
+def test_a_month_is_read_from_only_the_partitions_that_hold_it(site, capsys):
+    late = sale("2024-01-30", source_file="2024_03_b1_sales.csv")
+    site.warehouse.append_facts(facts(site.spark, [sale("2024-01-01"), sale("2024-02-01"), late]))
+    january = site.warehouse.fact_of_months(["2024-01"])
+    january.explain("formatted")
+    (filters,) = re.findall(r"PartitionFilters: .*", capsys.readouterr().out)
+    assert sorted(re.findall(r"2024_\d\d", filters)) == ["2024_01", "2024_03"]
+    assert january.count() == 2

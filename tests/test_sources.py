@@ -2,19 +2,20 @@
 
 import gzip
 import os
+import re
 from calendar import monthrange
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
 from tests.support.compare import assert_same_rows
 from tests.support.rows import csv_line, drop_lines, facts, frame, raw_row, sale, write_lines
-from tests.support.site import ids_of
+from tests.support.site import Stop, ids_of, stop
 from tillhouse.ingest.bulk_load import load_staged, preview_load
 from tillhouse.ingest.snapshot import snapshot_drop_folder
 from tillhouse.schemas import FACT_COLUMNS, RAW_COLUMNS
 from tillhouse.session import changed_settings
+from tillhouse.sources import text_folder
 from tillhouse.sources.clean_csv import read_clean_csv, write_clean_csv
 from tillhouse.sources.drop_folder import DropFolder
 from tillhouse.sources.tables import read_table
@@ -32,7 +33,7 @@ def test_headers_are_checked_by_name(site):
         "broken.csv": [HEADER + ',"'],
         "empty.csv": [],
         "other.CSV": [HEADER],
-        "_uploading.csv": [HEADER],
+        "_late.csv": [HEADER],
         "year=2020/archived.csv": [HEADER],
     }
     for name, lines in files.items():
@@ -43,6 +44,7 @@ def test_headers_are_checked_by_name(site):
         [
             ("plain.csv", True, "", ""),
             ("marked.csv", True, "", ""),
+            ("_late.csv", True, "", ""),
             ("extra.csv", True, "", "a, b|z"),
             ("misspelt.csv", False, "date|region", " date|Region"),
             ("broken.csv", False, everything, ""),
@@ -52,10 +54,11 @@ def test_headers_are_checked_by_name(site):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_files_of_many_splits_are_bound_by_name(site, as_if_large, line_end):
+def test_files_of_many_splits_are_bound_by_name(site, as_if_large, line_end, monkeypatch):
+    monkeypatch.setattr(text_folder, "_SPLIT_BYTES", len(HEADER) + 1)
     rows = [raw_row(transaction_id=f"T{n}", product_name='14",\r"x" \\') for n in range(200)]
     rows[150] = rows[0] = {name: name for name in RAW_COLUMNS}
-    headers = {"a [1] é+%41.csv": RAW_COLUMNS, "b.csv": ("note", *reversed(RAW_COLUMNS))}
+    headers = {"a [1] é+%41.csv": RAW_COLUMNS, "_b.csv": ("note", *reversed(RAW_COLUMNS))}
     for name, header in headers.items():
         write_lines(site.drop_dir / name, drop_lines(rows, header), line_end)
     write_lines(site.drop_dir / "archive" / "b.csv", drop_lines(rows))
@@ -63,6 +66,22 @@ def test_files_of_many_splits_are_bound_by_name(site, as_if_large, line_end):
     assert_same_rows(site.drop.read().collect(), expected)
 
 
+def test_the_header_pass_neither_scans_nor_sorts(site, capsys):
+    write_lines(site.drop_dir / "a.csv", ["x" * 300_000, "second"])
+    first_lines = site.drop.listing().first_lines(["a.csv"])
+    assert first_lines.collect() == [("a.csv", "x" * 300_000, None)]
+    first_lines.explain()
+    assert not re.search("FileScan|Sort|Exchange", capsys.readouterr().out)
+
+
+def test_a_store_that_only_spark_reaches_gives_the_same_rows(site, as_if_large, monkeypatch):
+    ids = sorted(f"T{n}" for n in range(100))
+    site.deliver("a.csv", *ids)
+    site.deliver("archive.csv/b.csv", "passed over")
+    monkeypatch.setattr(text_folder.DirectFolder, "reach", lambda _: None)
+    assert site.drop.listing().names() == ["a.csv"] and ids_of(site.drop.read()) == ids
+
+
 def test_every_line_that_is_not_blank_gives_one_row(site):
     lines = [HEADER, "", "  ", "\t", 'short,""', "long" + "," * 30_000, 'broken,"quote']
     write_lines(site.drop_dir / "a.csv", lines)
@@ -201,12 +220,13 @@ def test_a_preview_clears_no_line_that_is_just_beyond_a_limit(spark):
     assert sorted(error.line_no for error in errors) == misfits
 
 
-def test_bulk_loading_the_clean_output_stores_what_ingest_does(site, tmp_path):
-    names = ["x" * 101, 'a, "b"']
-    rows = [raw_row(customer_id="NULL"), *(raw_row(product_name=name) for name in names)]
-    write_lines(site.drop_dir / "a.csv", drop_lines(rows))
-    site.ingest()
-    ingested = site.warehouse.fact().collect()
-    load_staged(TextFolder(site.spark, str(Path(site.output_dir, "file=a.csv"))), site.warehouse)
-    assert len(ingested) == 2
-    assert_same_rows(site.warehouse.fact().collect(), ingested * 2)
+@pytest.mark.parametrize("step", ["hold_facts", "release_facts", "append_log"])
+def test_a_stopped_bulk_load_is_finished_without_doubling(site, tmp_path, monkeypatch, step):
+    stage = TextFolder(site.spark, str(tmp_path / "stage"))
+    write_lines(tmp_path / "stage" / "a.csv", ["header", csv_line(sale().values())])
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(site.warehouse, step, stop)
+        load_staged(stage, site.warehouse)
+    for _ in range(2):
+        load_staged(stage, site.warehouse)
+    assert site.stored_ids() == ["T1"] and site.logged() == {("a.csv", "SUCCESS"): 1}

@@ -137,3 +137,24 @@ def test_drop_files_are_loaded_and_logged_once_each(site, tmp_path):
         ("bad.csv", "FAILED"): 1,
         ("empty.csv", "FAILED"): 1,
     }
+
+
+def test_a_failed_load_is_tried_again_after_a_restart_and_loads_once(site, tmp_path, monkeypatch):
+    def catch_up():
+        checkpoint = str(tmp_path / "checkpoint")
+        watch_drop_folder(site.drop, site.output_dir, site.warehouse, checkpoint).awaitTermination()
+
+    def fail(_rows):
+        raise OSError("a passing fault")
+
+    site.deliver("a.csv", "a")
+    with monkeypatch.context() as patch:
+        patch.setattr(site.warehouse, "append_facts", fail)
+        catch_up()
+    site.deliver("_late.csv", "late")
+    forget_last_commit(tmp_path / "checkpoint")
+    catch_up()
+    catch_up()
+    assert site.stored_ids() == ["a", "late"]
+    outcomes = [("a.csv", "LOAD_FAILED"), ("a.csv", "SUCCESS"), ("_late.csv", "SUCCESS")]
+    assert site.logged() == dict.fromkeys(outcomes, 1)

@@ -5,16 +5,20 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.support.rows import attempt, facts, frame, numbered, raw_row, sale
+from tests.support.rows import attempt, csv_line, facts, frame, numbered, raw_row, sale, write_lines
+from tests.support.site import ids_of
 from tillhouse.cleaning.chain import clean
+from tillhouse.ingest.bulk_load import load_staged
 from tillhouse.plans.dashboard_flow import FIGURES, run_flow
 from tillhouse.sources.tables import read_fact, read_table, table_path
+from tillhouse.sources.text_folder import TextFolder
 from tillhouse.statements import statement
-from tillhouse.warehouse import corrections, views
-from tillhouse.warehouse.analytics import AnalyticsTable, monthly_analytics
-from tillhouse.warehouse.store import Warehouse
+from tillhouse.warehouse import analytics, corrections, queries, views
+from tillhouse.warehouse.star import StarSchema
+from tillhouse.warehouse.store import DEFAULT_BUCKETS, Warehouse
 
 LATER = datetime(2024, 9, 1)
 
@@ -44,38 +48,95 @@ def test_a_database_name_cannot_serve_two_warehouses(site, tmp_path):
         Warehouse(site.spark, str(tmp_path / "elsewhere"), site.warehouse.database)
 
 
-def test_the_buckets_of_a_warehouse_cannot_change(site):
+def test_opening_a_warehouse_does_not_change_its_buckets(site):
     with pytest.raises(ValueError, match="buckets"):
         Warehouse(site.spark, site.warehouse.root, buckets=8)
-    assert Warehouse(site.spark, site.warehouse.root).buckets == 1
+    assert Warehouse(site.spark, site.warehouse.root).buckets == DEFAULT_BUCKETS
 
 
 def test_a_rewrite_refuses_rows_of_other_partitions(site):
     site.warehouse.append_facts(facts(site.spark, [sale("2024-01-01")]))
     with pytest.raises(ValueError, match="outside"):
-        site.warehouse.rewrite_partitions({"2024_02"}, site.warehouse.fact())
+        site.warehouse.rewrite(facts(site.spark, [sale()]), lambda _: site.warehouse.fact())
     assert site.stored_ids() == ["T1"]
 
 
 def test_a_rebuild_leaves_nothing_of_the_earlier_table(spark, tmp_path):
-    table = AnalyticsTable(spark, str(tmp_path))
-    table.rebuild(facts(spark, [sale("2024-01-01", loaded_at=LATER)]))
-    table.rebuild(facts(spark, [sale("2024-02-01")]))
+    table = analytics.analytics_table(spark, str(tmp_path))
+    for day in ["2024-01-01", "2024-02-01"]:
+        analytics.rebuild_table(table, facts(spark, [sale(day)]))
     assert [row.yearmonth for row in table.read().collect()] == ["2024-02"]
-    assert table.applied_through() == sale()["loaded_at"]
+    assert [location.rpartition("/")[2] for location in table.obsolete()] == ["1", "period=2024-01"]
+
+
+def test_an_update_equals_a_rebuild_after_every_kind_of_change(site, tmp_path):
+    warehouse = site.warehouse
+
+    def updated_months():
+        months = analytics.update_analytics(Warehouse(site.spark, warehouse.root))
+        rebuilt = analytics.monthly_analytics(warehouse.fact())
+        assert_same_rows(warehouse.table("monthly_analytics").collect(), rebuilt.collect())
+        return months
+
+    doubled = [sale("2023-05-01", source_file="x"), sale(source_file="x", loaded_at=LATER)]
+    others = [sale("2022-01-01", transaction_id="quiet"), sale("2024-01-31", source_file="a.csv")]
+    warehouse.append_facts(facts(site.spark, doubled + others))
+    updated_months()
+    quiet = analytics.open_analytics(warehouse).state().folders["2022-01"]
+
+    corrections.remove_double_loads(warehouse)
+    assert updated_months() == ["2023-05"]
+    site.deliver("a.csv", "moved", date="01-02-2024")
+    site.ingest(force=True)
+    assert updated_months() == ["2024-01", "2024-02"]
+    fix = numbered([raw_row(transaction_id="moved", date="01-06-2024")])
+    corrections.merge_sales(warehouse, clean(frame(site.spark, "drop_rows", fix)))
+    assert updated_months() == ["2024-02", "2024-06"]
+    staged = [sale(loaded_at=datetime(2001, 1, 1)), sale(yearmonth=None)]
+    write_lines(tmp_path / "stage" / "s.csv", ["header", *(csv_line(s.values()) for s in staged)])
+    load_staged(TextFolder(site.spark, str(tmp_path / "stage")), warehouse)
+    assert updated_months() == ["2024-03", "other"]
+    assert updated_months() == []
+    assert analytics.open_analytics(warehouse).state().folders["2022-01"] == quiet
+
+
+def test_a_failed_rewrite_leaves_the_old_rows_readable(site):
+    site.warehouse.append_facts(facts(site.spark, [sale("2024-01-01"), sale("2024-02-01")]))
+    breaking = F.expr("if(month = 2, raise_error('disk full'), 'new')")
+    with pytest.raises(Exception, match="disk full"):
+        fact = site.warehouse.fact()
+        site.warehouse.rewrite(fact, lambda rows: rows.withColumn("transaction_id", breaking))
+    assert site.stored_ids() == ids_of(read_fact(site.spark, site.warehouse.root)) == ["T1", "T1"]
+
+
+def test_a_second_writer_is_refused(site):
+    state = site.warehouse.store.state()
+    site.warehouse.append_facts(facts(site.spark, [sale()]))
+    with pytest.raises(FileExistsError, match="Another job"):
+        site.warehouse.store.switch(state, {}, state.notes)
+    assert site.stored_ids() == ["T1"]
+
 
+def test_members_keep_their_keys_and_the_calendar_has_no_gap(spark, tmp_path):
+    early = [sale("2024-02-27", customer_id="m"), sale("2024-02-27", customer_id=None)]
+    star = StarSchema(spark, str(tmp_path))
+    star.publish(facts(spark, early))
+    known = set(star.dimension("customer").collect())
+    star.publish(facts(spark, [*early, sale("2024-03-01", customer_id="a")]))
+    members = star.dimension("customer").collect()
+    assert known < set(members) and sorted(row.customer_key for row in members) == [1, 2, 3]
+    days = sorted(row.date_key for row in star.dimension("date").collect())
+    assert days == [20240227, 20240228, 20240229, 20240301]
 
-def test_an_update_replaces_only_touched_months_and_is_remembered(spark, tmp_path):
-    old = [sale("2024-01-01"), sale("2024-02-01")]
-    new = [sale("2024-01-09", loaded_at=LATER), sale("2024-02-09", loaded_at=LATER, unit_price=0.0)]
-    AnalyticsTable(spark, str(tmp_path)).rebuild(facts(spark, old))
-    february = set(tmp_path.glob("*/period=m2024-02/*"))
 
-    table, fact = AnalyticsTable(spark, str(tmp_path)), facts(spark, old + new)
-    assert table.update(fact) == ["2024-01"]
-    assert table.update(fact) == []
-    assert_same_rows(table.read().collect(), monthly_analytics(fact).collect())
-    assert february and february == set(tmp_path.glob("*/period=m2024-02/*"))
+def test_the_star_schema_leads_back_to_every_reported_sale(spark, data_dir):
+    rows = queries.sales_star_schema(spark, data_dir)
+    values = [name for name in rows.columns if not name.endswith("_key")]
+    expected = (
+        f"SELECT {', '.join(values)}, strftime(txn_date, '%Y%m%d')::INT AS date_key"
+        f" FROM ({statement('clean_transactions_view')})"
+    )
+    assert_matches_sql(rows.select(*values, "date_key"), expected, data_dir)
 
 
 def test_merging_again_changes_no_row_with_an_id(site):
@@ -136,7 +197,7 @@ def test_the_flow_publishes_all_that_the_dashboard_reads(site):
         return site.spark.read.parquet(table_path(site.warehouse.root, name)).first()
 
     assert site.warehouse.table("monthly_summary").first().total_orders == 2
-    assert stored("monthly_analytics").total_net_revenue == 270
+    assert site.warehouse.table("monthly_analytics").first().total_net_revenue == 270
     assert stored("executive_kpis").total_revenue == 270
     assert stored("run_health_kpis").rows_loaded == 2
     assert all(Path(table_path(str(site.warehouse_dir), name)).exists() for name in FIGURES)

@@ -5,7 +5,6 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -17,6 +16,8 @@ from tillhouse.ingest import queries as previews
 from tillhouse.ingest.bulk_load import load_staged
 from tillhouse.ingest.isolation import describe
 from tillhouse.ingest.job import run_ingest
+from tillhouse.ingest.output_load import load_output
+from tillhouse.ingest.reload_diff import reload_diff
 from tillhouse.ingest.snapshot import snapshot_drop_folder, snapshot_stage
 from tillhouse.ingest.transform import transform_folder
 from tillhouse.models import queries as models
@@ -29,9 +30,9 @@ from tillhouse.sources.drop_folder import DropFolder
 from tillhouse.sources.tables import table_path
 from tillhouse.sources.text_folder import TextFolder
 from tillhouse.streaming.drops import watch_drop_folder
-from tillhouse.warehouse import corrections, views
+from tillhouse.warehouse import analytics, corrections, views
 from tillhouse.warehouse import queries as warehouse_queries
-from tillhouse.warehouse.analytics import AnalyticsTable
+from tillhouse.warehouse.star import StarSchema
 from tillhouse.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -55,7 +56,8 @@ def setup(spark: SparkSession, args: Namespace) -> None:
 def ingest(spark: SparkSession, args: Namespace) -> bool:
     """Check, clean, load and log the new files of a drop folder."""
     warehouse = _warehouse(spark, args)
-    run = run_ingest(_drop(spark, args), args.output, warehouse, args.force, args.only)
+    site = _drop(spark, args), args.output, warehouse
+    run = run_ingest(*site, args.force, args.only, resent=args.resent)
     print(json.dumps(run.summary()))
     return run.failed > 0
 
@@ -77,9 +79,14 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 def transform(spark: SparkSession, args: Namespace) -> bool:
     """Clean every drop file into CSV output and report on each, without loading."""
     files = transform_folder(_drop(spark, args), args.output)
-    for file in files:
-        print(json.dumps(asdict(file)))
-    return any(file.status != SUCCESS for file in files)
+    for file in files.toLocalIterator():
+        print(json.dumps(file.asDict()))
+    return not files.where(files.status != SUCCESS).isEmpty()
+
+
+def diff(spark: SparkSession, args: Namespace) -> None:
+    """Show which sales a reload of the loaded drop files would add, remove or change."""
+    _deliver(reload_diff(_drop(spark, args), _warehouse(spark, args).fact()), args)
 
 
 def headers(spark: SparkSession, args: Namespace) -> bool:
@@ -97,18 +104,40 @@ def snapshot(spark: SparkSession, args: Namespace) -> None:
 
 
 def load(spark: SparkSession, args: Namespace) -> bool:
-    """Bulk-load new staged CSV files, skipping the lines that do not fit."""
+    """Bulk-load new staged files, or a transform's output, skipping the lines that do not fit."""
+    if args.output:
+        run = load_output(args.output, _warehouse(spark, args))
+        print(json.dumps(run.summary()))
+        return run.failed > 0
     counts = load_staged(TextFolder(spark, args.stage), _warehouse(spark, args)).counts
     counts.orderBy("rows_error", ascending=False).show(truncate=False)
     return not counts.where("load_status = 'LOAD_FAILED'").isEmpty()
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the monthly analytics table, or only the months that new loads touched."""
+    """Rebuild the monthly analytics table, or only the months that have changed."""
+    job = analytics.update_analytics if args.incremental else analytics.rebuild_analytics
+    print(json.dumps({"refreshed_months": len(job(_warehouse(spark, args)))}))
+
+
+def star(spark: SparkSession, args: Namespace) -> None:
+    """Publish the sales as a star schema whose keys stay as they are."""
+    warehouse = _warehouse(spark, args)
+    StarSchema(spark, warehouse.root).publish(warehouse.fact())
+
+
+def rebucket(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the fact table with another number of partitions per month."""
+    _warehouse(spark, args).rebucket(args.buckets)
+
+
+def obsolete(spark: SparkSession, args: Namespace) -> None:
+    """List the replaced folders and notes, which may be deleted while no job runs."""
     warehouse = _warehouse(spark, args)
-    table = AnalyticsTable(spark, warehouse.root)
-    months = (table.update if args.incremental else table.rebuild)(warehouse.fact())
-    print(json.dumps({"refreshed_months": len(months)}))
+    derived = analytics.open_analytics(warehouse), StarSchema(spark, warehouse.root).sales
+    for table in (warehouse.store, *derived):
+        for location in table.obsolete():
+            print(location)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -134,6 +163,8 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a query of your own over the tables and views of a warehouse."""
     warehouse = _warehouse(spark, args)
     views.publish_views(warehouse)
+    analytics.open_analytics(warehouse)
+    StarSchema(spark, warehouse.root).register(warehouse)
     _deliver(warehouse.sql(args.query), args)
 
 
@@ -144,7 +175,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         return 1 if args.job(build_session(), args) else 0
-    except AnalysisException as error:
+    except (AnalysisException, FileNotFoundError) as error:
         logger.error("%s", describe(error))
         return 2
 
@@ -178,7 +209,7 @@ def _without_exponents(result: DataFrame) -> DataFrame:
 def _parameters(query: Callable, assignments: Sequence[str]) -> dict[str, object]:
     """NAME=VALUE texts as keyword arguments, of the types that the query declares."""
     _, _, *optional = inspect.signature(query).parameters.values()
-    parsers = {int: int, float: float, date: date.fromisoformat}
+    parsers = {int: int, float: float, date: date.fromisoformat, date | None: date.fromisoformat}
     known = {each.name: parsers.get(each.annotation, str) for each in optional}
     given = {name: value for name, _, value in (each.partition("=") for each in assignments)}
     if unknown := given.keys() - known.keys():
@@ -213,6 +244,7 @@ def _parser() -> ArgumentParser:
     add(setup, stored).add_argument("--buckets", type=int, help="partitions per month, if new")
     command = add(ingest, stored, cleaned, forced)
     command.add_argument("--only", default="*", help="a pattern of names, such as '2024_11_*'")
+    command.add_argument("--resent", action="store_true", help="reload only the changed files")
     command = add(flow, stored, cleaned, forced)
     command.add_argument("--figures", nargs="+", choices=FIGURES, default=HEADLINES)
     command = add(watch, stored, cleaned)
@@ -221,7 +253,13 @@ def _parser() -> ArgumentParser:
     add(transform, cleaned)
     add(headers, dropped, shown)
     add(snapshot, stored, dropped).add_argument("--stage", help="a folder of staged files as well")
-    add(load, stored).add_argument("--stage", required=True, help="folder of staged CSV files")
+    add(diff, stored, dropped, shown)
+    source = add(load, stored).add_mutually_exclusive_group(required=True)
+    source.add_argument("--stage", help="folder of staged CSV files")
+    source.add_argument("--output", help="folder that transform has written")
+    add(star, stored)
+    add(rebucket, stored).add_argument("--buckets", type=int, required=True)
+    add(obsolete, stored)
     add(refresh, stored).add_argument("--incremental", action="store_true")
     add(merge, stored).add_argument("--rows", help="Parquet table of raw rows")
     add(repair, stored)

@@ -12,6 +12,9 @@ IS_NAMED = f"(product_name IS NOT NULL AND NOT endswith(product_name, '{UNKNOWN_
 # The period that a sale was booked in, which can differ from that of its date.
 BOOKED_MONTH = ("year", "month", "yearmonth")
 
+# The unit in which changes are tracked and stored figures replaced. Odd values share one.
+SALE_MONTH = r"if(yearmonth RLIKE r'^\d{4}-\d\d\z', yearmonth, 'other')"
+
 REGION = "initcap(region)"
 # Negative units are typing errors. Widening first keeps the lowest int from overflowing.
 UNITS = "abs(bigint(units_sold))"

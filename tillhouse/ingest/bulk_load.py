@@ -3,17 +3,21 @@
 A line that does not fit the table is skipped and counted; the rest of its file is loaded.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tillhouse import scratch
 from tillhouse.functions.csv_fields import is_blank
-from tillhouse.functions.sql import is_one_of, literal, named
+from tillhouse.functions.sql import literal, named
+from tillhouse.ingest.journal import Journal
 from tillhouse.ingest.staged import check_lines, is_everyday
+from tillhouse.ingest.transform import FileReport
 from tillhouse.operators.joins import Lookup
+from tillhouse.schemas import LOAD_FAILED
+from tillhouse.session import run_together
 from tillhouse.sources.text_folder import MAX_BATCH_FILES, TextFolder, with_line_numbers
 from tillhouse.warehouse.store import Warehouse, utc_now
 
@@ -53,21 +57,26 @@ class StagedLoad:
 def load_staged(stage: TextFolder, warehouse: Warehouse) -> StagedLoad:
     """Append the good lines of the files in a folder to the fact table. The files stay in place.
 
-    The outcome is kept in the tables `staged_loads` and `staged_errors`, and a name from which an
-    earlier load took rows is passed over.
+    The outcome is kept in the tables `staged_loads` and `staged_errors` and in the run log, and a
+    name from which an earlier load took rows is passed over. Rows are held back until their files
+    are on record, so a load that stops anywhere is finished by the next without doubling a row.
     """
     warehouse.create_table(_COUNTS_TABLE, _COUNT_COLUMNS | _STAMP)
     warehouse.create_table(_ERRORS_TABLE, _ERROR_COLUMNS | _STAMP)
-    now = literal(utc_now())
-    listing = stage.listing()
-    for names in batched(listing.names(), MAX_BATCH_FILES):
-        if pending := _never_loaded(warehouse, names):
-            with scratch.temporary_folder(stage.spark) as folder:
-                checked = scratch.materialize(check_lines(listing.lines(pending)), folder)
-                _store(warehouse, with_line_numbers(checked), now)
+    history = warehouse.table(_COUNTS_TABLE)
+    if latest := history.selectExpr("max(attempted_at)").first()[0]:
+        _finish(warehouse, latest)
+
+    started, listing = literal(utc_now()), stage.listing()
+    pending = listing.files().join(history.where("rows_loaded > 0"), "file_name", "anti")
+    for files in batched(pending.select("file_name").collect(), MAX_BATCH_FILES):
+        with scratch.temporary_folder(stage.spark) as folder:
+            lines = listing.lines([name for (name,) in files])
+            checked = scratch.materialize(check_lines(lines), folder)
+            _finish(warehouse, _hold(warehouse, with_line_numbers(checked)))
 
     def stored(table: str) -> DataFrame:
-        return warehouse.table(table).where(f"attempted_at = {now}").drop(*_STAMP)
+        return warehouse.table(table).where(f"attempted_at >= {started}").drop(*_STAMP)
 
     return StagedLoad(stored(_COUNTS_TABLE), stored(_ERRORS_TABLE))
 
@@ -96,13 +105,9 @@ def preview_load(lines: DataFrame) -> StagedLoad:
     return StagedLoad(_with_status(counts), errors)
 
 
-def _never_loaded(warehouse: Warehouse, names: Sequence[str]) -> set[str]:
-    history = warehouse.table(_COUNTS_TABLE)
-    loaded = history.where(f"rows_loaded > 0 AND {is_one_of('file_name', names)}")
-    return set(names) - {name for (name,) in loaded.select("file_name").collect()}
-
-
-def _store(warehouse: Warehouse, lines: DataFrame, now: str) -> None:
+def _hold(warehouse: Warehouse, lines: DataFrame) -> datetime:
+    """Store the good lines out of sight, then put the files on record under the time returned."""
+    now = utc_now()
     is_data = "line_no > 1 AND NOT is_blank"
     is_error = f"{is_data} AND error_kind IS NOT NULL"
     counts = lines.groupBy("file_name").agg(
@@ -112,13 +117,44 @@ def _store(warehouse: Warehouse, lines: DataFrame, now: str) -> None:
             first_error_line=f"min(line_no) FILTER (WHERE {is_error})",
         )
     )
-    outcome = {
-        _COUNTS_TABLE: _with_status(counts),
-        _ERRORS_TABLE: lines.where(is_error).select(*_ERROR_COLUMNS),
-    }
-    warehouse.append_facts(lines.where(f"{is_data} AND error_kind IS NULL"))
-    for table, rows in outcome.items():
-        rows.selectExpr("*", now).write.insertInto(warehouse.sql_name(table))
+
+    def record(table: str, rows: DataFrame) -> None:
+        rows.selectExpr("*", literal(now)).write.insertInto(warehouse.sql_name(table))
+
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.hold_facts(lines.where(f"{is_data} AND error_kind IS NULL"), _label(now)),
+        lambda: record(_ERRORS_TABLE, lines.where(is_error).select(*_ERROR_COLUMNS)),
+    )
+    # As one file, the counts of a batch appear all together or not at all.
+    record(_COUNTS_TABLE, _with_status(counts).coalesce(1))
+    return now
+
+
+def _finish(warehouse: Warehouse, attempted_at: datetime) -> None:
+    """Show the rows of a recorded batch and log its files, as far as that is not done yet."""
+    warehouse.release_facts(_label(attempted_at))
+    batch = warehouse.table(_COUNTS_TABLE).where(f"attempted_at = {literal(attempted_at)}")
+    logged = warehouse.run_log().where(f"run_timestamp = {literal(attempted_at)}")
+    if unlogged := batch.join(logged, batch.file_name == logged.source_file, "anti").collect():
+        journal, reports = Journal(warehouse), [*map(_report, sorted(unlogged))]
+        numbered = enumerate(reports, journal.last_log_id + 1)
+        journal.log(reports, {each.source_file: log_id for log_id, each in numbered}, attempted_at)
+
+
+def _report(file: Row) -> FileReport:
+    if file.load_status == LOAD_FAILED:
+        return FileReport(file.file_name, LOAD_FAILED, "No line fits the fact table")
+    return FileReport(
+        file.file_name,
+        rows_raw=file.rows_parsed,
+        rows_clean=file.rows_loaded,
+        rows_rejected=file.rows_error,
+    )
+
+
+def _label(attempted_at: datetime) -> str:
+    return f"{attempted_at:%Y%m%d-%H%M%S-%f}"
 
 
 def _with_status(counts: DataFrame) -> DataFrame:

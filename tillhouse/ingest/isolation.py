@@ -10,24 +10,22 @@ Names = Sequence[str]
 
 
 def isolate_failures[Result](
-    names: Names, attempt: Callable[[Names], Result], patience: int = 64
+    names: Names, attempt: Callable[[Names], Result], check_storage: Callable[[], None]
 ) -> Iterator[tuple[Names, Result | Exception]]:
-    """Try all names at once and halve whatever fails. Yields each part with its result or error.
+    """Try all names at once and halve whatever fails, down to single names.
 
-    After `patience` failures in a row the cause is taken to be general, such as storage being
-    down, and parts are no longer halved until one succeeds again.
+    Yields each part with its result, or a single name with its error. After every failure,
+    `check_storage` may raise to end the run, so that an outage is not blamed on the files.
     """
     waiting = [names] if names else []
-    failures_in_a_row = 0
     while waiting:
         part = waiting.pop()
         try:
             outcome = attempt(part)
-            failures_in_a_row = 0
         except Exception as error:
+            check_storage()
             outcome = error
-            failures_in_a_row += 1
-            if len(part) > 1 and failures_in_a_row < patience:
+            if len(part) > 1:
                 middle = len(part) // 2
                 waiting += [part[middle:], part[:middle]]
                 continue

@@ -5,24 +5,27 @@ with the number of files and a very large file is spread over the whole cluster.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from fnmatch import fnmatchcase
-from itertools import batched
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
 from tillhouse.functions.sql import is_one_of, named
+from tillhouse.ingest import backlog
 from tillhouse.ingest.isolation import describe, isolate_failures
 from tillhouse.ingest.journal import Journal
 from tillhouse.ingest.staged import loadable
 from tillhouse.ingest.transform import CleanedFiles, FileReport, clean_files
 from tillhouse.schemas import LOAD_FAILED, SKIPPED, SUCCESS
+from tillhouse.sources import filesystem
 from tillhouse.sources.drop_folder import DropFolder
 from tillhouse.sources.tables import from_records
-from tillhouse.sources.text_folder import MAX_BATCH_FILES, Listing
+from tillhouse.sources.text_folder import MAX_BATCH_FILES
 from tillhouse.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -32,25 +35,60 @@ logger = logging.getLogger(__name__)
 class IngestRun:
     """The summary of a run, and the way to what it stored. Ask before the next run starts."""
 
-    warehouse: Warehouse = field(repr=False)
+    journal: Journal = field(repr=False)
     names: Sequence[str] = field(repr=False)
     first_log_id: int = field(repr=False)
     load_times: list[datetime] = field(default_factory=list, repr=False)
     processed: int = 0
-    skipped: int = 0
     failed: int = 0
+    rows_loaded: int = 0
+    rows_skipped: int = 0
+
+    @property
+    def warehouse(self) -> Warehouse:
+        """The warehouse that the run loads."""
+        return self.journal.warehouse
+
+    @property
+    def skipped(self) -> int:
+        """The files that the run has left alone."""
+        return len(self.names) - self.processed - self.failed
 
     @property
     def loaded_here(self) -> str:
         """The SQL condition for a fact row to have been loaded by this run."""
         return is_one_of("loaded_at", self.load_times)
 
+    def load(self, cleaned: CleanedFiles, replace: bool = False) -> None:
+        """Store and log a batch of the run's files, adding to their rows or replacing them."""
+        log_ids = self.journal.announce(cleaned)
+        reports = _store(self.warehouse, cleaned, replace)
+        self.journal.log(reports, log_ids)
+        self.load_times.append(cleaned.loaded_at)
+        for report in reports:
+            name, misfits = report.source_file, report.rows_clean - report.rows_loadable
+            if report.status != SUCCESS:
+                logger.warning("%s %s: %s", report.status, name, report.error_message)
+            if misfits:
+                logger.warning("Skipped %d rows of %s that do not fit the table", misfits, name)
+            self.processed += report.status == SUCCESS
+            self.failed += report.status != SUCCESS
+            self.rows_loaded += report.rows_loadable
+            self.rows_skipped += misfits
+
+    def listed(self) -> DataFrame:
+        """The `source_file` of each file that the run looks at."""
+        records = [{"source_file": name} for name in self.names]
+        return from_records(self.warehouse.spark, records, {"source_file": "string"})
+
     def summary(self) -> dict[str, int]:
-        """The files processed, skipped and failed, and the rows that the two tables now have."""
+        """What became of the files and of their clean rows, and the sizes of the two tables."""
         return {
             "processed": self.processed,
             "skipped": self.skipped,
             "failed": self.failed,
+            "rows_loaded": self.rows_loaded,
+            "rows_skipped": self.rows_skipped,
             "fact_rows": self.warehouse.fact().count(),
             "log_rows": self.warehouse.run_log().count(),
         }
@@ -60,20 +98,27 @@ class IngestRun:
         return self.warehouse.run_log().where(f"log_id >= {self.first_log_id}")
 
     def files(self) -> DataFrame:
-        """Per drop file: its status and counts in this run, and what the fact table has of it."""
-        records = [{"source_file": name} for name in self.names]
-        listed = from_records(self.warehouse.spark, records, {"source_file": "string"})
-        counts = ["rows_raw", "rows_clean", "rows_rejected"]
+        """Per drop file: its status and counts in this run, and what the two tables have of it."""
+        counts = ["rows_raw", "rows_clean", "rows_rejected", "rows_loaded", "rows_skipped"]
+        announced = self.journal.entries().select("log_id", "rows_loadable")
+        logged = (
+            self.log_rows()
+            .join(announced, "log_id")
+            .withColumn("rows_loaded", F.expr(f"if(status = '{SUCCESS}', rows_loadable, 0)"))
+            .withColumn("rows_skipped", F.expr("rows_clean - rows_loaded"))
+        )
         stored = (
-            self.warehouse.fact()
+            self.warehouse.fact_around(self.names)
             .groupBy("source_file")
             .agg(*named(fact_rows="count(*)", fact_revenue=total("net_revenue")))
         )
-        logged = self.log_rows().select("source_file", "status", *counts)
+        attempts = self.warehouse.run_log().groupBy("source_file").agg(*named(log_rows="count(*)"))
         return (
-            listed.join(logged, "source_file", "left")
+            self.listed()
+            .join(logged.select("source_file", "status", *counts), "source_file", "left")
             .join(stored, "source_file", "left")
-            .fillna({"status": SKIPPED, "fact_rows": 0, **dict.fromkeys(counts, 0)})
+            .join(attempts, "source_file", "left")
+            .fillna({"status": SKIPPED, **dict.fromkeys([*counts, "fact_rows", "log_rows"], 0)})
         )
 
     def stored_months(self) -> DataFrame:
@@ -96,52 +141,53 @@ def run_ingest(
     force: bool = False,
     only: str = "*",
     files_per_batch: int = MAX_BATCH_FILES,
+    resent: bool = False,
 ) -> IngestRun:
     """Load the drop files that have no row in the fact table yet, and log each of them.
 
-    With `force`, every file is processed and replaces its stored rows. Either way a repeat never
-    doubles a row, a failing file does not stop the others, and a run that stopped midway is
-    finished first. Clean CSV output goes to `output_dir`. `only` is a pattern for the names to
-    look at, such as `2024_11_*` to reload one month.
+    With `force`, every file is processed and replaces its stored rows. With `resent`, only the
+    loaded files that have changed since do. A repeat never doubles a row, a failing file does not
+    stop the others, and a run that stopped midway is finished first. Clean CSV output goes to
+    `output_dir`. `only` is a pattern for the names to look at, such as `2024_11_*`.
     """
-    journal = Journal(warehouse)
-    resumed = journal.recover()
-    listing = drop.listing()
-    names = [name for name in listing.names() if fnmatchcase(name, only)]
-    run = ingest_files(listing, names, output_dir, journal, force, files_per_batch)
-    run.first_log_id = min([run.first_log_id, *resumed.values()])
+    listing = drop.listing(only)
+    run = start_run(warehouse, listing.names())
+    if resent:
+        changed = backlog.resent_files(listing.files(), warehouse.fact_around(run.names))
+        names = [name for (name,) in changed.select("file_name").collect()]
+    else:
+        names = run.names if force else unloaded_names(run)
+    for batch in _whole_partitions(warehouse.partition_per_file(names), files_per_batch):
+        for cleaned in clean_files(listing, batch, output_dir):
+            run.load(cleaned, replace=force or resent)
     logger.info("Finished: %s", run)
     return run
 
 
-def ingest_files(
-    listing: Listing,
-    names: Sequence[str],
-    output_dir: str,
-    journal: Journal,
-    force: bool = False,
-    files_per_batch: int = MAX_BATCH_FILES,
-) -> IngestRun:
-    """`run_ingest` for the named files, into the warehouse of a journal that has been recovered."""
-    warehouse = journal.warehouse
-    run = IngestRun(warehouse, names, journal.last_log_id + 1)
-    # Replacing a file rewrites its partition, which should then serve all its files at once.
-    for batch in batched(warehouse.in_storage_order(names) if force else names, files_per_batch):
-        loaded = {} if force else warehouse.rows_per_file(batch)
-        run.skipped += len(loaded)
-        pending = [name for name in batch if name not in loaded]
-        for cleaned in clean_files(listing, pending, output_dir):
-            log_ids = journal.announce(cleaned)
-            reports = _store(warehouse, cleaned, replace=force)
-            journal.log(reports, log_ids)
-
-            failures = [report for report in reports if report.status != SUCCESS]
-            for report in failures:
-                logger.warning("%s %s: %s", report.status, report.source_file, report.error_message)
-            run.load_times.append(cleaned.loaded_at)
-            run.processed += len(reports) - len(failures)
-            run.failed += len(failures)
-    return run
+def start_run(warehouse: Warehouse, names: Sequence[str]) -> IngestRun:
+    """Finish what a stopped run left open, and begin a run over the named files."""
+    journal = Journal(warehouse)
+    resumed = journal.recover()
+    return IngestRun(journal, names, min([journal.last_log_id + 1, *resumed.values()]))
+
+
+def unloaded_names(run: IngestRun) -> list[str]:
+    """The files of a run that have no row in the fact table, by one join however many there are."""
+    loaded = run.warehouse.fact_around(run.names).select("source_file").distinct()
+    return sorted(name for (name,) in run.listed().join(loaded, "source_file", "anti").collect())
+
+
+def _whole_partitions(partitions: Mapping[str, str], size: int) -> Iterator[list[str]]:
+    """Batches of about `size` names that end between partitions, so that each is written once."""
+    batch = []
+    for _, group in groupby(sorted(partitions, key=partitions.get), partitions.get):
+        names = sorted(group)
+        if batch and len(batch) + len(names) > size:
+            yield batch
+            batch = []
+        batch += names
+    if batch:
+        yield batch
 
 
 def _store(warehouse: Warehouse, cleaned: CleanedFiles, replace: bool) -> list[FileReport]:
@@ -160,7 +206,8 @@ def _store(warehouse: Warehouse, cleaned: CleanedFiles, replace: bool) -> list[F
         else:
             warehouse.append_facts(rows)
 
-    for names, outcome in isolate_failures(valid, write):
+    check_storage = partial(filesystem.require_writable, warehouse.spark, warehouse.root)
+    for names, outcome in isolate_failures(valid, write, check_storage):
         if isinstance(outcome, Exception):
             # If even this fails, the run stops and its journal entries stay open for the next.
             warehouse.undo_load(names, cleaned.loaded_at)

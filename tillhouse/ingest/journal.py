@@ -6,26 +6,24 @@ rows are stamped with. It also serves as the lasting quality report of every att
 """
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, fields
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import is_one_of, literal
-from tillhouse.ingest.transform import CleanedFiles, FileReport
+from tillhouse.functions.sql import literal, named
+from tillhouse.ingest.transform import BAD_HEADER, REPORT_COLUMNS, CleanedFiles, FileReport
 from tillhouse.operators.joins import join_lookup
-from tillhouse.schemas import LOG_COLUMNS
+from tillhouse.schemas import LOG_COLUMNS, SUCCESS
 from tillhouse.sources.tables import from_records
 from tillhouse.warehouse.store import Warehouse, utc_now
 
 logger = logging.getLogger(__name__)
 
 _TABLE = "load_journal"
-_REPORT_COLUMNS = {
-    field.name: "bigint" if field.type is int else "string" for field in fields(FileReport)
-}
-_COLUMNS = {"log_id": "bigint", "origin": "string", "loaded_at": "timestamp_ntz", **_REPORT_COLUMNS}
+_COLUMNS = {"log_id": "bigint", "origin": "string", "loaded_at": "timestamp_ntz", **REPORT_COLUMNS}
 
 
 class Journal:
@@ -56,22 +54,31 @@ class Journal:
         self._one_file(entries, _COLUMNS).write.insertInto(self.warehouse.sql_name(_TABLE))
         return {entry["source_file"]: entry["log_id"] for entry in entries}
 
-    def log(self, reports: Sequence[FileReport], log_ids: Mapping[str, int]) -> None:
+    def log(
+        self, reports: Sequence[FileReport], log_ids: Mapping[str, int], at: datetime | None = None
+    ) -> None:
         """Add files to the run log under their reserved ids, which closes their entries."""
-        now = utc_now()
+        now = at or utc_now()
         rows = [
             {"log_id": log_ids[report.source_file], "run_timestamp": now, **asdict(report)}
             for report in reports
         ]
         self.warehouse.append_log(self._one_file(rows, LOG_COLUMNS))
 
-    def logged_files(self, names: Collection[str]) -> set[str]:
-        """Those of the named files that this origin has taken all the way to the log."""
-        own = self.entries().where(
-            f"origin = {literal(self._origin)} AND {is_one_of('source_file', names)}"
+    def attempts(self, origin_prefix: str) -> DataFrame:
+        """`(file_name, is_settled)` of the files that some origins have taken to the log.
+
+        A file is settled if another try could not end otherwise, because it loaded or its header
+        is wrong, and also if this very origin has tried it.
+        """
+        own = self.entries().where(f"startswith(origin, {literal(origin_prefix)})")
+        closed = own.select("log_id", "source_file", "origin").join(
+            self.warehouse.run_log(), ["log_id", "source_file"]
+        )
+        is_final = f"status = '{SUCCESS}' OR startswith(error_message, {literal(BAD_HEADER)})"
+        return closed.groupBy(*named(file_name="source_file")).agg(
+            *named(is_settled=f"bool_or({is_final} OR origin = {literal(self._origin)})")
         )
-        closed = own.join(self.warehouse.run_log(), ["log_id", "source_file"], "semi")
-        return {name for (name,) in closed.select("source_file").distinct().collect()}
 
     def loaded_rows(self) -> DataFrame:
         """The fact rows that came in through ingest, as opposed to a bulk load or a merge."""
@@ -91,7 +98,7 @@ class Journal:
         log_ids = {entry.source_file: entry.log_id for entry in entries}
         stored = self.warehouse.rows_per_file(log_ids, loaded_at)
         whole = [
-            FileReport(**{name: entry[name] for name in _REPORT_COLUMNS})
+            FileReport(**{name: entry[name] for name in REPORT_COLUMNS})
             for entry in entries
             if stored.get(entry.source_file) == entry.rows_loadable
         ]

@@ -12,19 +12,20 @@ from tillhouse.operators.ordering import with_running_totals
 from tillhouse.schemas import LINE_COLUMNS
 from tillhouse.sources.drop_folder import DropFolder, bind_fields, valid_layouts, with_header_names
 from tillhouse.sources.tables import save_table
-from tillhouse.sources.text_folder import TextFolder, with_line_numbers
+from tillhouse.sources.text_folder import Listing, TextFolder, with_line_numbers
 
 
 def snapshot_drop_folder(drop: DropFolder, data_dir: str) -> None:
     """Replace the tables `drop_files`, `drop_lines` and `drop_rows` of a data folder."""
-    files = save_table(drop.files(), data_dir, "drop_files")
-    lines = save_table(_numbered_lines(drop), data_dir, "drop_lines")
+    listing = drop.listing()
+    files = save_table(listing.files(), data_dir, "drop_files")
+    lines = save_table(_numbered_lines(listing), data_dir, "drop_lines")
     save_table(raw_rows(files, lines), data_dir, "drop_rows")
 
 
 def snapshot_stage(stage: TextFolder, data_dir: str) -> None:
     """Replace the table `stage_lines` of a data folder."""
-    save_table(_numbered_lines(stage), data_dir, "stage_lines")
+    save_table(_numbered_lines(stage.listing()), data_dir, "stage_lines")
 
 
 def raw_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -41,5 +42,5 @@ def raw_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     return bind_fields(data.select("*", *named(row_id="last_id - last_no + line_no")), "row_id")
 
 
-def _numbered_lines(folder: TextFolder) -> DataFrame:
-    return with_line_numbers(scratch.materialize(folder.listing().lines())).select(*LINE_COLUMNS)
+def _numbered_lines(listing: Listing) -> DataFrame:
+    return with_line_numbers(scratch.materialize(listing.lines())).select(*LINE_COLUMNS)

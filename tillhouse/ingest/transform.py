@@ -1,13 +1,13 @@
 """From drop files to clean CSV output, with a report on each file."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass, fields
 from datetime import datetime
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
@@ -15,14 +15,20 @@ from tillhouse.cleaning import chain, quality
 from tillhouse.functions.sql import literal, named
 from tillhouse.ingest.isolation import describe, isolate_failures
 from tillhouse.ingest.staged import TEXT_FITS
-from tillhouse.schemas import ERROR_MESSAGE_LIMIT, FACT_COLUMNS, FAILED, SUCCESS
+from tillhouse.schemas import ERROR_MESSAGE_LIMIT, FACT_COLUMNS, FAILED, SUCCESS, ddl
+from tillhouse.sources import filesystem
 from tillhouse.sources.clean_csv import write_clean_csv
-from tillhouse.sources.drop_folder import DropBatch, DropFolder
+from tillhouse.sources.drop_folder import DropBatch, DropFolder, mark_headers
+from tillhouse.sources.tables import from_records
 from tillhouse.sources.text_folder import MAX_BATCH_FILES, Listing
 from tillhouse.warehouse.store import utc_now
 
 logger = logging.getLogger(__name__)
 
+BAD_HEADER = "The header lacks these columns: "
+
+_REPORTS = "_transform/reports"
+
 
 @dataclass(frozen=True)
 class FileReport:
@@ -41,6 +47,12 @@ class FileReport:
     rows_loadable: int = 0
 
 
+REPORT_COLUMNS = {
+    field.name: "bigint" if field.type is int else "string" for field in fields(FileReport)
+}
+_KEPT_REPORT_COLUMNS = REPORT_COLUMNS | {"made_at": "timestamp_ntz"}
+
+
 @dataclass(frozen=True)
 class CleanedFiles:
     """Files that were cleaned together. `sales` is None if they could not be read."""
@@ -50,33 +62,76 @@ class CleanedFiles:
     sales: DataFrame | None = None
 
 
-def transform_folder(drop: DropFolder, output_dir: str) -> list[FileReport]:
-    """Clean every drop file into `output_dir`, replacing its earlier output. Nothing is loaded."""
-    listing = drop.listing()
-    batches = clean_files(listing, listing.names(), output_dir)
-    return [report for cleaned in batches for report in cleaned.reports]
+def transform_folder(drop: DropFolder, output_dir: str) -> DataFrame:
+    """Clean every drop file into `output_dir`, replacing its earlier output. Nothing is loaded.
+
+    Returns the report on each file. The reports are kept with the output, for a later load to log.
+    """
+    spark, listing, started = drop.spark, drop.listing(), utc_now()
+    filesystem.make_folder(spark, f"{output_dir}/{_REPORTS}")
+    for cleaned in clean_files(listing, listing.names(), output_dir):
+        records = [asdict(report) | {"made_at": cleaned.loaded_at} for report in cleaned.reports]
+        reports = from_records(spark, records, _KEPT_REPORT_COLUMNS).coalesce(1)
+        reports.write.mode("append").parquet(f"{output_dir}/{_REPORTS}")
+    return _kept_reports(spark, output_dir).where(f"made_at >= {literal(started)}").drop("made_at")
+
+
+def latest_reports(spark: SparkSession, output_dir: str) -> DataFrame:
+    """For each drop file that was transformed into a folder, the report of the last time."""
+    latest = F.max_by(F.struct(*REPORT_COLUMNS), "made_at").alias("report")
+    return _kept_reports(spark, output_dir).groupBy("source_file").agg(latest).select("report.*")
 
 
 def clean_files(listing: Listing, names: Sequence[str], output_dir: str) -> Iterator[CleanedFiles]:
-    """Clean the named files batch by batch. A batch's `sales` last until the next is asked for."""
+    """Clean the named files batch by batch, and write their output."""
+    drop, clean = listing.folder, partial(_clean, listing, output_dir)
+    return in_batches(drop.spark, names, clean, drop.path, output_dir)
+
+
+def in_batches(
+    spark: SparkSession,
+    names: Sequence[str],
+    read: Callable[[Sequence[str], str], CleanedFiles],
+    source: str,
+    *targets: str,
+) -> Iterator[CleanedFiles]:
+    """`read` some files and a scratch folder at a time. A file that makes it fail, fails alone.
+
+    A batch's `sales` last until the next is asked for. If the folder `source` is gone, or one of
+    `targets` cannot be written, the error is raised instead and the files stay pending.
+    """
+
+    def check_storage(folder: str) -> None:
+        filesystem.require(spark, source)
+        for target in (folder, *targets):
+            filesystem.require_writable(spark, target)
+
     for batch in batched(names, MAX_BATCH_FILES):
-        with scratch.temporary_folder(listing.folder.spark) as folder:
-            attempt = partial(_clean, listing, output_dir=output_dir, folder=folder)
-            for part, outcome in isolate_failures(batch, attempt):
+        with scratch.temporary_folder(spark) as folder:
+            attempt, check = partial(read, folder=folder), partial(check_storage, folder)
+            for part, outcome in isolate_failures(batch, attempt, check):
                 if isinstance(outcome, Exception):
-                    message = describe(outcome)
-                    reports = [FileReport(name, FAILED, message) for name in part]
-                    yield CleanedFiles(reports, utc_now())
+                    yield CleanedFiles([FileReport(*part, FAILED, describe(outcome))], utc_now())
                 else:
                     yield outcome
 
 
-def _clean(listing: Listing, names: Sequence[str], output_dir: str, folder: str) -> CleanedFiles:
+def screened_rows(batch: DropBatch) -> DataFrame:
+    """The distinct raw rows of a batch with their `copies` and `reject_reason`, from one scan."""
+    counted = mark_headers(chain.deduplicate(batch.rows_and_headers()))
+    without_headers = counted.withColumn("copies", F.expr("copies - int(is_header)"))
+    return chain.screen(without_headers.where("copies > 0"))
+
+
+def _kept_reports(spark: SparkSession, output_dir: str) -> DataFrame:
+    return spark.read.schema(ddl(_KEPT_REPORT_COLUMNS)).parquet(f"{output_dir}/{_REPORTS}")
+
+
+def _clean(listing: Listing, output_dir: str, names: Sequence[str], folder: str) -> CleanedFiles:
     loaded_at = utc_now()
     batch = DropBatch(listing, names, folder)
-    screened = chain.screen(chain.deduplicate(batch.rows()))
     # The report, the CSV output and the load all read this one result of parsing.
-    rows = scratch.materialize(chain.typed(screened, "copies", "reject_reason"), folder)
+    rows = scratch.materialize(chain.typed(screened_rows(batch), "copies", "reject_reason"), folder)
 
     counts = rows.groupBy("source_file").agg(
         *quality.report_counts(),
@@ -84,6 +139,7 @@ def _clean(listing: Listing, names: Sequence[str], output_dir: str, folder: str)
     )
     headers = batch.header_checks().selectExpr(
         "file_name AS source_file",
+        f"left(error, {ERROR_MESSAGE_LIMIT}) AS error",
         "missing_columns",
         f"left(extra_columns, {ERROR_MESSAGE_LIMIT}) AS extra_columns",
     )
@@ -98,9 +154,11 @@ def _clean(listing: Listing, names: Sequence[str], output_dir: str, folder: str)
 
 
 def _report(file: Row) -> FileReport:
+    if file.error:
+        return FileReport(file.source_file, FAILED, file.error)
     if file.missing_columns:
         missing = file.missing_columns.replace("|", ", ")
-        return FileReport(file.source_file, FAILED, f"The header lacks these columns: {missing}")
+        return FileReport(file.source_file, FAILED, BAD_HEADER + missing)
     if file.extra_columns:
         logger.warning("Ignoring extra columns of %s: %s", file.source_file, file.extra_columns)
     counted = [field.name for field in fields(FileReport) if field.type is int]

@@ -9,7 +9,7 @@ from tillhouse.reports import dashboard
 from tillhouse.session import run_together
 from tillhouse.sources.drop_folder import DropFolder
 from tillhouse.sources.tables import save_table
-from tillhouse.warehouse.analytics import AnalyticsTable
+from tillhouse.warehouse.analytics import rebuild_analytics
 from tillhouse.warehouse.store import Warehouse
 from tillhouse.warehouse.views import publish_views
 
@@ -30,16 +30,13 @@ HEADLINES = ("executive_kpis", "run_health_kpis")
 def publish_dashboard(warehouse: Warehouse, figures: Sequence[str] = HEADLINES) -> None:
     """Rebuild the analytics table, publish the views and store `figures` under the root."""
 
-    def rebuild_analytics() -> None:
-        AnalyticsTable(warehouse.spark, warehouse.root).rebuild(warehouse.fact())
-
     def store(name: str) -> None:
         source, report = FIGURES[name]
         save_table(report(warehouse.table(source)), warehouse.root, name)
 
     publish_views(warehouse)
     stores = (partial(store, name) for name in set(figures))
-    run_together(warehouse.spark, rebuild_analytics, *stores)
+    run_together(warehouse.spark, partial(rebuild_analytics, warehouse), *stores)
 
 
 def run_flow(

@@ -76,6 +76,14 @@ TEXT_LIMITS = {
     "source_file": 200,
 }
 
+# Nearly every sale has its own id and amounts, so Parquet would build their dictionaries in vain.
+_RARELY_REPEATED = ("transaction_id", "unit_price", *MONEY_COLUMNS)
+WRITE_OPTIONS = {
+    f"parquet.enable.dictionary#{name}": "false"
+    for name in _RARELY_REPEATED
+    if name not in ("profit_margin_pct", "monthly_target")
+}
+
 # The run log: one row per attempt at a file.
 LOG_COLUMNS = {
     "log_id": "bigint",

@@ -11,8 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.schemas import WRITE_OPTIONS
 from tillhouse.sources import filesystem
-from tillhouse.sources.tables import WRITE_OPTIONS
 
 _INPUT_BYTES_PER_FILE = 4 << 20
 _NO_LIMIT = (1 << 31) - 1
@@ -63,7 +63,7 @@ def materialize(df: DataFrame, folder: str | None = None, **options: str) -> Dat
 
 
 def _most_files(df: DataFrame) -> int:
-    """One per core or per few MB of input. A file per shuffle partition would mostly be overhead."""
+    """One per core or per few MB of input. A file per shuffle partition is mostly overhead."""
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
     by_size = min(size // _INPUT_BYTES_PER_FILE, _NO_LIMIT)

@@ -4,7 +4,7 @@ Each part has a header and the columns of the fact table, with ISO dates and tim
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,12 @@ def read_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(paths, header=True, recursiveFileLookup=True, mode="FAILFAST")
 
 
+def read_clean_lines(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
+    """`(line, file)` for the output of the named drop files, without the header of each part."""
+    lines = spark.read.schema("line string, file string").text(folder, lineSep=_FORMAT["lineSep"])
+    return lines.where(f"{is_one_of('file', names)} AND line != '{','.join(FACT_COLUMNS)}'")
+
+
 def _part_of_row(sizes: Mapping[str, int], rows_per_part: int) -> str:
     """Large files are cut into a power of two of parts, so a few cases cover all of them."""
     by_parts = defaultdict(list)

@@ -5,7 +5,7 @@ complaint and be wrong. Here each header is checked and fields are bound by name
 in one plan.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import batched
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.functions.csv_fields import is_blank, is_well_quoted, split_fields
-from tillhouse.functions.sql import literal, named, sort_friendly
+from tillhouse.functions.sql import literal, named
 from tillhouse.operators.projection import compute_once
 from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.sources.tables import from_records
@@ -23,26 +23,22 @@ from tillhouse.sources.text_folder import MAX_BATCH_FILES, Listing, TextFolder
 EXTENSION = ".csv"
 
 _EXPECTED = f"array({', '.join(map(literal, RAW_COLUMNS))})"
-_MAY_BE_HEADER = f"contains(line, {literal(RAW_COLUMNS[0])})"
 
 
 class DropFolder(TextFolder):
-    """A folder of drop files. Only names that end in `.csv`, in that case, count."""
+    """A folder of drop files. All names that end in `.csv`, in that case, count, and no others."""
 
-    scan_options = TextFolder.scan_options | {"pathGlobFilter": f"*{EXTENSION}"}
+    def takes(self, name: str) -> bool:
+        return name.endswith(EXTENSION)
 
     def check_headers(self) -> DataFrame:
         """Per drop file, whether its header is valid, and the names it lacks or adds."""
-        return _union(batch.header_checks() for batch in self._batches())
+        checks = (batch.header_checks() for batch in drop_batches(self.listing()))
+        return union_all(checks).drop("error")
 
     def read(self) -> DataFrame:
         """The raw rows of every drop file with a valid header."""
-        return _union(batch.rows() for batch in self._batches())
-
-    def _batches(self) -> Iterator["DropBatch"]:
-        listing = self.listing()
-        for names in list(batched(listing.names(), MAX_BATCH_FILES)) or [()]:
-            yield DropBatch(listing, names)
+        return union_all(batch.rows() for batch in drop_batches(self.listing()))
 
 
 class DropBatch:
@@ -51,45 +47,61 @@ class DropBatch:
     def __init__(self, listing: Listing, names: Sequence[str], scratch_folder: str | None = None):
         if len(names) > MAX_BATCH_FILES:
             raise ValueError(f"A batch holds at most {MAX_BATCH_FILES} files, not {len(names)}")
-        self._spark = listing.folder.spark
+        self._listing = listing
         self._names = names
-        self._lines = listing.lines(names)
-        self._openings = scratch.materialize(_opening_lines(self._lines), scratch_folder)
+        first_lines = scratch.materialize(listing.first_lines(names), scratch_folder)
+        self._headers = with_header_names(first_lines)
 
     def header_checks(self) -> DataFrame:
-        """`(file_name, is_valid, missing_columns, extra_columns)`, names sorted and joined by |.
+        """`(file_name, is_valid, missing_columns, extra_columns, error)` for each file.
 
-        A missing column makes a file invalid; an extra one does not. An empty file lacks all.
+        Names are sorted and joined by |. A missing column makes a file invalid; an extra one does
+        not. An empty file lacks all columns, as does one whose `error` says why it is unreadable.
         """
         records = [{"file_name": name} for name in self._names]
-        files = from_records(self._spark, records, {"file_name": "string"})
+        files = from_records(self._listing.folder.spark, records, {"file_name": "string"})
         names = "coalesce(names, array())"
         missing = f"array_except({_EXPECTED}, {names})"
         extra = f"array_except(array_remove({names}, ''), {_EXPECTED})"
-        return files.join(self._headers(), "file_name", "left").select(
+        return files.join(self._headers, "file_name", "left").select(
             "file_name",
             *named(
                 is_valid=f"size({missing}) = 0",
                 missing_columns=f"array_join(sort_array({missing}), '|')",
                 extra_columns=f"array_join(sort_array({extra}), '|')",
             ),
+            "error",
         )
 
+    def rows_and_headers(self) -> DataFrame:
+        """The raw rows of the files with a valid header, and one more row for each header.
+
+        This is one scan without a shuffle, and it opens no other file.
+        """
+        return bind_fields(self._lines_with_places())
+
     def rows(self) -> DataFrame:
-        """The raw rows of the files with a valid header, as `bind_fields` gives them."""
-        layouts = valid_layouts(self._headers()).selectExpr(
-            "file_name", "position AS header_position", "places"
-        )
-        ordinary = self._lines.select("file_name", "line").where(f"NOT {_MAY_BE_HEADER}")
-        set_aside = self._openings.where("NOT is_first").drop("is_first")
-        return bind_fields(
-            ordinary.unionByName(set_aside, allowMissingColumns=True)
-            .join(F.broadcast(layouts), "file_name")
-            .where("position IS DISTINCT FROM header_position")
-        )
+        """The raw rows alone. A header that is repeated further down is an ordinary row."""
+        lines = self._lines_with_places()
+        suspects = bind_fields(lines.where(f"contains(line, {literal(RAW_COLUMNS[0])})"))
+        headers = mark_headers(suspects).where("is_header").groupBy("source_file").count()
+        repeats = headers.selectExpr("source_file", "explode(array_repeat(0, int(count) - 1))")
+        repeated = repeats.selectExpr("source_file", *map(literal, RAW_COLUMNS))
+        others = mark_headers(bind_fields(lines)).where("NOT is_header")
+        return others.drop("is_header").union(repeated)
+
+    def _lines_with_places(self) -> DataFrame:
+        columns = {"file_name": "string", "places": "array<int>"}
+        layouts = valid_layouts(self._headers).select(*columns).collect()
+        lines = self._listing.lines([name for name, _ in layouts]).select("file_name", "line")
+        known = from_records(lines.sparkSession, layouts, columns)
+        return lines.join(F.broadcast(known), "file_name")
+
 
-    def _headers(self) -> DataFrame:
-        return with_header_names(self._openings.where("is_first"))
+def drop_batches(listing: Listing, names: Sequence[str] | None = None) -> list[DropBatch]:
+    """The named files, or all, in at least one batch."""
+    groups = batched(listing.names() if names is None else names, MAX_BATCH_FILES)
+    return [DropBatch(listing, group) for group in list(groups) or [()]]
 
 
 def with_header_names(first_lines: DataFrame) -> DataFrame:
@@ -113,28 +125,20 @@ def bind_fields(lines: DataFrame, *carried: str) -> DataFrame:
         f"if(fields[{index}] = '', NULL, fields[{index}]) AS {name}"
         for index, name in enumerate(RAW_COLUMNS)
     )
-    return (
-        compute_once(lines.where(f"NOT {is_blank('line')}"), as_sent=split_fields("line"))
-        .selectExpr("*", "transform(places, place -> get(as_sent, place)) AS fields")
-        .selectExpr(*carried, "file_name AS source_file", *values)
-    )
+    split = compute_once(lines.where(f"NOT {is_blank('line')}"), as_sent=split_fields("line"))
+    bound = compute_once(split, fields="transform(places, place -> get(as_sent, place))")
+    return bound.selectExpr(*carried, "file_name AS source_file", *values)
 
 
-def _opening_lines(lines: DataFrame) -> DataFrame:
-    """The first line of each file and, apart from that, every line that may be a valid header.
+def mark_headers(rows: DataFrame) -> DataFrame:
+    """Add `is_header`. Bound by name, a header gives the row in which each column holds its name.
 
-    Positions hold within one scan only. With these few lines set aside, the scan of all the
-    others needs no position to leave the headers out, and so no shuffle.
+    A filter on the columns themselves would make the planner derive a constraint for every subset
+    of them that a later step renames.
     """
-    roles = f"stack(2, split = 0, NULL, {_MAY_BE_HEADER}, position) AS (has_role, apart)"
-    return (
-        lines.selectExpr("*", roles)
-        .where("has_role")
-        .groupBy(*sort_friendly("file_name"), "apart")
-        .agg(*named(position="min(position)", line="min_by(line, position)"))
-        .selectExpr("file_name", "apart IS NULL AS is_first", "position", "line")
-    )
+    return compute_once(rows, is_header=" AND ".join(f"{n} <=> '{n}'" for n in RAW_COLUMNS))
 
 
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more DataFrames with the same columns."""
     return reduce(lambda first, second: first.unionByName(second), frames)

@@ -3,9 +3,25 @@
 They go through the session's Hadoop configuration, so they work wherever Spark can read.
 """
 
+import uuid
+from collections.abc import Iterator
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+
+class FileEntry(NamedTuple):
+    """A file in a folder, with the microseconds from 1970 to its last change."""
+
+    name: str
+    size: int
+    modified_micros: int
+
+    @property
+    def modified_at(self) -> datetime:
+        """When the file was last changed, in UTC."""
+        return datetime(1970, 1, 1) + timedelta(microseconds=self.modified_micros)
 
 
 def resolve(spark: SparkSession, location: str):
@@ -31,11 +47,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def modified(spark: SparkSession, location: str) -> datetime:
-    """When a file was last changed, in UTC."""
-    system, path = resolve(spark, location)
-    since_1970 = timedelta(milliseconds=system.getFileStatus(path).getModificationTime())
-    return datetime(1970, 1, 1) + since_1970
+def require(spark: SparkSession, location: str) -> None:
+    """Raise an error unless there is a file or folder at a location."""
+    if not exists(spark, location):
+        raise FileNotFoundError(f"There is nothing at {location}")
+
+
+def require_writable(spark: SparkSession, folder: str) -> None:
+    """Raise an error unless a file can be written to a folder."""
+    probe = f"{folder}/_probe-{uuid.uuid4().hex}"
+    write_bytes(spark, probe, b"\0")
+    system, path = resolve(spark, probe)
+    system.delete(path, False)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -44,12 +67,33 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """The URIs of a scan's files. `DataFrame.inputFiles` fetches them from the JVM one by one."""
-    joined = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join(
-        " ", scan._jdf.inputFiles()
-    )
-    return joined.split(" ") if joined else []
+def files(spark: SparkSession, folder: str) -> Iterator[FileEntry]:
+    """The files directly in a folder, those that a scan would hide included."""
+    require(spark, folder)
+    system, path = resolve(spark, folder)
+    for status in system.listStatus(path):
+        if status.isFile():
+            name, millis = status.getPath().getName(), status.getModificationTime()
+            yield FileEntry(name, status.getLen(), 1000 * millis)
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, fetched in one call; none if the folder is absent."""
+    system, path = resolve(spark, folder)
+    if not system.exists(path):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return [each.rpartition("/")[2] for each in listed.mkString("\0").split("\0") if each]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new location, at which there is none yet."""
+    system, path = resolve(spark, target)
+    if system.exists(path):
+        raise FileExistsError(f"Another job has written {target}")
+    if not system.rename(resolve(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def folder_size(spark: SparkSession, folder: str) -> int:
@@ -68,18 +112,18 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
-def write_note(spark: SparkSession, location: str, text: str) -> None:
-    """Keep a short text, such as a progress mark, in a file."""
-    write_bytes(spark, location, text.encode())
+def publish_note(spark: SparkSession, location: str, text: str) -> None:
+    """Keep a short text in a new file, which appears whole or not at all."""
+    draft = f"{location}.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, text.encode())
+    move(spark, draft, location)
 
 
-def read_note(spark: SparkSession, location: str) -> str | None:
-    """The text that `write_note` kept, or None if there is none."""
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text that `publish_note` kept."""
     system, path = resolve(spark, location)
-    if not system.exists(path):
-        return None
     stream = system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode() or None
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()

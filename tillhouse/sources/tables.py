@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.sql import is_one_of
+from tillhouse.schemas import WRITE_OPTIONS
 from tillhouse.sources import filesystem
+from tillhouse.sources.versioned import VersionedTable, is_versioned
 
 TABLES = {
     "drop_files": schemas.LISTING_COLUMNS,
@@ -19,14 +21,6 @@ TABLES = {
     "run_log": schemas.LOG_COLUMNS,
 }
 
-# Nearly every sale has its own id and amounts, so Parquet would build their dictionaries in vain.
-_RARELY_REPEATED = ("transaction_id", "unit_price", *schemas.MONEY_COLUMNS)
-WRITE_OPTIONS = {
-    f"parquet.enable.dictionary#{name}": "false"
-    for name in _RARELY_REPEATED
-    if name not in ("profit_margin_pct", "monthly_target")
-}
-
 _PERIOD = "period"
 
 
@@ -37,9 +31,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `TABLES`, read with its declared schema."""
-    columns = TABLES[name]
-    reader = spark.read.schema(schemas.ddl(columns))
-    return reader.parquet(table_path(data_dir, name)).selectExpr(*columns)
+    columns, path = TABLES[name], table_path(data_dir, name)
+    if is_versioned(spark, path):
+        return VersionedTable(spark, path, columns).read()
+    return spark.read.schema(schemas.ddl(columns)).parquet(path).selectExpr(*columns)
 
 
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,98 +1,99 @@
 """A folder of text files, read as lines. A large file is read in many splits at once."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
-from typing import ClassVar
-from urllib.parse import unquote, urlsplit
+from fnmatch import fnmatchcase
+from functools import cached_property
+from itertools import batched
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import is_one_of, literal, named
 from tillhouse.operators.joins import join_lookup
-from tillhouse.schemas import LISTING_COLUMNS
+from tillhouse.schemas import LISTING_COLUMNS, ddl
 from tillhouse.sources import filesystem
+from tillhouse.sources.direct import DirectFolder
+from tillhouse.sources.filesystem import FileEntry
 from tillhouse.sources.tables import from_records
+from tillhouse.workers import Batches, map_batches
 
 # Files are worked on in batches, which bounds all that is kept or broadcast per file.
 MAX_BATCH_FILES = 20_000
 
+# The recursive lookup keeps Spark from taking subfolders for partitions.
+SCAN_OPTIONS = {"recursiveFileLookup": "true"}
+
+_HIDDEN = ("_", ".")
+_SPLIT_BYTES = 128 << 20
+_LINES_AT_ONCE = 10_000
+_LINE_COLUMNS = {"file_name": "string", "split": "bigint", "position": "bigint", "line": "string"}
+_FIRST_LINE_COLUMNS = dict.fromkeys(["file_name", "line", "error"], "string")
+
 
 @dataclass(frozen=True)
 class TextFolder:
     """The files directly in `path`. Subfolders, such as an archive, are passed over.
 
-    So are names that begin with '.' or '_', which Spark takes for unfinished files. Set
-    `escaped_names` if names are percent-encoded on the way in. That lets a sender use names which
-    Spark would hide or the file system would refuse, such as `_1.csv` or `09:30.csv`.
+    Set `escaped_names` if names are percent-encoded on the way in, which lets a sender use names
+    that the file system would refuse.
     """
 
     spark: SparkSession
     path: str
     escaped_names: bool = False
 
-    # The recursive lookup keeps Spark from taking subfolders for partitions.
-    scan_options: ClassVar[dict[str, str]] = {"recursiveFileLookup": "true"}
-
-    def listing(self) -> "Listing":
-        """The files that the folder holds now."""
-        return Listing(self, self._scan("text", lineSep="\n"))
-
-    def files(self) -> DataFrame:
-        """`(file_name, size_bytes, modified_at)` of each file, with times in UTC."""
-        scan = self._scan("binaryFile")
-        since_1970 = "INTERVAL '0.001' SECOND * unix_millis(modificationTime)"
-        filled = self.with_file_names(scan).select(
-            "file_name",
-            *named(size_bytes="length", modified_at=f"TIMESTAMP_NTZ '1970-01-01' + {since_1970}"),
-        )
-        empty = [
-            {"file_name": name, "size_bytes": 0, "modified_at": filesystem.modified(self.spark, at)}
-            for name, at in self._empty_files(scan).items()
-        ]
-        return filled.union(from_records(self.spark, empty, LISTING_COLUMNS))
-
-    def empty_names(self) -> set[str]:
-        """The files without a byte."""
-        return set(self._empty_files(self._scan("binaryFile")))
-
-    def locations(self, scan: DataFrame) -> dict[str, str]:
-        """Where each of the folder's own files in a scan lies, by name."""
-        prefix = urlsplit(self._uri_prefix()).path
-        paths = (urlsplit(uri).path.removeprefix(prefix) for uri in filesystem.input_files(scan))
-        stored = (unquote(path) for path in paths if "/" not in path)
-        return {unquote(n) if self.escaped_names else n: f"{self.path}/{n}" for n in stored}
+    def takes(self, name: str) -> bool:
+        """Whether a file is data. Markers and checksums, such as `_SUCCESS`, are not."""
+        return name.endswith(".csv") or not name.startswith(_HIDDEN)
+
+    def listing(self, only: str = "*") -> "Listing":
+        """The files that the folder holds now, or those whose names fit a pattern."""
+        direct = DirectFolder.reach(filesystem.uri(self.spark, self.path))
+        found = direct.files() if direct else filesystem.files(self.spark, self.path)
+        entries = {
+            unquote(entry.name) if self.escaped_names else entry.name: entry
+            for entry in found
+            if self.takes(entry.name)
+        }
+        return Listing(self, direct, {n: e for n, e in entries.items() if fnmatchcase(n, only)})
 
     def with_file_names(self, scan: DataFrame) -> DataFrame:
         """Narrow a scan of the folder to its own files, and add `file_name`."""
-        prefix = literal(self._uri_prefix())
+        prefix = literal(filesystem.uri(self.spark, self.path).rstrip("/") + "/")
         name = _unescaped("_metadata.file_name")
         own_files = scan.where(f"_metadata.file_path = concat({prefix}, _metadata.file_name)")
         return own_files.select(
             "*", *named(file_name=_unescaped(name) if self.escaped_names else name)
         )
 
-    def _scan(self, file_format: str, **options: str) -> DataFrame:
-        return self.spark.read.load(self.path, file_format, **self.scan_options, **options)
-
-    def _empty_files(self, scan: DataFrame) -> dict[str, str]:
-        """A scan lists an empty file but gives no row for it."""
-        filled = {name for (name,) in self.with_file_names(scan).select("file_name").collect()}
-        return {name: at for name, at in self.locations(scan).items() if name not in filled}
-
-    def _uri_prefix(self) -> str:
-        return filesystem.uri(self.spark, self.path).rstrip("/") + "/"
-
 
 @dataclass(frozen=True)
 class Listing:
-    """The files of a folder at one moment. Storage is asked once, however often they are read."""
+    """The files of a folder at one moment, by name."""
 
     folder: TextFolder
-    scan: DataFrame
+    direct: DirectFolder | None
+    entries: Mapping[str, FileEntry]
 
     def names(self) -> list[str]:
         """The names of the files, sorted."""
-        return sorted(self.folder.locations(self.scan))
+        return sorted(self.entries)
+
+    def files(self) -> DataFrame:
+        """`(file_name, size_bytes, modified_at)` of each file, with times in UTC."""
+        records = [
+            {"file_name": name, "size_bytes": entry.size, "modified_at": entry.modified_at}
+            for name, entry in self.entries.items()
+        ]
+        return from_records(self.folder.spark, records, LISTING_COLUMNS)
+
+    @cached_property
+    def beyond_scans(self) -> set[str]:
+        """The files that a scan hides or refuses by name, such as `_late.csv` or `09:30.csv`."""
+        stored = self.entries.items()
+        return {name for name, file in stored if file.name.startswith(_HIDDEN) or ":" in file.name}
 
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
         """`(file_name, split, position, line)` of the named files, or of all.
@@ -101,10 +102,8 @@ class Listing:
         read, and `position` counts up by one from line to line within it. Other files are pruned
         from the listing and never opened.
         """
-        scan = self.folder.with_file_names(self.scan)
-        if names is not None:
-            scan = scan.where(is_one_of("file_name", names))
-        return scan.select(
+        wanted = set(self.entries if names is None else names)
+        scanned = self._scan.where(is_one_of("file_name", wanted - self.beyond_scans)).select(
             "file_name",
             *named(
                 split="_metadata.file_block_start",
@@ -112,6 +111,62 @@ class Listing:
                 line=r"if(endswith(value, '\r'), left(value, length(value) - 1), value)",
             ),
         )
+        others = wanted & self.beyond_scans
+        return scanned.union(self._lines_read_directly(others)) if others else scanned
+
+    def first_lines(self, names: Collection[str]) -> DataFrame:
+        """`(file_name, line, error)` of the named files that have a line or cannot be read.
+
+        Tasks open the files and read no further than the first line end. Only in a store that
+        Arrow cannot reach are the files scanned.
+        """
+        if self.direct is None:
+            openings = self.lines(names).where("split = 0").select("file_name", "line")
+            return map_batches(openings, _first_of_each_file, ddl(_FIRST_LINE_COLUMNS))
+        direct = self.direct
+
+        def first_line(file: dict) -> Iterator[dict]:
+            try:
+                yield from (file | {"line": line} for line in direct.lines(file["stored"], end=0))
+            except OSError as error:
+                yield file | {"error": str(error)}
+
+        def read(batches: Batches) -> Batches:
+            for batch in batches:
+                rows = [row for file in batch.to_pylist() for row in first_line(file)]
+                yield pa.RecordBatch.from_pylist(rows, pa.schema(_FIRST_LINE_COLUMNS))
+
+        return map_batches(self._splits(dict.fromkeys(names, [0])), read, ddl(_FIRST_LINE_COLUMNS))
+
+    @cached_property
+    def _scan(self) -> DataFrame:
+        reader = self.folder.spark.read.options(**SCAN_OPTIONS, lineSep="\n")
+        return self.folder.with_file_names(reader.text(self.folder.path))
+
+    def _lines_read_directly(self, names: Collection[str]) -> DataFrame:
+        if self.direct is None:
+            raise OSError(f"In this store, Spark cannot read a file named {min(names)}; rename it.")
+        direct, size = self.direct, _SPLIT_BYTES
+
+        def read(batches: Batches) -> Batches:
+            for split in (row for batch in batches for row in batch.to_pylist()):
+                start = split["split"]
+                lines = enumerate(direct.lines(split["stored"], start, start + size))
+                for some in batched(lines, _LINES_AT_ONCE):
+                    rows = [(split["file_name"], start, *numbered) for numbered in some]
+                    yield pa.record_batch([*map(list, zip(*rows))], list(_LINE_COLUMNS))
+
+        starts = {name: range(0, self.entries[name].size, size) for name in names}
+        return map_batches(self._splits(starts), read, ddl(_LINE_COLUMNS))
+
+    def _splits(self, starts: Mapping[str, Collection[int]]) -> DataFrame:
+        records = [
+            {"file_name": name, "stored": self.entries[name].name, "split": start}
+            for name, own in starts.items()
+            for start in own
+        ]
+        columns = {"file_name": "string", "stored": "string", "split": "bigint"}
+        return from_records(self.folder.spark, records, columns)
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
@@ -123,5 +178,15 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     return placed.selectExpr(*lines.columns, "position + offset AS line_no")
 
 
+def _first_of_each_file(batches: Batches) -> Batches:
+    """The lines of a split reach its task in order, so the first one met is the file's first."""
+    seen = set()
+    for batch in batches:
+        names = set(batch["file_name"].unique().to_pylist()) - seen
+        seen |= names
+        places = pa.array([batch["file_name"].index(name).as_py() for name in names], pa.int64())
+        yield batch.take(places).append_column("error", pa.nulls(len(names), pa.string()))
+
+
 def _unescaped(name: str) -> str:
     return f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"

@@ -1,17 +1,17 @@
 """Ingest drop files as they arrive."""
 
-from itertools import batched
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.ingest.job import ingest_files
+from tillhouse.functions.sql import is_one_of
+from tillhouse.ingest.job import IngestRun, unloaded_names
 from tillhouse.ingest.journal import Journal
+from tillhouse.ingest.transform import clean_files
 from tillhouse.sources import filesystem
-from tillhouse.sources.drop_folder import DropFolder
-from tillhouse.sources.text_folder import MAX_BATCH_FILES
-from tillhouse.streaming.base import ANY_FILE_AGE, start_stream
-from tillhouse.warehouse.store import Warehouse
+from tillhouse.sources.drop_folder import EXTENSION, DropFolder
+from tillhouse.sources.text_folder import MAX_BATCH_FILES, SCAN_OPTIONS
+from tillhouse.streaming.base import ANY_FILE_AGE, start_batches
+from tillhouse.warehouse.store import Warehouse, utc_now
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -26,31 +26,34 @@ def watch_drop_folder(
 ) -> StreamingQuery:
     """Check, clean, load and log each file once, just as a batch run would.
 
+    A file that could not be read or stored is tried again with each later batch and at each start.
     Files must appear whole, for instance by renaming. The stream carries only their names; their
     content is read in splits by the batch code, so a file may be of any size.
     """
-    spark = drop.spark
-    origin = f"stream {filesystem.qualified(spark, checkpoint)}"
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(**ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
-        .load(drop.path, **drop.scan_options)
-    )
-    listed_before: set[str] = set()
+    stream = f"stream {filesystem.qualified(drop.spark, checkpoint)}, "
 
-    def ingest(arrivals: DataFrame) -> None:
-        journal = Journal(warehouse, origin)
+    def ingest(step: str, has_arrived: str) -> None:
+        journal = Journal(warehouse, origin=stream + step)
         journal.recover()
-        arrived = {name for (name,) in arrivals.collect()}
         listing = drop.listing()
-        newly_listed = set(listing.names()) - listed_before
-        listed_before.update(newly_listed)
+        is_due = f"{has_arrived} OR {is_one_of('file_name', listing.beyond_scans)}"
+        files = listing.files().join(journal.attempts(stream), "file_name", "left")
+        due = files.where(f"coalesce(NOT is_settled, {is_due})").select("file_name").collect()
+        run = IngestRun(journal, [name for (name,) in due], journal.last_log_id + 1)
+        for cleaned in clean_files(listing, unloaded_names(run), output_dir):
+            run.load(cleaned)
+
+    def handle(arrivals: DataFrame, batch_id: int) -> None:
+        names = is_one_of("file_name", (name for (name,) in arrivals.collect()))
         # An empty file starts a batch but gives it no row.
-        if unannounced := newly_listed - arrived:
-            arrived |= unannounced & drop.empty_names()
-        for names in batched(sorted(arrived), files_per_batch):
-            unlogged = sorted(set(names) - journal.logged_files(names))
-            ingest_files(listing, unlogged, output_dir, journal)
+        ingest(f"batch {batch_id}", f"{names} OR size_bytes = 0")
 
-    return start_stream(drop.with_file_names(files).select("file_name"), ingest, checkpoint, every)
+    ingest(f"start at {utc_now()}", "false")
+    arriving = (
+        drop.spark.readStream.format("binaryFile")
+        .schema(_FILE_SCHEMA)
+        .options(**ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch, pathGlobFilter=f"*{EXTENSION}")
+        .load(drop.path, **SCAN_OPTIONS)
+    )
+    names = drop.with_file_names(arriving).select("file_name")
+    return start_batches(names, handle, checkpoint, every)

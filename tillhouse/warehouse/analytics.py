@@ -1,17 +1,18 @@
 """The stored table of monthly figures by region, category and segment."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.measures import rounded_mean, total
-from tillhouse.functions.sales import BOOKED_MONTH, IS_PRICED
-from tillhouse.functions.sql import is_one_of, literal, named
+from tillhouse.functions.sales import BOOKED_MONTH, IS_PRICED, SALE_MONTH
 from tillhouse.operators.distinct import Distinct, summarise
 from tillhouse.schemas import FACT_COLUMNS
-from tillhouse.sources import filesystem
-from tillhouse.sources.tables import PeriodTable
+from tillhouse.sources.tables import table_path
+from tillhouse.sources.versioned import VersionedTable
+from tillhouse.warehouse.store import Warehouse
+
+TABLE = "monthly_analytics"
 
+_STORE, _PERIOD = "analytics_store", "period"
 _KEYS = (*BOOKED_MONTH, "region", "product_category", "customer_segment")
 # Type and definition of each figure.
 _FIGURES = {
@@ -37,54 +38,51 @@ def monthly_analytics(fact: DataFrame) -> DataFrame:
     return summarise(fact.where(IS_PRICED), _KEYS, figures)
 
 
-class AnalyticsTable:
-    """The table `monthly_analytics` of a data folder, and the latest load that it reflects."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark = spark
-        self._table = PeriodTable(
-            spark, data_dir, "monthly_analytics", _COLUMNS, period="concat('m', yearmonth)"
-        )
-        # The mark is written last and lies inside the table, so a broken rebuild leaves none.
-        self._mark = f"{self._table.path}/_applied_through"
-
-    def read(self) -> DataFrame:
-        """The stored table."""
-        return self._table.read()
-
-    def applied_through(self) -> datetime | None:
-        """The `loaded_at` of the latest load in the table; None if there is none."""
-        mark = filesystem.read_note(self._spark, self._mark)
-        return datetime.fromisoformat(mark) if mark else None
-
-    def rebuild(self, fact: DataFrame) -> list[str]:
-        """Create the table or replace it whole, and return its months."""
-        loads = _latest_load_per_month(fact)
-        self._table.replace_all(monthly_analytics(fact))
-        return self._remember(loads)
-
-    def update(self, fact: DataFrame) -> list[str]:
-        """Replace the months that later loads have sales in, however old, and return them.
-
-        Distinct counts cannot be added up, so a touched month is computed again from all its
-        rows. Rows that were removed, or loaded under an earlier time, need a `rebuild`.
-        """
-        applied = self.applied_through()
-        if applied is None:
-            return self.rebuild(fact)
-        loads = _latest_load_per_month(fact.where(f"loaded_at > {literal(applied)}"))
-        if loads:
-            touched = fact.where(is_one_of("yearmonth", loads))
-            self._table.replace_periods(monthly_analytics(touched))
-        return self._remember(loads)
-
-    def _remember(self, loads: dict[str, datetime | None]) -> list[str]:
-        latest = max(filter(None, loads.values()), default=None)
-        if latest:
-            filesystem.write_note(self._spark, self._mark, latest.isoformat())
-        return list(loads)
-
-
-def _latest_load_per_month(fact: DataFrame) -> dict[str, datetime | None]:
-    months = fact.where(IS_PRICED).groupBy("yearmonth").agg(*named(latest="max(loaded_at)"))
-    return dict(months.collect())
+def analytics_table(spark: SparkSession, data_dir: str) -> VersionedTable:
+    """The table `monthly_analytics` of a data folder, partitioned by sale month."""
+    return VersionedTable(spark, table_path(data_dir, TABLE), _COLUMNS, _PERIOD)
+
+
+def rebuild_table(table: VersionedTable, fact: DataFrame, revision: int | None = None) -> list[str]:
+    """Create the table or replace it whole, all or nothing, and return its months.
+
+    `revision` is that of the warehouse which `fact` is read from.
+    """
+    state, folders = table.state(), table.write_aside(_by_period(fact))
+    table.switch(state, folders, {"revision": revision})
+    return sorted(folders)
+
+
+def open_analytics(warehouse: Warehouse) -> VersionedTable:
+    """The analytics table of a warehouse, which SQL finds as `monthly_analytics` from now on."""
+    table, store = analytics_table(warehouse.spark, warehouse.root), warehouse.sql_name(_STORE)
+    table.register(store)
+    view = f"{warehouse.sql_name(TABLE)} AS SELECT {', '.join(_COLUMNS)} FROM {store}"
+    warehouse.spark.sql(f"CREATE VIEW IF NOT EXISTS {view}")
+    return table
+
+
+def rebuild_analytics(warehouse: Warehouse) -> list[str]:
+    """`rebuild_table` for a warehouse."""
+    return rebuild_table(open_analytics(warehouse), warehouse.fact(), warehouse.revision())
+
+
+def update_analytics(warehouse: Warehouse) -> list[str]:
+    """Replace the months that gained or lost rows since the last refresh, and return them.
+
+    Distinct counts cannot be added up, so such a month is computed again from all its rows. Only
+    the partitions of the fact table that hold it are read.
+    """
+    table = open_analytics(warehouse)
+    state, revision = table.state(), warehouse.revision()
+    if not state.notes.get("revision"):
+        return rebuild_table(table, warehouse.fact(), revision)
+    if months := warehouse.months_changed_since(state.notes["revision"]):
+        others = {month: folder for month, folder in state.folders.items() if month not in months}
+        folders = table.write_aside(_by_period(warehouse.fact_of_months(months)))
+        table.switch(state, others | folders, {"revision": revision})
+    return months
+
+
+def _by_period(fact: DataFrame) -> DataFrame:
+    return monthly_analytics(fact).selectExpr("*", f"{SALE_MONTH} AS {_PERIOD}")

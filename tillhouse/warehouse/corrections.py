@@ -18,15 +18,17 @@ from tillhouse.schemas import FACT_COLUMNS
 from tillhouse.sources.tables import save_table
 from tillhouse.warehouse.store import Warehouse, utc_now
 
+_PLACE = ("source_file", "yearmonth")
+
 
 class Correction(Protocol):
     """A change to the fact table that it was worked out from."""
 
-    def files(self) -> DataFrame:
-        """The `source_file` of the rows that it adds or removes."""
+    def changed(self) -> DataFrame:
+        """The `source_file` and `yearmonth` of the rows that it adds or removes."""
 
     def apply(self, fact: DataFrame) -> DataFrame:
-        """The corrected rows, from the table or from a part of it that holds all `files`."""
+        """The corrected rows, from the table or from a part of it that holds all `changed`."""
 
     def report(self, corrected: DataFrame) -> DataFrame:
         """What it did, read from the whole corrected table."""
@@ -46,13 +48,12 @@ class SalesMerge:
         self._incoming = scratch.materialize(_latest_per_id(stamped))
 
         ids = self._incoming.select("transaction_id").dropna()
-        stored = fact.select("transaction_id", "source_file")
+        stored = fact.select("transaction_id", *_PLACE)
         replaced = join_lookup(stored, ids, ["transaction_id"], "semi").distinct()
         self._replaced = Lookup(replaced, ["transaction_id"])
 
-    def files(self) -> DataFrame:
-        old_homes = self._replaced.table.select("source_file")
-        return old_homes.union(self._incoming.select("source_file"))
+    def changed(self) -> DataFrame:
+        return self._replaced.table.select(*_PLACE).union(self._incoming.select(*_PLACE))
 
     def apply(self, fact: DataFrame) -> DataFrame:
         return self._replaced.join(fact, "anti").unionByName(self._incoming)
@@ -88,10 +89,11 @@ class DoubleLoadRepair:
     """Keeps only the latest load of each file. The report has each file before and after."""
 
     def __init__(self, fact: DataFrame):
-        loads = fact.groupBy("source_file", "loaded_at").agg(
-            *named(sale_rows="count(*)", revenue="sum(net_revenue)")
+        self._loads = fact.groupBy("source_file", "loaded_at").agg(
+            *named(sale_rows="count(*)", revenue="sum(net_revenue)"),
+            *named(months="collect_set(struct(yearmonth)).yearmonth"),
         )
-        files = loads.groupBy("source_file").agg(
+        files = self._loads.groupBy("source_file").agg(
             *named(
                 loads="count(loaded_at)",
                 kept_loaded_at="max(loaded_at)",
@@ -100,12 +102,15 @@ class DoubleLoadRepair:
             )
         )
         self._before = scratch.materialize(files)
+        self._doubled = self._before.where("loads > 1").select("source_file", "kept_loaded_at")
 
-    def files(self) -> DataFrame:
-        return self._before.where("loads > 1").select("source_file", "kept_loaded_at").dropna()
+    def changed(self) -> DataFrame:
+        doubled = self._loads.join(self._doubled, "source_file")
+        earlier = doubled.where("loaded_at < kept_loaded_at")
+        return earlier.selectExpr("source_file", "explode(months) AS yearmonth")
 
     def apply(self, fact: DataFrame) -> DataFrame:
-        rows = join_lookup(fact, self.files(), ["source_file"], "left")
+        rows = join_lookup(fact, self._doubled.dropna(), ["source_file"], "left")
         return rows.where("(loaded_at < kept_loaded_at) IS NOT TRUE").drop("kept_loaded_at")
 
     def report(self, corrected: DataFrame) -> DataFrame:
@@ -140,8 +145,7 @@ def write_corrected(fact: DataFrame, correction: Correction, output_dir: str) ->
 
 
 def _correct_in_place(warehouse: Warehouse, correction: Correction) -> DataFrame:
-    partitions = warehouse.partitions_of(correction.files())
-    warehouse.rewrite_partitions(partitions, correction.apply(warehouse.fact(partitions)))
+    warehouse.rewrite(correction.changed(), correction.apply)
     return correction.report(warehouse.fact())
 
 

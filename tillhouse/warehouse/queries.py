@@ -11,11 +11,21 @@ from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.cleaning.chain import clean
+from tillhouse.functions.sales import IS_PRICED, SALE_MONTH
 from tillhouse.functions.sql import is_one_of, literal
-from tillhouse.sources.tables import read_fact, read_log, read_table
-from tillhouse.warehouse import corrections, views
-from tillhouse.warehouse.analytics import AnalyticsTable
-from tillhouse.warehouse.store import Warehouse
+from tillhouse.sources import filesystem
+from tillhouse.sources.tables import read_fact, read_log, read_table, table_path
+from tillhouse.warehouse import analytics, corrections, views
+from tillhouse.warehouse.star import DIMENSIONS, StarSchema
+from tillhouse.warehouse.store import Warehouse, buckets_for
+
+
+def scratch_warehouse(
+    spark: SparkSession, data_dir: str, table: str = "fact_txns", months: int = 36
+) -> Warehouse:
+    """An empty warehouse whose buckets suit the sales in a table, which span about `months`."""
+    size = filesystem.folder_size(spark, table_path(data_dir, table))
+    return Warehouse(spark, scratch.new_folder(spark), buckets=buckets_for(size // months))
 
 
 def clean_transactions_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +50,7 @@ def run_log_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_setup_and_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up and fill a warehouse, set it up again, and give the size of each table and view."""
-    warehouse = Warehouse(spark, scratch.new_folder(spark))
+    warehouse = scratch_warehouse(spark, data_dir)
     warehouse.append_facts(read_fact(spark, data_dir))
     warehouse.append_log(read_log(spark, data_dir))
     views.publish_views(warehouse)
@@ -53,8 +63,8 @@ def monthly_analytics_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the table `monthly_analytics` from the whole fact table."""
-    table = AnalyticsTable(spark, output_dir or scratch.new_folder(spark))
-    table.rebuild(read_fact(spark, data_dir))
+    table = analytics.analytics_table(spark, output_dir or scratch.new_folder(spark))
+    analytics.rebuild_table(table, read_fact(spark, data_dir))
     return table.read()
 
 
@@ -62,11 +72,29 @@ def monthly_analytics_incremental(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 7, 1)
 ) -> DataFrame:
     """Build the analytics table as of `cutoff`, update it, and mark the rows that were replaced."""
-    fact = read_fact(spark, data_dir)
-    table = AnalyticsTable(spark, scratch.new_folder(spark))
-    table.rebuild(fact.where(f"loaded_at < {literal(cutoff)}"))
-    touched = table.update(fact)
-    return table.read().withColumn("refreshed", F.expr(is_one_of("yearmonth", touched)))
+    sales, is_early = read_fact(spark, data_dir).where(IS_PRICED), f"loaded_at < {literal(cutoff)}"
+    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse.append_facts(sales.where(is_early))
+    analytics.rebuild_analytics(warehouse)
+    warehouse.append_facts(sales.where(f"({is_early}) IS NOT TRUE"))
+    is_touched = is_one_of(SALE_MONTH, analytics.update_analytics(warehouse))
+    return warehouse.table(analytics.TABLE).withColumn("refreshed", F.expr(is_touched))
+
+
+def sales_star_schema(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 7, 1)
+) -> DataFrame:
+    """Publish the star schema as of `cutoff` and again in full, and follow each sale's keys."""
+    fact, star = read_fact(spark, data_dir), StarSchema(spark, scratch.new_folder(spark))
+    star.publish(fact.where(f"loaded_at < {literal(cutoff)}"))
+    star.publish(fact)
+    return star.joined().select(
+        "transaction_id",
+        *(f"{name}_key" for name in ["date", *DIMENSIONS]),
+        "txn_date",
+        *(column for columns in DIMENSIONS.values() for column in columns),
+        *("units_sold", "net_revenue", "source_file"),
+    )
 
 
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,30 @@
 """The warehouse: Parquet tables under one folder, registered in the session's catalog.
 
-The fact table is partitioned by the month in the name of each sale's file, and a large one also
-by a hash of that name. All rows of a file lie in one partition, late sales included, so checking
-for a file or reloading it touches no other. Only one job may write to a warehouse at a time.
+The fact table is partitioned by the month in the name of each sale's file and by a hash of that
+name. All rows of a file lie in one partition, late sales included, so checking for a file or
+reloading it touches no other. Every write first notes which sale months it changes and in which
+partitions they lie. Only one job may write to a warehouse at a time.
 """
 
 import hashlib
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.file_names import file_month_label
+from tillhouse.functions.sales import SALE_MONTH
 from tillhouse.functions.sql import is_one_of, literal
 from tillhouse.schemas import FACT_COLUMNS, LOG_COLUMNS, ddl
 from tillhouse.sources import filesystem
-from tillhouse.sources.tables import WRITE_OPTIONS, from_records, table_path
+from tillhouse.sources.tables import from_records, table_path
+from tillhouse.sources.versioned import State, VersionedTable
 
 FACT_STORE = "fact_store"
 PARTITION = "drop_month"
+DEFAULT_BUCKETS = 64
 
-_TABLE_OPTIONS = {"partitionOverwriteMode": "dynamic", **WRITE_OPTIONS}
+_PARTITION_BYTES = 1 << 30
 
 
 def utc_now() -> datetime:
@@ -28,17 +32,26 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def buckets_for(month_bytes: int) -> int:
+    """The buckets that keep a reload of one file to about a gigabyte, for a month of some size."""
+    return 1 + month_bytes // _PARTITION_BYTES
+
+
 def _of_files(names: Collection[str], loaded_at: datetime | None = None) -> str:
     """The condition for a fact row to be of the named files, and of one load if it is given."""
     named_files = is_one_of("source_file", names)
     return f"({named_files} AND loaded_at = {literal(loaded_at)})" if loaded_at else named_files
 
 
+def _partition_of(file_name: str, buckets: int) -> str:
+    return f"{file_month_label(file_name)} || '_' || pmod(hash({file_name}), {buckets})"
+
+
 class Warehouse:
     """Opens the warehouse at `root`, creating the tables that are absent.
 
     SQL reaches it through `database`, which by default is named after the root. `buckets` is the
-    number of partitions per month. It is fixed when the warehouse is made, by default at 1.
+    number of partitions per month of a new warehouse; `rebucket` changes it later.
     """
 
     def __init__(
@@ -51,44 +64,27 @@ class Warehouse:
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
         self.database = database or f"sales_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        fact_path = table_path(self.root, "fact_txns")
+        self.store = VersionedTable(spark, fact_path, FACT_COLUMNS, PARTITION)
         self.buckets = self._settle_buckets(buckets)
-        self._partition_of_row = file_month_label("source_file")
-        if self.buckets > 1:
-            self._partition_of_row += f" || '_' || pmod(hash(source_file), {self.buckets})"
-        self.create_tables()
 
-    def create_tables(self) -> None:
-        """Create the fact table and the run log if absent. Stored rows are never touched."""
         location = literal(f"{self.root}/catalog")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
         self.create_table("run_log", LOG_COLUMNS)
-        self.create_table(FACT_STORE, FACT_COLUMNS, stored_as="fact_txns", partition=PARTITION)
-        self.sync_partitions()
+        self.store.register(self.sql_name(FACT_STORE))
 
-    def create_table(
-        self,
-        name: str,
-        columns: Mapping[str, str],
-        stored_as: str | None = None,
-        partition: str | None = None,
-    ) -> None:
+    def create_table(self, name: str, columns: Mapping[str, str]) -> None:
         """Register a table whose files lie under the root, unless the catalog has it already."""
-        path = table_path(self.root, stored_as or name)
+        path = table_path(self.root, name)
         if self.spark.catalog.tableExists(self.sql_name(name)):
             self._require_location(name, path)
             return
         filesystem.make_folder(self.spark, path)
-        layout = f"PARTITIONED BY ({partition} string)" if partition else ""
-        options = ", ".join(f"'{key}' '{value}'" for key, value in _TABLE_OPTIONS.items())
         self.spark.sql(
             f"CREATE TABLE {self.sql_name(name)} ({ddl(columns)}) USING parquet"
-            f" OPTIONS ({options}) {layout} LOCATION {literal(path)}"
+            f" LOCATION {literal(path)}"
         )
 
-    def sync_partitions(self) -> None:
-        """Make the catalog see partitions that another session, or a broken write, left."""
-        self.spark.catalog.recoverPartitions(self.sql_name(FACT_STORE))
-
     def sql_name(self, name: str) -> str:
         """The name by which SQL refers to a table or view of this warehouse."""
         return f"`{self.database}`.{name}"
@@ -118,85 +114,121 @@ class Warehouse:
             stored = stored.where(is_one_of(PARTITION, partitions))
         return stored.drop(PARTITION)
 
-    def rows_per_file(
-        self, names: Collection[str], loaded_at: datetime | None = None
-    ) -> dict[str, int]:
-        """The rows of each named file that has any, in all its loads or in one."""
-        rows = self.fact(self._partitions_of_files(names)).where(_of_files(names, loaded_at))
-        return dict(rows.groupBy("source_file").count().collect())
+    def fact_around(self, names: Collection[str]) -> DataFrame:
+        """The partitions that hold the rows of the named files, if they have any."""
+        return self.fact(set(self.partition_per_file(names).values()))
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions for the `source_file` of rows. Months and buckets bound their number."""
-        found = rows.selectExpr(self._partition_of_row).distinct().collect()
-        return {partition for (partition,) in found}
+    def fact_of_months(self, months: Collection[str]) -> DataFrame:
+        """The rows of some values of `SALE_MONTH`, read from only the partitions that have them."""
+        held = self.store.state().notes["months"]
+        partitions = [each for each, own in held.items() if not set(own).isdisjoint(months)]
+        return self.fact(partitions).where(is_one_of(SALE_MONTH, months))
 
-    def in_storage_order(self, names: Sequence[str]) -> list[str]:
-        """File names sorted so that those of one partition follow each other."""
-        partitions = self._partition_per_file(names)
-        return sorted(names, key=lambda name: (partitions[name], name))
+    def revision(self) -> int:
+        """A number that rises with every change to the fact table."""
+        return self.store.state().revision
+
+    def months_changed_since(self, revision: int) -> list[str]:
+        """The values of `SALE_MONTH` that have gained or lost rows after a revision."""
+        changed = self.store.state().notes["changed"]
+        return sorted(month for month, latest in changed.items() if latest > revision)
+
+    def rows_per_file(self, names: Collection[str], loaded_at: datetime) -> dict[str, int]:
+        """The rows that one load has stored of each named file that has any."""
+        rows = self.fact_around(names).where(_of_files(names, loaded_at))
+        return dict(rows.groupBy("source_file").count().collect())
+
+    def partition_per_file(self, names: Collection[str]) -> dict[str, str]:
+        """Where the rows of each named file belong."""
+        files = from_records(self.spark, [{"name": name} for name in names], {"name": "string"})
+        return dict(files.selectExpr("name", _partition_of("name", self.buckets)).collect())
 
     def append_log(self, rows: DataFrame) -> None:
         """Add rows to the run log."""
         rows.selectExpr(*LOG_COLUMNS).write.insertInto(self.sql_name("run_log"))
 
     def append_facts(self, rows: DataFrame) -> None:
-        """Add rows to the fact table."""
-        self._write_facts(rows, overwrite=False)
+        """Add rows to the fact table. A stop may leave some of them stored."""
+        self._note_changes(self.store.state(), self._places(rows), {})
+        placed = self._placed(rows, self.buckets).hint("rebalance", PARTITION)
+        placed.write.insertInto(self.sql_name(FACT_STORE))
+
+    def hold_facts(self, rows: DataFrame, label: str) -> None:
+        """Store rows under a new label without showing them, until `release_facts` is called."""
+        self.store.write_aside(self._placed(rows, self.buckets), version=f"_held/{label}")
+
+    def release_facts(self, label: str) -> None:
+        """Add the rows held under a label. However often this is called, they are added once."""
+        folders = self.store.folders_of(f"_held/{label}")
+        if places := self._places(self.store.read(folders)):
+            self._note_changes(self.store.state(), places, {})
+            self.store.move_in(folders)
 
     def replace_files(self, names: Collection[str], rows: DataFrame) -> None:
         """Make `rows` all that the fact table holds of the named files."""
-        partitions = self._partitions_of_files(names)
-        others = self.fact(partitions).where(f"{_of_files(names)} IS NOT TRUE")
-        self.rewrite_partitions(partitions, others.unionByName(rows))
+        is_replaced = _of_files(names)
+        changed = self.fact_around(names).where(is_replaced).unionByName(rows)
+        self.rewrite(changed, lambda old: old.where(f"{is_replaced} IS NOT TRUE").unionByName(rows))
 
     def undo_load(self, names: Collection[str], loaded_at: datetime) -> None:
         """Take out whatever one load has stored of the named files."""
-        self.sync_partitions()
-        partitions = self._partitions_of_files(self.rows_per_file(names, loaded_at))
-        others = self.fact(partitions).where(f"{_of_files(names, loaded_at)} IS NOT TRUE")
-        self.rewrite_partitions(partitions, others)
+        self.store.sync_catalog()
+        is_undone = _of_files(names, loaded_at)
+        changed = self.fact_around(names).where(is_undone)
+        self.rewrite(changed, lambda old: old.where(f"{is_undone} IS NOT TRUE"))
 
-    def rewrite_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make `rows` the whole content of `partitions`, which they may be read from.
+    def rewrite(self, changed: DataFrame, correct: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some partitions, all or nothing, by what `correct` makes of their rows.
 
-        Spark writes the new files aside and swaps them in once every task has succeeded.
+        `changed` has the `source_file` and `yearmonth` of the rows that it adds or removes.
         """
-        if not partitions:
-            return
-        filled = self.partitions_of(rows)
-        if stray := filled - set(partitions):
-            raise ValueError(f"Rows lie outside the rewritten partitions: {stray}")
-        self._write_facts(rows, overwrite=True)
-        # A dynamic overwrite passes over the partitions for which it has no rows.
-        store = self.sql_name(FACT_STORE)
-        for partition in set(partitions) - filled:
-            self.spark.sql(
-                f"INSERT OVERWRITE {store} PARTITION ({PARTITION} = {literal(partition)})"
-                f" SELECT {', '.join(['NULL'] * len(FACT_COLUMNS))} LIMIT 0"
-            )
-
-    def _partitions_of_files(self, names: Collection[str]) -> set[str]:
-        return set(self._partition_per_file(names).values())
-
-    def _partition_per_file(self, names: Collection[str]) -> dict[str, str]:
-        records = [{"source_file": name} for name in names]
-        files = from_records(self.spark, records, {"source_file": "string"})
-        return dict(files.selectExpr("source_file", self._partition_of_row).collect())
-
-    def _write_facts(self, rows: DataFrame, overwrite: bool) -> None:
-        placed = rows.selectExpr(*FACT_COLUMNS, f"{self._partition_of_row} AS {PARTITION}")
-        # A task holds the rows of few months, but would write a small file to each of many buckets.
-        if self.buckets > 1:
-            placed = placed.hint("rebalance", PARTITION)
-        placed.write.insertInto(self.sql_name(FACT_STORE), overwrite)
+        state, places = self.store.state(), self._places(changed)
+        if partitions := {partition for partition, _ in places}:
+            rows = self._placed(correct(self.fact(partitions)), self.buckets)
+            folders = self.store.write_aside(rows, at_least=partitions)
+            if stray := folders.keys() - partitions:
+                raise ValueError(f"Rows lie outside the rewritten partitions: {stray}")
+            self._note_changes(state, places, folders)
+
+    def rebucket(self, buckets: int) -> None:
+        """Rewrite the whole fact table, all or nothing, with other partitions per month."""
+        state = self.store.state()
+        folders = self.store.write_aside(self._placed(self.fact(), buckets))
+        months = _with_months({}, self._places(self.fact(), buckets))
+        self.store.switch(state, folders, state.notes | {"buckets": buckets, "months": months})
+        self.buckets = buckets
+
+    def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        partition = _partition_of("source_file", buckets)
+        return rows.selectExpr(*FACT_COLUMNS, f"{partition} AS {PARTITION}")
+
+    def _places(self, rows: DataFrame, buckets: int | None = None) -> list[tuple[str, str]]:
+        """The pairs of partition and sale month among rows. Calendar and buckets bound them."""
+        partition = _partition_of("source_file", buckets or self.buckets)
+        return rows.selectExpr(partition, SALE_MONTH).distinct().collect()
+
+    def _note_changes(
+        self, state: State, places: list[tuple[str, str]], rewritten: Mapping[str, str]
+    ) -> None:
+        folders = state.folders | rewritten
+        folders |= self.store.new_folders({partition for partition, _ in places} - folders.keys())
+        notes = {
+            "months": _with_months(state.notes["months"], places),
+            "changed": state.notes["changed"] | {month: state.revision + 1 for _, month in places},
+        }
+        self.store.switch(state, folders, state.notes | notes)
 
     def _settle_buckets(self, wanted: int | None) -> int:
-        note, fact_path = f"{self.root}/_buckets", table_path(self.root, "fact_txns")
-        if wanted and wanted > 1 and not filesystem.exists(self.spark, fact_path):
-            filesystem.write_note(self.spark, note, str(wanted))
-        buckets = int(filesystem.read_note(self.spark, note) or 1)
-        if wanted not in (None, buckets):
-            raise ValueError(f"The warehouse has {buckets} buckets per month, not {wanted}")
+        state = self.store.state()
+        if state.revision:
+            if wanted not in (None, buckets := state.notes["buckets"]):
+                raise ValueError(f"The warehouse has {buckets} buckets per month, not {wanted}")
+            return buckets
+        path = table_path(self.root, "fact_txns")
+        if any(not name.startswith("_") for name in filesystem.names(self.spark, path)):
+            raise ValueError(f"{path} is a plain table; append its rows to a new warehouse")
+        buckets = wanted or DEFAULT_BUCKETS
+        self.store.switch(state, {}, {"buckets": buckets, "months": {}, "changed": {}})
         return buckets
 
     def _require_location(self, name: str, path: str) -> None:
@@ -204,3 +236,11 @@ class Warehouse:
         location = next(row.data_type for row in details if row.col_name == "Location")
         if filesystem.qualified(self.spark, location) != path:
             raise ValueError(f"Database {self.database} belongs to another warehouse: {location}")
+
+
+def _with_months(held: Mapping[str, list[str]], places: list[tuple[str, str]]) -> dict:
+    """The sale months of each partition, with some more added."""
+    months = dict(held)
+    for partition, month in places:
+        months[partition] = sorted({*months.get(partition, ()), month})
+    return months

@@ -29,10 +29,10 @@ _GUARDS = {
     "product_name": "coalesce(product_name, concat(product_category, ' - Unknown'))",
     "units_sold": f"try_cast({UNITS} AS int)",
 }
-_REPORTED = [name for name in FACT_COLUMNS if name != "cost_per_unit"]
+REPORTED_COLUMNS = [name for name in FACT_COLUMNS if name != "cost_per_unit"]
 
 CLEAN_TRANSACTIONS = f"""
-    SELECT {", ".join(f"{_GUARDS.get(name, name)} AS {name}" for name in _REPORTED)}
+    SELECT {", ".join(f"{_GUARDS.get(name, name)} AS {name}" for name in REPORTED_COLUMNS)}
     FROM {{fact_txns}}
     WHERE {IS_PRICED}"""
 
