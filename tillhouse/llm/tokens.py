@@ -13,10 +13,10 @@ from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
 
-_TEXT_BYTES_AT_ONCE = 16 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _WORDS_AT_ONCE = 100
 _WORD_END = " ^ "
-_REMEMBERED_BYTES = 128 << 20
+_REMEMBERED_BYTES = 96 << 20
 # Tells tokenizers that drop white space from those that encode it or merge across it.
 _SPACING_PROBE = " It's a  test,\tof the\n\n1 2 words .\r\nin\x0bthe\x0cend "
 
@@ -37,8 +37,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._words = pa.chunked_array([], pa.binary())
+        self._narrow = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._ids = pa.chunked_array([], pa.list_(pa.from_numpy_dtype(self._narrow)))
         probe = pa.array([_SPACING_PROBE])
         self._drops_spaces = np.array_equal(*self._text_by_text(probe), *self._word_by_word(probe))
 
@@ -47,7 +48,9 @@ class Encoder:
         encode = self._word_by_word if self._drops_spaces else self._text_by_text
         parts = np.cumsum(pc.binary_length(texts).to_numpy()) // _TEXT_BYTES_AT_ONCE
         for start, end in pairwise([*np.unique(parts, return_index=True)[1], len(texts)]):
-            yield from encode(texts[start:end])
+            yield from (ids.astype(ID) for ids in encode(texts[start:end]))
+            # Arrow would keep its peak for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     def _text_by_text(self, texts: pa.Array) -> Iterator[np.ndarray]:
         return map(self._ids_of, _decoded(texts))
@@ -55,26 +58,29 @@ class Encoder:
     def _word_by_word(self, texts: pa.Array) -> list[np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids = self._recall(words.dictionary.cast(pa.large_binary())).take(words.indices)
+        ids = self._recall(words.dictionary.cast(pa.binary())).take(words.indices)
         ends = ids.offsets.to_numpy()[split.offsets.to_numpy()]
-        return np.split(ids.values.to_numpy().astype(ID, copy=False), ends[1:-1])
+        return np.split(ids.values.to_numpy(), ends[1:-1])
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. A full memory keeps only the words that are in use."""
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             in_use = pc.is_in(self._words, words)
             self._words, self._ids = self._words.filter(in_use), self._ids.filter(in_use)
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        asked = pc.index_in(self._words, words)
+        known, recalled = asked.drop_null().to_numpy(), self._ids.filter(asked.is_valid())
+        unknown = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
 
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        new = words.take(unknown)
         starts = range(0, len(new), _WORDS_AT_ONCE)
-        learned = [self._tokenize(new.slice(start, _WORDS_AT_ONCE)) for start in starts]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *learned])
-        return self._ids.take(places)
+        parts = [self._tokenize(new.slice(start, _WORDS_AT_ONCE)) for start in starts]
+        learned = pa.chunked_array(parts, self._ids.type).combine_chunks()
+        if parts:
+            # The memory grows by a chunk, so that it is never copied.
+            self._words = pa.chunked_array([*self._words.chunks, new])
+            self._ids = pa.chunked_array([*self._ids.chunks, learned])
+        found = pa.concat_arrays([*recalled.chunks, learned])
+        return found.take(np.argsort(np.concatenate([known, unknown])))
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         """The ids of each word, in one call unless one of them has the id that parts them."""
@@ -83,11 +89,11 @@ class Encoder:
         if is_end.sum() != len(words):
             return pa.array(list(self._text_by_text(words)), self._ids.type)
         starts = np.append(0, np.flatnonzero(is_end) - np.arange(len(words)))
-        return pa.LargeListArray.from_arrays(starts, ids[~is_end])
+        return pa.ListArray.from_arrays(starts, ids[~is_end])
 
     def _ids_of(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID)
+        return np.array(encoding.ids, self._narrow)
 
 
 @lru_cache(maxsize=1)
