@@ -22,14 +22,14 @@ STATE_ON_DISK = {
 }
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, batch_size: str = "16g") -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, table: str, max_bytes: int = 16 << 30) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the declared schema of `table`.
 
-    A batch takes files up to `batch_size`, so a long backlog is worked off in steps. The folder
+    A batch takes files up to `max_bytes`, so a long backlog is worked off in steps. The folder
     must only ever be added to: a rewritten file would be counted again.
     """
     reader = spark.readStream.schema(ddl(TABLES[table])).options(**ANY_FILE_AGE)
-    return reader.option("maxBytesPerTrigger", batch_size).parquet(folder, recursiveFileLookup=True)
+    return reader.option("maxBytesPerTrigger", max_bytes).parquet(folder, recursiveFileLookup=True)
 
 
 def start_batches(
