@@ -8,7 +8,8 @@ import numpy as np
 from tests.llm.corpus import components, lowest_id, stored_rows, table, with_extras
 from tests.support.compare import assert_same_rows
 from tillhouse.llm import queries
-from tillhouse.llm.embedding_dedup import Search, find_near_vectors
+from tillhouse.llm.embedding_dedup import find_near_vectors
+from tillhouse.llm.projections import TRAILING_SIGNS, Passes, Search
 
 
 def vectors(spark, rows):
@@ -67,6 +68,32 @@ def test_the_miss_rate_holds_at_every_size():
         assert (1 - agrees**signs) ** search.passes(signs) <= search.miss_rate
 
 
+def test_pairs_at_the_threshold_are_missed_no_more_often_than_stated():
+    angle = math.acos(Search().threshold)
+    pair = np.array([[1, 0], [math.cos(angle), math.sin(angle)]])
+    missed = 0
+    for seed in range(1000):
+        search = Search(miss_rate=0.05, seed=seed)
+        passes = Passes(search, 10_000)
+        signatures = passes.signatures(pair)
+        first, second = passes.keys(signatures) >> TRAILING_SIGNS
+        distance = np.unpackbits(signatures[0] ^ signatures[1]).sum()
+        missed += (first != second).all() or distance > search.max_distance()
+    assert 20 <= missed <= 65
+
+
+def test_a_pair_that_only_windows_find_counts_once(spark):
+    draw = np.random.default_rng(1)
+    points = np.repeat(draw.standard_normal((100, 32)), 2, axis=0)
+    points += 0.2 * draw.standard_normal(points.shape)
+    search = Search(miss_rate=0.02, window=199)
+    passes = Passes(search, len(points))
+    runs = passes.keys(passes.signatures(points)) >> TRAILING_SIGNS
+    assert runs.shape[1] > 1 and (runs[::2] != runs[1::2]).all(axis=1).any()
+    rows = [(i, point.tolist(), 0) for i, point in enumerate(points)]
+    assert_same_rows(find_near_vectors(vectors(spark, rows), search).collect(), brute_force(rows))
+
+
 def test_an_empty_table(spark):
     assert find_near_vectors(vectors(spark, [])).isEmpty()
 

@@ -1,19 +1,17 @@
 """Near-duplicate vectors by sorted projection passes.
 
-A pass orders the vectors by the concatenated signs of random projections, and compares each with
-a window of the vectors after it (Charikar, 2002). Where more vectors than that share the leading
+A pass orders the vectors by the concatenated signs of random projections (`projections`), and
+compares each with a window of the vectors after it. Where more vectors than that share the leading
 signs, the window stretches to the end of their run, so a dense cluster loses no link to the bound.
-A pair is therefore compared whenever its leading signs agree in some pass, and the number of
-passes follows from how rarely a pair at the threshold may be missed.
+The number of passes follows from how rarely a pair at the threshold may be missed.
 
-The sorted order is cut into blocks, and a task compares two blocks at a time. A pair counts in the
-first pass that brings it together, which each vector can tell from its own positions. The union
-over passes is thus taken without ever listing pairs. Identical vectors take part once.
+The first signs cut each order into segments of a few runs, which tasks sort by themselves. A
+crowded segment is dealt into blocks, and a task takes two of them. The passes move signatures of
+32 bytes; a vector follows only to the tasks in which it has a candidate to verify. A pair counts
+in the first pass that has it in one run, so the union over passes is taken without listing pairs,
+but for the rare strays that only a window finds. Identical vectors take part once.
 """
 
-import math
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.llm.groups import with_leader
+from tillhouse.llm.projections import TRAILING_SIGNS, Passes, Search
 from tillhouse.operators.components import lowest_reached
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.ordering import with_position
 from tillhouse.workers import Batches, map_batches
 
 # Spark orders NaN above infinity, so one comparison rules out both.
@@ -33,30 +31,11 @@ _IS_COMPARABLE = """coalesce(
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))
     AND exists(embedding, x -> x != 0),
     false)"""
-_ORDER = ["pass", "label", "dimensions"]
-# Signs after the leading ones, which order the vectors within a run.
-_TRAILING_SIGNS = 16
-
-
-@dataclass(frozen=True)
-class Search:
-    """Pairs link from the cosine `threshold`. One exactly at it is missed with a probability of
-    at most `miss_rate`, and closer ones far more rarely. `block` bounds a task's memory."""
-
-    threshold: float = 0.93
-    miss_rate: float = 1e-4
-    window: int = 256
-    block: int = 1024
-    seed: int = 0
-
-    def leading_signs(self, vectors: int) -> int:
-        """Enough signs to part that many scattered vectors into runs of about one window."""
-        return max(1, math.ceil(math.log2(max(1, vectors) / self.window)))
-
-    def passes(self, signs: int) -> int:
-        """How many passes keep the miss rate when pairs must agree on that many signs."""
-        meets = (1 - math.acos(self.threshold) / math.pi) ** signs
-        return 1 if meets == 1 else math.ceil(math.log(self.miss_rate) / math.log1p(-meets))
+_SEGMENT = ["pass", "label", "dimensions", "segment"]
+# The last leading signs, in which the runs of one segment differ.
+_SIGNS_WITHIN_SEGMENT = 2
+_SHORTLIST = "task string, pass int, node bigint, signature binary, side int, place int, end int"
+_LINKS = "node bigint, root bigint, partners bigint, is_stray boolean"
 
 
 def find_near_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
@@ -77,117 +56,145 @@ def find_near_vectors(embeddings: DataFrame, search: Search = Search()) -> DataF
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    found = scratch.materialize(_compare_blocks(classes, _windows(classes, search), search))
-    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    led = with_leader(classes.select("node", "first"), found.select("node", "root"))
+    passes = Passes(search, classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0)
+    found = scratch.materialize(_verify(_shortlist(classes, passes), classes, passes))
+    links = found.where("NOT is_stray").union(found.where("is_stray").distinct())
+
+    partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
     verdicts = (
-        classes.join(led.drop("first"), "node")
+        with_leader(classes.select("node", "first", "copies"), found.select("node", "root"))
         .join(partners, "node", "left")
-        .selectExpr("label", "embedding", "copies", "leader", "coalesce(partners, 0) AS partners")
-    )
-    linked = join_lookup(comparable, verdicts, ["label", "embedding"], weight="copies").selectExpr(
-        "vec_id", "partners + copies - 1 AS n_links", "leader AS component_id"
+        .withColumn("n_links", F.expr("coalesce(partners, 0) + copies - 1"))
+        .withColumnRenamed("leader", "component_id")
     )
+    single = verdicts.where("copies = 1").selectExpr("first AS vec_id", "n_links", "component_id")
+    shared = verdicts.join(classes.where("copies > 1").select("node", "label", "embedding"), "node")
+    repeated = join_lookup(comparable, shared, ["label", "embedding"], weight="copies")
     alone = rows.where(f"NOT {_IS_COMPARABLE}").selectExpr("vec_id", "0L", "vec_id AS own_id")
-    return linked.union(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
-
-
-def _windows(classes: DataFrame, search: Search) -> DataFrame:
-    """Per `node`, its `windows` by pass: its `position` meets those from `low` to `high`."""
-    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    signs = search.leading_signs(largest)
-    keyed = _sort_keys(classes, search.passes(signs), signs + _TRAILING_SIGNS, search.seed)
-    entries = keyed.select("node", "label", "dimensions", F.posexplode("keys").alias("pass", "key"))
-    ordered = with_position(entries, [*_ORDER, "key", "node"], "position")
-    ordered = ordered.withColumn("run", F.shiftright("key", _TRAILING_SIGNS))
-
-    runs = ordered.groupBy(*_ORDER, "run").agg(
-        F.min("position").alias("start"), F.max("position").alias("end"), F.count("*").alias("size")
-    )
-    long_runs = runs.where(F.col("size") > search.window)
-    marked = join_lookup(ordered, long_runs, [*_ORDER, "run"], "left", weight="size")
-    window = F.struct(
-        "pass",
-        "position",
-        F.least("start", F.greatest(F.col("position") - search.window, F.lit(0))).alias("low"),
-        F.greatest("end", F.col("position") + search.window).alias("high"),
-    )
-    return marked.groupBy("node").agg(F.sort_array(F.collect_list(window)).alias("windows"))
+    judged = single.union(repeated.select(*single.columns)).union(alone)
+    return judged.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def _sort_keys(classes: DataFrame, passes: int, signs: int, seed: int) -> DataFrame:
-    """`node`, `label`, `dimensions`, and `keys`: for each pass, its signs as one number."""
+def _sign(classes: DataFrame, passes: Passes) -> DataFrame:
+    """`node`, `label`, `dimensions`, `signature`, and the `keys` of all passes."""
     vectors = classes.select("node", "label", F.size("embedding").alias("dimensions"), "embedding")
-    place_values = 1 << np.arange(signs)[::-1]
 
     def project(batches: Batches) -> Batches:
         for batch in batches:
             for dimensions in batch["dimensions"].unique().to_pylist():
                 alike = batch.filter(pc.equal(batch["dimensions"], dimensions))
-                units = _unit_vectors(alike["embedding"])
-                planes = np.random.default_rng(seed).standard_normal((passes, dimensions, signs))
-                keys = np.stack([(units @ some > 0) @ place_values for some in planes], axis=1)
-                yield alike.drop_columns("embedding").append_column("keys", pa.array(list(keys)))
-
-    schema = vectors.drop("embedding").withColumn("keys", F.lit(None).cast("array<bigint>")).schema
+                signatures = passes.signatures(_unit_vectors(alike["embedding"]))
+                yield (
+                    alike.drop_columns("embedding")
+                    .append_column("signature", pa.array(map(bytes, signatures)))
+                    .append_column("keys", pa.array(list(passes.keys(signatures))))
+                )
+
+    added = ("binary(NULL) AS signature", "CAST(NULL AS array<bigint>) AS keys")
+    schema = vectors.drop("embedding").selectExpr("*", *added).schema
     return scratch.materialize(map_batches(vectors, project, schema))
 
 
-def _compare_blocks(classes: DataFrame, windows: DataFrame, search: Search) -> DataFrame:
-    """Per pair of blocks and linked `node`: its new `partners`, and a `root` that it reaches."""
-    block = search.block
-    members = (
-        classes.join(windows, "node")
-        .selectExpr("*", "windows.position AS positions", "windows.high AS highs")
-        .selectExpr("*", "inline(windows)")
-        .selectExpr("*", f"explode(sequence(low DIV {block}, high DIV {block})) AS other")
+def _deal(signed: DataFrame, block: int) -> DataFrame:
+    """Each signature once for each task: a segment and its blocks `earlier` and `later`.
+
+    `side` is -1 in the earlier block and 1 in the later, or 0 if a block meets itself.
+    """
+    entries = signed.select("*", F.posexplode("keys").alias("pass", "key")).drop("keys")
+    segment = F.shiftright("key", TRAILING_SIGNS + _SIGNS_WITHIN_SEGMENT)
+    entries = entries.withColumn("segment", segment)
+    crowded = entries.groupBy(*_SEGMENT).count().where(F.col("count") > block)
+    return (
+        join_lookup(entries, crowded, _SEGMENT, "left", weight="count")
+        .withColumn("blocks", F.coalesce(F.ceil(F.col("count") / block), F.lit(1)))
+        .withColumn("own", F.pmod(F.xxhash64("signature", "node"), "blocks"))
+        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .selectExpr(
-            "pass",
-            "label",
-            "size(embedding) AS dimensions",
-            f"least(position DIV {block}, other) AS earlier",
-            f"greatest(position DIV {block}, other) AS later",
-            *("node", "copies", "embedding", "positions", "highs"),
+            *_SEGMENT,
+            "least(own, other) AS earlier",
+            "greatest(own, other) AS later",
+            "int(sign(own - other)) AS side",
+            *("key", "node", "signature"),
         )
     )
 
-    def compare(table: pa.Table) -> pa.Table:
-        return _links_between(table, search)
 
-    pairs_of_blocks = members.groupBy("earlier", "later", *_ORDER)
-    return pairs_of_blocks.applyInArrow(compare, "node bigint, root bigint, partners bigint")
+def _shortlist(classes: DataFrame, passes: Passes) -> DataFrame:
+    """Per `task`, the nodes with a candidate: their `place` in its order and their window's end."""
+
+    def screen(members: pa.Table) -> pa.Table:
+        members = members.sort_by([("key", "ascending"), ("signature", "ascending")])
+        this_pass, earlier, later = (members[n][0].as_py() for n in ("pass", "earlier", "later"))
+        ends = passes.window_ends(members["key"].to_numpy()).astype(np.int32)
+        has_candidate = np.zeros(len(members), bool)
+        sides = members["side"].to_numpy()
+        for left, right, _ in passes.candidates(this_pass, _signatures(members), ends, sides):
+            has_candidate[left] = has_candidate[right] = True
+        places = np.flatnonzero(has_candidate).astype(np.int32)
+        # A node lies in one segment of a pass, so the lowest can stand for the segment.
+        task = f"{this_pass} {pc.min(members['node'])} {earlier} {later}"
+        chosen = members.select(["pass", "node", "signature", "side"]).take(places)
+        return (
+            chosen.add_column(0, "task", pa.repeat(task, len(places)))
+            .append_column("place", pa.array(places))
+            .append_column("end", pa.array(ends[places]))
+        )
+
+    members = _deal(_sign(classes, passes), passes.search.block)
+    return members.groupBy(*_SEGMENT, "earlier", "later").applyInArrow(screen, _SHORTLIST)
+
+
+def _verify(shortlist: DataFrame, classes: DataFrame, passes: Passes) -> DataFrame:
+    """Per task and linked `node`: its new `partners`, and a `root` that it reaches.
+
+    A stray pair has two rows of its own instead, which other passes may repeat.
+    """
 
+    def verify(members: pa.Table) -> pa.Table:
+        return _links_among(members.sort_by("place"), passes)
 
-def _links_between(table: pa.Table, search: Search) -> pa.Table:
-    this_pass, earlier, later = (table[name][0].as_py() for name in ("pass", "earlier", "later"))
-    positions, highs = _matrix(table["positions"]).T, _matrix(table["highs"]).T
-    blocks = positions[this_pass] // search.block
-    firsts, seconds = np.flatnonzero(blocks == earlier), np.flatnonzero(blocks == later)
+    vectors = classes.select("node", "copies", "embedding")
+    return shortlist.join(vectors, "node").groupBy("task").applyInArrow(verify, _LINKS)
 
-    units = _unit_vectors(table["embedding"])
-    left, right = np.nonzero(units[firsts] @ units[seconds].T >= search.threshold)
-    left, right = firsts[left], seconds[right]
-    once = positions[this_pass][left] < positions[this_pass][right]
-    left, right = left[once], right[once]
-    for number, (position, high) in enumerate(zip(positions[: this_pass + 1], highs)):
-        meets = (position[right] <= high[left]) & (position[left] <= high[right])
-        counts_here = meets if number == this_pass else ~meets
-        left, right = left[counts_here], right[counts_here]
 
-    nodes, copies = table["node"].to_numpy(), table["copies"].to_numpy()
+def _links_among(members: pa.Table, passes: Passes) -> pa.Table:
+    nodes, copies, sides, places, ends = (
+        members[name].to_numpy() for name in ("node", "copies", "side", "place", "end")
+    )
+    units = _unit_vectors(members["embedding"])
     partners = np.zeros(len(nodes), np.int64)
-    np.add.at(partners, left, copies[right])
-    np.add.at(partners, right, copies[left])
-    linked, roots = lowest_reached(left, right)
-    return pa.table({"node": nodes[linked], "root": nodes[roots], "partners": partners[linked]})
+    spanning, strays = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.int64)]
+    for left, right, is_stray in passes.candidates(
+        members["pass"][0].as_py(), _signatures(members), np.searchsorted(places, ends), sides
+    ):
+        start = left[0]
+        cosines = units[start : left[-1] + 1] @ units[start : right.max() + 1].T
+        is_link = cosines[left - start, right - start] >= passes.search.threshold
+        pairs = np.stack([left, right])
+        stray, counted = pairs[:, is_link & is_stray], pairs[:, is_link & ~is_stray]
+        strays += [stray, stray[::-1]]
+        np.add.at(partners, counted.ravel(), copies[counted[::-1].ravel()])
+        spanning.append(np.stack(lowest_reached(*counted)))
+
+    linked, roots = lowest_reached(*np.hstack(spanning))
+    strayed, met = np.hstack(strays)
+    return pa.table(
+        {
+            "node": nodes[np.append(linked, strayed)],
+            "root": nodes[np.append(roots, met)],
+            "partners": np.append(partners[linked], copies[met]),
+            "is_stray": np.repeat([False, True], [len(linked), len(strayed)]),
+        }
+    )
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+def _signatures(members: pa.Table) -> np.ndarray:
+    joined = b"".join(members["signature"].to_numpy())
+    return np.frombuffer(joined, np.uint8).reshape(len(members), -1)
 
 
 def _unit_vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    vectors = _matrix(lists).astype(np.float64)
+    vectors = pc.list_flatten(lists).to_numpy().reshape(len(lists), -1).astype(np.float64)
     # Scaling first keeps the squares of very large and very small components finite and non-zero.
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

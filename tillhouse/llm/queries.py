@@ -15,6 +15,7 @@ from tillhouse.llm import (
     suffix_dedup,
     url_filter,
 )
+from tillhouse.llm.projections import Search
 from tillhouse.llm.tokens import tokenizer_definition
 from tillhouse.sources.tables import table_path
 
@@ -81,7 +82,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per embedding, its links at a cosine of 0.93 within its label, and its component."""
     embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
-    return embedding_dedup.find_near_vectors(embeddings, embedding_dedup.Search(threshold=0.93))
+    return embedding_dedup.find_near_vectors(embeddings, Search(threshold=0.93))
 
 
 def shard_contents(spark: SparkSession, data_dir: str) -> DataFrame:
