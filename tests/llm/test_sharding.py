@@ -60,6 +60,16 @@ def test_shards_hold_every_row_and_fit_the_limit(spark, tmp_path):
     assert sizes == {shard: len(content) for shard, content in files.items()}
 
 
+def test_a_hot_id_and_a_much_repeated_row_still_fit_the_limit(spark, tmp_path):
+    rows = [(i, prose(i, 5)) for i in range(2000)] + [(5, prose(i, 5)) for i in range(2000)]
+    rows += [(6, "again")] * 5000 + [(None, "again")] * 2000
+    docs = table(spark, rows, "doc_id bigint, text string")
+    write_shards(docs, str(tmp_path / "out"), max_bytes=30_000)
+    assert max(map(len, shard_files(tmp_path / "out").values())) <= 30_000
+    read = read_shards(spark, str(tmp_path / "out"), docs.schema).collect()
+    assert Counter(tuple(row.document) for row in read) == Counter(rows)
+
+
 def test_growth_moves_a_document_only_into_a_half_of_its_shard(spark, tmp_path):
     places = []
     for count in (200, 320):

@@ -2,7 +2,8 @@
 
 A document's shard follows from its id and the directory (`extendible`), so shards are random
 samples of the corpus. As the corpus grows, only the shards that outgrow the limit split in two,
-and every other document stays where it was.
+and every other document stays where it was. An id whose rows overfill a shard is the exception:
+each of its rows, repeated ones too, is hashed by itself.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from tillhouse import scratch
 from tillhouse.llm.extendible import Directory, depth_of, hash_key
+from tillhouse.operators.joins import Lookup
 
+_COPIES_AT_ONCE = 4096
 _WRITE_OPTIONS = {"zlib.compress.level": "BEST_SPEED"}
 
 
@@ -24,8 +27,8 @@ def write_shards(
 ) -> None:
     """Write all rows and columns of `docs` to a new `folder`, one file in each `shard=<number>`.
 
-    A shard holds at most `max_bytes` before compression, in hash order. The exception is what no
-    bit can split: a larger document, or the rows that share one `doc_id`, form a shard alone.
+    A shard holds at most `max_bytes` before compression, in hash order, however many rows share
+    an id or repeat each other. Only a single row over the limit exceeds it, in a shard of its own.
     Rows with a null id are placed by their content. Null fields are left out of a line, and an
     empty table gives no shard.
     """
@@ -33,7 +36,7 @@ def write_shards(
     stand_in = F.when(F.col("doc_id").isNull(), F.col("line"))
     lines = records.select(hash_key(F.lit(seed), "doc_id", stand_in), "line")
 
-    loads = scratch.materialize(lines.select("key", _line_bytes()))
+    lines, loads = _part_crowded_keys(lines, max_bytes)
     total = loads.agg(F.sum("bytes")).first()[0] or 0
     placed = Directory(loads, max_bytes).with_bucket(lines).withColumnRenamed("bucket", "shard")
     # With more tasks than shards, few tasks get more than one.
@@ -59,5 +62,31 @@ def read_shards(spark: SparkSession, folder: str, schema: StructType | str) -> D
     )
 
 
+def _part_crowded_keys(lines: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The lines, with keys of their own where they overfill a shard together, and their loads."""
+    loads = scratch.materialize(lines.select("key", _line_bytes()))
+    per_key = loads.groupBy("key").agg(F.sum("bytes").alias("total"), F.count("*").alias("rows"))
+    crowded = Lookup(per_key.where(f"total > {max_bytes} AND rows > 1"), ["key"], weight="rows")
+    if crowded.table.isEmpty():
+        return lines, loads
+
+    # Repeats are counted and then made anew, which numbers them without gathering them in a task.
+    last = f"least(start + {_COPIES_AT_ONCE}, count) - 1"
+    stretches = scratch.materialize(
+        crowded.join(lines, "semi")
+        .groupBy("key", "line")
+        .count()
+        .selectExpr("*", f"explode(sequence(0, count - 1, {_COPIES_AT_ONCE})) AS start")
+    )
+    crowded_bytes = crowded.table.agg(F.sum("total")).first()[0]
+    parted = (
+        stretches.repartition(1 + crowded_bytes // max_bytes, "line", "start")
+        .selectExpr("key", "line", f"explode(sequence(start, {last})) AS copy")
+        .select(hash_key("key", "line", "copy"), "line")
+    )
+    parted_loads = crowded.join(loads, "anti").union(parted.select("key", _line_bytes()))
+    return crowded.join(lines, "anti").union(parted), scratch.materialize(parted_loads)
+
+
 def _line_bytes() -> Column:
     return (F.octet_length("line").cast("bigint") + 1).alias("bytes")
