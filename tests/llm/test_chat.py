@@ -55,8 +55,8 @@ def test_a_hand_worked_log(spark):
     assert not runs_python(chats)
 
 
-@pytest.mark.parametrize("template", [chat.Template(), OTHER_TEMPLATE])
-def test_random_logs_of_hostile_texts_come_back_whole(spark, as_if_large, template):
+@pytest.mark.parametrize("template, part", [(chat.Template(), 1024), (OTHER_TEMPLATE, 4)])
+def test_random_logs_of_hostile_texts_come_back_whole(spark, as_if_large, template, part):
     draw = random.Random(0)
     controls = [template.opening, template.role_start, template.role_end, template.end]
     bits = [*controls, *(c[:2] for c in controls), *(c[2:] for c in controls)]
@@ -74,7 +74,7 @@ def test_random_logs_of_hostile_texts_come_back_whole(spark, as_if_large, templa
     events += [event for event in events[::5] if event[3] == "delta"]
     draw.shuffle(events)
 
-    chats = chat.format_chats(table(spark, events, LOG), template)
+    chats = chat.format_chats(table(spark, events, LOG), template, part)
     read = chat.read_back(chats, template).collect()
     assert {row.conv_id: [*map(tuple, row.turns)] for row in read} == replay(events)
     for row in read:
@@ -99,6 +99,16 @@ def test_every_row_of_a_table_of_turns_is_a_message(spark):
     assert read[None].turns == [("user", "x" * 1_000_000)] and read[None].loss_text == ""
 
 
+def test_a_long_conversation_is_rendered_in_parts_after_one_shuffle(spark):
+    turns = table(spark, [(1, turn, "user", str(turn)) for turn in range(2500)], TURNS)
+    parts = chat.format_parts(chat.as_events(turns), turns_per_part=1000)
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") - plan.count("Exchange RoundRobinPartitioning") == 1
+    read = chat.read_back(parts).collect()
+    texts = sorted([int(turn.text) for turn in row.turns] for row in read)
+    assert texts == [[*range(1000)], [*range(1000, 2000)], [*range(2000, 2500)]]
+
+
 @pytest.mark.parametrize("end", ["", "END", "<s>", "<a<b>", "[a&b]"])
 def test_a_template_that_could_be_forged_is_refused(end):
     with pytest.raises(ValueError, match="Control strings"):

@@ -9,8 +9,8 @@ an event acts on the latest message of its turn:
     regenerate   starts the answer again with the given text
     delete       withdraws the message, until a later edit or regeneration
 
-Events are folded per turn of a conversation, so a long conversation spreads over many tasks. Only
-its final messages meet in one, to become one text.
+The log is shuffled once, by conversation and `part`, a stretch of consecutive turns. Folding and
+rendering both stay within that partitioning, and a very long conversation spreads over many tasks.
 """
 
 import re
@@ -20,13 +20,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import text_or_empty
+from tillhouse.operators.joins import Lookup
 from tillhouse.operators.projection import compute_once
 
 # At equal `seq`, events act in this order.
 KINDS = ("message", "edit", "regenerate", "delta", "delete")
 MESSAGE, EDIT, REGENERATE, DELTA, DELETE = KINDS
 
-_TURN = ["conv_id", "turn"]
+TURNS_PER_PART = 1024
+
+_PART = ["conv_id", "part"]
+_TURN = [*_PART, "turn"]
 _CONTROL_STRING = r"<[^<>\[\]&]+>|\[[^<>\[\]&]+\]"
 
 
@@ -71,32 +75,48 @@ class Template:
 
 def as_events(turns: DataFrame) -> DataFrame:
     """A table of finished turns (`conv_id`, `turn`, `role`, `text`) as a log of whole messages."""
-    return turns.select(*_TURN, F.lit(0).alias("seq"), F.lit(MESSAGE).alias("kind"), "role", "text")
+    return turns.selectExpr("conv_id", "turn", "0 AS seq", f"'{MESSAGE}' AS kind", "role", "text")
 
 
-def format_chats(events: DataFrame, template: Template = Template()) -> DataFrame:
+def format_chats(
+    events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """One row per conversation of a log: `conv_id`, `formatted` and `loss_spans`.
 
-    See `fold_events` and `render` for what becomes of odd rows.
+    Only conversations that reach beyond part 0 are shuffled again, to join their rendered parts;
+    `turns_per_part` does not change the result. See `fold_events` and `render` for what becomes of
+    odd rows, and `format_parts` for conversations that one row cannot hold.
     """
-    return render(fold_events(events), template)
+    log = events.select("conv_id", "turn", "seq", "kind", "role", "text")
+    beyond = log.where(~_part(turns_per_part).eqNullSafe(0))
+    long = Lookup(beyond.groupBy("conv_id").count(), ["conv_id"], weight="count")
+    whole, parts = (
+        format_parts(long.join(log, how), template, turns_per_part) for how in ("anti", "semi")
+    )
+    return whole.drop("part").union(_join_parts(parts, template))
+
 
+def format_parts(
+    events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Like `format_chats`, but each `part` of a conversation is a row and a chat of its own."""
+    return render(fold_events(events, turns_per_part), template)
 
-def fold_events(events: DataFrame) -> DataFrame:
-    """The final messages of a log: `conv_id`, `turn`, `number` (within the turn), `role`, `text`.
+
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The final messages: `conv_id`, `part`, `turn`, `number` (within the turn), `role`, `text`.
 
     Each `message` event opens a message of its own, also if it repeats another. A delta that
     repeats the `seq` and text of the one before was delivered twice and counts once. Events of
     an unknown kind, or before the first message of their turn, are ignored. A null `seq` comes
     last, ties go by kind, role and text, and a null role or text is empty.
     """
-    known = events.where(F.col("kind").isin(*KINDS)).select(
-        *_TURN,
-        "seq",
-        "kind",
-        F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("precedence"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        text_or_empty().alias("text"),
+    known = (
+        events.where(F.col("kind").isin(*KINDS))
+        .withColumns({"part": _part(turns_per_part), "role": F.coalesce("role", F.lit(""))})
+        .select(*_TURN, "seq", "kind", "role", text_or_empty().alias("text"))
+        .repartition(*_PART)
+        .withColumn("precedence", F.array_position(F.lit(list(KINDS)), F.col("kind")))
     )
     log = Window.partitionBy(*_TURN).orderBy(F.asc_nulls_last("seq"), "precedence", "role", "text")
     so_far = log.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -123,7 +143,7 @@ def fold_events(events: DataFrame) -> DataFrame:
 
 
 def render(messages: DataFrame, template: Template = Template()) -> DataFrame:
-    """`conv_id`, `formatted` and `loss_spans` from the messages that `fold_events` returns.
+    """`conv_id`, `part`, `formatted` and `loss_spans` from what `fold_events` returns.
 
     The spans, as `start` and `length` in UTF-8 bytes, cover the texts of the trained role and
     nothing else. Messages go by turn, null last. Those with a null `conv_id` are one conversation.
@@ -135,20 +155,20 @@ def render(messages: DataFrame, template: Template = Template()) -> DataFrame:
             "body": template.escape(F.col("text")),
         }
     )
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "number")
+    in_order = Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("turn"), "number")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     length, closing = F.octet_length("body"), len(template.end.encode())
     written = F.sum(F.octet_length("head") + length + closing).over(so_far)
     start = len(template.opening.encode()) + written - closing - length
     span = F.struct(start.cast("int").alias("start"), length.alias("length"))
     placed = parts.select(
-        "conv_id",
+        *_PART,
         written.alias("written"),
         F.concat("head", "body", F.lit(template.end)).alias("piece"),
         F.when(F.col("role") == template.trained_role, span).alias("span"),
     )
     pieces = F.sort_array(F.collect_list(F.struct("written", "piece")))["piece"]
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy(*_PART).agg(
         F.concat(F.lit(template.opening), F.array_join(pieces, "")).alias("formatted"),
         F.sort_array(F.collect_list("span")).alias("loss_spans"),
     )
@@ -177,3 +197,21 @@ def read_back(chats: DataFrame, template: Template = Template()) -> DataFrame:
             "loss_text": F.array_join(F.transform("loss_spans", masked), ""),
         }
     ).drop("utf8")
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.expr(f"turn DIV {turns_per_part}")
+
+
+def _join_parts(parts: DataFrame, template: Template) -> DataFrame:
+    """One row per conversation, with a single opening and the spans moved to match."""
+    body = F.substring("formatted", len(template.opening) + 1, F.length("formatted"))
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part"))
+    before = F.sum(F.octet_length("body")).over(in_order) - F.octet_length("body")
+    placed = parts.withColumn("body", body).withColumn("before", before.cast("int"))
+    spans = F.transform("loss_spans", lambda s: s.withField("start", s.start + F.col("before")))
+    bodies = F.sort_array(F.collect_list(F.struct("before", "body")))["body"]
+    return placed.groupBy("conv_id").agg(
+        F.concat(F.lit(template.opening), F.array_join(bodies, "")).alias("formatted"),
+        F.sort_array(F.flatten(F.collect_list(spans))).alias("loss_spans"),
+    )
