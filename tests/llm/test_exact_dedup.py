@@ -68,6 +68,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(kept.select("doc_id", "text", "key").collect(), expected)
 
 
+def test_dropping_a_few_copies_does_not_shuffle_the_texts_again(spark):
+    docs = spark.range(60).selectExpr("id AS doc_id", "string(id % 50) AS text")
+    kept = drop_copies(docs)
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(50))
+
+
 def test_an_empty_table(spark):
     assert drop_copies(documents(spark, [])).isEmpty()
 

@@ -10,6 +10,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import Lookup, join_lookup
+
 IDENTITY = ["id_key", "text_hash"]
 
 # The characters between words, as a regular expression's class. `bytes.split` cuts at the same.
@@ -49,10 +51,18 @@ def stretches(text: bytes) -> Iterator[bytes]:
     yield text[start:]
 
 
-def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `IDENTITY` is in `chosen`, and of repeated ones only the first."""
-    others = F.struct("*").withField("text", F.lit(0))
-    rows = docs.select(*identity(), F.struct("*").alias("row"), F.to_json(others).alias("others"))
-    copy = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy("others"))
-    kept = rows.join(chosen.select(*IDENTITY), IDENTITY, "semi")
-    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
+def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of `docs` that are `kept`, and of repeated ones only the first.
+
+    `verdicts` has one row per `IDENTITY`, with the `count` of its rows. Only the exceptions are
+    looked up, so while those are few enough to broadcast, no other text is shuffled.
+    """
+    exceptions = Lookup(verdicts.where("count > 1 OR kept IS NOT TRUE"), IDENTITY, weight="count")
+    rows = docs.select(*identity(), F.struct("*").alias("row"))
+    kept = exceptions.join(rows, "anti")
+    if not (repeated := exceptions.table.where("kept")).isEmpty():
+        others = F.to_json(F.col("row").withField("text", F.lit(0)))
+        copy = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(others))
+        copies = join_lookup(rows, repeated, IDENTITY, "semi", weight="count")
+        kept = kept.union(copies.withColumn("copy", copy).where("copy = 1").drop("copy"))
+    return kept.select("row.*")

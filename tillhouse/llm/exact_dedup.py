@@ -72,7 +72,8 @@ def find_copies(
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that `find_copies` keeps, with all their columns."""
-    return keep_once(docs, find_copies(docs).where("kept"))
+    verdict = F.count("*").alias("count"), F.bool_or("kept").alias("kept")
+    return keep_once(docs, find_copies(docs).groupBy(*IDENTITY).agg(*verdict))
 
 
 def _with_page(entries: DataFrame, loads: DataFrame, capacity: int) -> DataFrame:

@@ -56,7 +56,8 @@ def drop_near_copies(
     """Of each component of `find_near_copies`, the one row with the lowest id, all columns."""
     prints = scratch.materialize(fingerprints(docs, shingle_words))
     classes = _led_classes(prints, max_distance, crowded_from)
-    return keep_once(docs, classes.where("first = leader").select("leader.*"))
+    leaders = classes.where("first = leader").selectExpr("leader.*", "true AS kept").drop("doc_id")
+    return keep_once(docs, prints.groupBy(*IDENTITY).count().join(leaders, IDENTITY, "left"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
