@@ -79,7 +79,9 @@ def place_pieces(pieces: DataFrame, window: int = 4096, depth: int = 3) -> DataF
     plan = [slot._asdict() for slot in plan_slots(histogram, window, depth)]
     slots = from_records(pieces.sparkSession, plan, dict.fromkeys(Slot._fields, "bigint"))
 
-    ordered = with_position(pieces, ["length", *pieces.columns], "position")
+    # Equal pieces may swap places. Numbering them lets a large group span several sorted ranges.
+    numbered = pieces.withColumn("_row", F.monotonically_increasing_id())
+    ordered = with_position(numbered, ["length", *numbered.columns], "position")
     number = "(position - slot.first_position)"
     is_home = F.expr(f"length = slot.length AND {number} BETWEEN 0 AND slot.pieces - 1")
     return ordered.join(F.broadcast(slots.select(F.struct("*").alias("slot"))), is_home).select(
