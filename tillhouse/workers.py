@@ -1,8 +1,11 @@
 """Running this library's Python functions inside tasks, wherever it is or is not installed."""
 
+import ctypes
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, suppress
+from functools import lru_cache
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -12,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import scratch
+from tillhouse.session import changed_settings
 from tillhouse.sources import filesystem
 
 Batches = Iterator[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).parent
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "16000000"}
 _supplied_contexts = WeakSet()
 _supplying = Lock()
+_worker_caches = []
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -40,6 +46,41 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(
     df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """`mapInArrow` for a function that calls into this library."""
+    """`mapInArrow` for a function that calls into this library.
+
+    Workers outlive their tasks, so each task hands back the memory that it no longer needs.
+    """
     ship_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def task(batches: Batches) -> Batches:
+        _turn_to(function.__qualname__)
+        yield from function(batches)
+        _release_memory()
+
+    return df.mapInArrow(task, schema)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, wide rows such as texts reach Python some megabytes at a time."""
+    return changed_settings(spark, _SMALL_BATCHES)
+
+
+def worker_cache(function: Callable) -> Callable:
+    """Keep a function's latest result from task to task, until the worker turns to other work."""
+    _worker_caches.append(lru_cache(maxsize=1)(function))
+    return _worker_caches[-1]
+
+
+@lru_cache(maxsize=1)
+def _turn_to(work: str) -> None:
+    """Runs only when `work` differs from that of the worker's last task."""
+    for cache in _worker_caches:
+        cache.cache_clear()
+    _release_memory()
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    # The GNU C library keeps freed pages until it is asked for them. Others lack the call.
+    with suppress(OSError, AttributeError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
