@@ -19,7 +19,7 @@ from tillhouse.llm.packing_plan import Slot, plan_slots
 from tillhouse.llm.tokens import ID, shared_encoder
 from tillhouse.operators.ordering import with_position
 from tillhouse.sources.tables import from_records
-from tillhouse.workers import Batches, map_batches
+from tillhouse.workers import Batches, map_batches, small_batches
 
 _PIECE_SCHEMA = pa.schema(
     {**dict.fromkeys(["doc_id", "start", "length", "doc_tokens"], pa.int64()), "ids": pa.binary()}
@@ -64,7 +64,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 40
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return scratch.materialize(map_batches(texts, tokenize, schema), **_TOKEN_STORE)
+    with small_batches(docs.sparkSession):
+        return scratch.materialize(map_batches(texts, tokenize, schema), **_TOKEN_STORE)
 
 
 def place_pieces(pieces: DataFrame, window: int = 4096, depth: int = 3) -> DataFrame:

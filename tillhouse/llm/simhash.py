@@ -23,7 +23,7 @@ from tillhouse.llm.documents import IDENTITY, identity, keep_once, stretches, te
 from tillhouse.llm.groups import with_leader
 from tillhouse.operators.components import stars
 from tillhouse.operators.joins import join_lookup
-from tillhouse.workers import Batches, map_batches
+from tillhouse.workers import Batches, map_batches, small_batches
 
 _BITS = 64
 _SEED = 42
@@ -42,7 +42,7 @@ def find_near_copies(
     Null, empty and blank texts have the fingerprint 0 and link like any other. Repeated rows each
     keep their row. A null id names a component only if it has no other.
     """
-    prints = scratch.materialize(fingerprints(docs, shingle_words))
+    prints = fingerprints(docs, shingle_words)
     classes = _led_classes(prints, max_distance, crowded_from).select(
         F.col("node").alias("fingerprint"), "copies", F.col("leader.doc_id").alias("component_id")
     )
@@ -54,14 +54,14 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, crowded_from: int = 4096
 ) -> DataFrame:
     """Of each component of `find_near_copies`, the one row with the lowest id, all columns."""
-    prints = scratch.materialize(fingerprints(docs, shingle_words))
+    prints = fingerprints(docs, shingle_words)
     classes = _led_classes(prints, max_distance, crowded_from)
     leaders = classes.where("first = leader").selectExpr("leader.*", "true AS kept").drop("doc_id")
     return keep_once(docs, prints.groupBy(*IDENTITY).count().join(leaders, IDENTITY, "left"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """`doc_id`, the columns of `IDENTITY`, and the `fingerprint` as a signed number."""
+    """A stored table of `doc_id`, `IDENTITY`, and the `fingerprint` as a signed number."""
     texts = docs.select("doc_id", *identity(), text_bytes())
 
     def hash_texts(batches: Batches) -> Batches:
@@ -70,7 +70,8 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             yield batch.drop_columns("text").append_column("fingerprint", pa.array(prints, "int64"))
 
     schema = texts.drop("text").withColumn("fingerprint", F.lit(None).cast("bigint")).schema
-    return map_batches(texts, hash_texts, schema)
+    with small_batches(docs.sparkSession):
+        return scratch.materialize(map_batches(texts, hash_texts, schema))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

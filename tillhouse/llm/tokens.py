@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -11,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tillhouse.workers import worker_cache
+
 ID = np.dtype("<u4")
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
@@ -96,9 +97,9 @@ class Encoder:
         return np.array(encoding.ids, self._narrow)
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def shared_encoder(definition: str) -> Encoder:
-    """One encoder for all tasks that a Python worker runs."""
+    """One encoder for all the tokenizing tasks that a Python worker runs in a row."""
     return Encoder(definition)
 
 
