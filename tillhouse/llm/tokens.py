@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -10,14 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tillhouse.llm.letter_runs import LetterRuns
 from tillhouse.workers import worker_cache
 
 ID = np.dtype("<u4")
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
-_WORDS_AT_ONCE = 100
-_WORD_END = " ^ "
-_REMEMBERED_BYTES = 96 << 20
+_TEXT_BYTES_AT_ONCE = 8 << 20
+_WORDS_AT_ONCE = 10_000
+_REMEMBERED_BYTES = 32 << 20
 # Tells tokenizers that drop white space from those that encode it or merge across it.
 _SPACING_PROBE = " It's a  test,\tof the\n\n1 2 words .\r\nin\x0bthe\x0cend "
 
@@ -38,6 +39,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._runs = LetterRuns(self._tokenizer)
         self._words = pa.chunked_array([], pa.binary())
         self._narrow = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._ids = pa.chunked_array([], pa.list_(pa.from_numpy_dtype(self._narrow)))
@@ -54,7 +56,7 @@ class Encoder:
             pa.default_memory_pool().release_unused()
 
     def _text_by_text(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        return map(self._ids_of, _decoded(texts))
+        return (np.array(self._ids_of(text), self._narrow) for text in _decoded(texts))
 
     def _word_by_word(self, texts: pa.Array) -> list[np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
@@ -84,17 +86,14 @@ class Encoder:
         return found.take(np.argsort(np.concatenate([known, unknown])))
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        """The ids of each word, in one call unless one of them has the id that parts them."""
-        ids = self._ids_of(_WORD_END.join(_decoded(words)) + _WORD_END)
-        is_end = ids == ids[-1]
-        if is_end.sum() != len(words):
-            return pa.array(list(self._text_by_text(words)), self._ids.type)
-        starts = np.append(0, np.flatnonzero(is_end) - np.arange(len(words)))
-        return pa.ListArray.from_arrays(starts, ids[~is_end])
-
-    def _ids_of(self, text: str) -> np.ndarray:
+        """The ids of each word. What follows its leading letters is mostly the same few marks."""
+        ids_of_rest = cache(self._ids_of)
+        split = map(self._runs.split, _decoded(words))
+        return pa.array([ids + ids_of_rest(rest) for ids, rest in split], self._ids.type)
+
+    def _ids_of(self, text: str) -> list[int]:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, self._narrow)
+        return encoding.ids
 
 
 @worker_cache
@@ -104,4 +103,5 @@ def shared_encoder(definition: str) -> Encoder:
 
 
 def _decoded(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [text.decode(errors="replace") for text in encoded]
