@@ -33,15 +33,16 @@ def pack_documents(
     docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096, pad_id: int = 0
 ) -> DataFrame:
     """The training sequences of `docs`: `cut_documents`, `place_pieces` and `assemble` in turn."""
-    pieces = cut_documents(docs, tokenizer, end_id, window)
+    pieces = _stored(cut_documents(docs, tokenizer, end_id, window), **_TOKEN_STORE)
     return assemble(place_pieces(pieces, window), window, pad_id)
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> DataFrame:
-    """Tokenize each text, add `end_id`, and store it as whole windows and a remainder.
+    """Tokenize each text, add `end_id`, and cut it into whole windows and a remainder.
 
     `tokenizer` is the JSON of a `tokenizers` file. Returns `doc_id`, `start` (the document's ids
     before the piece), `length`, `doc_tokens` and `ids` (little-endian unsigned 32-bit numbers).
+    Each use of the result tokenizes anew, so store the columns that are needed more than once.
 
     A null or empty text gives one piece with `end_id` alone. Each row is a document of its own,
     also if it repeats another or has a null id.
@@ -64,8 +65,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 40
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    with small_batches(docs.sparkSession):
-        return scratch.materialize(map_batches(texts, tokenize, schema), **_TOKEN_STORE)
+    return map_batches(texts, tokenize, schema)
 
 
 def place_pieces(pieces: DataFrame, window: int = 4096, depth: int = 3) -> DataFrame:
@@ -93,11 +93,11 @@ def place_pieces(pieces: DataFrame, window: int = 4096, depth: int = 3) -> DataF
 
 
 def piece_layout(pieces: DataFrame, window: int = 4096) -> DataFrame:
-    """`place_pieces` with the checksum `ids_crc32` in place of the ids, which need not move."""
+    """`place_pieces` with the checksum `ids_crc32` in place of the ids, which are not stored."""
     listed = pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
-    return place_pieces(scratch.materialize(listed), window)
+    return place_pieces(_stored(listed), window)
 
 
 def assemble(placed: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -121,3 +121,8 @@ def assemble(placed: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFram
 
     schema = sequences.drop("ids").withColumn("input_ids", F.lit(None).cast("array<int>")).schema
     return map_batches(sequences, pad, schema)
+
+
+def _stored(pieces: DataFrame, **options: str) -> DataFrame:
+    with small_batches(pieces.sparkSession):
+        return scratch.materialize(pieces, **options)
