@@ -8,15 +8,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.support.jobs import noting_shuffles
 from tests.support.rows import attempt, csv_line, facts, frame, numbered, raw_row, sale, write_lines
 from tests.support.site import ids_of
 from tillhouse.cleaning.chain import clean
 from tillhouse.ingest.bulk_load import load_staged
+from tillhouse.operators import joins
 from tillhouse.plans.dashboard_flow import FIGURES, run_flow
 from tillhouse.sources.tables import read_fact, read_table, table_path
 from tillhouse.sources.text_folder import TextFolder
 from tillhouse.statements import statement
-from tillhouse.warehouse import analytics, corrections, queries, views
+from tillhouse.warehouse import analytics, corrections, queries, store, views
 from tillhouse.warehouse.star import StarSchema
 from tillhouse.warehouse.store import DEFAULT_BUCKETS, Warehouse
 
@@ -166,6 +168,49 @@ def test_a_second_repair_removes_nothing(site):
         assert site.stored_ids() == ["T1"] * 3
 
 
+def test_a_repair_does_not_shuffle_the_rows_that_stay(site, monkeypatch):
+    rows = [sale(transaction_id="old"), sale(loaded_at=LATER), sale(source_file=None)]
+    site.warehouse.append_facts(facts(site.spark, [*rows, sale(loaded_at=None)]))
+    table, shuffled = site.warehouse.store, []
+    write = noting_shuffles(site.spark, table.write_aside, shuffled)
+    monkeypatch.setattr(table, "write_aside", write)
+    corrections.remove_double_loads(site.warehouse)
+    assert shuffled == [False]
+    assert site.stored_ids() == ["T1"] * 3
+
+
+def test_new_rows_are_shuffled_only_to_avoid_tiny_files(site, monkeypatch):
+    table, shuffled = site.warehouse.store, []
+    monkeypatch.setattr(table, "append", noting_shuffles(site.spark, table.append, shuffled))
+    for count in [8_000, 8]:
+        copies = site.spark.range(0, count, numPartitions=4)
+        site.warehouse.append_facts(copies.crossJoin(F.broadcast(facts(site.spark, [sale()]))))
+    assert shuffled == [False, True]
+    assert (site.warehouse.fact().count(), len(table.read().inputFiles())) == (8_008, 5)
+
+
+def test_a_rewrite_merges_the_files_of_a_scattered_partition(site, monkeypatch):
+    monkeypatch.setattr(store, "_MOST_FILES_PER_PARTITION", 3)
+    for row in [sale(transaction_id="old"), *[sale(loaded_at=LATER)] * 3]:
+        site.warehouse.append_facts(facts(site.spark, [row]))
+    corrections.remove_double_loads(site.warehouse)
+    assert site.stored_ids() == ["T1"] * 3
+    assert len(site.warehouse.store.read().inputFiles()) == 1
+
+
+def test_a_merge_is_exact_when_many_ids_share_a_bit(site, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_BITS", 128)
+    stored = [*(f"T{n}" for n in range(200)), None]
+    site.warehouse.append_facts(facts(site.spark, [sale(transaction_id=each) for each in stored]))
+    sent = [*((f"T{n}", 7) for n in range(150, 250)), *((f"T{n}", 8) for n in range(180, 220))]
+    without_id = [(None, 5), (None, 6)]
+    raw = [raw_row(transaction_id=each, units_sold=str(n)) for each, n in sent + without_id]
+    corrections.merge_sales(site.warehouse, clean(frame(site.spark, "drop_rows", numbered(raw))))
+    expected = [*(dict.fromkeys(stored, 2) | dict(sent)).items(), *without_id]
+    rows = site.warehouse.fact().select("transaction_id", "units_sold")
+    assert_same_rows(rows.collect(), expected)
+
+
 def test_a_corrected_copy_never_replaces_its_source(site):
     site.warehouse.append_facts(facts(site.spark, [sale()]))
     fact = site.warehouse.fact()

@@ -1,7 +1,7 @@
 """Joining many rows to a lookup table of unknown size, on keys that may be skewed."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ _PIECES_PER_PARTITION = 4
 _FEWEST_PIECES = 256
 _PROBE_FRACTION = 0.01
 _UNHASHABLE = r"\b(map|variant)\b"
+# The size of the bitmap that stands in for a table too large to broadcast.
+_SIEVE_BITS = 1 << 25
 
 
 class Lookup:
@@ -67,6 +69,33 @@ class Lookup:
             replicated = replicated.hint(self._hint)
         return _null_safe_join(spread, replicated, [*self._keys, "_salt"], how).drop("_salt")
 
+    def sieve(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Split rows, without a shuffle, into those that may have a partner and those with none.
+
+        Rows with equal keys end up on one side. The keys must have the types of the table's.
+        """
+        if self._is_small:
+            return self.join(rows, "semi"), self.join(rows, "anti")
+        keys = ", ".join(f"`{key}`" for key in self._keys)
+        place = f"pmod(xxhash64({keys}), {_SIEVE_BITS})"
+        word, bit = F.expr(f"{place} DIV 64"), f"shiftleft(1L, int({place} % 64))"
+        bitmap = self.table.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+        marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+        is_set = F.expr(f"(coalesce(_bits, 0L) & {bit}) != 0")
+        return tuple(marked.where(side).drop(*bitmap.columns) for side in (is_set, ~is_set))
+
+    def unmatched(
+        self, rows: DataFrame, after_shuffle: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """An anti join that leaves in their tasks all rows which the `sieve` clears.
+
+        The others are compared exactly, and those of them that stay go through `after_shuffle`.
+        """
+        doubtful, cleared = self.sieve(rows)
+        if self._is_small:
+            return cleared
+        return cleared.unionByName(after_shuffle(self.join(doubtful, "anti")))
+
     def _hot_keys(self, rows: DataFrame, pieces: int) -> DataFrame:
         """The keys that fill more than one of all `pieces`, and so are fewer than those."""
         if self._weight:

@@ -4,6 +4,7 @@ A correction is worked out from a few columns of the fact table. It is then eith
 warehouse, of which it rewrites only the partitions that it has to, or written as a new table.
 """
 
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -19,10 +20,17 @@ from tillhouse.sources.tables import save_table
 from tillhouse.warehouse.store import Warehouse, utc_now
 
 _PLACE = ("source_file", "yearmonth")
+_LOAD = ("source_file", "loaded_at")
 
 
 class Correction(Protocol):
-    """A change to the fact table that it was worked out from."""
+    """A change to the fact table that it was worked out from.
+
+    It takes out the rows that have a partner in `removed`, and puts in `added`.
+    """
+
+    removed: Lookup
+    added: DataFrame | None
 
     def changed(self) -> DataFrame:
         """The `source_file` and `yearmonth` of the rows that it adds or removes."""
@@ -45,18 +53,18 @@ class SalesMerge:
     def __init__(self, fact: DataFrame, sales: DataFrame):
         self._stamp = literal(utc_now())
         stamped = sales.withColumn("loaded_at", F.expr(self._stamp))
-        self._incoming = scratch.materialize(_latest_per_id(stamped))
+        self.added = _without_superseded(stamped)
 
-        ids = self._incoming.select("transaction_id").dropna()
+        ids = self.added.select("transaction_id").dropna()
         stored = fact.select("transaction_id", *_PLACE)
         replaced = join_lookup(stored, ids, ["transaction_id"], "semi").distinct()
-        self._replaced = Lookup(replaced, ["transaction_id"])
+        self.removed = Lookup(replaced, ["transaction_id"])
 
     def changed(self) -> DataFrame:
-        return self._replaced.table.select(*_PLACE).union(self._incoming.select(*_PLACE))
+        return self.removed.table.select(*_PLACE).union(self.added.select(*_PLACE))
 
     def apply(self, fact: DataFrame) -> DataFrame:
-        return self._replaced.join(fact, "anti").unionByName(self._incoming)
+        return self.removed.unmatched(fact).unionByName(self.added)
 
     def report(self, corrected: DataFrame) -> DataFrame:
         changed = corrected.where(f"loaded_at = {self._stamp}")
@@ -64,8 +72,8 @@ class SalesMerge:
             rows.withColumn("merge_action", F.lit(action))
             for action, rows in [
                 ("kept", corrected.where(f"loaded_at IS DISTINCT FROM {self._stamp}")),
-                ("updated", self._replaced.join(changed, "semi")),
-                ("inserted", self._replaced.join(changed, "anti")),
+                ("updated", self.removed.join(changed, "semi")),
+                ("inserted", self.removed.join(changed, "anti")),
             ]
         )
         return kept.union(updated).union(inserted)
@@ -74,8 +82,8 @@ class SalesMerge:
         """What the merge would do to the reported sales and revenue of each month it touches."""
         columns = ["transaction_id", "txn_date", "net_revenue"]
         stored = fact.where(IS_PRICED).selectExpr(*columns, "-1 AS sign")
-        added = self._incoming.selectExpr(*columns, "1 AS sign")
-        changes = self._replaced.join(stored, "semi").union(added)
+        added = self.added.selectExpr(*columns, "1 AS sign")
+        changes = self.removed.join(stored, "semi").union(added)
         return changes.groupBy(*named(month_start="trunc(txn_date, 'month')")).agg(
             *named(
                 rows_removed="count_if(sign < 0)",
@@ -89,11 +97,12 @@ class DoubleLoadRepair:
     """Keeps only the latest load of each file. The report has each file before and after."""
 
     def __init__(self, fact: DataFrame):
-        self._loads = fact.groupBy("source_file", "loaded_at").agg(
+        per_load = fact.groupBy(*_LOAD).agg(
             *named(sale_rows="count(*)", revenue="sum(net_revenue)"),
             *named(months="collect_set(struct(yearmonth)).yearmonth"),
         )
-        files = self._loads.groupBy("source_file").agg(
+        loads = scratch.materialize(per_load)
+        self._before = loads.groupBy("source_file").agg(
             *named(
                 loads="count(loaded_at)",
                 kept_loaded_at="max(loaded_at)",
@@ -101,17 +110,16 @@ class DoubleLoadRepair:
                 revenue_before=total("revenue"),
             )
         )
-        self._before = scratch.materialize(files)
-        self._doubled = self._before.where("loads > 1").select("source_file", "kept_loaded_at")
+        doubled = self._before.where("loads > 1").select("source_file", "kept_loaded_at")
+        earlier = loads.join(doubled, "source_file").where("loaded_at < kept_loaded_at")
+        self.removed = Lookup(earlier.select(*_LOAD, "months"), _LOAD)
+        self.added = None
 
     def changed(self) -> DataFrame:
-        doubled = self._loads.join(self._doubled, "source_file")
-        earlier = doubled.where("loaded_at < kept_loaded_at")
-        return earlier.selectExpr("source_file", "explode(months) AS yearmonth")
+        return self.removed.table.selectExpr("source_file", "explode(months) AS yearmonth")
 
     def apply(self, fact: DataFrame) -> DataFrame:
-        rows = join_lookup(fact, self._doubled.dropna(), ["source_file"], "left")
-        return rows.where("(loaded_at < kept_loaded_at) IS NOT TRUE").drop("kept_loaded_at")
+        return self.removed.unmatched(fact)
 
     def report(self, corrected: DataFrame) -> DataFrame:
         after = corrected.groupBy("source_file").agg(
@@ -145,10 +153,19 @@ def write_corrected(fact: DataFrame, correction: Correction, output_dir: str) ->
 
 
 def _correct_in_place(warehouse: Warehouse, correction: Correction) -> DataFrame:
-    warehouse.rewrite(correction.changed(), correction.apply)
+    keep = partial(correction.removed.unmatched, after_shuffle=warehouse.gathered)
+    warehouse.rewrite(correction.changed(), keep, correction.added)
     return correction.report(warehouse.fact())
 
 
+def _without_superseded(sales: DataFrame) -> DataFrame:
+    """`_latest_per_id`, stored. Of a sale that shares its id with no other, only the id moves."""
+    stored = scratch.materialize(sales.select("row_id", *FACT_COLUMNS), compression="zstd")
+    repeated = stored.groupBy("transaction_id").count().where("count > 1").drop("count")
+    doubtful, single = Lookup(repeated, ["transaction_id"]).sieve(stored)
+    return single.drop("row_id").unionByName(scratch.materialize(_latest_per_id(doubtful)))
+
+
 def _latest_per_id(sales: DataFrame) -> DataFrame:
     """The last sale of each id, and every sale without one."""
     identity = [*sort_friendly("transaction_id"), F.expr("nvl2(transaction_id, NULL, row_id)")]

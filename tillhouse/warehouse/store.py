@@ -10,11 +10,11 @@ import hashlib
 from collections.abc import Callable, Collection, Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillhouse.functions.file_names import file_month_label
 from tillhouse.functions.sales import SALE_MONTH
-from tillhouse.functions.sql import is_one_of, literal
+from tillhouse.functions.sql import is_one_of, literal, named
 from tillhouse.schemas import FACT_COLUMNS, LOG_COLUMNS, ddl
 from tillhouse.sources import filesystem
 from tillhouse.sources.tables import from_records, table_path
@@ -25,6 +25,13 @@ PARTITION = "drop_month"
 DEFAULT_BUCKETS = 64
 
 _PARTITION_BYTES = 1 << 30
+# New rows are shuffled only if their tasks would otherwise write more files, or smaller ones.
+_MOST_NEW_FILES_PER_PARTITION = 64
+_FEWEST_ROWS_PER_FILE = 1_000
+# A rewrite merges the files of partitions that have gathered more than this many each.
+_MOST_FILES_PER_PARTITION = 128
+
+Places = list[tuple[str, str]]
 
 
 def utc_now() -> datetime:
@@ -149,9 +156,10 @@ class Warehouse:
 
     def append_facts(self, rows: DataFrame) -> None:
         """Add rows to the fact table. A stop may leave some of them stored."""
-        self._note_changes(self.store.state(), self._places(rows), {})
-        placed = self._placed(rows, self.buckets).hint("rebalance", PARTITION)
-        placed.write.insertInto(self.sql_name(FACT_STORE))
+        state = self.store.state()
+        placed, places = self._arriving(rows)
+        self._note_changes(state, places, {})
+        self.store.append(placed)
 
     def hold_facts(self, rows: DataFrame, label: str) -> None:
         """Store rows under a new label without showing them, until `release_facts` is called."""
@@ -167,8 +175,8 @@ class Warehouse:
     def replace_files(self, names: Collection[str], rows: DataFrame) -> None:
         """Make `rows` all that the fact table holds of the named files."""
         is_replaced = _of_files(names)
-        changed = self.fact_around(names).where(is_replaced).unionByName(rows)
-        self.rewrite(changed, lambda old: old.where(f"{is_replaced} IS NOT TRUE").unionByName(rows))
+        changed = self.fact_around(names).where(is_replaced)
+        self.rewrite(changed, lambda old: old.where(f"{is_replaced} IS NOT TRUE"), added=rows)
 
     def undo_load(self, names: Collection[str], loaded_at: datetime) -> None:
         """Take out whatever one load has stored of the named files."""
@@ -177,19 +185,37 @@ class Warehouse:
         changed = self.fact_around(names).where(is_undone)
         self.rewrite(changed, lambda old: old.where(f"{is_undone} IS NOT TRUE"))
 
-    def rewrite(self, changed: DataFrame, correct: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self,
+        changed: DataFrame,
+        correct: Callable[[DataFrame], DataFrame],
+        added: DataFrame | None = None,
+    ) -> None:
         """Replace some partitions, all or nothing, by what `correct` makes of their rows.
 
-        `changed` has the `source_file` and `yearmonth` of the rows that it adds or removes.
+        `changed` has the `source_file` and `yearmonth` of the rows that it adds or removes, and
+        `added` are further rows to store. Stored rows are written by the tasks that read them, so
+        any that `correct` has to shuffle should be `gathered` again.
         """
         state, places = self.store.state(), self._places(changed)
+        if added is not None:
+            added, new_places = self._arriving(added)
+            places += new_places
         if partitions := {partition for partition, _ in places}:
-            rows = self._placed(correct(self.fact(partitions)), self.buckets)
-            folders = self.store.write_aside(rows, at_least=partitions)
+            old = self.fact(partitions)
+            rows = self._placed(correct(old), self.buckets)
+            if added is not None:
+                rows = rows.unionByName(added)
+            is_scattered = len(old.inputFiles()) > _MOST_FILES_PER_PARTITION * len(partitions)
+            folders = self.store.write_aside(rows, at_least=partitions, gather=is_scattered)
             if stray := folders.keys() - partitions:
                 raise ValueError(f"Rows lie outside the rewritten partitions: {stray}")
             self._note_changes(state, places, folders)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Fact rows, shuffled so that those of a partition lie in as few tasks as they fit in."""
+        return self._placed(rows, self.buckets).hint("rebalance", PARTITION).drop(PARTITION)
+
     def rebucket(self, buckets: int) -> None:
         """Rewrite the whole fact table, all or nothing, with other partitions per month."""
         state = self.store.state()
@@ -202,14 +228,32 @@ class Warehouse:
         partition = _partition_of("source_file", buckets)
         return rows.selectExpr(*FACT_COLUMNS, f"{partition} AS {PARTITION}")
 
-    def _places(self, rows: DataFrame, buckets: int | None = None) -> list[tuple[str, str]]:
+    def _places(self, rows: DataFrame, buckets: int | None = None) -> Places:
         """The pairs of partition and sale month among rows. Calendar and buckets bound them."""
-        partition = _partition_of("source_file", buckets or self.buckets)
-        return rows.selectExpr(partition, SALE_MONTH).distinct().collect()
+        return _places_in(self._spread(rows, buckets or self.buckets))
+
+    def _spread(self, rows: DataFrame, buckets: int) -> list[Row]:
+        """Per `partition` of rows: its sale `months`, its `sales` and the `tasks` they lie in."""
+        marked = rows.select("source_file", "yearmonth", *named(task="spark_partition_id()"))
+        counted = marked.groupBy(*marked.columns).count()
+        partitions = counted.groupBy(*named(partition=_partition_of("source_file", buckets)))
+        figures = named(
+            months=f"collect_set({SALE_MONTH})", sales="sum(count)", tasks="size(collect_set(task))"
+        )
+        return partitions.agg(*figures).collect()
+
+    def _arriving(self, rows: DataFrame) -> tuple[DataFrame, Places]:
+        """New rows with their partition, in the tasks that are to write them, and their places."""
+        spread, placed = self._spread(rows, self.buckets), self._placed(rows, self.buckets)
+        most_files = min(
+            _MOST_NEW_FILES_PER_PARTITION * len(spread),
+            sum(each.sales for each in spread) // _FEWEST_ROWS_PER_FILE,
+        )
+        if sum(each.tasks for each in spread) > most_files:
+            placed = placed.hint("rebalance", PARTITION)
+        return placed, _places_in(spread)
 
-    def _note_changes(
-        self, state: State, places: list[tuple[str, str]], rewritten: Mapping[str, str]
-    ) -> None:
+    def _note_changes(self, state: State, places: Places, rewritten: Mapping[str, str]) -> None:
         folders = state.folders | rewritten
         folders |= self.store.new_folders({partition for partition, _ in places} - folders.keys())
         notes = {
@@ -238,7 +282,11 @@ class Warehouse:
             raise ValueError(f"Database {self.database} belongs to another warehouse: {location}")
 
 
-def _with_months(held: Mapping[str, list[str]], places: list[tuple[str, str]]) -> dict:
+def _places_in(spread: list[Row]) -> Places:
+    return [(each.partition, month) for each in spread for month in each.months]
+
+
+def _with_months(held: Mapping[str, list[str]], places: Places) -> dict:
     """The sale months of each partition, with some more added."""
     months = dict(held)
     for partition, month in places:
