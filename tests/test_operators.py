@@ -129,6 +129,16 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, hot_key):
     assert len(per_task) == 5 and max(count for _, count in per_task) < 9_000
 
 
+def test_partly_null_keys_are_spread_only_if_they_are_frequent(spark):
+    rare_or_frequent = "if(id % 2 = 0, 0, id % 10000) AS key"
+    rows = spark.range(100_000).selectExpr("id", rare_or_frequent, "string(NULL) AS kind")
+    joined = join_lookup(rows, rows.select("key", "kind").distinct(), ["key", "kind"])
+    placed = joined.selectExpr("key", "spark_partition_id() AS task").collect()
+    tasks = Counter(key for key, _ in set(placed))
+    assert len(placed) == 100_000 and tasks.pop(0) == 5
+    assert sum(count > 1 for count in tasks.values()) < 10
+
+
 def test_copies_of_one_row_are_spread_as_well(spark):
     rows = spark.range(30_000, numPartitions=100).selectExpr("0L AS key")
     joined = join_lookup(rows, spark.range(30_000).toDF("key"), ["key"])

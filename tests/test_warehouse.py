@@ -131,6 +131,15 @@ def test_members_keep_their_keys_and_the_calendar_has_no_gap(spark, tmp_path):
     assert days == [20240227, 20240228, 20240229, 20240301]
 
 
+def test_sales_meet_their_customers_without_a_sort(spark, tmp_path, as_if_large):
+    star = StarSchema(spark, str(tmp_path))
+    star.publish(facts(spark, [sale(), sale(customer_segment=None)]))
+    rows = star.joined()
+    assert len({row.customer_key for row in rows.collect()}) == 2
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 1 and "SortMergeJoin" not in plan
+
+
 def test_the_star_schema_leads_back_to_every_reported_sale(spark, data_dir):
     rows = queries.sales_star_schema(spark, data_dir)
     values = [name for name in rows.columns if not name.endswith("_key")]

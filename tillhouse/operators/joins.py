@@ -53,8 +53,11 @@ class Lookup:
 
         pieces = _piece_count(rows.sparkSession)
         hot = self._hot_keys(rows, pieces)
-        has_null = " OR ".join(f"`{key}` IS NULL" for key in self._keys)
-        salts = F.expr(f"if({has_null}, {pieces}, coalesce(_salts, 1))")
+        # The partner of a null key is copied to every piece. A table may hold any number of partly
+        # null keys, so these count as null only where no probe tells how frequent they are.
+        nulls = (f"`{key}` IS NULL" for key in self._keys)
+        is_null = (" OR " if self._weight else " AND ").join(nulls)
+        salts = F.expr(f"if({is_null}, {pieces}, coalesce(_salts, 1))")
 
         def salted(df: DataFrame, salt: Column) -> DataFrame:
             marked = _null_safe_join(df, hot, self._keys, "left", broadcast=True)

@@ -4,12 +4,13 @@ A dimension is only ever added to, so a key that a dashboard has stored keeps it
 """
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import Lookup
 from tillhouse.operators.ordering import with_position
 from tillhouse.schemas import FACT_COLUMNS, ddl
 from tillhouse.session import run_together
@@ -41,6 +42,9 @@ _SALES_COLUMNS = {
     **{f"{name}_key": "bigint" for name in DIMENSIONS},
     **{name: FACT_COLUMNS[name] for name in REPORTED_COLUMNS if name not in _REPLACED},
 }
+# Broadcasting a calendar, catalogue or staff list of this size costs less than shuffling the sales.
+_BROADCAST_BYTES = 16 << 20
+_NEVER = -1
 
 
 class StarSchema:
@@ -72,18 +76,26 @@ class StarSchema:
         sales = clean_transactions(fact)
         extensions = (partial(self._add_members, name, sales) for name in DIMENSIONS)
         run_together(self._spark, partial(self._add_days, sales), *extensions)
+        # Customers come last, so that sales are shuffled with keys in place of the other texts.
         for name, columns in DIMENSIONS.items():
-            sales = join_lookup(sales, self.dimension(name), columns)
+            sales = self._lookup(name, columns).join(sales)
         keyed = sales.selectExpr("*", f"{_DATE_KEY} AS date_key", "string(year(txn_date)) AS part")
-        self.sales.switch(self.sales.state(), self.sales.write_aside(keyed), {})
+        self.sales.switch(self.sales.state(), self.sales.write_aside(keyed, gather=False), {})
 
     def joined(self) -> DataFrame:
         """Each stored sale with the values that its keys lead to."""
+        rows = self.sales.read()
+        # Customers come first, so that sales are shuffled before the other texts widen them.
+        for name in reversed(DIMENSIONS):
+            rows = self._lookup(name, [f"{name}_key"]).join(rows)
         days = self.dimension("date").select("date_key", "txn_date")
-        rows = join_lookup(self.sales.read(), days, ["date_key"], "left")
-        for name in DIMENSIONS:
-            rows = join_lookup(rows, self.dimension(name), [f"{name}_key"])
-        return rows
+        dated = Lookup(days, ["date_key"], broadcast_bytes=_BROADCAST_BYTES).join(rows, "left")
+        return dated.select(*_SALES_COLUMNS, "txn_date", *chain(*DIMENSIONS.values()))
+
+    def _lookup(self, name: str, keys: list[str]) -> Lookup:
+        """Customers grow in number with the sales, so the two meet in a shuffle, unsorted."""
+        limit = _NEVER if name == "customer" else _BROADCAST_BYTES
+        return Lookup(self.dimension(name), keys, broadcast_bytes=limit, hint="shuffle_hash")
 
     def _add_days(self, sales: DataFrame) -> None:
         known = self.dimension("date")
