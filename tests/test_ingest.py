@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support.compare import assert_same_rows
+from tests.support.jobs import noting_shuffles
 from tests.support.rows import attempt, drop_lines, facts, frame, raw_row, sale, write_lines
 from tests.support.site import Stop, ids_of, stop
 from tillhouse.ingest.isolation import isolate_failures
@@ -139,6 +140,19 @@ def test_an_idle_run_takes_no_more_jobs_for_more_files(site):
     assert jobs_of("*") <= jobs_of("*_0[01].csv") + 1
 
 
+def test_a_reload_does_not_shuffle_the_rows_of_other_files(site, monkeypatch):
+    site.warehouse.rebucket(1)
+    stored = [sale(transaction_id="old", source_file="a.csv"), sale(source_file="b.csv")]
+    site.warehouse.append_facts(facts(site.spark, stored))
+    table, shuffled = site.warehouse.store, []
+    write = noting_shuffles(site.spark, table.write_aside, shuffled)
+    monkeypatch.setattr(table, "write_aside", write)
+    rows = facts(site.spark, [sale(transaction_id="new", source_file="a.csv")] * 2_000)
+    site.warehouse.replace_files(["a.csv"], rows.coalesce(1))
+    assert shuffled == [False]
+    assert site.stored_ids() == ["T1", *["new"] * 2_000]
+
+
 def test_only_files_changed_since_their_load_are_resent(site):
     for name in (JANUARY, FEBRUARY):
         site.deliver(name, "old")

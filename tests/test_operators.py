@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from tests.support.compare import assert_same_rows
+from tillhouse.operators import distinct
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import pack_baskets, pair_counts
 from tillhouse.operators.distinct import Distinct, summarise
@@ -97,6 +98,16 @@ def test_a_summary_gives_what_one_aggregate_does(spark, visits):
     assert_same_rows(summary.collect(), plain.collect())
 
 
+@pytest.mark.parametrize(("most_groups", "is_numbered"), [(100, True), (2, False)])
+def test_wide_keys_are_not_shuffled_with_the_ids(visits, monkeypatch, most_groups, is_numbered):
+    monkeypatch.setattr(distinct, "_MOST_NUMBERED_GROUPS", most_groups)
+    figures = {"total": "sum(id)", "people": Distinct("visitor"), "visits": Distinct("id")}
+    summary = summarise(visits, ["team", "shift"], figures, wide_keys=True)
+    assert_same_rows(summary.collect(), summarise(visits, ["team", "shift"], figures).collect())
+    plan = summary._jdf.queryExecution().analyzed().toString()
+    assert ("struct(_number" in plan, "struct(_group" in plan) == (is_numbered, not is_numbered)
+
+
 def test_slices_give_what_a_cube_does(spark, visits):
     slices = {"0": ["team", "shift"], "1": ["team"], "2": ["shift"], "3": []}
     found = summarise_slices(visits, slices, {"total": "id"}, {"people": "visitor", "visits": "id"})

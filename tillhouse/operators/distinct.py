@@ -10,9 +10,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse import scratch
 from tillhouse.functions.sql import named
 
+# The numbers of the groups are broadcast. More groups than this are told apart by their keys.
+_MOST_NUMBERED_GROUPS = 500_000
+
 
 @dataclass(frozen=True)
 class Distinct:
@@ -27,27 +32,35 @@ class Distinct:
 Figures = Mapping[str, str | Distinct]
 
 
-def summarise(df: DataFrame, keys: Sequence[str], figures: Figures) -> DataFrame:
+def summarise(
+    df: DataFrame, keys: Sequence[str], figures: Figures, wide_keys: bool = False
+) -> DataFrame:
     """What grouping by `keys` gives for the aggregates in `figures`, with less to shuffle.
 
     The counted columns must have one type. Filter `df` rather than the result: Spark cannot carry
-    a later filter over to the ids.
+    a later filter over to the ids. With `wide_keys` the totals are worked out and stored at once,
+    and ids are shuffled with the number of their group in place of its keys.
     """
     counted = {name: each.column for name, each in figures.items() if isinstance(each, Distinct)}
     totals = {name: each for name, each in figures.items() if name not in counted}
     # The two halves meet on a struct, whose null fields equal each other.
     rows = df.selectExpr(f"struct({', '.join(keys)}) AS _group", "*")
+    groups, tag = rows.groupBy("_group").agg(*named(**totals)), "_group"
+    if wide_keys:
+        groups = scratch.materialize(groups.withColumn("_number", F.monotonically_increasing_id()))
+        if groups.count() <= _MOST_NUMBERED_GROUPS:
+            tag = "_number"
+            rows = rows.join(F.broadcast(groups.select("_group", tag)), "_group")
 
     ids = ", ".join(f"{kind}, {column}" for kind, column in enumerate(counted.values()))
     per_kind = {name: f"count_if(seen.kind = {kind})" for kind, name in enumerate(counted)}
     counts = (
-        rows.selectExpr("_group", f"stack({len(counted)}, {ids}) AS (kind, id)")
+        rows.selectExpr(tag, f"stack({len(counted)}, {ids}) AS (kind, id)")
         .where("id IS NOT NULL")
-        .selectExpr("struct(_group, kind, id) AS seen")
+        .selectExpr(f"struct({tag}, kind, id) AS seen")
         .distinct()
-        .groupBy("seen._group")
+        .groupBy(f"seen.{tag}")
         .agg(*named(**per_kind))
     )
     in_order = (f"coalesce({name}, 0) AS {name}" if name in counted else name for name in figures)
-    groups = rows.groupBy("_group").agg(*named(**totals))
-    return groups.join(counts, "_group", "left").selectExpr("_group.*", *in_order)
+    return groups.join(counts, tag, "left").selectExpr("_group.*", *in_order)

@@ -35,7 +35,7 @@ _COLUMNS = {
 def monthly_analytics(fact: DataFrame) -> DataFrame:
     """The figures of the table. Keys and units are taken as stored, without the views' guards."""
     figures = {name: definition for name, (_, definition) in _FIGURES.items()}
-    return summarise(fact.where(IS_PRICED), _KEYS, figures)
+    return summarise(fact.where(IS_PRICED), _KEYS, figures, wide_keys=True)
 
 
 def analytics_table(spark: SparkSession, data_dir: str) -> VersionedTable:
