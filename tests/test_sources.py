@@ -148,6 +148,23 @@ def test_clean_csv_replaces_only_the_files_written(spark, tmp_path):
     assert bare_header.read_text() == csv_line(FACT_COLUMNS) + "\n"
 
 
+def test_new_output_is_written_directly_and_equals_what_replaces_it(spark, tmp_path):
+    texts = ['a, "b"', "", None, " padded ", "back\\slash", "lone\rreturn", "#1", "é漢"]
+    rows = [
+        sale(transaction_id=text, product_name=text, source_file=f"{n} (copy).csv")
+        for n, text in enumerate(texts)
+    ]
+
+    def written():
+        write_clean_csv(facts(spark, rows), str(tmp_path), {row["source_file"]: 1 for row in rows})
+        parts = sorted(tmp_path.glob("file=*/*"))
+        return {part.name for part in parts}, [(part.parent, part.read_bytes()) for part in parts]
+
+    (first_names, first), (second_names, second) = written(), written()
+    assert first_names == {"part-00000.csv"} and first_names.isdisjoint(second_names)
+    assert first == second and len(first) == len(texts)
+
+
 def test_only_large_files_are_written_in_several_parts(spark, tmp_path):
     sizes = {"small": 50, "large": 700}
     rows = [

@@ -3,8 +3,13 @@
 Each part has a header and the columns of the fact table, with ISO dates and times.
 """
 
+import re
+import uuid
 from collections import defaultdict
 from collections.abc import Collection, Mapping
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +18,7 @@ from tillhouse.functions.sql import is_one_of, literal, named
 from tillhouse.schemas import FACT_COLUMNS, ddl
 from tillhouse.sources import filesystem
 from tillhouse.sources.tables import from_records
+from tillhouse.workers import Batches, map_batches
 
 # About 128 MB of text. A file with fewer rows gets exactly one part.
 ROWS_PER_PART = 500_000
@@ -31,6 +37,8 @@ _WITHOUT_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# Names that stand in a folder's name as they are. Spark escapes others.
+_PLAIN_NAME = re.compile(r"[\w .()-]+", re.ASCII)
 
 
 def write_clean_csv(
@@ -41,9 +49,21 @@ def write_clean_csv(
     A file without rows gets a bare header. The output of other files stays.
     """
     spark = sales.sparkSession
-    if rows := sum(sizes.values()):
-        tasks = max(spark.sparkContext.defaultParallelism, rows // rows_per_part)
-        parts = sales.repartition(tasks, "source_file", F.expr(_part_of_row(sizes, rows_per_part)))
+
+    def tasks(names: Collection[str]) -> int:
+        rows = sum(sizes[name] for name in names)
+        return max(spark.sparkContext.defaultParallelism, rows // rows_per_part)
+
+    location = filesystem.qualified(spark, folder)
+    small = [name for name, size in sizes.items() if 0 < size <= rows_per_part]
+    new = _new_on_disk(spark, location, small)
+    others = [name for name, size in sizes.items() if size and name not in new]
+    is_other = is_one_of("source_file", others) if new else "true"
+    if new:
+        _write_new(sales.where(f"NOT {is_other}").repartition(tasks(new), "source_file"), location)
+    if others:
+        part = F.expr(_part_of_row(sizes, rows_per_part))
+        parts = sales.where(is_other).repartition(tasks(others), "source_file", part)
         _write(parts.selectExpr(*FACT_COLUMNS, "source_file AS file"), folder, header=True)
     if empty := [{"file": name} for name, size in sizes.items() if not size]:
         names = named(**{name: literal(name) for name in FACT_COLUMNS})
@@ -78,6 +98,38 @@ def _part_of_row(sizes: Mapping[str, int], rows_per_part: int) -> str:
     return f"CASE {cases} END" if cases else "0L"
 
 
+def _new_on_disk(spark: SparkSession, location: str, names: Collection[str]) -> set[str]:
+    """The plainly named files that have no output yet, if `location` is on a mounted disk."""
+    if not location.startswith("file:"):
+        return set()
+    present = set(filesystem.names(spark, location))
+    return {name for name in names if _PLAIN_NAME.fullmatch(name) and f"file={name}" not in present}
+
+
+def _write_new(sales: DataFrame, location: str) -> None:
+    """Write one part per file to a mounted disk, from the task that holds all rows of the file.
+
+    Without its native library, Hadoop would start a process for each part and each folder to set
+    their permissions. A part is hidden until it is whole, and a repeated task writes the same one.
+    """
+    folder, header = location.removeprefix("file:"), ",".join(FACT_COLUMNS).encode() + b"\n"
+    text = F.concat(F.to_csv(F.struct(*FACT_COLUMNS), _FORMAT), F.lit("\n")).cast("binary")
+    lines = sales.sortWithinPartitions("source_file").select("source_file", text.alias("line"))
+
+    def write(batches: Batches) -> Batches:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for name, own in groupby(rows, itemgetter(0)):
+            draft = Path(folder, f"file={name}", f".{uuid.uuid4().hex}")
+            draft.parent.mkdir(parents=True, exist_ok=True)
+            with draft.open("wb") as part:
+                part.write(header)
+                part.writelines(line for _, line in own)
+            draft.replace(draft.with_name("part-00000.csv"))
+        return iter(())
+
+    map_batches(lines, write, "written int").collect()
+
+
 def _write(rows: DataFrame, folder: str, header: bool) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.options(**_FORMAT, **_WITHOUT_CHECKSUMS).partitionBy("file").csv(folder, header=header)
